@@ -54,7 +54,7 @@ def points(score: Column) -> Column:
 def correlation(left: Column, right: Column) -> Column:
     """Aggregate: Pearson's correlation, null instead of an error if a side is constant.
 
-    Rows on which either side is null must have been filtered out.
+    Where one side is null, the other must be null as well.
     """
     both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
     return F.when(both_vary, F.corr(left, right))

@@ -83,9 +83,9 @@ def fit_encoder(rows: DataFrame, features: Sequence[str], label: str) -> Encoder
     for name, levels in common.items():
         pooled_rows = row_count - sum(level.rows for level in levels)
         pooled_total = label_sum - sum(level.total for level in levels)
-        means = [smoothed(level.rows, level.total) for level in levels]
-        table = json.dumps([*means, smoothed(pooled_rows, pooled_total)])
-        values[name] = f"from_json('{table}', 'array<double>')[int(`{_CODE}{name}`)]"
+        means = json.dumps([smoothed(level.rows, level.total) for level in levels])
+        listed = f"get(from_json('{means}', 'array<double>'), int(`{_CODE}{name}`))"
+        values[name] = f"coalesce({listed}, {smoothed(pooled_rows, pooled_total)}D)"
 
     columns = ", ".join(f"{value} AS `{_VALUE}{name}`" for name, value in values.items())
     stages = [
@@ -117,7 +117,7 @@ def _common_levels(rows: DataFrame, categories: list[str], label: str) -> dict[s
 
 
 def _indexer(common: dict[str, list[Row]]) -> StringIndexerModel:
-    """Codes each listed level by its place, and every other level by the place after the last."""
+    """Codes each listed level by its place, and every other level by a place beyond the list."""
     return StringIndexerModel.from_arrays_of_labels(
         [[level.level for level in levels] for levels in common.values()],
         inputCols=[_INPUT + name for name in common],

@@ -26,6 +26,9 @@ CATEGORIES = (
 )
 DEMOGRAPHIC_FEATURES = ("age", *CATEGORIES)
 
+# Requests do not name a county, so the models take it to be unknown there.
+OPTIONAL_FEATURES = ("county",)
+
 ZIP_CODE_DIGITS = 5
 
 
@@ -45,9 +48,10 @@ def category(table: DataFrame, name: str) -> Column:
     """A column as category text that is the same whether a value is stored as text or as a number.
 
     Grades are written in their shortest form, and numeric zip codes get their leading zeros back.
-    A column that the table lacks, as requests lack ``county``, is null.
     """
     if name not in table.columns:
+        if name not in OPTIONAL_FEATURES:
+            raise ValueError(f"Column {name} is missing; pass it as null if it is unknown")
         return F.lit(None).cast("string")
     if name == "zip_code" and _is_numeric(table, name):
         number = F.col(name).try_cast("bigint")
@@ -78,7 +82,7 @@ def feature_drift(training: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``distance`` is the total variation distance: 0 for equal shares, 1 for no value in common.
     """
-    features = [name for name in DEMOGRAPHIC_FEATURES if name in requests.columns]
+    features = [name for name in DEMOGRAPHIC_FEATURES if name not in OPTIONAL_FEATURES]
     values = category_values(training, features, F.lit(False).alias("is_request")).union(
         category_values(requests, features, F.lit(True))
     )

@@ -1,11 +1,12 @@
 """Learning from past reminders how likely a patient is to answer one on a given channel."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.functions import events as ev
+from steadydose.functions.numeric import weighted_sum
 from steadydose.functions.temporal import Moment, moment
 from steadydose.ml.encoding import VECTOR, fit_encoder
 from steadydose.ml.features import DEMOGRAPHIC_FEATURES
@@ -49,9 +50,20 @@ def answer_probabilities(patients: DataFrame, events: DataFrame, since: Moment)
     model = LogisticRegression(featuresCol=VECTOR, weightCol="weight", regParam=0.01).fit(outcomes)
 
     upcoming = skew_join(reminders.where(~F.col("is_past")), profiles, "patient_id", "inner")
-    return model.transform(encoder.encode(upcoming)).select(
+    return encoder.encode(upcoming).select(
         F.col("id").alias("reminder_id"),
         "patient_id",
         "answered",
-        vector_to_array("probability")[1].alias("probability"),
+        _probability(model).alias("probability"),
     )
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's output as plain arithmetic.
+
+    Its own ``transform`` ships the training summary, and with it the Spark session, to every task.
+    That fails in any session in which an ``Observation`` has been used.
+    """
+    values = vector_to_array(VECTOR)
+    terms = [(weight, values[place]) for place, weight in enumerate(model.coefficients.toArray())]
+    return 1 / (1 + F.exp(-(weighted_sum(*terms) + model.intercept)))

@@ -41,7 +41,7 @@ def patient_segments(matrix: DataFrame, segments: int = 5) -> DataFrame:
         return list(model.summary.clusterSizes).count(0), model.summary.trainingCost
 
     try:
-        if not points.count():
+        if points.count() < 2:
             return scored.withColumn("segment", F.lit(0))
         best = min(side_by_side(matrix.sparkSession, fit, START_SEEDS), key=shortcomings)
     finally:

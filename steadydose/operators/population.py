@@ -6,28 +6,50 @@ histograms of at most 101 values a group, and the patients themselves are never
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadydose.functions.numeric import correlation, points
 from steadydose.functions.parsing import folded
 from steadydose.functions.scores import grade_number
-from steadydose.operators.frames import one_row_each
+from steadydose.operators.frames import one_row_each, stack
 from steadydose.operators.joins import lookup_join
 from steadydose.schemas import ADHERENCE, MATRIX_SCORES
 
+# The levels of the regional report and the columns that each one groups by.
+AREA_LEVELS = {
+    "city": ["state", "county", "city"],
+    "county": ["state", "county"],
+    "state": ["state"],
+    "all": [],
+}
+
 
 def by_region(matrix: DataFrame) -> DataFrame:
-    """Mean scores by city, county and state and overall. ``area_level`` tells subtotals apart."""
-    level = F.get(F.lit(["city", "county", "state", "all"]), F.bit_count(F.grouping_id()))
-    means = [F.avg(name).alias("mean_" + name.removesuffix("_score")) for name in MATRIX_SCORES]
-    areas = matrix.rollup("state", "county", "city").agg(
-        level.alias("area_level"),
-        F.count("*").alias("patients"),
-        F.count(ADHERENCE).alias("scored"),
-        *means,
+    """Mean scores by city, county and state and overall. ``area_level`` tells subtotals apart.
+
+    The table is summed by city once, and the wider areas add up those sums.
+    """
+    places = AREA_LEVELS["city"]
+    cities = matrix.groupBy(*places).agg(
+        F.count("*").alias("rows"),
+        *(F.sum(name).alias(f"sum_{name}") for name in MATRIX_SCORES),
+        *(F.count(name).alias(f"count_{name}") for name in MATRIX_SCORES),
     )
-    return areas.select("area_level", *areas.drop("area_level").columns)
+    figures = {
+        "patients": F.zeroifnull(F.sum("rows")),
+        "scored": F.zeroifnull(F.sum(f"count_{ADHERENCE}")),
+    }
+    for name in MATRIX_SCORES:
+        mean = F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}"))
+        figures["mean_" + name.removesuffix("_score")] = mean
+
+    def areas(level: str, keys: list[str]) -> DataFrame:
+        totals = cities.groupBy(*keys).agg(*(value.alias(n) for n, value in figures.items()))
+        named = [n if n in keys else F.lit(None).cast("string").alias(n) for n in places]
+        return totals.select(F.lit(level).alias("area_level"), *named, *figures)
+
+    return stack(areas(level, keys) for level, keys in AREA_LEVELS.items())
 
 
 def by_demographics(matrix: DataFrame) -> DataFrame:
@@ -97,16 +119,19 @@ def score_correlations(matrix: DataFrame) -> DataFrame:
     numbers = matrix.withColumn("grade_number", grade_number()).select(
         F.array(*(F.col(name).cast("double") for name in measures)).alias("values")
     )
+    # A row without values keeps every pair in the report, even one that has nothing to count.
+    blank = matrix.sparkSession.range(1).select(F.lit(None))
     places = F.lit([list(pair) for pair in combinations(range(len(measures)), 2)])
     first, second = F.col("pair")[0], F.col("pair")[1]
-    paired = numbers.withColumn("pair", F.explode(places)).select(
+    a, b = F.get("values", first), F.get("values", second)
+    paired = numbers.union(blank).withColumn("pair", F.explode(places)).select(
         first.alias("first"),
         second.alias("second"),
-        F.get("values", first).alias("a"),
-        F.get("values", second).alias("b"),
+        F.when(b.isNotNull(), a).alias("a"),
+        F.when(a.isNotNull(), b).alias("b"),
     )
-    pairs = paired.dropna().groupBy("first", "second").agg(
-        F.count("*").alias("row_count"), correlation(F.col("a"), F.col("b")).alias("correlation")
+    pairs = paired.groupBy("first", "second").agg(
+        F.count("a").alias("row_count"), correlation(F.col("a"), F.col("b")).alias("correlation")
     )
     return pairs.select(
         F.get(F.lit(measures), "first").alias("measure_a"),

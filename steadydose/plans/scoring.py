@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadydose.functions import scores
@@ -34,15 +34,15 @@ def patient_matrix(
     """Give every patient four behaviour scores and an adherence score, and store the table.
 
     The new ``patient_matrix`` replaces the earlier one in a single step. How many values each of
-    its columns holds is counted during the write, and logged.
+    its columns holds is logged.
     """
-    matrix = scoring.patient_matrix(*tables(spark, data_dir, PATIENTS, EVENTS), as_of)
-    matrix = matrix.drop("update_no")
-    filled, warehouse = Observation(), output(spark, destination)
-    counts = [F.count(name).alias(name) for name in matrix.columns]
-    warehouse.write(MATRIX, matrix.observe(filled, *counts))
-    log.info("Stored %s; non-null values by column: %s", MATRIX, filled.get)
-    return warehouse.read(MATRIX)
+    patients, events = tables(spark, data_dir, PATIENTS, EVENTS)
+    warehouse = output(spark, destination)
+    warehouse.write(MATRIX, scoring.patient_matrix(patients.drop("update_no"), events, as_of))
+    matrix = warehouse.read(MATRIX)
+    filled = matrix.agg(*(F.count(name).alias(name) for name in matrix.columns)).first()
+    log.info("Stored %s; non-null values by column: %s", MATRIX, filled.asDict())
+    return matrix
 
 
 def behaviour_scores(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:

@@ -86,8 +86,9 @@ class Warehouse:
             raise TableExistsError(f"Table {name} already exists in {self.folder.path}")
         if self.holds(name, label):
             return
-        if mode == APPEND and (commits := self.commits(name)):
-            rows = _conform(rows, _schema(commits[0]))
+        if mode == APPEND and self.exists(name):
+            commits = self.commits(name)
+            rows = _conform(rows, _schema(commits[0]) if commits else self.read(name).schema)
         self._commit(name, rows, APPEND if mode == APPEND else REPLACE, label)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
