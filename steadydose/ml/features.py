@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import FractionalType, NumericType
 
 from steadydose.functions.parsing import decimal_text
 from steadydose.operators.frames import one_row_each
@@ -56,7 +56,7 @@ def category(table: DataFrame, name: str) -> Column:
     if name == "zip_code" and _is_numeric(table, name):
         number = F.col(name).try_cast("bigint")
         return F.when(number.isNotNull(), F.format_string(f"%0{ZIP_CODE_DIGITS}d", number))
-    if name == "annual_income_grade" or _is_numeric(table, name):
+    if name == "annual_income_grade" or isinstance(table.schema[name].dataType, FractionalType):
         return decimal_text(F.col(name))
     return F.col(name).cast("string")
 

@@ -24,7 +24,10 @@ def of_patients(events: DataFrame) -> DataFrame:
 
 def dated(events: DataFrame) -> DataFrame:
     """The events with a readable time, which is added as ``event_time``."""
-    return with_event_time(events).where(F.col("event_time").isNotNull())
+    # Spark would copy a plain expression into the filter and parse every time twice. It does not
+    # move a filter past a generator.
+    timed = events.withColumn("event_time", F.explode(F.array(ev.event_time())))
+    return timed.where(F.col("event_time").isNotNull())
 
 
 def once_each(events: DataFrame, *columns: Column | str) -> DataFrame:

@@ -15,7 +15,13 @@ from steadydose.operators import scoring
 from steadydose.operators.activity import event_features, of_patients
 from steadydose.operators.income import with_income_band
 from steadydose.operators.joins import skew_join
-from steadydose.schemas import AWARENESS, COVERAGE_CONFUSION, PRICE_SENSITIVITY, REFILL_REMINDER
+from steadydose.schemas import (
+    AWARENESS,
+    COVERAGE_CONFUSION,
+    INCOME_BAND_COLUMNS,
+    PRICE_SENSITIVITY,
+    REFILL_REMINDER,
+)
 
 # Occupations, in lower case, that suggest an unsteady income.
 AT_RISK_OCCUPATIONS = ("unemployed", "retired", "part-time")
@@ -155,5 +161,7 @@ def _profile(
     patients: DataFrame, summary: DataFrame, bands: DataFrame, at_risk: Sequence[str]
 ) -> DataFrame:
     by_id = summary.withColumnRenamed("patient_id", "id")
-    joined = skew_join(with_income_band(patients, bands), by_id, "id")
+    joined = with_income_band(skew_join(patients, by_id, "id"), bands).select(
+        *patients.columns, "grade_number", *INCOME_BAND_COLUMNS, *by_id.drop("id").columns
+    )
     return joined.withColumns(factor_columns(at_risk)).withColumns(barrier_columns())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.functions.scores import grade_number
-from steadydose.operators.joins import lookup_join
+from steadydose.operators.joins import skew_join
 from steadydose.schemas import INCOME_BAND_COLUMNS
 
 
@@ -14,4 +14,4 @@ def with_income_band(patients: DataFrame, bands: DataFrame) -> DataFrame:
     ``2.0`` finds grade 2 and ``2.5`` finds nothing. The income bounds play no part in the match.
     """
     keyed = bands.select(F.col("grade").cast("double").alias("grade_number"), *INCOME_BAND_COLUMNS)
-    return lookup_join(patients.withColumn("grade_number", grade_number()), keyed, "grade_number")
+    return skew_join(patients.withColumn("grade_number", grade_number()), keyed, "grade_number")

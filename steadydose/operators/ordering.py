@@ -15,7 +15,9 @@ from pyspark.sql.types import ArrayType
 from steadydose.operators.joins import shuffle_partitions
 from steadydose.sources.scratch import materialize
 
-SLICES_PER_TASK = 4
+# Slices are dealt to tasks by hash, which evens out only if each task gets several.
+SLICES_PER_TASK = 16
+MOST_SLICES = 50_000
 SAMPLED_ROWS_PER_SLICE = 20
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -33,22 +35,23 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     def group_of_cut(position: Column) -> Column:
         return F.struct(*(F.get(cuts, position)[name].alias(name) for name in group))
 
-    # Only a group that holds a cut can span slices, so the summary has at most three rows a slice.
-    own, number = F.struct(*group), F.col("_slice")
-    holds_cut = (own == group_of_cut(number - 1)) | (own == group_of_cut(number))
-    part = F.struct(number.alias("slice"), F.when(holds_cut, own).alias("group"))
-    sliced = sliced.withColumn("_part", part)
+    # Only a group that holds a cut can span slices. So a slice has three parts at most: its rows of
+    # the group at its lower cut (0), of the group at its upper cut (1), and of all others (2).
+    own, number, part = F.struct(*group), F.col("_slice"), F.col("_part")
+    at_cut = F.when(own == group_of_cut(number - 1), 0).when(own == group_of_cut(number), 1)
+    sliced = sliced.withColumn("_part", at_cut.otherwise(2))
 
-    def rows_before(*within: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy("_part.slice")
+    def rows_before(*within: Column) -> Column:
+        earlier = Window.partitionBy(*within).orderBy(number)
         return F.sum("count").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
 
-    group_rows_before = F.when(F.col("_part.group").isNotNull(), rows_before("_part.group"))
-    offsets = sliced.groupBy("_part").count()
-    offsets = offsets.select(
-        "_part",
+    spanning = F.when(part < 2, group_of_cut(number - 1 + part))
+    sizes = sliced.groupBy(number, part).count()
+    offsets = sizes.select(
+        number,
+        part,
         F.zeroifnull(rows_before()).alias("_offset"),
-        F.zeroifnull(group_rows_before).alias("_group_offset"),
+        F.zeroifnull(F.when(part < 2, rows_before(spanning))).alias("_group_offset"),
     )
 
     in_slice = Window.partitionBy("_slice").orderBy(*group, *order)
@@ -56,7 +59,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return (
         sliced.withColumn("_place", F.row_number().over(in_slice))
         .withColumn("_group_place", F.row_number().over(in_group))
-        .join(F.broadcast(offsets), "_part", "left")
+        .join(F.broadcast(offsets), ["_slice", "_part"], "left")
         .select(
             *rows.columns,
             (F.col("_offset") + F.col("_place")).alias("row_no"),
@@ -110,7 +113,7 @@ def _choose_cuts(keys: DataFrame) -> tuple[Column, int]:
 
     Any cuts give the same result; good ones only balance the tasks.
     """
-    slices = SLICES_PER_TASK * shuffle_partitions(keys.sparkSession)
+    slices = min(SLICES_PER_TASK * shuffle_partitions(keys.sparkSession), MOST_SLICES)
     fraction = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(keys.count(), 1))
     in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
     spaced = F.filter(in_order, lambda _, place: (place + 1) % SAMPLED_ROWS_PER_SLICE == 0)

@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from steadydose.functions import events as ev
 from steadydose.functions import scores
+from steadydose.functions.numeric import flag
 from steadydose.functions.temporal import Moment, moment
 from steadydose.operators.activity import event_features, lateness, of_patients
 from steadydose.operators.joins import skew_join
@@ -146,18 +146,16 @@ def _totals_by_date(events: DataFrame, dates: list[date]) -> DataFrame:
 
     Events are first totalled by the period between two dates that they fall in, with their ages
     at the last date. A date's totals are those of all periods before it, made younger by the days
-    from it to the last date.
+    from it to the last date. Undated and later events are before no date.
     """
-    counted = of_patients(events).where(ev.event_time() < moment(dates[-1]))
-    event_date = F.col("event_time").cast("date")
-    dates_after = sum((event_date < F.lit(day)).cast("int") for day in dates)
+    dates_after = sum(flag(F.col("event_time") < moment(day)) for day in dates)
     periods = (
-        event_features(counted, dates[-1])
+        event_features(of_patients(events), dates[-1])
         .groupBy("patient_id", dates_after.alias("dates_after"))
         .agg(*total_aggregates())
         .repartition("patient_id")
     )
-    later_dates = F.slice(F.lit(dates), -F.col("dates_after"), len(dates))
+    later_dates = F.slice(F.lit(dates[::-1]), 1, "dates_after")
     totals = (
         periods.withColumn("as_of", F.explode(later_dates))
         .groupBy(F.col("patient_id").alias("id"), "as_of")

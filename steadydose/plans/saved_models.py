@@ -2,21 +2,24 @@
 
 import hashlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from steadydose.ml.store import ModelStore
 from steadydose.ml.training import fit_behaviour_models
+from steadydose.plans.common import table
 from steadydose.schemas import BEHAVIOUR_SCORES, PRIOR_MATRIX
+from steadydose.sources.folder import Folder
 from steadydose.sources.scratch import run_folder
-from steadydose.sources.warehouse import Warehouse
 
 
-def run_store(source: Warehouse, matrix: str) -> ModelStore:
+def run_store(matrix: DataFrame) -> ModelStore:
     """This Spark application's own store for the models of one version of one score table."""
-    identity = f"{source.folder.path}/{matrix}@{source.version(matrix)}"
-    name = "models-" + hashlib.sha256(identity.encode()).hexdigest()
-    return ModelStore(source.spark, (run_folder(source.spark) / name).path)
+    spark, files = matrix.sparkSession, sorted(matrix.inputFiles())
+    version = (files, [Folder(spark, unquote(file)).modified_at() for file in files[:1]])
+    name = "models-" + hashlib.sha256(repr(version).encode()).hexdigest()
+    return ModelStore(spark, (run_folder(spark) / name).path)
 
 
 def saved_models(
@@ -32,8 +35,8 @@ def saved_models(
     """
     if model_dir:
         return ModelStore(spark, model_dir)
-    source = Warehouse(spark, data_dir)
-    store = run_store(source, PRIOR_MATRIX)
+    matrix = table(spark, data_dir, PRIOR_MATRIX)
+    store = run_store(matrix)
     if missing := [target for target in targets if not store.has(target)]:
-        fit_behaviour_models(source.read(PRIOR_MATRIX), missing, store=store)
+        fit_behaviour_models(matrix, missing, store=store)
     return store

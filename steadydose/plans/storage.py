@@ -1,4 +1,8 @@
-"""Jobs that look into the stored tables and keep them up to date."""
+"""Jobs that look into the stored tables and keep them up to date.
+
+A job that updates a table starts it from the one in ``data_dir`` if ``destination`` lacks it. The
+two may be the same folder.
+"""
 
 from collections.abc import Mapping
 from types import MappingProxyType
@@ -78,9 +82,13 @@ def adhoc_sql(
     Until a score table has been stored in ``data_dir``, the last name shows the previous run's.
     """
     source = Warehouse(spark, data_dir)
-    for name in (PATIENTS, EVENTS, INCOME_BANDS):
-        source.read(name).createOrReplaceTempView(name)
-    source.read(MATRIX if source.exists(MATRIX) else PRIOR_MATRIX).createOrReplaceTempView(MATRIX)
+    views = {name: name for name in (PATIENTS, EVENTS, INCOME_BANDS)}
+    views[MATRIX] = MATRIX if source.exists(MATRIX) else PRIOR_MATRIX
+    for view, name in views.items():
+        if source.exists(name):
+            source.read(name).createOrReplaceTempView(view)
+        else:
+            spark.catalog.dropTempView(view)
     return spark.sql(statement, args=dict(parameters))
 
 
@@ -133,17 +141,24 @@ def append_activity_batches(
 
 
 def merge_activity(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Merge new, resent and corrected events into a stored table with one row per event id."""
+    """Merge new, resent and corrected events into a stored table with one row per event id.
+
+    ``merge_result`` tells for each event whether it was kept, inserted, resent or updated.
+    """
     warehouse = output(spark, destination)
     logged, deliveries = tables(spark, data_dir, EVENTS, EVENT_DELIVERIES)
-    _update_events(warehouse, logged, deliveries)
-    return feeds.with_merge_result(warehouse.read(EVENTS), logged, deliveries)
+    feeds.key_events(warehouse, logged)
+    classified = feeds.classify_deliveries(deliveries, logged)
+    feeds.merge_deliveries(warehouse, classified, [*EVENT_COLUMNS, feeds.MERGE_RESULT])
+    return warehouse.read(EVENTS).fillna("kept", feeds.MERGE_RESULT)
 
 
-def upsert_patients(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def upsert_patients(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Apply new, changed and deleted patients to the stored register, and return it."""
     warehouse = output(spark, destination)
-    _update_patients(warehouse, *tables(spark, data_dir, PATIENTS, PATIENT_UPDATES))
+    _update_patients(Warehouse(spark, data_dir), warehouse)
     return warehouse.read(PATIENTS)
 
 
@@ -158,21 +173,17 @@ def refresh_patient_matrix(
     Everyone is rescored, because old events age even where no new ones arrive. The earlier score
     table stays readable until the new one is complete, and a stopped run can be started again.
     """
-    warehouse = output(spark, destination)
-    updates = [
-        lambda: _update_patients(warehouse, *tables(spark, data_dir, PATIENTS, PATIENT_UPDATES)),
-        lambda: _update_events(warehouse, *tables(spark, data_dir, EVENTS, EVENT_DELIVERIES)),
-    ]
-    side_by_side(spark, lambda update: update(), updates)
+    source, warehouse = Warehouse(spark, data_dir), output(spark, destination)
+    side_by_side(spark, lambda step: step(source, warehouse), [_update_patients, _update_events])
     return scoring.patient_matrix(spark, warehouse.folder.path, warehouse.folder.path, as_of)
 
 
-def _update_events(warehouse: Warehouse, logged: DataFrame, deliveries: DataFrame) -> None:
-    feeds.key_events(warehouse, warehouse.read(EVENTS) if warehouse.exists(EVENTS) else logged)
-    feeds.merge_deliveries(warehouse, deliveries)
+def _update_events(source: Warehouse, warehouse: Warehouse) -> None:
+    feeds.key_events(warehouse, source.read(EVENTS))
+    feeds.merge_deliveries(warehouse, source.read(EVENT_DELIVERIES))
 
 
-def _update_patients(warehouse: Warehouse, registered: DataFrame, updates: DataFrame) -> None:
+def _update_patients(source: Warehouse, warehouse: Warehouse) -> None:
     if not warehouse.exists(PATIENTS):
-        warehouse.write(PATIENTS, registered)
-    feeds.apply_patient_updates(warehouse, updates)
+        warehouse.write(PATIENTS, source.read(PATIENTS))
+    feeds.apply_patient_updates(warehouse, source.read(PATIENT_UPDATES))

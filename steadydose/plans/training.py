@@ -24,7 +24,6 @@ from steadydose.schemas import (
     PRIOR_MATRIX,
 )
 from steadydose.sources.scratch import scratch_path
-from steadydose.sources.warehouse import Warehouse
 
 # The seed and the time budget of the search for an adherence model.
 SEARCH_SEED = 1
@@ -59,9 +58,8 @@ def train_behaviour_models(
     targets: Sequence[str] = BEHAVIOUR_SCORES,
 ) -> DataFrame:
     """Fit and save, for each behaviour score, boosted trees that predict it from demographics."""
-    source = Warehouse(spark, data_dir)
-    scored = source.read(matrix)
-    store = ModelStore(spark, model_dir) if model_dir else run_store(source, matrix)
+    scored = table(spark, data_dir, matrix)
+    store = ModelStore(spark, model_dir) if model_dir else run_store(scored)
     models = training.fit_behaviour_models(scored, targets, store=store)
     return training.training_report(scored, models)
 

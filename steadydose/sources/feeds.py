@@ -3,6 +3,8 @@
 Each function writes only what is new, in single commits, and may be stopped and run again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from steadydose.sources.warehouse import APPEND, Warehouse
 
 BATCH_LABEL = "delivery-"
 KEYED_LABEL = "one-row-per-id"
+MERGE_RESULT = "merge_result"
 
 
 def append_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
@@ -49,33 +52,39 @@ def table_growth(warehouse: Warehouse) -> DataFrame:
     return growth.where(F.col("batch_no").isNotNull())
 
 
-def key_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Store ``events`` as the event table with one row per id, unless that was done before.
+def key_events(warehouse: Warehouse, initial: DataFrame) -> None:
+    """Leave the event table with one row per id, once. A missing table starts from ``initial``.
 
     Rows of the log that share an id are copies.
     """
-    warehouse.write(EVENTS, events.distinct(), label=KEYED_LABEL)
+    if not warehouse.holds(EVENTS, KEYED_LABEL):
+        events = warehouse.read(EVENTS) if warehouse.exists(EVENTS) else initial
+        warehouse.write(EVENTS, events.distinct(), label=KEYED_LABEL)
 
 
-def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
+def merge_deliveries(
+    warehouse: Warehouse, deliveries: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
+) -> None:
     """Merge deliveries into the event table. For each id, the greatest ``delivery_no`` wins."""
-    warehouse.merge(EVENTS, deliveries, ["id"], F.col("delivery_no"), columns=EVENT_COLUMNS)
+    warehouse.merge(EVENTS, deliveries, ["id"], F.col("delivery_no"), columns=columns)
 
 
-def with_merge_result(merged: DataFrame, logged: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Add ``merge_result``: was each event ``kept``, ``inserted``, ``resent`` or ``updated``?
+def classify_deliveries(deliveries: DataFrame, logged: DataFrame) -> DataFrame:
+    """The winning delivery of each id, with ``merge_result``: what it means for the logged events.
 
-    Only the delivered ids are compared with the log.
+    It is ``inserted`` if the id is new, ``resent`` if it equals the logged event, else ``updated``.
     """
-    event = F.struct(*EVENT_COLUMNS)
-    winners = deliveries.groupBy("id").agg(F.max_by(event, "delivery_no").alias("winner"))
-    known = skew_join(logged, winners, "id", "inner").groupBy("id").agg(
-        F.bool_and(event == F.col("winner")).alias("is_same")
+    winners = deliveries.groupBy("id").agg(
+        F.max("delivery_no").alias("delivery_no"),
+        F.max_by(F.struct(*EVENT_COLUMNS), "delivery_no").alias("winner"),
     )
+    # An id's logged rows are copies, so each is compared and the verdicts are then combined.
+    is_same = F.bool_and(F.struct(*EVENT_COLUMNS) == F.col("winner")).alias("is_same")
+    known = skew_join(logged, winners, "id", "inner").groupBy("id").agg(is_same)
     same = F.col("is_same")
     result = F.when(same, "resent").when(~same, "updated").otherwise("inserted")
-    results = winners.join(known, "id", "left").select("id", result.alias("merge_result"))
-    return skew_join(merged, results, "id").fillna("kept", "merge_result")
+    compared = winners.join(known, "id", "left")
+    return compared.select("delivery_no", "winner.*", result.alias(MERGE_RESULT))
 
 
 def apply_patient_updates(warehouse: Warehouse, updates: DataFrame) -> None:

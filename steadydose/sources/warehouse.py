@@ -63,11 +63,6 @@ class Warehouse:
         """The writes since the table was last replaced, oldest first."""
         return CommitLog(self.folder / name).current()
 
-    def version(self, name: str) -> str:
-        """Text that changes whenever the table does."""
-        commits = self.commits(name)
-        return commits[-1].name if commits else str(self.plain(name).modified_at())
-
     def holds(self, name: str, label: str | None) -> bool:
         """Whether the load with this label is already part of the table."""
         return label is not None and any(commit.label == label for commit in self.commits(name))

@@ -16,7 +16,7 @@ from steadydose.functions.temporal import Moment, moment, whole_seconds
 from steadydose.operators.activity import dated, of_patients
 from steadydose.operators.joins import skew_join
 from steadydose.sources.warehouse import APPEND, Warehouse
-from steadydose.streaming.runner import batch_label, start
+from steadydose.streaming.runner import batch_label, rereads_batch, start
 
 OPEN_REMINDERS = "open_reminders"
 REFILL_PERIODS = "refill_periods"
@@ -47,6 +47,7 @@ def keep_open_reminders(
         ev.is_reminder().alias("is_reminder"),
     )
 
+    @rereads_batch
     def store(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         new_refills = _refill_periods(batch.where(~F.col("is_reminder")))

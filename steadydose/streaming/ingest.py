@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from steadydose.operators.activity import with_event_time
 from steadydose.sources.loader import quarantine_name
 from steadydose.sources.warehouse import APPEND, Warehouse
-from steadydose.streaming.runner import batch_label, start
+from steadydose.streaming.runner import batch_label, rereads_batch, start
 
 DATED_EVENTS = "dated_events"
 
@@ -20,6 +20,7 @@ def ingest_events(
     Undated events go to that table's quarantine. Redeliveries are dropped from both.
     """
 
+    @rereads_batch
     def store(batch: DataFrame, batch_id: int) -> None:
         label, is_dated = batch_label(batch_id), F.col("event_time").isNotNull()
         undated = batch.where(~is_dated).select(*events.columns)

@@ -17,6 +17,10 @@ from steadydose.sources.commits import CommitLog
 from steadydose.sources.folder import Folder
 from steadydose.sources.warehouse import Warehouse
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+STAGED_FILES_PER_BATCH = 4
+
 # Used where the session does not choose otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,18 +43,19 @@ def replay(source: Warehouse, table: str, staging: Folder, batches: int = 3) ->
     """A stored table as a stream of about ``batches`` micro-batches, to catch up on history.
 
     A delivered table with enough files is streamed where it lies, and files that land there later
-    are picked up as well. Any other table is first dealt out to files under ``staging``, once.
+    are picked up as well. Any other table is first cut into files under ``staging``, once.
     """
     rows = source.read(table)
-    folder, files = source.plain(table).path, len(rows.inputFiles())
+    folder, files = source.plain(table), len(rows.inputFiles())
     if source.commits(table) or files < batches:
-        files = max(files, batches)
         staged = CommitLog(staging)
         if not staged.current():
+            rows_per_file = math.ceil(rows.count() / (batches * STAGED_FILES_PER_BATCH))
             with staged.publish() as target:
-                rows.repartition(files).write.parquet(target.path)
-        folder = staged.current()[-1].folder.path
-    return file_stream(source.spark, folder, rows.schema, math.ceil(files / batches))
+                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(target.path)
+        folder = staged.current()[-1].folder
+        files = sum(name.endswith(".parquet") for name in folder.names())
+    return file_stream(source.spark, folder.path, rows.schema, math.ceil(files / batches))
 
 
 def batch_label(batch_id: int) -> str:
@@ -62,41 +67,46 @@ def start(
     stream: DataFrame,
     warehouse: Warehouse,
     table: str,
-    store: Callable[[DataFrame, int], None],
+    store: BatchWriter,
     every: str | None = None,
 ) -> StreamingQuery:
     """Call ``store`` with the new or changed rows of each micro-batch and with its number.
 
-    The query looks for input at the interval ``every``, such as ``"1 minute"``. Without one, it
-    takes in what has arrived and stops. Its progress is kept beside ``table``, so starting it again
-    on the same warehouse resumes it.
+    ``store`` writes ``table`` last, under the batch's label. The query looks for input at the
+    interval ``every``, such as ``"1 minute"``. Without one, it takes in what has arrived and stops.
+    Its progress is kept in the warehouse, so starting it there again resumes it.
     """
+
+    def store_once(batch: DataFrame, batch_id: int) -> None:
+        if warehouse.holds(table, batch_label(batch_id)):
+            # The rows are stored already, but Spark's state must still advance over them.
+            batch.count()
+        else:
+            store(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _state_defaults(stream.sparkSession):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", (warehouse.folder / "checkpoints" / table).path)
             .trigger(**trigger)
-            .foreachBatch(_skipping_stored(warehouse, table, store))
+            .foreachBatch(store_once)
             .start()
         )
 
 
-def _skipping_stored(
-    warehouse: Warehouse, table: str, store: Callable[[DataFrame, int], None]
-) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed in full and only once: Spark's state must advance even when the
-        # table already holds the batch, or when ``store`` looks at a part of it.
+def rereads_batch(store: BatchWriter) -> BatchWriter:
+    """Compute each batch in full and only once for a writer that reads it several times."""
+
+    def store_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             batch.count()
-            if not warehouse.holds(table, batch_label(batch_id)):
-                store(batch, batch_id)
+            store(batch, batch_id)
         finally:
             batch.unpersist()
 
-    return handle
+    return store_cached
 
 
 @contextmanager

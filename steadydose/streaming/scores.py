@@ -10,7 +10,7 @@ from steadydose.operators import scoring
 from steadydose.operators.joins import skew_join
 from steadydose.schemas import ADHERENCE, DEMOGRAPHIC, MATRIX_SCORES
 from steadydose.sources.warehouse import Warehouse
-from steadydose.streaming.runner import batch_label, start
+from steadydose.streaming.runner import batch_label, rereads_batch, start
 
 PATIENT_SCORES = "patient_scores"
 ROSTER = "patient_scores_roster"
@@ -33,6 +33,7 @@ def keep_patient_scores(
     """
     roster = _start_tables(warehouse, patients)
 
+    @rereads_batch
     def store(totals: DataFrame, batch_id: int) -> None:
         rescored = (
             skew_join(roster, totals, "id", "inner")

@@ -16,7 +16,7 @@ from steadydose.functions.temporal import moment, whole_seconds
 from steadydose.operators.activity import dated, of_patients
 from steadydose.operators.joins import skew_join
 from steadydose.sources.warehouse import Warehouse
-from steadydose.streaming.runner import batch_label, start
+from steadydose.streaming.runner import batch_label, rereads_batch, start
 
 ACTIVITY_SESSIONS = "activity_sessions"
 
@@ -41,6 +41,7 @@ def keep_sessions(
         flag(ev.is_refill()).alias("refills"),
     )
 
+    @rereads_batch
     def store(batch: DataFrame, batch_id: int) -> None:
         pieces = _pieces(batch, gap).withColumn("is_stored", F.lit(False))
         if warehouse.exists(ACTIVITY_SESSIONS):

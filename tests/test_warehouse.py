@@ -73,10 +73,9 @@ def test_a_stopped_write_changes_nothing(spark, warehouse, monkeypatch, mode):
 
 def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(spark, warehouse):
     warehouse.write("t", spark.range(2))
-    before, version = warehouse.read("t"), warehouse.version("t")
+    before = warehouse.read("t")
     warehouse.write("t", before.withColumn("id", F.col("id") + 10))
     assert (ids(before), ids(warehouse.read("t"))) == ([0, 1], [10, 11])
-    assert warehouse.version("t") != version
 
 
 def test_appending_to_a_delivered_table_keeps_its_rows(spark, warehouse):
