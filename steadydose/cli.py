@@ -19,8 +19,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("steadydose", description="Medication-adherence analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder that holds the tables or files to read")
         for setting in _settings(job):
             option = "--" + setting.name.replace("_", "-")

@@ -57,4 +57,6 @@ def correlation(left: Column, right: Column) -> Column:
     Where one side is null, the other must be null as well.
     """
     both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
-    return F.when(both_vary, F.corr(left, right))
+    # Spark's own ``corr`` divides, and may fail, before any guard around it is looked at.
+    spread = F.stddev_pop(left) * F.stddev_pop(right)
+    return F.when(both_vary, F.try_divide(F.covar_pop(left, right), spread))

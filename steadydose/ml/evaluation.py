@@ -71,7 +71,7 @@ def boosting_error_curve(
 
 
 def backtest_adherence(matrix: DataFrame, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
-    """Treat the test side as patients without history, and set their prediction beside the truth."""
+    """Predict the test side's adherence as for patients without history, beside the true one."""
     models = fit_behaviour_models(matrix.where(is_train()), boosting=boosting)
     scored = with_side(matrix.where(F.col(ADHERENCE).isNotNull()))
     observed = scored.withColumnRenamed(ADHERENCE, "observed_adherence").drop(*BEHAVIOUR_SCORES)
@@ -99,7 +99,7 @@ def cross_validate(
 def error_by_segment(
     predictions: DataFrame, attributes: Sequence[str] = SEGMENT_ATTRIBUTES
 ) -> DataFrame:
-    """The bias and size of errors, from ``label`` and ``prediction``, per value of each attribute."""
+    """How far ``prediction`` is from ``label``, and in which direction, per attribute value."""
     values = {name: F.col(name).cast("string") for name in attributes}
     rows = predictions.select(one_row_each(values, "attribute", "segment"), "label", "prediction")
     error = F.col("prediction") - F.col("label")

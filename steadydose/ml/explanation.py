@@ -42,7 +42,7 @@ SCORE_LABELS = {
     AWARENESS: "Awareness",
     COVERAGE_CONFUSION: "Coverage confusion",
 }
-SCORE_LINE = "{label} score: %s"
+SCORE_LINE = "%s score: %s"
 PROFILE_TEXT = (
     "This score reflects a %s-year-old %s from %s, with income grade %s,\n"
     "a %s condition, working as a %s, %s, with %s dependents."
@@ -64,9 +64,7 @@ def explain_adherence(requests: Patients, models: Mapping[str, ScoreModel]) -> D
     profile = F.format_string(PROFILE_TEXT, *PROFILE_FIELDS)
     described = as_table(requests).withColumn("profile_text", profile)
     scored = predict_all_scores(described.withColumnsRenamed(REQUEST_ATTRIBUTES), models)
-    lines = [
-        F.format_string(SCORE_LINE.format(label=label), name) for name, label in SCORE_LABELS.items()
-    ]
+    lines = [F.format_string(SCORE_LINE, F.lit(text), name) for name, text in SCORE_LABELS.items()]
     return scored.withColumn("explanation", F.concat_ws("\n", *lines, "profile_text"))
 
 
@@ -136,7 +134,7 @@ def prediction_factors(
 
 
 def _scored_steps(walk: DataFrame, models: Mapping[str, ScoreModel]) -> DataFrame:
-    """Add the adherence score and ``level``, the same without rounding, which hides small effects."""
+    """Add the adherence score and, because rounding hides small effects, its exact ``level``."""
     for target in BEHAVIOUR_SCORES:
         walk = models[target].predict(walk, target)
     level = scores.unrounded_adherence(scores.unrounded_demographic())

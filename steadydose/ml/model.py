@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadydose.ml.encoding import VECTOR, Encoder, fit_encoder
@@ -13,7 +13,7 @@ from steadydose.sources.scratch import shared_folder
 
 PREDICTION = "_prediction"
 
-# Tree learners pass over their input once per tree level. Below the lower bound a task costs more
+# Learners pass over their input hundreds of times. Below the lower bound a task costs more
 # to start than to run; above the upper one its cached rows may no longer fit in memory.
 FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 1_000_000
@@ -42,18 +42,20 @@ class ScoreModel:
         return predicted.select(*kept, F.col(PREDICTION).alias(name))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks an iterative learner should spread this many rows over."""
+    busy_tasks = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
+    return max(busy_tasks, math.ceil(rows / MOST_ROWS_PER_TASK), 1)
+
+
 class TrainingSet:
     """The encoded rows that have a ``target``, ready for any number of learners."""
 
     def __init__(self, rows: DataFrame, features: Sequence[str], target: str):
-        spark = rows.sparkSession
         # Boosting cuts its long lineage with checkpoints, provided that it has a folder for them.
-        shared_folder(spark)
+        shared_folder(rows.sparkSession)
         labelled = rows.where(F.col(target).isNotNull())
-        row_count = labelled.count()
-        busy_tasks = min(spark.sparkContext.defaultParallelism, row_count // FEWEST_ROWS_PER_TASK)
-        tasks = max(busy_tasks, math.ceil(row_count / MOST_ROWS_PER_TASK))
-
+        tasks = task_count(rows.sparkSession, labelled.count())
         self.target = target
         self.encoder = fit_encoder(labelled, features, target)
         self.vectors = self.encoder.encode(labelled).select(target, VECTOR).repartition(tasks)

@@ -16,17 +16,17 @@ Patients = DataFrame | pd.DataFrame | pd.Series | Row | Mapping
 
 
 def as_table(patients: Patients) -> DataFrame:
-    """A Spark or pandas table, or one record, as a Spark table. Anything else is a ``TypeError``."""
+    """A Spark or pandas table, or one record, as a Spark table. Anything else is refused."""
     if isinstance(patients, DataFrame):
         return patients
+    spark = SparkSession.active()
     if isinstance(patients, pd.DataFrame):
-        return SparkSession.active().createDataFrame(pa.Table.from_pandas(patients, preserve_index=False))
-    if isinstance(patients, Row):
-        patients = patients.asDict()
-    if not isinstance(patients, Mapping | pd.Series):
-        raise TypeError(f"Expected a table of patients or one record, not {type(patients).__name__}")
-    values = [F.lit(None if pd.isna(value) else value).alias(name) for name, value in patients.items()]
-    return SparkSession.active().range(1, numPartitions=1).select(*values)
+        return spark.createDataFrame(pa.Table.from_pandas(patients, preserve_index=False))
+    record = patients.asDict() if isinstance(patients, Row) else patients
+    if not isinstance(record, Mapping | pd.Series):
+        raise TypeError(f"Expected a table of patients or one record, not {type(record).__name__}")
+    values = [F.lit(None if pd.isna(value) else value).alias(key) for key, value in record.items()]
+    return spark.range(1, numPartitions=1).select(*values)
 
 
 def predict_score(patients: Patients, target: str, model: ScoreModel) -> DataFrame:

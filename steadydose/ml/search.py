@@ -94,7 +94,9 @@ def search(
     return sorted(filter(None, trials), key=lambda trial: (trial.rmse, trial.model_id))
 
 
-def leaderboard(trials: Sequence[Trial], rows: DataFrame, target: str, places: int = 10) -> DataFrame:
+def leaderboard(
+    trials: Sequence[Trial], rows: DataFrame, target: str, places: int = 10
+) -> DataFrame:
     """The best trials, beside the number and the spread of the labels in ``rows``."""
     labels = rows.agg(F.count(target), F.stddev_pop(target)).first()
     return report_table(

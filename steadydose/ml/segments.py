@@ -1,10 +1,13 @@
 """Clustering patients with similar behaviour scores, for different kinds of outreach."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steadydose.ml.model import task_count
 from steadydose.schemas import BEHAVIOUR_SCORES
 from steadydose.session import side_by_side
 
@@ -25,7 +28,7 @@ def patient_segments(matrix: DataFrame, segments: int = 5) -> DataFrame:
     scored = matrix.dropna(subset=BEHAVIOUR_SCORES)
     points = assembler.transform(scored.groupBy(*BEHAVIOUR_SCORES).count()).persist()
 
-    def fit(seed: int) -> KMeansModel:
+    def fit(tasks: int, seed: int) -> KMeansModel:
         return KMeans(
             k=segments,
             # Starting from distinct points uses every segment even when points are few.
@@ -35,15 +38,17 @@ def patient_segments(matrix: DataFrame, segments: int = 5) -> DataFrame:
             weightCol="count",
             predictionCol="segment",
             seed=seed,
-        ).fit(points)
+        ).fit(points.coalesce(tasks))
 
     def shortcomings(model: KMeansModel) -> tuple[int, float]:
         return list(model.summary.clusterSizes).count(0), model.summary.trainingCost
 
     try:
-        if points.count() < 2:
+        spark, occupied = matrix.sparkSession, points.count()
+        if occupied < 2:
             return scored.withColumn("segment", F.lit(0))
-        best = min(side_by_side(matrix.sparkSession, fit, START_SEEDS), key=shortcomings)
+        starts = side_by_side(spark, partial(fit, task_count(spark, occupied)), START_SEEDS)
+        best = min(starts, key=shortcomings)
     finally:
         points.unpersist()
     return best.transform(assembler.transform(scored)).drop("features")

@@ -16,7 +16,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def one_row_each(values: Mapping[str, Column], name: str, value: str) -> Column:
-    """Generator: a row per entry of ``values``, with its key as ``name`` and itself as ``value``."""
+    """Generator: one row per entry of ``values``, in the columns ``name`` and ``value``."""
     entries = (F.struct(F.lit(k).alias(name), column.alias(value)) for k, column in values.items())
     return F.inline(F.array(*entries))
 

@@ -87,7 +87,8 @@ def with_nearest(
     edges = sliced.groupBy("_slice").agg(closest(offered).alias("_edge"))
     carried = edges.select("_slice", nearest("_edge", [], ["_slice"]).alias("_carried"))
 
-    from_beyond = F.when(F.col("_carried")[group].eqNullSafe(F.col(group)), F.col("_carried._value"))
+    in_same_group = F.col("_carried")[group].eqNullSafe(F.col(group))
+    from_beyond = F.when(in_same_group, F.col("_carried._value"))
     return (
         sliced.withColumn("_inside", nearest("_value", [group, "_slice"], order))
         .join(F.broadcast(carried), "_slice", "left")

@@ -98,7 +98,8 @@ def validate_sources(
         _results(EVENTS, event_checks, total("events")),
     )
     by_event = _results(EVENTS, {"repeated_id": total("count") - F.count("id")}, total("count"))
-    results = both.agg(by_patient.alias("results")).union(events.groupBy("id").count().agg(by_event))
+    event_ids = events.groupBy("id").count()
+    results = both.agg(by_patient.alias("results")).union(event_ids.agg(by_event))
     return results.select(F.inline("results"))
 
 

@@ -10,6 +10,9 @@ from steadydose.operators.activity import dated, of_patients
 # Keeping 2**14 hashes is exact for small groups and has a standard error of 0.8% for large ones.
 DISTINCT_SKETCH_BITS = 14
 
+# The names of the groupings, in the order of Spark's grouping ids.
+GROUPINGS = ["month_channel", "month", "channel", "all"]
+
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
@@ -29,7 +32,7 @@ def active_patients(events: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
         F.theta_sketch_agg("patient_id", DISTINCT_SKETCH_BITS).alias("sketch"),
     )
-    grouping = F.get(F.lit(["month_channel", "month", "channel", "all"]), F.grouping_id().cast("int"))
+    grouping = F.get(F.lit(GROUPINGS), F.grouping_id().cast("int"))
     merged = F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)
     groups = finest.cube("month_start", "channel").agg(
         grouping.alias("grouped_by"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from steadydose.functions.temporal import Moment
-from steadydose.operators import engagement, refills, sketches
+from steadydose.operators import engagement, refills, scoring, sketches, supply
 from steadydose.plans.common import AS_OF, table, tables
 from steadydose.schemas import EVENTS, INCOME_BANDS, PATIENTS
 
@@ -40,7 +40,28 @@ def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_covered(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """Measure adherence directly, as the share of days on which a patient had medicine in hand."""
-    return refills.days_covered(table(spark, data_dir, EVENTS), as_of)
+    return supply.days_covered(table(spark, data_dir, EVENTS), as_of)
+
+
+def refills_due(
+    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, within_days: int = 7
+) -> DataFrame:
+    """List the patients whose medicine is about to run out, while a reminder can still help."""
+    return supply.refills_due(table(spark, data_dir, EVENTS), as_of, within_days)
+
+
+def therapy_persistence(
+    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, grace_days: int = 30
+) -> DataFrame:
+    """Trace the share of patients still on therapy against the days since their first fill."""
+    return supply.persistence_curve(table(spark, data_dir, EVENTS), as_of, grace_days)
+
+
+def coverage_by_score(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Hold the adherence score against measured days covered, to see which end is the risky one."""
+    patients, events = tables(spark, data_dir, PATIENTS, EVENTS)
+    matrix = scoring.patient_matrix(patients, events, as_of)
+    return supply.coverage_by_score(matrix, supply.days_covered(events, as_of))
 
 
 def reminder_to_refill(spark: SparkSession, data_dir: str) -> DataFrame:

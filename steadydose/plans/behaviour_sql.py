@@ -9,6 +9,7 @@ from steadydose.plans.common_sql import (
     seconds,
     tally,
 )
+from steadydose.plans.scoring_sql import PATIENT_MATRIX
 
 _FILLS = f"(SELECT * FROM {PLACED_EVENTS} WHERE is_refill AND is_success AND supply_days > 0)"
 
@@ -76,7 +77,8 @@ SELECT id, patient_id, event_time::DATE AS fill_date, supply_days,
 FROM {_FILLS}
 WINDOW history AS (PARTITION BY patient_id ORDER BY event_time, id)"""
 
-DAYS_COVERED = f"""
+# Every day of every patient, with that morning's stock and the length of the gap so far.
+_CALENDAR = f"""
 WITH RECURSIVE daily AS MATERIALIZED (
     SELECT patient_id, event_time::DATE AS day, sum(supply_days)::BIGINT AS supply
     FROM {_FILLS} WHERE event_time < {AS_OF} GROUP BY 1, 2
@@ -86,15 +88,46 @@ WITH RECURSIVE daily AS MATERIALIZED (
     FROM daily GROUP BY patient_id
     UNION ALL
     SELECT c.patient_id, c.day + 1, coalesce(d.supply, 0),
-           greatest(c.stock - 1, 0) + coalesce(d.supply, 0) AS in_hand, if(in_hand > 0, 0, c.gap + 1)
+           greatest(c.stock - 1, 0) + coalesce(d.supply, 0) AS in_hand,
+           if(in_hand > 0, 0, c.gap + 1)
     FROM calendar c LEFT JOIN daily d ON d.patient_id = c.patient_id AND d.day = c.day + 1
-    WHERE c.day + 1 < {AS_OF})
+    WHERE c.day + 1 < {AS_OF})"""
+
+DAYS_COVERED = f"""{_CALENDAR}
 SELECT patient_id, min(day) AS first_fill_date, count(*) AS period_days,
        sum(supply)::BIGINT AS supplied_days, {tally("stock > 0")} AS covered_days,
        covered_days / period_days AS proportion_covered, max(gap) AS longest_gap_days
 FROM calendar
 GROUP BY patient_id"""
 
+REFILLS_DUE = f"""{_CALENDAR}
+SELECT patient_id, max(day) FILTER (WHERE supply > 0) AS last_fill_date,
+       (arg_max(stock, day) - 1)::INT AS days_in_hand, max(day) + days_in_hand AS last_covered_date
+FROM calendar
+GROUP BY patient_id
+HAVING arg_max(stock, day) - 1 BETWEEN 1 AND 7"""
+
+THERAPY_PERSISTENCE = f"""{_CALENDAR}, courses AS (
+    SELECT bool_or(gap > 30) AS has_stopped,
+           coalesce(min(day) FILTER (WHERE gap > 30) - 30 - min(day), count(*) - 31) AS days
+    FROM calendar GROUP BY patient_id
+), steps AS (
+    SELECT days, (SELECT count(*) FROM courses o WHERE o.days >= c.days) AS at_risk,
+           count(*) AS stopped
+    FROM courses c WHERE has_stopped GROUP BY days)
+SELECT days AS days_on_therapy, at_risk, stopped,
+       product(1 - stopped / at_risk) OVER (ORDER BY days) AS share_persisting
+FROM steps"""
+
+COVERAGE_BY_SCORE = f"""
+SELECT (round(score * 100)::INT // 5 * 5)::INT AS from_points, count(*) AS patients,
+       avg(proportion_covered) AS mean_proportion_covered,
+       avg((covered_days * 5 >= period_days * 4)::INT) AS adherent_share
+FROM (SELECT id, max(adherence_score) AS score FROM ({PATIENT_MATRIX}) GROUP BY id)
+JOIN ({DAYS_COVERED}) ON patient_id = id
+WHERE score IS NOT NULL
+GROUP BY from_points"""
+
 REMINDER_TO_REFILL = f"""
 WITH events AS MATERIALIZED {PLACED_EVENTS}
 SELECT r.id AS reminder_id, r.patient_id, r.event_time AS reminder_time, r.is_answered AS answered,

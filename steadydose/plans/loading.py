@@ -121,6 +121,12 @@ def infer_csv_schema(
     return stack(side_by_side(spark, columns, sources))
 
 
+def csv_scan(spark: SparkSession, data_dir: str, files: str = PATIENT_FILES) -> DataFrame:
+    """Read CSV files of any layout, with the column types that their values imply."""
+    opened = _open(spark, data_dir, files)
+    return opened.rows(opened.inferred_schema())
+
+
 def export_matrix_csv(
     spark: SparkSession, data_dir: str, destination: str | None = None, matrix: str = PRIOR_MATRIX
 ) -> DataFrame:

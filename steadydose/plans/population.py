@@ -17,7 +17,7 @@ def adherence_by_region(
 def adherence_by_demographics(
     spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX
 ) -> DataFrame:
-    """Compare mean and median adherence across all combinations of age, gender, condition, grade."""
+    """Compare adherence across all combinations of age, gender, condition and income grade."""
     return population.by_demographics(table(spark, data_dir, matrix))
 
 

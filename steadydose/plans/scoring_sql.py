@@ -128,7 +128,8 @@ SELECT row_no, patient_id,
        row_number() OVER (PARTITION BY patient_id ORDER BY row_no) AS patient_row_no,
        id, event_time, event_type
 FROM (
-    SELECT *, row_number() OVER (ORDER BY patient_id NULLS LAST, event_time NULLS LAST, id) AS row_no
+    SELECT *,
+           row_number() OVER (ORDER BY patient_id NULLS LAST, event_time NULLS LAST, id) AS row_no
     FROM {LOGGED_ROWS})"""
 
 PATIENT_INCOME_BANDS = f"""

@@ -11,7 +11,8 @@ ADHOC_SQL = f"""
 SELECT grade, income_range_low, income_range_high, count(*) AS patients,
        avg(adherence_score) AS mean_adherence, {tally("has_failed")} AS with_failed_check
 FROM (
-    SELECT *, id IN (SELECT patient_id FROM {LOGGED_ROWS} WHERE is_check AND is_failed) AS has_failed
+    SELECT *, id IN (SELECT patient_id FROM {LOGGED_ROWS} WHERE is_check AND is_failed)
+                  AS has_failed
     FROM prior_matrix
     WHERE patient_condition = 'chronic' AND id IN (SELECT id FROM patient_dtl))
 LEFT JOIN income_range_grade ON grade = {GRADE_NUMBER}
@@ -36,12 +37,14 @@ FROM {content}"""
 
 APPEND_ACTIVITY_BATCHES = """
 WITH stored AS (
-    SELECT id, NULL AS batch_no FROM activity_log UNION ALL SELECT id, batch_no FROM activity_batches)
+    SELECT id, NULL AS batch_no FROM activity_log
+    UNION ALL
+    SELECT id, batch_no FROM activity_batches)
 SELECT batch_no, appended_rows,
-       (SELECT count(*) FROM stored s WHERE s.batch_no IS NULL OR s.batch_no <= b.batch_no)
-           AS table_rows,
-       (SELECT count(DISTINCT id) FROM stored s WHERE s.batch_no IS NULL OR s.batch_no <= b.batch_no)
-           AS table_ids
+       (SELECT count(*) FROM stored s
+        WHERE s.batch_no IS NULL OR s.batch_no <= b.batch_no) AS table_rows,
+       (SELECT count(DISTINCT id) FROM stored s
+        WHERE s.batch_no IS NULL OR s.batch_no <= b.batch_no) AS table_ids
 FROM (SELECT batch_no, count(*) AS appended_rows FROM activity_batches GROUP BY batch_no) b"""
 
 MERGE_ACTIVITY = f"""
@@ -54,7 +57,8 @@ SELECT *, 'inserted' FROM winners ANTI JOIN activity_log USING (id)
 UNION ALL
 SELECT *, 'resent' FROM (FROM winners INTERSECT FROM activity_log)
 UNION ALL
-SELECT *, 'updated' FROM (FROM winners EXCEPT FROM activity_log) SEMI JOIN activity_log USING (id)"""
+SELECT *, 'updated' FROM (FROM winners EXCEPT FROM activity_log)
+SEMI JOIN activity_log USING (id)"""
 
 UPSERT_PATIENTS = f"""
 SELECT *, NULL::BIGINT AS update_no FROM patient_dtl ANTI JOIN patient_updates USING (id)

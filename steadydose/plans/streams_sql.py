@@ -27,10 +27,12 @@ SELECT patient_id, min(event_time) AS session_start, max(event_time) AS session_
        count(*) AS event_count, {tally("is_check AND is_failed")} AS failed_checks,
        {tally("is_refill")} AS refills
 FROM (
-    SELECT *, {tally("after_pause")} OVER (PARTITION BY patient_id ORDER BY event_time) AS session_no
+    SELECT *, {tally("after_pause")} OVER (PARTITION BY patient_id ORDER BY event_time)
+                  AS session_no
     FROM (
         SELECT *, event_time > INTERVAL 30 MINUTE
-                  + lag(event_time) OVER (PARTITION BY patient_id ORDER BY event_time) AS after_pause
+                  + lag(event_time) OVER (PARTITION BY patient_id ORDER BY event_time)
+                  AS after_pause
         FROM {PLACED_EVENTS}))
 GROUP BY patient_id, session_no"""
 

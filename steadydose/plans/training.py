@@ -34,7 +34,7 @@ REMINDER_TEST_START = "2025-05-01"
 
 
 def train_test_split(spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX) -> DataFrame:
-    """Put four fifths of the patients on the train side and the rest on the test side, repeatably."""
+    """Divide the patients repeatably: four fifths to the train side, one to the test side."""
     return splits.with_side(table(spark, data_dir, matrix)).select("id", ADHERENCE, "side")
 
 
@@ -71,7 +71,7 @@ def search_behaviour_models(
     matrix: str = PRIOR_MATRIX,
     targets: Sequence[str] = BEHAVIOUR_SCORES,
 ) -> DataFrame:
-    """Compare ten candidate models for each behaviour score, and save the winners for prediction."""
+    """Compare ten candidate models for each behaviour score, and save the winners."""
     store = ModelStore(spark, model_dir or scratch_path(spark, "models"))
     return search.search_behaviour_models(table(spark, data_dir, matrix), store, targets)
 
@@ -118,7 +118,7 @@ def boosting_error_curve(
 def backtest_predicted_adherence(
     spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX
 ) -> DataFrame:
-    """Predict adherence for held-out patients as if they had no history, beside their true score."""
+    """Score held-out patients as if they had no history, beside their observed adherence."""
     return evaluation.backtest_adherence(table(spark, data_dir, matrix))
 
 
@@ -155,4 +155,5 @@ def _search(
     scored: DataFrame, target: str, excluded: Sequence[str], budget_seconds: float
 ) -> list[search.Trial]:
     names = features.select_features(scored, target, excluded)
-    return search.search(scored.where(splits.is_train()), names, target, SEARCH_SEED, budget_seconds)
+    train_side = scored.where(splits.is_train())
+    return search.search(train_side, names, target, SEARCH_SEED, budget_seconds)

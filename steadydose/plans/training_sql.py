@@ -3,9 +3,8 @@
 from steadydose.ml.features import CATEGORIES, DEMOGRAPHIC_FEATURES
 from steadydose.plans.common_sql import GRADE_NUMBER
 
-_STORED = rf"""(
-    SELECT * REPLACE (regexp_replace(({GRADE_NUMBER} + 0e0)::VARCHAR, '\.0$', '') AS annual_income_grade)
-    FROM prior_matrix)"""
+_GRADE = rf"regexp_replace(({GRADE_NUMBER} + 0e0)::VARCHAR, '\.0$', '')"
+_STORED = f"(SELECT * REPLACE ({_GRADE} AS annual_income_grade) FROM prior_matrix)"
 _REQUESTED = "(SELECT * REPLACE (printf('%05d', zip_code) AS zip_code) FROM new_patients)"
 
 

@@ -12,13 +12,21 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from steadydose.functions.parsing import DECIMAL_FORM, truth_value, whole_number
 from steadydose.operators.joins import lookup_join, skew_join
 from steadydose.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+MOST_COLUMNS = 10_000
 
 # One field and its comma. Possessive quantifiers keep long fields from exhausting the stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
@@ -46,7 +54,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_serial")).alias("shift"))
+    shifts = blocks.withColumn("shift", last_line_no - F.col("last_serial"))
     return lookup_join(lines, shifts, ["file_name", "block"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
@@ -85,7 +93,7 @@ class CsvFiles:
         return materialize(headers)
 
     def data_lines(self, *from_header: Column) -> DataFrame:
-        """The non-empty lines below the headers, with their ``fields`` and the header's ``width``."""
+        """The non-empty lines below the headers, with ``fields`` and their header's ``width``."""
         split = self.lines.where(F.col("line_text") != "").withColumn(
             "fields", split_fields(F.col("line_text"))
         )
@@ -127,20 +135,55 @@ class CsvFiles:
         return self._bound(schema).select("file_name", "line_no", F.inline(F.array_compact(found)))
 
     def inferred_columns(self) -> DataFrame:
-        """Per column of each file: the type that its values imply, its gaps and its leading zeros."""
+        """Per column of each file: the type that its values imply, its gaps and leading zeros."""
+        return self._column_profiles().select(
+            "file_name",
+            (F.col("position") + 1).alias("column_no"),
+            "column_name",
+            F.coalesce("implied", F.lit("string")).alias("inferred_type"),
+            F.zeroifnull("null_fields").alias("null_fields"),
+            F.zeroifnull("leading_zero_fields").alias("leading_zero_fields"),
+        )
+
+    def inferred_schema(self) -> StructType:
+        """One schema that holds the named columns of all files without loss.
+
+        A column is text if the files disagree about it, or if a number would drop leading zeros.
+        """
+        kind = F.when(F.col("leading_zero_fields") > 0, "string").otherwise(F.col("implied"))
+        widest = (
+            F.when(F.min(kind) == F.max(kind), F.min(kind))
+            .when(F.bool_and(kind.isin("bigint", "double")), "double")
+            .otherwise("string")
+        )
+        columns = (
+            self._column_profiles()
+            .dropna(subset="column_name")
+            .groupBy("column_name")
+            .agg(widest.alias("kind"), F.min(F.struct("file_name", "position")).alias("first_seen"))
+            .orderBy("first_seen")
+            .take(MOST_COLUMNS + 1)
+        )
+        if len(columns) > MOST_COLUMNS:
+            raise ValueError(f"The files name over {MOST_COLUMNS} columns; do they have headers?")
+        return StructType([StructField(c.column_name, DataType.fromDDL(c.kind)) for c in columns])
+
+    def _column_profiles(self) -> DataFrame:
+        """One row per header column. Its ``implied`` type is null if the column has no value."""
         accepted = self.data_lines().where(~_is_too_long())
         position = F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("position")
-        field = F.nullif(F.get("fields", "position"), F.lit(""))
         values = accepted.select("file_name", "fields", position).select(
-            "file_name", "position", F.trim(field).alias("value")
+            "file_name", "position", F.trim(_field_at(F.col("position"))).alias("value")
         )
 
         value = F.col("value")
-        is_integer = value.rlike(r"\A[+-]?\d+\z") & value.try_cast("bigint").isNotNull()
+        integer = F.when(value.rlike(r"\A[+-]?\d+\z"), value.try_cast("bigint"))
         implied = (
-            F.when(F.bool_and(F.when(value.isNotNull(), is_integer)), "bigint")
+            F.when(F.count(value) == 0, None)
+            .when(F.count(integer) == F.count(value), "bigint")
             .when(F.bool_and(value.rlike(DECIMAL_FORM)), "double")
             .when(F.bool_and(F.lower(value).isin("true", "false")), "boolean")
+            .otherwise("string")
         )
         profiles = values.groupBy("file_name", "position").agg(
             implied.alias("implied"),
@@ -148,23 +191,19 @@ class CsvFiles:
             F.count_if(value.rlike(r"\A0\d+\z")).alias("leading_zero_fields"),
         )
         columns = self.headers.select("file_name", F.posexplode("names").alias("position", "name"))
-        return columns.join(profiles, ["file_name", "position"], "left").select(
-            "file_name",
-            (F.col("position") + 1).alias("column_no"),
-            F.nullif(F.col("name"), F.lit("")).alias("column_name"),
-            F.coalesce("implied", F.lit("string")).alias("inferred_type"),
-            F.zeroifnull("null_fields").alias("null_fields"),
-            F.zeroifnull("leading_zero_fields").alias("leading_zero_fields"),
-        )
+        named = columns.withColumn("column_name", F.nullif(F.col("name"), F.lit("")))
+        return named.join(profiles, ["file_name", "position"], "left")
 
     def _bound(self, schema: StructType) -> DataFrame:
         """The data lines with struct ``raw``: the text of each of the schema's columns."""
-        places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in schema.names))
-        texts = [
-            F.nullif(F.get("fields", F.col("places")[index]), F.lit("")).alias(name)
-            for index, name in enumerate(schema.names)
-        ]
-        return self.data_lines(places.alias("places")).withColumn("raw", F.struct(*texts))
+        places = [F.array_position("names", name).cast("int") - 1 for name in schema.names]
+        texts = [_field_at(F.col("places")[n]).alias(name) for n, name in enumerate(schema.names)]
+        return self.data_lines(F.array(*places).alias("places")).withColumn("raw", F.struct(*texts))
+
+
+def _field_at(position: Column) -> Column:
+    """A line's field, counted from 0. Null if it is empty or the line has no such field."""
+    return F.nullif(F.get("fields", position), F.lit(""))
 
 
 def _is_too_long() -> Column:

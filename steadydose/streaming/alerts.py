@@ -53,18 +53,20 @@ def keep_open_reminders(
         new_refills = _refill_periods(batch.where(~F.col("is_reminder")))
         warehouse.write(REFILL_PERIODS, new_refills, APPEND, label)
 
-        reminders = _reminders(batch.where("is_reminder"), within).withColumn("is_open", F.lit(False))
+        sent = batch.where("is_reminder")
+        reminders = _reminders(sent, within).withColumn("is_open", F.lit(False))
         if warehouse.exists(OPEN_REMINDERS):
             touched = warehouse.read(OPEN_REMINDERS, lambda rows: _at_places(rows, new_refills))
             reminders = reminders.unionByName(touched.withColumn("is_open", F.lit(True)))
 
         # Open reminders have been checked against the earlier refills; new ones have not.
-        earlier = _at_places(warehouse.read(REFILL_PERIODS), batch.where("is_reminder"))
+        earlier = _at_places(warehouse.read(REFILL_PERIODS), sent)
         refills = earlier.unionByName(new_refills).groupBy(*_PLACE).agg(*_deciding_refills())
         checked = skew_join(reminders, refills, _PLACE)
+        opens_or_closes = F.when(F.col("is_open"), _is_cleared()).otherwise(~_is_cleared())
         warehouse.merge(
             OPEN_REMINDERS,
-            checked.where(F.col("is_open") == _is_cleared()),
+            checked.where(opens_or_closes),
             [*_PLACE, "reminder_id"],
             version=F.lit(batch_id).cast("bigint"),
             removed=F.col("is_open"),

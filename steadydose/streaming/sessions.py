@@ -1,7 +1,7 @@
 """Patients' visits, pieced together from events that arrive in any order.
 
 Spark's session windows need a watermark, which drops late events, and hold a whole account in one
-task. Here sessions are intervals in a stored table, and each batch fuses with those that it touches.
+task. Here sessions are intervals in a stored table, and each batch fuses with those it touches.
 """
 
 from datetime import datetime, timedelta
@@ -60,14 +60,6 @@ def keep_sessions(
     return start(moments.dropDuplicates(["id"]), warehouse, ACTIVITY_SESSIONS, store, every)
 
 
-def _fused() -> list[Column]:
-    return [
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        *(F.sum(name).alias(name) for name in _COUNTS),
-    ]
-
-
 def _pieces(moments: DataFrame, gap: timedelta) -> DataFrame:
     """Fuse the events that share a time slot as long as the gap, and therefore a session.
 
@@ -75,7 +67,12 @@ def _pieces(moments: DataFrame, gap: timedelta) -> DataFrame:
     """
     seconds = whole_seconds(moment(datetime.min), F.col("session_start"))
     slot = F.floor(seconds / int(gap.total_seconds())).alias("slot")
-    return moments.groupBy("patient_id", slot).agg(*_fused()).drop("slot")
+    pieces = moments.groupBy("patient_id", slot).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+    )
+    return pieces.drop("slot")
 
 
 def _within_reach(sessions: DataFrame, moments: DataFrame, gap: timedelta) -> DataFrame:
@@ -105,13 +102,12 @@ def _session_changes(pieces: DataFrame, gap: timedelta) -> DataFrame:
     has_grown = (start_time < F.col("session_start")) | (end_time > F.col("session_end"))
     # A session is reported by its first new piece. A stored piece reports only its own removal.
     is_stored = F.col("is_stored")
-    reported = numbered.select(
+    reports = F.when(is_stored, has_grown).otherwise(F.col("session_start") == first_new)
+    return numbered.select(
         "patient_id",
-        F.when(is_stored, F.col("session_start")).otherwise(start_time).alias("start"),
-        F.when(is_stored, F.col("session_end")).otherwise(end_time).alias("end"),
+        F.when(is_stored, F.col("session_start")).otherwise(start_time).alias("session_start"),
+        F.when(is_stored, F.col("session_end")).otherwise(end_time).alias("session_end"),
         *(F.sum(name).over(session).alias(name) for name in _COUNTS),
         is_stored.alias("is_absorbed"),
-        F.when(is_stored, has_grown).otherwise(F.col("session_start") == first_new).alias("reports"),
-    )
-    renamed = reported.withColumnsRenamed({"start": "session_start", "end": "session_end"})
-    return renamed.where("reports")
+        reports.alias("reports"),
+    ).where("reports")

@@ -63,7 +63,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _in_order(table: pa.Table) -> list[dict]:
-    names = sorted(table.schema.names, key=lambda n: pa.types.is_floating(table.schema.field(n).type))
+    names = [f.name for f in sorted(table.schema, key=lambda f: pa.types.is_floating(f.type))]
 
     def sortable(value):
         return value is not None, round(value + 3e-9, 7) if isinstance(value, float) else value

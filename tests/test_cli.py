@@ -39,5 +39,6 @@ def test_loaded_and_scored_tables_can_be_queried(spark, small_dir, tmp_path, cap
     statement = """
         SELECT :word FROM patient_matrix
         HAVING count(*) = (SELECT count(*) FROM patient_dtl) AND count(adherence_score) > 0"""
-    main(["adhoc_sql", str(tmp_path), "--statement", statement, "--parameters", '{"word": "agreed"}'])
+    parameters = '{"word": "agreed"}'
+    main(["adhoc_sql", str(tmp_path), "--statement", statement, "--parameters", parameters])
     assert capsys.readouterr().out.count("agreed") == 2

@@ -37,6 +37,27 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert (rejected["line_no"], rejected["line_text"]) == (3, "1,2,3,4")
 
 
+def test_a_scan_infers_types_that_lose_nothing(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,dose,zip,ok,note,blank\n1,2,00501,True,3,\n")
+    (tmp_path / "b.csv").write_text("dose,n,note,zip,\n2.5,,true,90210,x\n")
+    scanned = loading.csv_scan(spark, str(tmp_path), "*.csv")
+    assert scanned.schema.simpleString() == (
+        "struct<n:bigint,dose:double,zip:string,ok:boolean,note:string,blank:string>"
+    )
+    assert set(scanned.collect()) == {
+        (1, 2.0, "00501", True, "3", None),
+        (None, 2.5, "90210", None, "true", None),
+    }
+
+
+def test_a_scan_reads_the_text_that_a_load_stores(spark, sample_dir):
+    texts = ["name", "address_line2", "county", "zip_code", "phone"]
+    assert_same_rows(
+        loading.csv_scan(spark, sample_dir).select(*texts),
+        loading.ingest_patients(spark, sample_dir).select(*texts),
+    )
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, 2001)))

@@ -46,6 +46,12 @@ def test_the_two_scalers_differ_only_on_null(spark):
     assert apply(spark, lambda x: numeric.scale_or_zero(x, 1, 4), values) == [0, 0, 0, top, 1]
 
 
+@pytest.mark.parametrize(("rows", "slope", "expected"), [(9, -2, -1), (9, 0, None), (1, 2, None)])
+def test_a_correlation_with_a_constant_is_null(spark, rows, slope, expected):
+    line = numeric.correlation(F.col("id"), F.col("id") * slope + 0.57)
+    assert spark.range(rows, numPartitions=3).agg(line).first()[0] == pytest.approx(expected)
+
+
 READABLE_TIMES = {
     "2025-03-09": datetime(2025, 3, 9),
     " 2025-03-09T02:30:00 ": datetime(2025, 3, 9, 2, 30),

@@ -254,8 +254,8 @@ def test_the_test_side_does_not_influence_the_backtest(matrix):
 
 def test_the_error_curve_passes_through_the_error_of_a_shorter_model(matrix):
     curve = records(evaluation.boosting_error_curve(matrix, [PRICE_SENSITIVITY], SMALL))
-    two_trees = training.Boosting(trees=2, depth=3)
-    model = training.fit_behaviour_model(matrix.where(splits.is_train()), PRICE_SENSITIVITY, two_trees)
+    train_side, two_trees = matrix.where(splits.is_train()), training.Boosting(trees=2, depth=3)
+    model = training.fit_behaviour_model(train_side, PRICE_SENSITIVITY, two_trees)
     (metrics,) = records(evaluation.held_out_metrics(matrix, PRICE_SENSITIVITY, model))
     assert [row["trees"] for row in curve] == [1, 2, 3]
     assert curve[1]["test_rmse"] == pytest.approx(metrics["rmse"])
@@ -295,7 +295,8 @@ def test_metrics_that_are_undefined_are_null(matrix, models):
 def test_errors_by_segment(spark):
     rows = [("F", 0.2, 0.5), ("F", 0.6, 0.5), (None, 0.1, 0.1)]
     predictions = spark.createDataFrame(rows, "gender string, label double, prediction double")
-    found = {r.segment: r[2:] for r in evaluation.error_by_segment(predictions, ["gender"]).collect()}
+    errors = evaluation.error_by_segment(predictions, ["gender"])
+    found = {row.segment: row[2:] for row in errors.collect()}
     assert found == {"F": pytest.approx((2, 0.4, 0.5, 0.2, 0.05**0.5)), None: (1, 0.1, 0.1, 0, 0)}
 
 
@@ -305,7 +306,7 @@ def test_a_spent_budget_starts_no_further_candidate(matrix):
     assert 0 <= trials[0].mae <= trials[0].rmse < 0.01
 
 
-def test_a_search_winner_of_another_family_replaces_the_saved_model(spark, matrix, models, tmp_path):
+def test_a_winner_of_another_family_replaces_the_saved_model(spark, matrix, models, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     store.save(AWARENESS, models[AWARENESS])
     candidates = {"stump": DecisionTreeRegressor(maxDepth=1), "line": LinearRegression()}

@@ -23,7 +23,8 @@ def rows(spark):
 def largest_share(table) -> float:
     """The share of the rows that the busiest task produces."""
     whole_rows = table.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
-    sizes = column(whole_rows.groupBy("task").agg(F.count_if(F.col("content") != 0).alias("n")), "n")
+    size = F.count_if(F.col("content") != 0).alias("size")
+    sizes = column(whole_rows.groupBy("task").agg(size), "size")
     return max(sizes) / sum(sizes)
 
 

@@ -74,8 +74,9 @@ def test_a_stream_survives_stops_before_and_after_a_commit(
 
 def test_table_and_quarantine_hold_every_id_once(warehouse, feed_into):
     feed = feed_into(ingest.ingest_events)
-    feed.deliver(("a", "reminder", "2025-05-01"), ("b", "reminder", "soon"))
-    feed.deliver(("a", "reminder", "2025-05-01"), ("b", "reminder", "soon"), ("c", "x", "1970-01-01"))
+    first = [("a", "reminder", "2025-05-01"), ("b", "reminder", "soon")]
+    feed.deliver(*first)
+    feed.deliver(*first, ("c", "leaflet", "1970-01-01"))
     assert sorted(column(warehouse.read(ingest.DATED_EVENTS), "id")) == ["a", "c"]
     assert column(warehouse.read(f"{ingest.DATED_EVENTS}_quarantine"), "id") == ["b"]
 
