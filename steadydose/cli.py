@@ -54,7 +54,7 @@ def _reading(setting: inspect.Parameter) -> dict:
     """How to read the option for a setting."""
     default = setting.default
     if setting.annotation == Moment:
-        return {"type": _moment, "help": f"a date, a time or 'now' (default: {default})"}
+        return {"type": _parse_moment, "help": f"a date, a time or 'now' (default: {default})"}
     if isinstance(default, Mapping):
         return {"type": json.loads, "help": "a JSON object"}
     if isinstance(default, tuple):
@@ -64,5 +64,8 @@ def _reading(setting: inspect.Parameter) -> dict:
     return {"type": type(default), "help": f"default: {default}"}
 
 
-def _moment(text: str) -> datetime:
-    return datetime.now() if text == "now" else datetime.fromisoformat(text)
+def _parse_moment(text: str) -> datetime:
+    try:
+        return datetime.now() if text == "now" else datetime.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an ISO date or time, or 'now'") from None

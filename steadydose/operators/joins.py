@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steadydose.session import shuffle_partitions
 from steadydose.sources.scratch import materialize
 
 # A key with about this many rows is spread over several tasks. The setting overrides the default.
@@ -16,11 +17,6 @@ MOST_SALTED_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

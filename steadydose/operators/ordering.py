@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from steadydose.operators.joins import shuffle_partitions
+from steadydose.session import shuffle_partitions
 from steadydose.sources.scratch import materialize
 
 # Slices are dealt to tasks by hash, which evens out only if each task gets several.

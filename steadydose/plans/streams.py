@@ -1,14 +1,12 @@
-"""Jobs that stream a stored table through a streaming job and return the table that it keeps.
+"""Jobs that run a stream and return the table that it keeps.
 
-Each takes in what has arrived and then stops. Run again with the same ``destination``, it resumes.
-For a job that runs without end, start its function in :mod:`steadydose.streaming` with ``every``.
+The stream is the Parquet files that arrive in ``landing`` or, without one, a replay of the stored
+table. A job takes in what has arrived and stops, unless ``every`` names an interval at which to
+keep looking. Run again with the same ``destination``, it resumes, so a table can be started from a
+replay and continued from a landing folder.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from steadydose.functions.temporal import Moment
 from steadydose.plans.common import AS_OF, output, table
@@ -17,54 +15,89 @@ from steadydose.schemas import (
     ADHERENCE,
     BEHAVIOUR_SCORES,
     DEMOGRAPHIC,
+    EVENT_SCHEMA,
     EVENTS,
+    NEW_PATIENT_SCHEMA,
     NEW_PATIENTS,
     PATIENTS,
 )
 from steadydose.sources.warehouse import Warehouse
 from steadydose.streaming import alerts, daily, ingest, predictions, scores, sessions
-from steadydose.streaming.runner import replay
+from steadydose.streaming.sources import file_stream, replay
+
+_SCHEMAS = {EVENTS: EVENT_SCHEMA, NEW_PATIENTS: NEW_PATIENT_SCHEMA}
 
 
 def stream_ingest_activity(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    landing: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Store each streamed event once, and set those without a readable time aside."""
-    warehouse = _catch_up(spark, data_dir, EVENTS, destination, ingest.ingest_events)
+    warehouse = output(spark, destination)
+    events = _stream(EVENTS, data_dir, landing, warehouse)
+    ingest.ingest_events(events, warehouse, every).awaitTermination()
     return warehouse.read(ingest.DATED_EVENTS)
 
 
 def stream_patient_scores(
-    spark: SparkSession, data_dir: str, destination: str | None = None, as_of: Moment = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    landing: str | None = None,
+    every: str | None = None,
+    as_of: Moment = AS_OF,
 ) -> DataFrame:
     """Keep every patient's five scores current as their events stream in."""
+    warehouse = output(spark, destination)
+    events = _stream(EVENTS, data_dir, landing, warehouse)
     patients = table(spark, data_dir, PATIENTS)
-    job = partial(scores.keep_patient_scores, patients=patients, as_of=as_of)
-    warehouse = _catch_up(spark, data_dir, EVENTS, destination, job)
+    scores.keep_patient_scores(events, patients, warehouse, as_of, every).awaitTermination()
     return warehouse.read(scores.PATIENT_SCORES).drop(scores.ROW_KEY)
 
 
 def stream_daily_activity(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    landing: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep counts of refills, reminders and coverage checks per day and channel."""
-    warehouse = _catch_up(spark, data_dir, EVENTS, destination, daily.keep_daily_activity)
+    warehouse = output(spark, destination)
+    events = _stream(EVENTS, data_dir, landing, warehouse)
+    daily.keep_daily_activity(events, warehouse, every).awaitTermination()
     return warehouse.read(daily.DAILY_ACTIVITY)
 
 
 def stream_activity_sessions(
-    spark: SparkSession, data_dir: str, destination: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    landing: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Group streamed events into visits, which shows failed checks that no refill followed."""
-    warehouse = _catch_up(spark, data_dir, EVENTS, destination, sessions.keep_sessions)
+    warehouse = output(spark, destination)
+    events = _stream(EVENTS, data_dir, landing, warehouse)
+    sessions.keep_sessions(events, warehouse, every).awaitTermination()
     return warehouse.read(sessions.ACTIVITY_SESSIONS)
 
 
 def stream_missed_refills(
-    spark: SparkSession, data_dir: str, destination: str | None = None, as_of: Moment = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    landing: str | None = None,
+    every: str | None = None,
+    as_of: Moment = AS_OF,
 ) -> DataFrame:
     """Raise an alert for each reminder that no successful refill followed within a week."""
-    warehouse = _catch_up(spark, data_dir, EVENTS, destination, alerts.keep_open_reminders)
+    warehouse = output(spark, destination)
+    events = _stream(EVENTS, data_dir, landing, warehouse)
+    alerts.keep_open_reminders(events, warehouse, every).awaitTermination()
     return alerts.standing_alerts(warehouse, as_of)
 
 
@@ -72,23 +105,20 @@ def stream_predictions(
     spark: SparkSession,
     data_dir: str,
     destination: str | None = None,
+    landing: str | None = None,
+    every: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Score new patients with the saved models as their records arrive."""
-    job = partial(predictions.keep_predictions, models=saved_models(spark, data_dir, model_dir))
-    warehouse = _catch_up(spark, data_dir, NEW_PATIENTS, destination, job)
+    warehouse, models = output(spark, destination), saved_models(spark, data_dir, model_dir)
+    patients = _stream(NEW_PATIENTS, data_dir, landing, warehouse)
+    predictions.keep_predictions(patients, models, warehouse, every).awaitTermination()
     scored = warehouse.read(predictions.PREDICTED_SCORES)
     return scored.select("row_id", "id", *BEHAVIOUR_SCORES, DEMOGRAPHIC, ADHERENCE)
 
 
-def _catch_up(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    destination: str | None,
-    job: Callable[..., StreamingQuery],
-) -> Warehouse:
-    warehouse = output(spark, destination)
-    stream = replay(Warehouse(spark, data_dir), name, warehouse.folder / "replayed" / name)
-    job(stream, warehouse=warehouse).awaitTermination()
-    return warehouse
+def _stream(name: str, data_dir: str, landing: str | None, warehouse: Warehouse) -> DataFrame:
+    if landing:
+        return file_stream(warehouse.spark, landing, _SCHEMAS[name])
+    staging = warehouse.folder / "replayed" / name
+    return replay(Warehouse(warehouse.spark, data_dir), name, _SCHEMAS[name], staging)

@@ -3,7 +3,14 @@
 The spellings ``maritial_status`` and ``no_of_dependant`` are those of the delivered files.
 """
 
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 PATIENTS = "patient_dtl"
 EVENTS = "activity_log"
@@ -58,6 +65,21 @@ INCOME_BAND_SCHEMA = (
     .add("income_range_high", LongType())
 )
 
+# A patient sent in for prediction has a position in the request, no county, and numeric codes.
+_NUMERIC_CODES = {
+    "zip_code": IntegerType(),
+    "phone": LongType(),
+    "annual_income_grade": IntegerType(),
+}
+NEW_PATIENT_SCHEMA = StructType(
+    [StructField("row_id", LongType())]
+    + [
+        StructField(field.name, _NUMERIC_CODES.get(field.name, field.dataType))
+        for field in PATIENT_SCHEMA
+        if field.name != "county"
+    ]
+)
+
 PATIENT_COLUMNS = tuple(PATIENT_SCHEMA.names)
 EVENT_COLUMNS = tuple(EVENT_SCHEMA.names)
 INCOME_BAND_COLUMNS = tuple(INCOME_BAND_SCHEMA.names)

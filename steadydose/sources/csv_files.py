@@ -40,10 +40,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.schema("file_name string, line_no bigint, line_text string").parquet(path)
 
+    folder, _, name = path.rpartition("/")
+    is_pattern = any(wildcard in name for wildcard in "*?[{")
+    text = spark.read.text(folder, pathGlobFilter=name) if is_pattern else spark.read.text(path)
+    if not text.inputFiles():
+        # A delivery that failed to arrive must not replace a table with nothing.
+        raise FileNotFoundError(f"There are no files at {path}")
+
     # Large files are read in blocks. A line's number is its place in its block plus the lengths of
     # the file's earlier blocks.
     lines = materialize(
-        spark.read.text(path).select(
+        text.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),

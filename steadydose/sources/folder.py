@@ -29,7 +29,11 @@ class Folder:
         file_system, location = self._locate()
         if not file_system.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+        # Joined inside the JVM, since a call per entry is slow for a long-running stream's table.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def modified_at(self) -> int:
         """When this path last changed, in milliseconds since 1970."""

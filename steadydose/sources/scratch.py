@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from steadydose.session import is_local
 from steadydose.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,15 +16,12 @@ def shared_folder(spark: SparkSession) -> Folder:
 
     Only a local session, whose executors share one disk, may leave the setting out.
     """
-    context = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not path:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="steadydose-")
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return Folder(spark, spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir())
+        if not named and not is_local(spark):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="steadydose-"))
+    return Folder(spark, named or context.getCheckpointDir())
 
 
 def run_folder(spark: SparkSession) -> Folder:

@@ -159,8 +159,13 @@ class Warehouse:
         key: Sequence[str] = (),
         partition_by: list[str] | None = None,
     ) -> None:
-        if kind != REPLACE and self.plain(name).exists() and not self.commits(name):
-            self._commit(name, self.read(name), REPLACE, partition_by=partition_by)
+        if kind != REPLACE and self.exists(name):
+            kinds = {commit.kind for commit in self.commits(name)}
+            if (_PARTITIONS in kinds) != (kind == _PARTITIONS):
+                raise ValueError(f"Table {name} cannot mix writes by partition with other writes")
+            if not kinds:
+                # A delivered table is never changed; its rows become the first commit.
+                self._commit(name, self.read(name), REPLACE)
         with CommitLog(self.folder / name).publish(kind, label) as folder:
             rows.write.parquet(folder.path, partitionBy=partition_by)
             layout = {"schema": rows.schema.jsonValue(), "key": list(key)}

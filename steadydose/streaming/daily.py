@@ -8,6 +8,7 @@ from steadydose.functions import events as ev
 from steadydose.operators.activity import dated
 from steadydose.sources.warehouse import Warehouse
 from steadydose.streaming.runner import batch_label, start
+from steadydose.streaming.sources import first_deliveries
 
 DAILY_ACTIVITY = "daily_activity"
 
@@ -31,7 +32,7 @@ def keep_daily_activity(
         ev.session_seconds().alias("seconds"),
         *(condition.alias(name) for name, condition in counted.items()),
     )
-    counts = flagged.dropDuplicates(["id"]).groupBy(*key).agg(
+    counts = first_deliveries(flagged).groupBy(*key).agg(
         F.count("*").alias("event_count"),
         *(F.count_if(name).alias(name) for name in counted),
         F.sum("seconds").alias("session_seconds"),

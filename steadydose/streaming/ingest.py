@@ -8,6 +8,7 @@ from steadydose.operators.activity import with_event_time
 from steadydose.sources.loader import quarantine_name
 from steadydose.sources.warehouse import APPEND, Warehouse
 from steadydose.streaming.runner import batch_label, rereads_batch, start
+from steadydose.streaming.sources import first_deliveries
 
 DATED_EVENTS = "dated_events"
 
@@ -27,6 +28,6 @@ def ingest_events(
         warehouse.write(quarantine_name(DATED_EVENTS), undated, APPEND, label)
         warehouse.write(DATED_EVENTS, batch.where(is_dated), APPEND, label)
 
-    fresh = with_event_time(events.dropDuplicates(["id"]))
+    fresh = with_event_time(first_deliveries(events))
     fresh = fresh.withColumn("event_date", F.col("event_time").cast("date"))
     return start(fresh, warehouse, DATED_EVENTS, store, every)

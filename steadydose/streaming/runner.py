@@ -1,26 +1,20 @@
-"""What all streaming jobs share: their sources and how they are started.
+"""How streaming jobs are started and resumed.
 
 Records may arrive months late and none may be dropped, so no job sets a watermark. Their state
 lives in RocksDB, off the heap, or in stored tables. Each micro-batch writes only what it changed,
 under the batch's label, so a batch that is repeated after a failure is not stored twice.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from steadydose.sources.commits import CommitLog
-from steadydose.sources.folder import Folder
+from steadydose.session import is_local, session_settings, shuffle_partitions
 from steadydose.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-STAGED_FILES_PER_BATCH = 4
-
 # Used where the session does not choose otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,33 +25,6 @@ STATE_DEFAULTS = {
 }
 
 
-def file_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
-) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def replay(source: Warehouse, table: str, staging: Folder, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` micro-batches, to catch up on history.
-
-    A delivered table with enough files is streamed where it lies, and files that land there later
-    are picked up as well. Any other table is first cut into files under ``staging``, once.
-    """
-    rows = source.read(table)
-    folder, files = source.plain(table), len(rows.inputFiles())
-    if source.commits(table) or files < batches:
-        staged = CommitLog(staging)
-        if not staged.current():
-            rows_per_file = math.ceil(rows.count() / (batches * STAGED_FILES_PER_BATCH))
-            with staged.publish() as target:
-                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(target.path)
-        folder = staged.current()[-1].folder
-        files = sum(name.endswith(".parquet") for name in folder.names())
-    return file_stream(source.spark, folder.path, rows.schema, math.ceil(files / batches))
-
-
 def batch_label(batch_id: int) -> str:
     """The label under which a micro-batch is written."""
     return f"batch-{batch_id}"
@@ -85,7 +52,8 @@ def start(
             store(batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_defaults(stream.sparkSession):
+    # A query copies the session's settings when it starts, so they need to hold only then.
+    with session_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", (warehouse.folder / "checkpoints" / table).path)
@@ -109,14 +77,10 @@ def rereads_batch(store: BatchWriter) -> BatchWriter:
     return store_cached
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only then."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    wanted = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+    if is_local(spark):
+        # Each partition is a database that every batch commits. One machine needs one per core.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    return wanted

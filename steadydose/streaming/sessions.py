@@ -6,7 +6,7 @@ task. Here sessions are intervals in a stored table, and each batch fuses with t
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,7 @@ from steadydose.operators.activity import dated, of_patients
 from steadydose.operators.joins import skew_join
 from steadydose.sources.warehouse import Warehouse
 from steadydose.streaming.runner import batch_label, rereads_batch, start
+from steadydose.streaming.sources import first_deliveries
 
 ACTIVITY_SESSIONS = "activity_sessions"
 
@@ -57,7 +58,7 @@ def keep_sessions(
             label=batch_label(batch_id),
         )
 
-    return start(moments.dropDuplicates(["id"]), warehouse, ACTIVITY_SESSIONS, store, every)
+    return start(first_deliveries(moments), warehouse, ACTIVITY_SESSIONS, store, every)
 
 
 def _pieces(moments: DataFrame, gap: timedelta) -> DataFrame:

@@ -19,7 +19,13 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from steadydose.schemas import EVENT_SCHEMA, INCOME_BAND_SCHEMA, MATRIX_SCORES, PATIENT_SCHEMA
+from steadydose.schemas import (
+    EVENT_SCHEMA,
+    INCOME_BAND_SCHEMA,
+    MATRIX_SCORES,
+    NEW_PATIENT_SCHEMA,
+    PATIENT_SCHEMA,
+)
 from tests.support import write_table
 
 LARGEST_INT = 2**31 - 1
@@ -39,15 +45,6 @@ UPDATE_SCHEMA = _struct(
     *PATIENT_SCHEMA, update_no=LongType(), changed_at=TimestampNTZType(), is_deleted=BooleanType()
 )
 LINE_SCHEMA = _struct(file_name=StringType(), line_no=LongType(), line_text=StringType())
-_NUMERIC = {"zip_code": IntegerType(), "annual_income_grade": IntegerType(), "phone": LongType()}
-NEW_PATIENT_SCHEMA = _struct(
-    *(
-        StructField(field.name, _NUMERIC.get(field.name, field.dataType))
-        for field in PATIENT_SCHEMA
-        if field.name != "county"
-    ),
-    row_id=LongType(),
-)
 
 INCOME_BANDS = [
     {"grade": 1, "income_range_low": 0, "income_range_high": 29_999},

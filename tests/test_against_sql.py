@@ -6,8 +6,9 @@ import importlib.util
 import pytest
 
 from steadydose.catalog import jobs
+from steadydose.session import session_settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 
 
 def statements() -> dict[str, str]:
@@ -47,7 +48,7 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 
 @every_job
 def test_on_awkward_tables_with_salted_joins(spark, awkward_dir, name):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         check(spark, name, awkward_dir)
 
 

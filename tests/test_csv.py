@@ -7,17 +7,11 @@ import pytest
 
 from steadydose.plans import loading
 from steadydose.schemas import EVENTS, MATRIX, PATIENTS
+from steadydose.session import session_settings
 from steadydose.sources.csv_export import current_export, export_csv, exported_records
 from steadydose.sources.csv_files import read_lines
 from steadydose.sources.warehouse import Warehouse
-from tests.support import (
-    SimulatedStop,
-    assert_same_rows,
-    records,
-    run_sql,
-    settings,
-    stopping_at,
-)
+from tests.support import SimulatedStop, assert_same_rows, records, run_sql, stopping_at
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -37,6 +31,13 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert (rejected["line_no"], rejected["line_text"]) == (3, "1,2,3,4")
 
 
+@pytest.mark.parametrize("files", ["empty", "*.csv"])
+def test_a_missing_delivery_is_not_loaded_as_an_empty_table(spark, tmp_path, files):
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(FileNotFoundError):
+        loading.ingest_patients(spark, str(tmp_path), files=files)
+
+
 def test_a_scan_infers_types_that_lose_nothing(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,dose,zip,ok,note,blank\n1,2,00501,True,3,\n")
     (tmp_path / "b.csv").write_text("dose,n,note,zip,\n2.5,,true,90210,x\n")
@@ -61,7 +62,7 @@ def test_a_scan_reads_the_text_that_a_load_stores(spark, sample_dir):
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, 2001)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = records(read_lines(spark, str(tmp_path)))
     assert len(lines) == 4000
     assert all(line["line_no"] == int(line["line_text"]) for line in lines)

@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from steadydose.operators.linkage import connected_components, contact_links
-from tests.support import settings
+from steadydose.session import session_settings
 
 
 def searched_groups(links: list[tuple[int, int]]) -> set[frozenset[int]]:
@@ -32,7 +32,7 @@ def test_components_when_no_task_sees_much_of_the_graph(spark):
     scattered = [(draw.randrange(2_000, 2_500), draw.randrange(2_500, 3_000)) for _ in range(450)]
     links = chain + star + scattered
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
         table = spark.createDataFrame(links, "a bigint, b bigint")
         components = connected_components(table, batches_at_once=1)
     groups = components.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()

@@ -20,10 +20,11 @@ from steadydose.schemas import (
     BEHAVIOUR_SCORES,
     COVERAGE_CONFUSION,
     MATRIX_SCORES,
+    NEW_PATIENT_SCHEMA,
     PRICE_SENSITIVITY,
     REFILL_REMINDER,
 )
-from tests.awkward_tables import MATRIX_SCHEMA, NEW_PATIENT_SCHEMA, write_awkward_tables
+from tests.awkward_tables import MATRIX_SCHEMA, write_awkward_tables
 from tests.support import assert_same_rows, column, frame, records
 
 SMALL = training.Boosting(trees=3, depth=3)

@@ -10,7 +10,7 @@ from steadydose.plans import behaviour, population, quality
 from steadydose.plans import scoring as scoring_jobs
 from steadydose.plans.common import tables
 from steadydose.schemas import EVENTS, PATIENTS
-from tests.support import settings
+from steadydose.session import session_settings
 
 REPORTS = [
     name
@@ -36,13 +36,13 @@ def event_scans(plan: str) -> list[str]:
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, small_dir, plan_of, name):
-    with settings(spark, NO_BROADCASTS):
+    with session_settings(spark, NO_BROADCASTS):
         plan = plan_of(jobs()[name](spark, small_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 def test_scoring_reads_the_log_once_and_shuffles_each_table_once(spark, small_dir, plan_of):
-    with settings(spark, NO_BROADCASTS):
+    with session_settings(spark, NO_BROADCASTS):
         matrix = scoring.patient_matrix(*tables(spark, small_dir, PATIENTS, EVENTS), "2025-06-01")
         plan = plan_of(matrix)
     (columns,) = event_scans(plan)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from steadydose.operators.joins import skew_join
 from steadydose.operators.ordering import number_rows, with_nearest
-from tests.support import AS_IF_LARGE, assert_same_rows, column, settings
+from steadydose.session import session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, column
 
 ROWS = 20_000
 UNMERGED = AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}
@@ -31,14 +32,14 @@ def largest_share(table) -> float:
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(spark, rows, how):
     other = spark.range(600).select((F.col("id") % 500).cast("int").alias("key"), F.lit(1))
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         salted = skew_join(rows, other, "key", how)
         assert_same_rows(salted, rows.join(other, "key", how).select(*salted.columns))
 
 
 def test_a_salted_join_spreads_even_identical_rows(spark, rows):
     copies, totals = rows.select("key"), rows.groupBy("key").count()
-    with settings(spark, UNMERGED):
+    with session_settings(spark, UNMERGED):
         assert largest_share(copies.join(totals, "key", "left")) > 0.5
         assert largest_share(skew_join(copies, totals, "key")) < 0.3
 
@@ -69,6 +70,6 @@ def test_the_nearest_value_equals_that_of_a_window(rows, after, one_in):
 
 
 def test_ordered_work_splits_the_hot_group(spark, rows):
-    with settings(spark, UNMERGED):
+    with session_settings(spark, UNMERGED):
         assert largest_share(number_rows(rows.select("key"), ["key"], [])) < 0.3
         assert largest_share(with_nearest(rows, "key", ["id"], F.col("time"), "near")) < 0.3

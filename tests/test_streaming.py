@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from steadydose.plans import streams, streams_sql
 from steadydose.schemas import EVENT_SCHEMA
 from steadydose.streaming import alerts, daily, ingest, scores, sessions
-from steadydose.streaming.runner import STATE_DEFAULTS, file_stream
+from steadydose.streaming.runner import STATE_DEFAULTS
+from steadydose.streaming.sources import file_stream
 from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_same_rows, column, records, run_sql, stopping_at, write_table
 
@@ -72,6 +73,24 @@ def test_a_stream_survives_stops_before_and_after_a_commit(
         assert_same_rows(job(spark, awkward_dir, str(tmp_path)), expected)
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, warehouse, tmp_path):
+    events = spark.read.parquet(f"{awkward_dir}/activity_log.parquet")
+    events.repartition(6).write.parquet(str(tmp_path / "activity_log.parquet"))
+    counts = streams.stream_daily_activity(spark, str(tmp_path), warehouse.folder.path)
+    assert_same_rows(counts, run_sql(awkward_dir, streams_sql.STREAM_DAILY_ACTIVITY))
+    assert len(warehouse.commits(daily.DAILY_ACTIVITY)) == 3
+    assert "replayed" not in warehouse.folder.names()
+
+
+def test_a_landing_folder_continues_a_replayed_history(spark, small_dir, warehouse, tmp_path):
+    replayed = streams.stream_ingest_activity(spark, small_dir, warehouse.folder.path)
+    arrivals = [records(replayed)[0], {"id": "new", "time_stamp": "2025-06-01"}]
+    write_table(tmp_path / "landing", "first", arrivals, EVENT_SCHEMA)
+    landing = str(tmp_path / "landing")
+    continued = streams.stream_ingest_activity(spark, small_dir, warehouse.folder.path, landing)
+    assert sorted(column(continued, "id")) == sorted([*column(replayed, "id"), "new"])
+
+
 def test_table_and_quarantine_hold_every_id_once(warehouse, feed_into):
     feed = feed_into(ingest.ingest_events)
     first = [("a", "reminder", "2025-05-01"), ("b", "reminder", "soon")]

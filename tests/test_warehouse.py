@@ -46,6 +46,8 @@ def test_mistakes_are_refused(spark, warehouse):
     warehouse.write("t", spark.range(1))
     with pytest.raises(ValueError, match="Cannot append"):
         warehouse.write("t", spark.range(1).toDF("other"), "append")
+    with pytest.raises(ValueError, match="cannot mix"):
+        warehouse.replace_partitions("t", spark.range(1).withColumn("day", F.lit(1)), "day")
 
 
 def test_an_append_takes_the_types_and_order_of_its_table(spark, warehouse):
