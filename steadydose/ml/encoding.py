@@ -5,19 +5,20 @@ natural order. So each category stands for the mean label of its training rows,
 overall mean. Categories too rare to have a trustworthy mean share one pooled value, which also
 serves those never seen in training. Null is a category; a missing number becomes the mean.
 
-The fitted encoder consists of standard MLlib stages, so it is saved inside every model.
+MLlib's indexers would gather every distinct value of a column in one place. Here categories are
+counted on the cluster, and only a vocabulary of bounded size becomes part of the model.
 """
 
 import json
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from steadydose.ml.features import category, category_values, is_category
+from steadydose.ml.features import category, is_category
 
 VECTOR = "_features"
 
@@ -30,97 +31,89 @@ MOST_CATEGORIES = 100_000
 # Means are cut to this many decimals, below which the order of summing would show.
 DECIMALS = 9
 
-_INPUT, _CODE, _VALUE = "_input_", "_code_", "_value_"
-
 
 @dataclass(frozen=True)
 class Encoder:
-    """The fitted stages: categories to codes, codes and numbers to values, values to a vector."""
+    """What a model has learned about its features.
+
+    ``pooled`` has each category feature's value for rare and unseen categories, ``fills`` each
+    numeric feature's value for null, and ``levels`` the value of each common category.
+    """
 
-    stages: list
+    pooled: dict[str, float]
+    fills: dict[str, float]
+    levels: dict[str, float]
 
     @property
     def features(self) -> list[str]:
         """The names of the columns that are read, in the order of the vector."""
-        return [name.removeprefix(_VALUE) for name in self.stages[-1].getInputCols()]
-
-    @property
-    def categories(self) -> list[str]:
-        """The features that are read as categories."""
-        indexers = (stage for stage in self.stages if isinstance(stage, StringIndexerModel))
-        return [name.removeprefix(_INPUT) for stage in indexers for name in stage.getInputCols()]
+        return [*self.fills, *self.pooled]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the feature vector. No row is dropped, and a stream is accepted."""
-        categories = self.categories
-        inputs = {
-            _INPUT + name: _level(category(rows, name)) if name in categories else _number(name)
-            for name in self.features
-        }
-        encoded = PipelineModel(self.stages).transform(rows.withColumns(inputs))
-        return encoded.select(*rows.columns, VECTOR)
+        """Add the feature vector. No row is dropped or moved, and a stream is accepted."""
+        numbers = [F.coalesce(_number(name), F.lit(fill)) for name, fill in self.fills.items()]
+        categories = F.zip_with(
+            _levels(rows, [*self.pooled]),
+            F.lit([*self.pooled.values()]),
+            lambda level, pooled: F.coalesce(self._value_of(level), pooled),
+        )
+        return rows.withColumn(VECTOR, array_to_vector(F.concat(F.array(*numbers), categories)))
+
+    def _value_of(self, level: Column) -> Column:
+        """Spark searches a map entry by entry, so the levels are hashed into many small maps."""
+        buckets: list[dict[str, float]] = [{} for _ in range(len(self.levels) // 4 + 1)]
+        for known, value in self.levels.items():
+            buckets[zlib.crc32(known.encode()) % len(buckets)][known] = value
+        table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
+        place = F.crc32(level.cast("binary")) % len(buckets)
+        return F.try_element_at(F.get(table, place.cast("int")), level)
 
 
 def fit_encoder(rows: DataFrame, features: Sequence[str], label: str) -> Encoder:
     """Learn the encoding of ``features`` from rows that all have a ``label``."""
     categories = [name for name in features if is_category(rows, name)]
     numbers = [name for name in features if name not in categories]
-    row_count, label_sum, *number_means = rows.agg(
+    row_count, label_total, *number_means = rows.agg(
         F.count("*"), F.sum(label), *(F.zeroifnull(F.avg(_number(name))) for name in numbers)
     ).first()
     if not row_count:
         raise ValueError(f"There are no rows with {label} to learn from")
+    common = _common_levels(rows, categories, label)
 
     def smoothed(rows_seen: int, total: float) -> float:
-        prior = PRIOR_ROWS * label_sum / row_count
+        prior = PRIOR_ROWS * label_total / row_count
         return round((total + prior) / (rows_seen + PRIOR_ROWS), DECIMALS)
 
-    values = {
-        name: f"coalesce(`{_INPUT}{name}`, {round(mean, DECIMALS)}D)"
-        for name, mean in zip(numbers, number_means, strict=True)
-    }
-    common = _common_levels(rows, categories, label) if categories else {}
-    for name, levels in common.items():
-        pooled_rows = row_count - sum(level.rows for level in levels)
-        pooled_total = label_sum - sum(level.total for level in levels)
-        means = json.dumps([smoothed(level.rows, level.total) for level in levels])
-        listed = f"get(from_json('{means}', 'array<double>'), int(`{_CODE}{name}`))"
-        values[name] = f"coalesce({listed}, {smoothed(pooled_rows, pooled_total)}D)"
+    def pooled(feature: int) -> float:
+        own = [level for level in common if level.feature == feature]
+        rare_rows = row_count - sum(level.rows for level in own)
+        return smoothed(rare_rows, label_total - sum(level.total for level in own))
 
-    columns = ", ".join(f"{value} AS `{_VALUE}{name}`" for name, value in values.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=[_VALUE + name for name in features], outputCol=VECTOR),
-    ]
-    return Encoder([_indexer(common), *stages] if common else stages)
+    return Encoder(
+        pooled={name: pooled(feature) for feature, name in enumerate(categories)},
+        fills={name: round(mean, DECIMALS) for name, mean in zip(numbers, number_means)},
+        levels={level.level: smoothed(level.rows, level.total) for level in common},
+    )
 
 
-def _level(category_text: Column) -> Column:
-    """A label that is never null, and that no text shares with null."""
-    return F.coalesce(F.concat(F.lit("="), category_text), F.lit("null"))
+def _levels(rows: DataFrame, categories: Sequence[str]) -> Column:
+    """A row's level of each feature: ``city=Alder``, or just ``city`` where the city is null."""
+    levels = [F.concat_ws("=", F.lit(name), category(rows, name)) for name in categories]
+    return F.array(*levels).cast("array<string>")
 
 
 def _number(name: str) -> Column:
     return F.nanvl(F.col(name).try_cast("double"), F.lit(None))
 
 
-def _common_levels(rows: DataFrame, categories: list[str], label: str) -> dict[str, list[Row]]:
-    """Per feature, the levels that get a value of their own, with their rows and label total."""
-    levels = category_values(rows, categories, F.col(label).alias("label")).groupBy(
-        "feature", _level(F.col("category")).alias("level")
-    ).agg(F.count("*").alias("rows"), F.sum("label").alias("total"))
-    frequent = levels.where(F.col("rows") >= FEWEST_ROWS)
-    common: dict[str, list[Row]] = {name: [] for name in categories}
-    for level in frequent.orderBy(F.desc("rows"), "feature", "level").take(MOST_CATEGORIES):
-        common[level.feature].append(level)
-    return common
-
-
-def _indexer(common: dict[str, list[Row]]) -> StringIndexerModel:
-    """Codes each listed level by its place, and every other level by a place beyond the list."""
-    return StringIndexerModel.from_arrays_of_labels(
-        [[level.level for level in levels] for levels in common.values()],
-        inputCols=[_INPUT + name for name in common],
-        outputCols=[_CODE + name for name in common],
-        handleInvalid="keep",
+def _common_levels(rows: DataFrame, categories: list[str], label: str) -> list[Row]:
+    """The levels that get a value of their own, with their rows and the total of their labels."""
+    levels = F.posexplode(_levels(rows, categories)).alias("feature", "level")
+    return (
+        rows.select(levels, F.col(label).alias("label"))
+        .groupBy("feature", "level")
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("total"))
+        .where(F.col("rows") >= FEWEST_ROWS)
+        .orderBy(F.desc("rows"), "level")
+        .take(MOST_CATEGORIES)
     )

@@ -116,11 +116,7 @@ def feature_importance(spark: SparkSession, models: Mapping[str, ScoreModel]) ->
     """Each feature's share in the error that a tree model's splits remove, and its rank."""
     records = []
     for target, model in models.items():
-        if not hasattr(model.learner, "featureImportances"):
-            raise TypeError(f"The model of {target} has no trees whose splits could be weighed")
-        shares = model.learner.featureImportances.toArray().tolist()
-        by_feature = zip(model.encoder.features, shares, strict=True)
-        ranked = sorted(by_feature, key=lambda entry: (-entry[1], entry[0]))
+        ranked = sorted(model.importances().items(), key=lambda entry: (-entry[1], entry[0]))
         records += [(target, *entry, rank) for rank, entry in enumerate(ranked, start=1)]
     schema = "target string, feature string, importance double, importance_rank int"
     return report_table(spark, records, schema)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +26,19 @@ class ScoreModel:
     encoder: Encoder
     learner: Model
 
-    @classmethod
-    def from_stages(cls, stages: PipelineModel) -> "ScoreModel":
-        """The model that :meth:`to_stages` was called on."""
-        return cls(Encoder(stages.stages[:-1]), stages.stages[-1])
-
-    def to_stages(self) -> PipelineModel:
-        """The model in the form that MLlib saves, with its feature names and categories."""
-        return PipelineModel([*self.encoder.stages, self.learner])
-
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the unrounded prediction as column ``name``. It is never null."""
         predicted = self.learner.transform(self.encoder.encode(rows))
         kept = [column for column in rows.columns if column != name]
         return predicted.select(*kept, F.col(PREDICTION).alias(name))
 
+    def importances(self) -> dict[str, float]:
+        """Each feature's share in the error that the splits of a tree model remove."""
+        if "featureImportances" not in dir(self.learner._java_obj):
+            raise TypeError(f"Model {self.learner.uid} has no splits that could be weighed")
+        shares = self.learner._call_java("featureImportances").toArray().tolist()
+        return dict(zip(self.encoder.features, shares, strict=True))
+
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """How many tasks an iterative learner should spread this many rows over."""
@@ -55,9 +53,10 @@ class TrainingSet:
         # Boosting cuts its long lineage with checkpoints, provided that it has a folder for them.
         shared_folder(rows.sparkSession)
         labelled = rows.where(F.col(target).isNotNull())
-        tasks = task_count(rows.sparkSession, labelled.count())
         self.target = target
+        self.row_count = labelled.count()
         self.encoder = fit_encoder(labelled, features, target)
+        tasks = task_count(rows.sparkSession, self.row_count)
         self.vectors = self.encoder.encode(labelled).select(target, VECTOR).repartition(tasks)
 
     def fit(self, learner: Estimator) -> ScoreModel:

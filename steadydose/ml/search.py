@@ -38,21 +38,21 @@ class Trial:
         return type(self.learner).__name__
 
 
-def standard_candidates(seed: int) -> dict[str, Estimator]:
+def standard_candidates(seed: int, rows: int) -> dict[str, Estimator]:
     """Ten regressors by id. Families alternate, so a search that runs out of time has seen each."""
     trees = {"minInstancesPerNode": 10, "seed": seed}
     forest = {**trees, "featureSubsetStrategy": "0.6"}
     return {
         "linear": LinearRegression(regParam=1e-6),
-        "boosted_30x4": Boosting(trees=30, depth=4, learning_rate=0.2, seed=seed).regressor(),
+        "boosted_30x4": Boosting(trees=30, depth=4, learning_rate=0.2, seed=seed).regressor(rows),
         "forest_30x8": RandomForestRegressor(numTrees=30, maxDepth=8, **forest),
         "tree_4": DecisionTreeRegressor(maxDepth=4, **trees),
         "linear_ridge": LinearRegression(regParam=0.02),
-        "boosted_30x2": Boosting(trees=30, depth=2, learning_rate=0.3, seed=seed).regressor(),
+        "boosted_30x2": Boosting(trees=30, depth=2, learning_rate=0.3, seed=seed).regressor(rows),
         "forest_30x5": RandomForestRegressor(numTrees=30, maxDepth=5, **forest),
         "tree_7": DecisionTreeRegressor(maxDepth=7, **trees),
         "linear_lasso": LinearRegression(regParam=0.002, elasticNetParam=1.0),
-        "boosted_15x3": Boosting(trees=15, depth=3, learning_rate=0.3, seed=seed).regressor(),
+        "boosted_15x3": Boosting(trees=15, depth=3, learning_rate=0.3, seed=seed).regressor(rows),
     }
 
 
@@ -69,11 +69,11 @@ def search(
     The first candidate always runs; no other is started once the time budget is spent.
     """
     deadline = time.monotonic() + budget_seconds
-    candidates = candidates or standard_candidates(seed)
     labelled = rows.where(F.col(target).isNotNull())
     if labelled.where(~is_train(seed)).isEmpty():
         raise ValueError(f"There are too few rows with {target} to hold some out")
     training = TrainingSet(labelled.where(is_train(seed)), features, target)
+    candidates = candidates or standard_candidates(seed, training.row_count)
     held_out = training.encoder.encode(labelled.where(~is_train(seed)))
     held_out = held_out.select(*training.vectors.columns)
 

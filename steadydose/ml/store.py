@@ -1,16 +1,31 @@
 """Saved models, found by the score that they predict."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import JavaMLWritable
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import SparkSession
 
+from steadydose.ml.encoding import Encoder
 from steadydose.ml.model import ScoreModel
 from steadydose.schemas import BEHAVIOUR_SCORES
 from steadydose.session import side_by_side
 from steadydose.sources.commits import CommitLog
 from steadydose.sources.folder import Folder
 
+_LEARNER = "learner"
+_ENCODER = "encoder.json"
+
+
+class _LoadedLearner(JavaModel, JavaMLWritable):
+    """A saved MLlib model of any family.
+
+    PySpark's own classes wrap every tree of an ensemble, which takes longer than reading it.
+    """
+
 
 def model_name(target: str) -> str:
     """The name under which the model of a score is saved."""
@@ -29,9 +44,10 @@ class ModelStore:
         return bool(self._versions(target).current())
 
     def save(self, target: str, model: ScoreModel) -> str:
-        """Save ``model`` as the one for ``target`` and return its path."""
+        """Save ``model`` for ``target``, with its feature names and categories; return its path."""
         with self._versions(target).publish() as folder:
-            model.to_stages().save(folder.path)
+            PipelineModel([model.learner]).save((folder / _LEARNER).path)
+            folder.write_note(_ENCODER, json.dumps(asdict(model.encoder)))
         return folder.path
 
     def load(self, target: str) -> ScoreModel:
@@ -39,7 +55,10 @@ class ModelStore:
         versions = self._versions(target).current()
         if not versions:
             raise FileNotFoundError(f"No model {model_name(target)} in {self.folder.path}")
-        return ScoreModel.from_stages(PipelineModel.load(versions[-1].folder.path))
+        folder = versions[-1].folder
+        stages = self.spark._jvm.org.apache.spark.ml.PipelineModel.load((folder / _LEARNER).path)
+        encoder = Encoder(**json.loads(folder.read_note(_ENCODER)))
+        return ScoreModel(encoder, _LoadedLearner(stages.stages()[0]))
 
     def load_all(self, targets: Sequence[str] = BEHAVIOUR_SCORES) -> dict[str, ScoreModel]:
         """The saved models of several scores."""

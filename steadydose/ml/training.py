@@ -1,5 +1,6 @@
 """The boosted-tree models that predict behaviour scores from demographics alone."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,16 +23,20 @@ class Boosting:
     depth: int = 6
     learning_rate: float = 0.1
     seed: int = 42
-    rows_per_leaf: int = 10
 
-    def regressor(self) -> GBTRegressor:
-        """An unfitted regressor with these settings."""
+    def regressor(self, rows: int) -> GBTRegressor:
+        """An unfitted regressor with these settings, for a training set of this many rows.
+
+        Demographics say little about most scores, so deep trees with small leaves learn noise and
+        predict worse than the mean. The least size of a leaf therefore grows with the data.
+        """
+        rows_per_leaf = max(1, min(3 * math.isqrt(rows), rows // 10))
         return GBTRegressor(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             seed=self.seed,
-            minInstancesPerNode=self.rows_per_leaf,
+            minInstancesPerNode=rows_per_leaf,
         )
 
 
@@ -42,7 +47,8 @@ def fit_behaviour_model(
     matrix: DataFrame, target: str, boosting: Boosting = STANDARD_BOOSTING
 ) -> ScoreModel:
     """Fit one score's model on all rows of a score table that have that score."""
-    return TrainingSet(matrix, DEMOGRAPHIC_FEATURES, target).fit(boosting.regressor())
+    training = TrainingSet(matrix, DEMOGRAPHIC_FEATURES, target)
+    return training.fit(boosting.regressor(training.row_count))
 
 
 def fit_behaviour_models(

@@ -72,11 +72,11 @@ def coverage_by_score(matrix: DataFrame, coverage: DataFrame, band_points: int =
 
     Of an id's several scores the greatest counts.
     """
-    scored = matrix.dropna(subset=["id", ADHERENCE])
-    per_id = scored.groupBy(F.col("id").alias("patient_id")).agg(F.max(ADHERENCE).alias("score"))
+    known = matrix.where(F.col("id").isNotNull())
+    per_id = known.groupBy(F.col("id").alias("patient_id")).agg(F.max(ADHERENCE).alias("score"))
     score, covered = points(F.col("score")), F.col("proportion_covered")
     band = (score - F.pmod(score, F.lit(band_points))).alias("from_points")
-    bands = per_id.join(coverage, "patient_id").groupBy(band)
+    bands = per_id.dropna().join(coverage, "patient_id").groupBy(band)
     return bands.agg(
         F.count("*").alias("patients"),
         F.avg(covered).alias("mean_proportion_covered"),

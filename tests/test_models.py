@@ -10,6 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from steadydose.ml import evaluation, explanation, search, segments, splits, training
+from steadydose.ml.encoding import VECTOR, fit_encoder
 from steadydose.ml.features import DEMOGRAPHIC_FEATURES, select_features
 from steadydose.ml.model import TrainingSet
 from steadydose.ml.prediction import complete_matrix, predict_all_scores, predict_score
@@ -136,6 +137,20 @@ def test_a_category_of_one_row_cannot_leak_its_label(matrix):
     assert len(set(column(model.predict(matrix), "prediction"))) == 1
 
 
+def test_a_model_can_do_without_categories(matrix):
+    model = TrainingSet(matrix, ["age"], COVERAGE_CONFUSION).fit(LinearRegression())
+    assert column(predict_score({"age": 60}, "score", model), "score") == [0.6]
+
+
+def test_categories_are_encoded_by_their_smoothed_mean_label(spark):
+    labels = {"Zoë 🙂": 1.0, 'a="b"': 0.0, "": 0.2, None: 0.8}
+    rows = [*labels.items()] * 30 + [("rare", 0.5)]
+    encoder = fit_encoder(spark.createDataFrame(rows, "city string, y double"), ["city"], "y")
+    asked = spark.createDataFrame([(city,) for city in (*labels, "rare", "new")], "city string")
+    expected = [(30 * label + 10 * 0.5) / 40 for label in labels.values()] + [0.5, 0.5]
+    assert [row[VECTOR][0] for row in encoder.encode(asked).collect()] == pytest.approx(expected)
+
+
 def test_numeric_zip_codes_meet_their_text_form_and_null_is_a_category(spark, models):
     asked = frame(spark, [{"zip_code": code} for code in (501, 502, None)], NEW_PATIENT_SCHEMA)
     scored = predict_score(asked, AWARENESS, models[AWARENESS])
@@ -317,7 +332,7 @@ def test_a_winner_of_another_family_replaces_the_saved_model(spark, matrix, mode
         (2, "stump", None),
     ]
     winner = store.load(AWARENESS)
-    assert type(winner.learner).__name__ == "LinearRegressionModel"
+    assert winner.learner.uid.startswith("LinearRegression")
     assert predict_score(matrix, AWARENESS, winner).dropna(subset=AWARENESS).count() == 800
 
 
