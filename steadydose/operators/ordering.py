@@ -2,68 +2,51 @@
 
 A window partitioned by patient would send a shared account's whole history to one task. Here the
 rows are cut, in sort order, into slices of about equal size, without regard to where groups end.
-Windows run inside a slice. What must cross a cut is carried by a summary of a few rows per slice,
-whose size depends on the number of shuffle partitions and not on the data.
+Windows run inside a slice. What must cross a cut is carried by a summary of one row per slice.
+There is at most one slice per shuffle partition, so that summary is always safe to broadcast.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from steadydose.session import shuffle_partitions
 from steadydose.sources.scratch import materialize
 
-# Slices are dealt to tasks by hash, which evens out only if each task gets several.
-SLICES_PER_TASK = 16
-MOST_SLICES = 50_000
-SAMPLED_ROWS_PER_SLICE = 20
-
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``row_no`` over all rows and ``group_row_no`` within each group, both counted from 1.
 
     Rows are sorted by the ``group`` columns and then the ``order`` columns, nulls first.
     """
-    order = [*order, "_copy"]
-    distinguishable = rows.withColumn("_copy", F.monotonically_increasing_id())
-    sliced, cuts = _slice(distinguishable, [*group, *order])
-
-    def group_of_cut(position: Column) -> Column:
-        return F.struct(*(F.get(cuts, position)[name].alias(name) for name in group))
-
-    # Only a group that holds a cut can span slices. So a slice has three parts at most: its rows of
-    # the group at its lower cut (0), of the group at its upper cut (1), and of all others (2).
-    own, number, part = F.struct(*group), F.col("_slice"), F.col("_part")
-    at_cut = F.when(own == group_of_cut(number - 1), 0).when(own == group_of_cut(number), 1)
-    sliced = sliced.withColumn("_part", at_cut.otherwise(2))
-
-    def rows_before(*within: Column) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(number)
-        return F.sum("count").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
-
-    spanning = F.when(part < 2, group_of_cut(number - 1 + part))
-    sizes = sliced.groupBy(number, part).count()
-    offsets = sizes.select(
-        number,
-        part,
-        F.zeroifnull(rows_before()).alias("_offset"),
-        F.zeroifnull(F.when(part < 2, rows_before(spanning))).alias("_group_offset"),
+    # The input partition as last key lets a cut fall even among identical rows.
+    order = [*order, "_origin"]
+    sliced = _slice(rows.withColumn("_origin", F.spark_partition_id()), [*group, *order])
+
+    def rows_before(*within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy("_slice")) - F.col("count")
+
+    # Only the first group of a slice can have rows in earlier slices.
+    pieces = sliced.groupBy("_slice", *group).count().withColumn("carried", rows_before(*group))
+    sizes = pieces.groupBy("_slice").agg(
+        F.sum("count").alias("count"), F.max("carried").alias("_carried")
     )
+    offsets = sizes.select("_slice", "_carried", rows_before().alias("_offset"))
 
     in_slice = Window.partitionBy("_slice").orderBy(*group, *order)
     in_group = Window.partitionBy("_slice", *group).orderBy(*order)
+    place, group_place = F.col("_place"), F.col("_group_place")
+    carried = F.when(place == group_place, F.col("_carried")).otherwise(0)
     return (
-        sliced.withColumn("_place", F.row_number().over(in_slice))
+        _one_slice_per_task(sliced)
+        .withColumn("_place", F.row_number().over(in_slice))
         .withColumn("_group_place", F.row_number().over(in_group))
-        .join(F.broadcast(offsets), ["_slice", "_part"], "left")
+        .join(F.broadcast(offsets), "_slice", "left")
         .select(
             *rows.columns,
-            (F.col("_offset") + F.col("_place")).alias("row_no"),
-            (F.col("_group_offset") + F.col("_group_place")).alias("group_row_no"),
+            (F.col("_offset") + place).alias("row_no"),
+            (carried + group_place).alias("group_row_no"),
         )
     )
 
@@ -76,48 +59,35 @@ def with_nearest(
     With ``after``, later rows are searched instead. This serves as ``lag``, as ``lead`` and as an
     as-of join, and never pairs rows up. ``order`` must tell a group's rows apart.
     """
-    sliced, _ = _slice(rows.withColumn("_value", value), [group, *order])
+    sliced = _slice(rows, [group, *order])
     towards_row, closest = (F.desc, F.min) if after else (F.asc, F.max)
 
-    def nearest(column: str, within: Sequence[str], by: Sequence[str]) -> Column:
+    def nearest(column: Column, within: Sequence[str], by: Sequence[str]) -> Column:
         window = Window.partitionBy(*within).orderBy(*map(towards_row, by))
         return F.last(column, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    offered = F.when(F.col("_value").isNotNull(), F.struct(group, *order, "_value"))
-    edges = sliced.groupBy("_slice").agg(closest(offered).alias("_edge"))
-    carried = edges.select("_slice", nearest("_edge", [], ["_slice"]).alias("_carried"))
+    offered = F.when(value.isNotNull(), F.struct(group, *order, value.alias("_value")))
+    edges = sliced.groupBy("_slice").agg(closest(offered).alias("edge"))
+    carried = edges.select("_slice", nearest(F.col("edge"), [], ["_slice"]).alias("_carried"))
 
     in_same_group = F.col("_carried")[group].eqNullSafe(F.col(group))
     from_beyond = F.when(in_same_group, F.col("_carried._value"))
     return (
-        sliced.withColumn("_inside", nearest("_value", [group, "_slice"], order))
+        _one_slice_per_task(sliced)
+        .withColumn("_inside", nearest(value, [group, "_slice"], order))
         .join(F.broadcast(carried), "_slice", "left")
         .select(*rows.columns, F.coalesce("_inside", from_beyond).alias(name))
     )
 
 
-def _slice(rows: DataFrame, key: list[str]) -> tuple[DataFrame, Column]:
-    """Add ``_slice``, the number of cuts at or before a row. Also returns the sorted cuts."""
-    rows = materialize(rows)
-    cuts, cut_count = _choose_cuts(rows.select(*key))
-    sliced = rows.withColumns({"_key": F.struct(*key), "_slice": F.lit(0)})
-    # A binary search, one projection per step, so that it stays in generated code.
-    for power in reversed(range(cut_count.bit_length())):
-        step = 2**power
-        passed = F.get(cuts, F.col("_slice") + (step - 1)) <= F.col("_key")
-        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(passed, step).otherwise(0))
-    return sliced.drop("_key"), cuts
+def _slice(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which rises with ``key``.
 
+    Spark picks the cuts from a sample. The rows are written out so that every later pass, and every
+    retry of one, sees the same cuts.
+    """
+    return materialize(rows.repartitionByRange(*key).withColumn("_slice", F.spark_partition_id()))
 
-def _choose_cuts(keys: DataFrame) -> tuple[Column, int]:
-    """Evenly spaced keys of a fixed-size sample, as an array literal, and their number.
 
-    Any cuts give the same result; good ones only balance the tasks.
-    """
-    slices = min(SLICES_PER_TASK * shuffle_partitions(keys.sparkSession), MOST_SLICES)
-    fraction = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(keys.count(), 1))
-    in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
-    spaced = F.filter(in_order, lambda _, place: (place + 1) % SAMPLED_ROWS_PER_SLICE == 0)
-    cuts = keys.sample(fraction, seed=0).agg(spaced.alias("cuts"))
-    as_json, count = cuts.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
-    return F.from_json(F.lit(as_json), ArrayType(keys.schema), _EXACT_TIMES), count
+def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")

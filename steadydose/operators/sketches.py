@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from steadydose.functions import events as ev
 from steadydose.functions.temporal import month_start
 from steadydose.operators.activity import dated, of_patients
+from steadydose.session import shuffle_partitions
 
 # Keeping 2**14 hashes is exact for small groups and has a standard error of 0.8% for large ones.
 DISTINCT_SKETCH_BITS = 14
@@ -26,9 +27,9 @@ def active_patients(events: DataFrame) -> DataFrame:
     The totals merge the sketches of the finest groups. Theta sketches are used because their
     estimates, unlike those of HLL sketches, do not depend on the order of the rows.
     """
-    finest = dated(of_patients(events)).groupBy(
-        month_start(F.col("event_time")).alias("month_start"), ev.channel().alias("channel")
-    ).agg(
+    keys = [month_start(F.col("event_time")).alias("month_start"), ev.channel().alias("channel")]
+    placed = dated(of_patients(_in_long_tasks(events)))
+    finest = placed.groupBy(*keys).agg(
         F.count("*").alias("rows"),
         F.theta_sketch_agg("patient_id", DISTINCT_SKETCH_BITS).alias("sketch"),
     )
@@ -45,7 +46,8 @@ def active_patients(events: DataFrame) -> DataFrame:
 def session_quantiles(events: DataFrame) -> DataFrame:
     """Estimated percentiles of session length per event type, and the exact count over the cap."""
     seconds = F.col("session_duration")
-    types = events.where(seconds.isNotNull()).groupBy(F.lower("event_type").alias("event_type"))
+    timed = _in_long_tasks(events).where(seconds.isNotNull())
+    types = timed.groupBy(F.lower("event_type").alias("event_type"))
     quantiles = F.percentile_approx(seconds, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return types.agg(
         F.count("*").alias("row_count"),
@@ -60,7 +62,7 @@ def heavy_patients(events: DataFrame, share: float = 0.005) -> DataFrame:
     A first pass keeps a fixed number of counters, among which every such account must survive. A
     second pass counts only the survivors, so the reported counts are in fact exact.
     """
-    ids = of_patients(events).select("patient_id")
+    ids = of_patients(_in_long_tasks(events)).select("patient_id")
     survivors = ids.freqItems(["patient_id"], share / 2).first()[0]
     survivor = F.when(F.col("patient_id").isin(survivors), F.col("patient_id"))
     counts = ids.groupBy(survivor.alias("patient_id")).agg(F.count("*").alias("estimated_rows"))
@@ -69,3 +71,13 @@ def heavy_patients(events: DataFrame, share: float = 0.005) -> DataFrame:
         F.sum("estimated_rows").alias("total_rows"),
     ).select(F.inline("accounts"), "total_rows")
     return of_patients(listed).where(F.col("estimated_rows") / F.col("total_rows") >= share)
+
+
+def _in_long_tasks(events: DataFrame) -> DataFrame:
+    """Let each task read many file blocks, without a shuffle.
+
+    A group's summaries, one per task, are merged in one place, so their number must follow the size
+    of the cluster and not that of the log.
+    """
+    spark = events.sparkSession
+    return events.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

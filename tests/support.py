@@ -16,7 +16,11 @@ from steadydose.operators.joins import HOT_KEY_SETTING
 from steadydose.sources.folder import Folder
 
 # Settings under which even a tiny table takes the paths meant for very large ones.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "10"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_SETTING: "10",
+}
 
 
 def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:

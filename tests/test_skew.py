@@ -21,6 +21,13 @@ def rows(spark):
     return spark.range(ROWS, numPartitions=16).withColumns({"key": key, "time": F.hash(n) % 3})
 
 
+@pytest.fixture
+def many_slices(spark):
+    """Keeps Spark from merging the small slices of a test table into one."""
+    with session_settings(spark, UNMERGED | {"spark.sql.shuffle.partitions": "37"}):
+        yield
+
+
 def largest_share(table) -> float:
     """The share of the rows that the busiest task produces."""
     whole_rows = table.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
@@ -49,7 +56,7 @@ def test_a_join_that_keeps_the_other_side_is_refused(rows):
         skew_join(rows, rows, "key", "full")
 
 
-def test_row_numbers_equal_those_of_windows(rows):
+def test_row_numbers_equal_those_of_windows(rows, many_slices):
     copies = rows.drop("id")
     overall = F.row_number().over(Window.orderBy("key", "time")).cast("bigint")
     within = F.row_number().over(Window.partitionBy("key").orderBy("row_no")).cast("bigint")
@@ -59,7 +66,7 @@ def test_row_numbers_equal_those_of_windows(rows):
 
 @pytest.mark.parametrize("after", [False, True])
 @pytest.mark.parametrize("one_in", [1, 3, 4001])
-def test_the_nearest_value_equals_that_of_a_window(rows, after, one_in):
+def test_the_nearest_value_equals_that_of_a_window(rows, many_slices, after, one_in):
     value = F.when(F.col("id") % one_in == 0, F.col("id"))
     history = Window.partitionBy("key").orderBy(*map(F.desc if after else F.asc, ["time", "id"]))
     expected = F.last(value, True).over(history.rowsBetween(Window.unboundedPreceding, -1))
