@@ -10,7 +10,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.operators.joins import skew_join
@@ -87,12 +87,17 @@ def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
 def _contract(links: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
     """Merge each node into the lowest ranked node that any one task sees it connected to."""
 
+    # Defined here so that it travels with the job, and executors need not import this package.
     def local_roots(batches):
         while chunk := list(islice(batches, batches_at_once)):
             a, b, rank_a, rank_b = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
+
+            # Number the nodes by rank, and write both ends of every link as those numbers.
             nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
             by_rank = np.argsort(np.r_[rank_a, rank_b][seen_at], kind="stable")
             nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+
+            # Hang the higher root of each link under the lower one, until no link joins two roots.
             root = np.arange(len(nodes))
             while ends.size:
                 np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -102,7 +107,7 @@ def _contract(links: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
                 ends = ends[:, ends[0] != ends[1]]
             yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     ranked = links.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))

@@ -20,6 +20,7 @@ from steadydose.schemas import (
     MATRIX,
     PATIENTS,
     PRIOR_MATRIX,
+    UPDATE_NO,
 )
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def patient_matrix(
     """
     patients, events = tables(spark, data_dir, PATIENTS, EVENTS)
     warehouse = output(spark, destination)
-    warehouse.write(MATRIX, scoring.patient_matrix(patients.drop("update_no"), events, as_of))
+    warehouse.write(MATRIX, scoring.patient_matrix(patients.drop(UPDATE_NO), events, as_of))
     matrix = warehouse.read(MATRIX)
     filled = matrix.agg(*(F.count(name).alias(name) for name in matrix.columns)).first()
     log.info("Stored %s; non-null values by column: %s", MATRIX, filled.asDict())

@@ -84,6 +84,9 @@ PATIENT_COLUMNS = tuple(PATIENT_SCHEMA.names)
 EVENT_COLUMNS = tuple(EVENT_SCHEMA.names)
 INCOME_BAND_COLUMNS = tuple(INCOME_BAND_SCHEMA.names)
 
+# An updated register row keeps the number of the update that wrote it.
+UPDATE_NO = "update_no"
+
 # Columns that say who a patient is. They are never model features.
 IDENTITY_COLUMNS = ("id", "name", "address_line1", "address_line2", "email", "phone")
 

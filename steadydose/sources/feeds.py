@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadydose.operators.joins import skew_join
-from steadydose.schemas import EVENT_COLUMNS, EVENTS, PATIENT_COLUMNS, PATIENTS
+from steadydose.schemas import EVENT_COLUMNS, EVENTS, PATIENT_COLUMNS, PATIENTS, UPDATE_NO
 from steadydose.sources.warehouse import APPEND, Warehouse
 
 BATCH_LABEL = "delivery-"
@@ -98,7 +98,7 @@ def apply_patient_updates(warehouse: Warehouse, updates: DataFrame) -> None:
         PATIENTS,
         updates,
         ["id"],
-        version=F.struct("changed_at", "update_no"),
+        version=F.struct("changed_at", UPDATE_NO),
         removed=F.col("is_deleted"),
-        columns=[*PATIENT_COLUMNS, "update_no"],
+        columns=[*PATIENT_COLUMNS, UPDATE_NO],
     )

@@ -15,6 +15,7 @@ from steadydose.ml.features import DEMOGRAPHIC_FEATURES, select_features
 from steadydose.ml.model import TrainingSet
 from steadydose.ml.prediction import complete_matrix, predict_all_scores, predict_score
 from steadydose.ml.store import ModelStore
+from steadydose.plans.saved_models import run_store
 from steadydose.schemas import (
     ADHERENCE,
     AWARENESS,
@@ -115,6 +116,13 @@ def test_the_split_is_even_and_independent_of_the_folds(spark):
             assert abs(row.share - 0.8) < 1.6 / math.sqrt(row.n)
 
 
+def test_rows_of_one_id_share_a_side_whatever_their_order(awkward):
+    matrix = awkward("prior_matrix")
+    sides = splits.with_side(matrix)
+    assert_same_rows(splits.with_side(matrix.repartition(7)), sides)
+    assert set(column(sides.select("id", "side").distinct().groupBy("id").count(), "count")) == {1}
+
+
 def test_identity_columns_and_the_target_are_no_features(matrix, models):
     assert select_features(matrix, ADHERENCE) == sorted([*DEMOGRAPHIC_FEATURES, *BEHAVIOUR_SCORES])
     assert all(model.encoder.features == sorted(DEMOGRAPHIC_FEATURES) for model in models.values())
@@ -171,6 +179,17 @@ def test_awkward_rows_can_be_learned_from(awkward):
     assert all(map(math.isfinite, column(model.predict(matrix), "prediction")))
 
 
+def test_models_of_an_earlier_score_table_are_not_reused(matrix, warehouse):
+    def current_store() -> str:
+        return run_store(warehouse.read("scores")).folder.path
+
+    warehouse.write("scores", matrix)
+    first = current_store()
+    assert current_store() == first
+    warehouse.write("scores", matrix.limit(10))
+    assert current_store() != first
+
+
 def test_a_missing_model_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="awareness_score_predictor"):
         ModelStore(spark, str(tmp_path)).load(AWARENESS)
