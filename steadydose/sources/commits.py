@@ -11,6 +11,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from steadydose.sources.folder import Folder
 
 REPLACE = "replace"
@@ -21,6 +24,16 @@ _NAME = re.compile(rf"{COMMIT_COLUMN}=(?P<number>\d+)-(?P<kind>[a-z]+)(?:-(?P<la
 _MARKER = ".done"
 
 
+def commit_number() -> Column:
+    """In a scan over commits, the number of the one that wrote a row."""
+    return F.substring_index(COMMIT_COLUMN, "-", 1).cast("bigint")
+
+
+def commit_label() -> Column:
+    """In a scan over commits, the label of the one that wrote a row, or null."""
+    return F.get(F.split(COMMIT_COLUMN, "-", 3), 2)
+
+
 @dataclass(frozen=True)
 class Commit:
     """One finished write. The label, if any, says which load it was."""

@@ -30,24 +30,20 @@ def append_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
 def table_growth(warehouse: Warehouse) -> DataFrame:
     """Per appended batch: its rows, and the event table's rows and distinct ids once it was in.
 
-    One pass serves all batches: an id counts from the first batch that brought it.
+    One grouping by id serves all batches: an id counts from the first load that brought it. The
+    running totals are over one row per load.
     """
-    batch_no = F.regexp_extract("label", rf"\A{BATCH_LABEL}(.+)", 1).try_cast("int")
-    loads = warehouse.read_loads(EVENTS).select("id", batch_no.alias("batch_no"))
-    # Rows that came in no batch have a null number, which sorts first inside a struct.
-    arrivals = loads.groupBy("id").agg(F.min(F.struct("batch_no"))["batch_no"].alias("batch_no"))
-    listed = loads.select("batch_no", F.lit(True).alias("is_row")).union(
-        arrivals.where(F.col("id").isNotNull()).select("batch_no", F.lit(False))
-    )
-    per_batch = listed.groupBy("batch_no").agg(
-        F.count_if("is_row").alias("appended_rows"), F.count_if(~F.col("is_row")).alias("new_ids")
-    )
-    so_far = Window.orderBy("batch_no")
-    growth = per_batch.select(
-        "batch_no",
+    events = warehouse.read_loads(EVENTS)
+    sizes = events.groupBy("load_no", "label").agg(F.count("*").alias("appended_rows"))
+    arrivals = events.dropna(subset="id").groupBy("id").agg(F.min("load_no").alias("load_no"))
+    new_ids = arrivals.groupBy("load_no").agg(F.count("*").alias("new_ids"))
+
+    so_far = Window.orderBy("load_no")
+    growth = sizes.join(new_ids, "load_no", "left").select(
+        F.regexp_extract("label", rf"\A{BATCH_LABEL}(.+)", 1).try_cast("int").alias("batch_no"),
         "appended_rows",
         F.sum("appended_rows").over(so_far).alias("table_rows"),
-        F.sum("new_ids").over(so_far).alias("table_ids"),
+        F.sum(F.zeroifnull("new_ids")).over(so_far).alias("table_ids"),
     )
     return growth.where(F.col("batch_no").isNotNull())
 

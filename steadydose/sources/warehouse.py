@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from steadydose.operators.joins import skew_join
-from steadydose.sources.commits import COMMIT_COLUMN, REPLACE, Commit, CommitLog
+from steadydose.sources.commits import (
+    COMMIT_COLUMN,
+    REPLACE,
+    Commit,
+    CommitLog,
+    commit_label,
+    commit_number,
+)
 from steadydose.sources.folder import Folder
 
 APPEND = "append"
@@ -143,12 +150,12 @@ class Warehouse:
         return kept.unionByName(changed, allowMissingColumns=True)
 
     def read_loads(self, name: str) -> DataFrame:
-        """The written and appended rows, each with the ``label`` of the load that brought it."""
+        """The written and appended rows, with their load's rising ``load_no`` and ``label``."""
         loads = [commit for commit in self.commits(name) if commit.kind in (REPLACE, APPEND)]
         if not loads:
             raise TableNotFoundError(f"Nothing was loaded into {name} in {self.folder.path}")
-        label = F.get(F.split(COMMIT_COLUMN, "-", 3), 2)
-        return self._scan_by_commit(name, loads).withColumn("label", label).drop(COMMIT_COLUMN)
+        described = {"load_no": commit_number(), "label": commit_label()}
+        return self._scan_by_commit(name, loads).withColumns(described).drop(COMMIT_COLUMN)
 
     def _commit(
         self,
