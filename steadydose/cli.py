@@ -13,6 +13,15 @@ from steadydose.session import build_session
 
 SHOWN_ROWS = 20
 
+# Help for the settings whose default does not explain them.
+SETTING_HELP = {
+    "destination": "the folder to store tables in (default: a scratch folder of this run)",
+    "model_dir": "the folder of the saved models",
+    "landing": "a folder in which Parquet files arrive (default: replay the stored table)",
+    "every": "keep running at this interval, such as '1 minute' (default: stop when caught up)",
+    "statement": "a Spark SQL query (default: adherence by income band)",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose help texts and defaults come from the jobs themselves."""
@@ -59,8 +68,8 @@ def _reading(setting: inspect.Parameter) -> dict:
         return {"type": json.loads, "help": "a JSON object"}
     if isinstance(default, tuple):
         return {"nargs": "+", "help": f"default: {' '.join(default)}"}
-    if default is None or "\n" in str(default):
-        return {}
+    if default is None or setting.name in SETTING_HELP:
+        return {"help": SETTING_HELP.get(setting.name)}
     return {"type": type(default), "help": f"default: {default}"}
 
 

@@ -5,6 +5,7 @@ lives in RocksDB, off the heap, or in stored tables. Each micro-batch writes onl
 under the batch's label, so a batch that is repeated after a failure is not stored twice.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Starting a query changes session settings for a moment, so queries start one at a time.
+_starting = threading.Lock()
+
 
 def batch_label(batch_id: int) -> str:
     """The label under which a micro-batch is written."""
@@ -53,7 +57,7 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query copies the session's settings when it starts, so they need to hold only then.
-    with session_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+    with _starting, session_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", (warehouse.folder / "checkpoints" / table).path)

@@ -2,7 +2,9 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from steadydose.catalog import jobs
@@ -20,38 +22,27 @@ def statements() -> dict[str, str]:
     return {name: statement for name, statement in found.items() if statement}
 
 
-every_job = pytest.mark.parametrize("name", statements())
+@pytest.fixture(scope="module", params=["sample", "awkward_and_salted", "empty"])
+def outcomes(request, spark, sample_dir, tmp_path_factory) -> dict[str, Future]:
+    """Each selected job's result and its statement's, on one set of tables.
 
+    The jobs are mostly waiting on small tables, so several are run at once.
+    """
+    data_dir = sample_dir
+    if request.param != "sample":
+        data_dir = tmp_path_factory.mktemp(request.param)
+        write_awkward_tables(data_dir, seed=1, events=0 if request.param == "empty" else 900)
 
-def check(spark, name: str, data_dir) -> None:
-    assert_same_rows(jobs()[name](spark, str(data_dir)), run_sql(data_dir, statements()[name]))
+    def run(name: str) -> tuple[pa.Table, pa.Table]:
+        return jobs()[name](spark, str(data_dir)).toArrow(), run_sql(data_dir, statements()[name])
 
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    settings = AS_IF_LARGE if request.param == "awkward_and_salted" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder, seed=1)
-    return folder
 
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    write_awkward_tables(folder, seed=1, events=0)
-    return folder
-
-
-@every_job
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@every_job
-def test_on_awkward_tables_with_salted_joins(spark, awkward_dir, name):
-    with session_settings(spark, AS_IF_LARGE):
-        check(spark, name, awkward_dir)
-
-
-@every_job
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", statements())
+def test_the_job_equals_its_statement(outcomes, name):
+    assert_same_rows(*outcomes[name].result())
