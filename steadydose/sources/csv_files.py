@@ -101,14 +101,9 @@ class CsvFiles:
 
     def data_lines(self, *from_header: Column) -> DataFrame:
         """The non-empty lines below the headers, with ``fields`` and their header's ``width``."""
-        split = self.lines.where(F.col("line_text") != "").withColumn(
-            "fields", split_fields(F.col("line_text"))
-        )
-        headers = self.headers.select(
-            "file_name", "header_no", F.size("names").alias("width"), *from_header
-        )
-        joined = skew_join(split, headers, "file_name", "inner")
-        return joined.where(F.col("line_no") > F.col("header_no"))
+        # Splitting before the join keeps Spark from repeating it in every later filter.
+        split = self.lines.withColumn("fields", split_fields(F.col("line_text")))
+        return self._below_headers(split, *from_header)
 
     def rows(self, schema: StructType) -> DataFrame:
         """The typed rows. Unknown columns are dropped; absent and unreadable values are null."""
@@ -117,7 +112,12 @@ class CsvFiles:
 
     def rejected_lines(self) -> DataFrame:
         """The lines with more fields than their header, which cannot be bound to columns."""
-        return self.data_lines().where(_is_too_long()).select("file_name", "line_no", "line_text")
+        line = F.col("line_text")
+        # Counting commas is much cheaper than splitting, and already clears most lines.
+        commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+        suspects = self._below_headers(self.lines).where(commas >= F.col("width"))
+        rejected = suspects.withColumn("fields", split_fields(line)).where(_is_too_long())
+        return rejected.select("file_name", "line_no", "line_text")
 
     def problems(self, schema: StructType) -> DataFrame:
         """One row per line that is rejected or padded, and per value that is turned into null."""
@@ -175,6 +175,13 @@ class CsvFiles:
             raise ValueError(f"The files name over {MOST_COLUMNS} columns; do they have headers?")
         return StructType([StructField(c.column_name, DataType.fromDDL(c.kind)) for c in columns])
 
+    def _below_headers(self, lines: DataFrame, *from_header: Column) -> DataFrame:
+        headers = self.headers.select(
+            "file_name", "header_no", F.size("names").alias("width"), *from_header
+        )
+        joined = skew_join(lines.where(F.col("line_text") != ""), headers, "file_name", "inner")
+        return joined.where(F.col("line_no") > F.col("header_no"))
+
     def _column_profiles(self) -> DataFrame:
         """One row per header column. Its ``implied`` type is null if the column has no value."""
         accepted = self.data_lines().where(~_is_too_long())
