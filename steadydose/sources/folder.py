@@ -50,10 +50,14 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, text: str = "") -> None:
+        """Create a small text file in the folder. It must not exist yet."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file in the folder. It must not exist yet."""
         file_system, location = (self / name)._locate()
         stream = file_system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()

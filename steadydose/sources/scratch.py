@@ -34,7 +34,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return (run_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     Later passes see the very same rows even if executors are lost, read only the columns that they
@@ -42,5 +42,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
