@@ -4,16 +4,20 @@ import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches
 from steadydose.llm.decontamination import find_contamination
 from steadydose.llm.exact_dedup import find_exact_copies
+from steadydose.llm.extraction import extract_main_text
 from steadydose.llm.jaccard_join import JaccardJoin
+from steadydose.llm.license_scan import scan_licenses
 from steadydose.llm.packing import pack_documents
 from steadydose.llm.repeated_spans import remove_repeated_spans
+from steadydose.llm.secret_scan import KINDS, RANDOM, scan_secrets
 from steadydose.llm.token_store import TokenStore
+from steadydose.llm.toxicity import is_held_out, judge_toxicity
 from steadydose.llm.words import bounds_of, bytes_of
 from steadydose.plans.common import table, tables
 from steadydose.sources.scratch import scratch_path
@@ -64,6 +68,52 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    texts = extract_main_text(table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, keeping a fifth of the labels back for evaluation.
+
+    ``predicted`` cuts the score at 0.5, and ``rejected`` at the threshold of the language.
+    """
+    docs, labels = tables(spark, data_dir, "documents", "labels")
+    return judge_toxicity(docs, labels.where(~is_held_out())).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses whose notices each document contains."""
+    return scan_licenses(table(spark, data_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each document holds credentials, and count those that the patterns find."""
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint")
+
+    by_patterns = F.filter("spans", lambda span: span.kind != RANDOM)
+    return scan_secrets(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.name != RANDOM),
+        F.sha2(listed(by_patterns), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def _with_checksum(rows: DataFrame, tokens: str, count: str) -> DataFrame:
     """Replace a column of ids by ``ids_crc32``, their CRC-32 as little-endian 32-bit numbers."""
     is_packed = dict(rows.dtypes)[tokens] == "binary"
