@@ -15,8 +15,8 @@ from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
-def texts(small_dir) -> dict[int, str]:
-    rows = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+def texts(sample_dir) -> dict[int, str]:
+    rows = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     return {row["doc_id"]: row["text"] for row in rows}
 
 
@@ -30,25 +30,25 @@ def test_the_job_equals_its_statement(spark, sample_dir, name):
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
 
 
-def test_token_files_list_every_document(spark, small_dir, texts):
+def test_token_files_list_every_document(spark, sample_dir, texts):
     ids = [token_ids(text, 0) for text in texts.values()]
     starts = accumulate(map(len, ids), initial=0)
-    listed = queries.token_files(spark, small_dir)
+    listed = queries.token_files(spark, sample_dir)
     assert listed.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert sorted(listed.collect()) == list(zip(texts, starts, map(len, ids), map(checksum, ids)))
 
 
-def test_packing_lists_every_piece(spark, small_dir, texts):
+def test_packing_lists_every_piece(spark, sample_dir, texts):
     ids = {doc_id: token_ids(text, 2) for doc_id, text in texts.items()}
-    pieces = queries.best_fit_packing(spark, small_dir).collect()
+    pieces = queries.best_fit_packing(spark, sample_dir).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for doc_id, _, start, length, ids_crc32, _, offset in pieces:
         assert ids_crc32 == checksum(ids[doc_id][start : start + length])
         assert offset + length <= 1024
 
 
-def test_secrets_are_counted_and_listed(spark, small_dir, texts):
-    rows = queries.secret_scan(spark, small_dir).collect()
+def test_secrets_are_counted_and_listed(spark, sample_dir, texts):
+    rows = queries.secret_scan(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
         listed = ",".join(f"{k}:{start}:{end}" for start, end, k in pattern_spans(texts[row.doc_id]))
@@ -56,6 +56,6 @@ def test_secrets_are_counted_and_listed(spark, small_dir, texts):
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
-def test_exactly_the_documents_with_a_notice_have_a_license(spark, small_dir, texts):
-    found = {row.doc_id for row in queries.license_scan(spark, small_dir).collect() if row.licenses}
+def test_exactly_the_documents_with_a_notice_have_a_license(spark, sample_dir, texts):
+    found = {row.doc_id for row in queries.license_scan(spark, sample_dir).collect() if row.licenses}
     assert found == {n for n, text in texts.items() if "icense" in text or "rights reserved" in text}
