@@ -148,9 +148,9 @@ def merge_activity(spark: SparkSession, data_dir: str, destination: str | None =
     warehouse = output(spark, destination)
     logged, deliveries = tables(spark, data_dir, EVENTS, EVENT_DELIVERIES)
     feeds.key_events(warehouse, logged)
-    classified = feeds.classify_deliveries(deliveries, logged)
-    feeds.merge_deliveries(warehouse, classified, [*EVENT_COLUMNS, feeds.MERGE_RESULT])
-    return warehouse.read(EVENTS).fillna("kept", feeds.MERGE_RESULT)
+    feeds.merge_deliveries(warehouse, deliveries)
+    results = feeds.classify_deliveries(deliveries, logged)
+    return warehouse.read(EVENTS).join(results, "id", "left").fillna("kept", feeds.MERGE_RESULT)
 
 
 def upsert_patients(

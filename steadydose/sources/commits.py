@@ -24,14 +24,14 @@ _NAME = re.compile(rf"{COMMIT_COLUMN}=(?P<number>\d+)-(?P<kind>[a-z]+)(?:-(?P<la
 _MARKER = ".done"
 
 
-def commit_number() -> Column:
-    """In a scan over commits, the number of the one that wrote a row."""
-    return F.substring_index(COMMIT_COLUMN, "-", 1).cast("bigint")
+def commit_number(file: Column) -> Column:
+    """The number of the commit that wrote a file, given by its path within the log's folder."""
+    return F.regexp_extract(file, r"=(\d+)", 1).cast("bigint")
 
 
-def commit_label() -> Column:
-    """In a scan over commits, the label of the one that wrote a row, or null."""
-    return F.get(F.split(COMMIT_COLUMN, "-", 3), 2)
+def commit_label(file: Column) -> Column:
+    """The label of the commit that wrote a file, or null."""
+    return F.get(F.split(F.substring_index(file, "/", 1), "-", 3), 2)
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,11 @@ class Commit:
     label: str | None
     folder: Folder
 
+    @property
+    def number(self) -> int:
+        """Later commits have greater numbers."""
+        return int(_NAME.match(self.name)["number"])
+
 
 @dataclass(frozen=True)
 class CommitLog:

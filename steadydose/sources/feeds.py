@@ -3,13 +3,13 @@
 Each function writes only what is new, in single commits, and may be stopped and run again.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadydose.operators.joins import skew_join
 from steadydose.schemas import EVENT_COLUMNS, EVENTS, PATIENT_COLUMNS, PATIENTS, UPDATE_NO
+from steadydose.sources.folder import Folder
+from steadydose.sources.scratch import scratch_path
 from steadydose.sources.warehouse import APPEND, Warehouse
 
 BATCH_LABEL = "delivery-"
@@ -20,10 +20,18 @@ MERGE_RESULT = "merge_result"
 def append_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Append each daily batch to the event table, oldest first, unless it is already in.
 
-    The label of a batch's commit is the record that it was loaded, so the two cannot disagree.
+    The label of a batch's commit is the record that it was loaded, so the two cannot disagree. The
+    feed is read once, into a scratch folder per missing batch.
     """
-    for (batch_no,) in sorted(deliveries.select("batch_no").distinct().collect()):
-        batch = deliveries.where(F.col("batch_no") == batch_no).select(*EVENT_COLUMNS)
+    spark, staging = warehouse.spark, scratch_path(warehouse.spark, "deliveries")
+    loaded = [commit.label for commit in warehouse.commits(EVENTS) if commit.label]
+    missing = deliveries.where(~F.concat(F.lit(BATCH_LABEL), "batch_no").isin(loaded))
+    missing.select("batch_no", *EVENT_COLUMNS).write.parquet(staging, partitionBy="batch_no")
+
+    schema = deliveries.select(*EVENT_COLUMNS).schema
+    folders = (name.partition("=") for name in Folder(spark, staging).names())
+    for batch_no in sorted(int(number) for _, _, number in folders if number):
+        batch = spark.read.schema(schema).parquet(f"{staging}/batch_no={batch_no}")
         warehouse.write(EVENTS, batch, APPEND, label=f"{BATCH_LABEL}{batch_no}")
 
 
@@ -34,12 +42,13 @@ def table_growth(warehouse: Warehouse) -> DataFrame:
     running totals are over one row per load.
     """
     events = warehouse.read_loads(EVENTS)
-    sizes = events.groupBy("load_no", "label").agg(F.count("*").alias("appended_rows"))
-    arrivals = events.dropna(subset="id").groupBy("id").agg(F.min("load_no").alias("load_no"))
-    new_ids = arrivals.groupBy("load_no").agg(F.count("*").alias("new_ids"))
+    load = ["run_no", "load_no"]
+    sizes = events.groupBy(*load, "label").agg(F.count("*").alias("appended_rows"))
+    ids = events.dropna(subset="id").groupBy("run_no", "id")
+    new_ids = ids.agg(F.min("load_no").alias("load_no")).groupBy(*load).count()
 
-    so_far = Window.orderBy("load_no")
-    growth = sizes.join(new_ids, "load_no", "left").select(
+    so_far = Window.partitionBy("run_no").orderBy("load_no")
+    growth = sizes.join(new_ids.withColumnRenamed("count", "new_ids"), load, "left").select(
         F.regexp_extract("label", rf"\A{BATCH_LABEL}(.+)", 1).try_cast("int").alias("batch_no"),
         "appended_rows",
         F.sum("appended_rows").over(so_far).alias("table_rows"),
@@ -55,32 +64,29 @@ def key_events(warehouse: Warehouse, initial: DataFrame) -> None:
     """
     if not warehouse.holds(EVENTS, KEYED_LABEL):
         events = warehouse.read(EVENTS) if warehouse.exists(EVENTS) else initial
-        warehouse.write(EVENTS, events.distinct(), label=KEYED_LABEL)
+        # Ids rise with arrival, so in their order corrections to recent events meet few files.
+        warehouse.write(EVENTS, events.distinct().repartitionByRange("id"), label=KEYED_LABEL)
 
 
-def merge_deliveries(
-    warehouse: Warehouse, deliveries: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
-) -> None:
+def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Merge deliveries into the event table. For each id, the greatest ``delivery_no`` wins."""
-    warehouse.merge(EVENTS, deliveries, ["id"], F.col("delivery_no"), columns=columns)
+    warehouse.merge(EVENTS, deliveries, ["id"], F.col("delivery_no"), columns=EVENT_COLUMNS)
 
 
 def classify_deliveries(deliveries: DataFrame, logged: DataFrame) -> DataFrame:
-    """The winning delivery of each id, with ``merge_result``: what it means for the logged events.
+    """Each delivered ``id`` with ``merge_result``: what its last delivery means for the log.
 
     It is ``inserted`` if the id is new, ``resent`` if it equals the logged event, else ``updated``.
     """
     winners = deliveries.groupBy("id").agg(
-        F.max("delivery_no").alias("delivery_no"),
-        F.max_by(F.struct(*EVENT_COLUMNS), "delivery_no").alias("winner"),
+        F.max_by(F.struct(*EVENT_COLUMNS), "delivery_no").alias("winner")
     )
     # An id's logged rows are copies, so each is compared and the verdicts are then combined.
     is_same = F.bool_and(F.struct(*EVENT_COLUMNS) == F.col("winner")).alias("is_same")
     known = skew_join(logged, winners, "id", "inner").groupBy("id").agg(is_same)
     same = F.col("is_same")
     result = F.when(same, "resent").when(~same, "updated").otherwise("inserted")
-    compared = winners.join(known, "id", "left")
-    return compared.select("delivery_no", "winner.*", result.alias(MERGE_RESULT))
+    return winners.join(known, "id", "left").select("id", result.alias(MERGE_RESULT))
 
 
 def apply_patient_updates(warehouse: Warehouse, updates: DataFrame) -> None:

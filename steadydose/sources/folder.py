@@ -1,5 +1,6 @@
 """A folder on whatever file system Spark reads: local, HDFS or an object store."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,11 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        file_system, location = self._locate()
+        return file_system.makeQualified(location).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         file_system, location = self._locate()
@@ -29,11 +35,20 @@ class Folder:
         file_system, location = self._locate()
         if not file_system.exists(location):
             return []
+        return self._listed(file_system.listStatus(location), 1)
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths within the folder that match a pattern such as ``*/*.parquet``."""
+        literal = Folder(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
+        file_system, location = (literal / pattern)._locate()
+        return self._listed(file_system.globStatus(location), pattern.count("/") + 1)
+
+    def _listed(self, statuses, depth: int) -> list[str]:
         # Joined inside the JVM, since a call per entry is slow for a long-running stream's table.
         jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
 
     def modified_at(self) -> int:
         """When this path last changed, in milliseconds since 1970."""

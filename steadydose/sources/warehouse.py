@@ -1,13 +1,15 @@
 """Named Parquet tables in one folder, written so that jobs can be stopped and repeated safely."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from steadydose.operators.joins import skew_join
+from steadydose.operators.frames import stack
+from steadydose.sources import merging
 from steadydose.sources.commits import (
     COMMIT_COLUMN,
     REPLACE,
@@ -17,6 +19,8 @@ from steadydose.sources.commits import (
     commit_number,
 )
 from steadydose.sources.folder import Folder
+from steadydose.sources.merging import FILE, REMOVED, VERSION
+from steadydose.sources.scratch import materialize
 
 APPEND = "append"
 FAIL = "fail"
@@ -24,15 +28,10 @@ WRITE_MODES = (REPLACE, APPEND, FAIL)
 
 _PARTITIONS = "partitions"
 _MERGE = "merge"
-_FOLDED = "folded"
+_PART = "_part"
 _LAYOUT_NOTE = "_layout.json"
-_VERSION = "_version"
-_REMOVED = "_removed"
 _PLAIN_SUFFIX = ".parquet"
 
-# Merges are folded into one when this many have piled up, which keeps reads quick.
-MERGES_PER_FOLD = 64
-
 
 class TableExistsError(Exception):
     """A write in mode ``fail`` met an existing table."""
@@ -106,56 +105,93 @@ class Warehouse:
         removed: Column | None = None,
         columns: Sequence[str] = ("*",),
         label: str | None = None,
+        part: Column | None = None,
     ) -> None:
-        """Insert, update or remove rows by key, writing nothing but the changes.
+        """Insert, update or remove rows by key, rewriting only the files that hold such a key.
 
         Of all changes ever merged for a key, the one with the greatest ``version`` stands in place
-        of the key's written rows; if ``removed`` is true for it, the key has no row. So changes may
-        come twice or in any order. Only ``columns`` of them become part of the table.
+        of the rows that the key has by then; if ``removed`` is true for it, the key has no row. So
+        changes may come twice or in any order, and those that change nothing write nothing. Only
+        ``columns`` of them become part of the table.
+
+        ``part`` is a whole number that the table's columns give and that is always the same for one
+        key, such as its week. Merges and reads then open only the files of the parts they concern.
         """
         if self.holds(name, label):
             return
+        self._prepare(name, _MERGE)
         removed = F.lit(False) if removed is None else removed
-        rows = changes.select(*columns, version.alias(_VERSION), removed.alias(_REMOVED))
-        self._commit(name, rows, _MERGE, label, key=key)
-        merges = _unfolded(self.commits(name))
-        if len(merges) >= MERGES_PER_FOLD:
-            self._commit(name, _deciding(self._scan(name, merges), key), _FOLDED, key=key)
+        changes = changes.select(*columns, version.alias(VERSION), removed.alias(REMOVED))
+        rows = changes = materialize(merging.deciding_changes(changes, key))
 
-    def read(self, name: str, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as it is now. Later writes do not change the result.
-
-        ``only`` picks rows by their merge key before changes are resolved, so that looking up a few
-        keys does not shuffle the whole table.
+        commits = self.commits(name)
+        earlier = [field for commit in _since_merge(commits)[:1] for field in _schema(commit)]
+        schema = StructType(list({f.name: f for f in [*earlier, *changes.schema]}.values()))
+        files = _files(commits)
+        concerned = files if part is None else _in_parts(files, distinct_parts(changes, part))
+        if concerned:
+            stored = self._scan(name, concerned, schema)
+            stale_files, known_changes = merging.impact(stored, changes, key)
+            if not stale_files and not label and known_changes == changes.count():
+                return
+            if known_changes:
+                rows = merging.new_changes(stored, changes, key)
+            if stale_files:
+                stale = self._scan(name, stale_files, schema).drop(FILE)
+                rows = merging.surviving_rows(stale, changes, key).unionByName(rows, True)
+                files = sorted({*files} - {*stale_files})
+
+        rows, parts = rows.to(schema.toNullable()), []
+        if part is not None:
+            rows, parts = rows.withColumn(_PART, part), [_PART]
+        # Each file gets a range of keys, so that later changes to nearby keys meet few files.
+        rows = rows.repartitionByRange(*parts, *key).sortWithinPartitions(*parts, *key)
+        with CommitLog(self.folder / name).publish(_MERGE, label) as folder:
+            rows.write.parquet(folder.path, partitionBy=parts)
+            _write_layout(folder, schema, kept_files=files)
+
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, as a plain scan. Later writes do not change the result.
+
+        ``parts`` restricts a table that is merged by part to the files of those parts.
         """
-        only = only or (lambda rows: rows)
         commits = self.commits(name)
         if not commits:
             if not self.plain(name).exists():
                 raise TableNotFoundError(f"No table {name} in {self.folder.path}")
-            return only(self.spark.read.parquet(self.plain(name).path))
-
-        written = [commit for commit in commits if commit.kind not in (_MERGE, _FOLDED)]
-        merges = _unfolded(commits)
-        if not merges:
-            return only(self._scan(name, written))
-
-        key = _layout(merges[-1])["key"]
-        changes = only(self._scan(name, merges))
-        changed = _deciding(changes, key).where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
-        if not written:
-            return changed
-        changed_keys = changes.select(*key).distinct()
-        kept = skew_join(only(self._scan(name, written)), changed_keys, key, "anti")
-        return kept.unionByName(changed, allowMissingColumns=True)
+            return self.spark.read.parquet(self.plain(name).path)
+        if commits[-1].kind == _PARTITIONS:
+            return self._newest_partitions(name, commits)
+        return self._rows(name, commits, parts).drop(FILE)
 
     def read_loads(self, name: str) -> DataFrame:
-        """The written and appended rows, with their load's rising ``load_no`` and ``label``."""
-        loads = [commit for commit in self.commits(name) if commit.kind in (REPLACE, APPEND)]
-        if not loads:
+        """The rows of the table as it stood after each run of loads that no merge interrupted.
+
+        ``run_no`` tells these runs apart. A row has the rising ``load_no`` of the commit that wrote
+        it, and its ``label`` if that is a load of the run.
+        """
+        commits = self.commits(name)
+        merges = [place for place, commit in enumerate(commits) if commit.kind == _MERGE]
+        runs = []
+        for start, end in pairwise([0, *merges, len(commits)]):
+            if loads := [c for c in commits[start:end] if c.kind in (REPLACE, APPEND)]:
+                number, first = commit_number(F.col(FILE)), loads[0].number
+                label = F.when(number >= first, commit_label(F.col(FILE)))
+                described = {"run_no": F.lit(len(runs)), "load_no": number, "label": label}
+                runs.append(self._rows(name, commits[:end]).withColumns(described).drop(FILE))
+        if not runs:
             raise TableNotFoundError(f"Nothing was loaded into {name} in {self.folder.path}")
-        described = {"load_no": commit_number(), "label": commit_label()}
-        return self._scan_by_commit(name, loads).withColumns(described).drop(COMMIT_COLUMN)
+        return stack(run.select(*runs[0].columns) for run in runs)
+
+    def _prepare(self, name: str, kind: str) -> None:
+        """Make sure that a commit of this kind can follow what is there."""
+        if kind != REPLACE and self.exists(name):
+            kinds = {commit.kind for commit in self.commits(name)}
+            if (_PARTITIONS in kinds) != (kind == _PARTITIONS):
+                raise ValueError(f"Table {name} cannot mix writes by partition with other writes")
+            if not kinds:
+                # A delivered table is never changed; its rows become the first commit.
+                self._commit(name, self.read(name), REPLACE)
 
     def _commit(
         self,
@@ -163,38 +199,50 @@ class Warehouse:
         rows: DataFrame,
         kind: str,
         label: str | None = None,
-        key: Sequence[str] = (),
         partition_by: list[str] | None = None,
     ) -> None:
-        if kind != REPLACE and self.exists(name):
-            kinds = {commit.kind for commit in self.commits(name)}
-            if (_PARTITIONS in kinds) != (kind == _PARTITIONS):
-                raise ValueError(f"Table {name} cannot mix writes by partition with other writes")
-            if not kinds:
-                # A delivered table is never changed; its rows become the first commit.
-                self._commit(name, self.read(name), REPLACE)
+        self._prepare(name, kind)
         with CommitLog(self.folder / name).publish(kind, label) as folder:
             rows.write.parquet(folder.path, partitionBy=partition_by)
-            layout = {"schema": rows.schema.jsonValue(), "key": list(key)}
-            folder.write_note(_LAYOUT_NOTE, json.dumps(layout))
-
-    def _scan(self, name: str, commits: list[Commit]) -> DataFrame:
-        return self._scan_by_commit(name, commits).drop(COMMIT_COLUMN)
-
-    def _scan_by_commit(self, name: str, commits: list[Commit]) -> DataFrame:
-        folders = [commit.folder for commit in commits]
-        if commits[-1].kind == _PARTITIONS:
-            newest = {part: f / part for f in folders for part in f.names() if "=" in part}
-            folders = list(newest.values()) or folders
-        schema = _schema(commits[-1])
+            _write_layout(folder, rows.schema)
+
+    def _rows(
+        self, name: str, commits: list[Commit], parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """The visible rows after the last of ``commits``, each with its file."""
+        base = _since_merge(commits)[0]
+        if base.kind != _MERGE:
+            return self._scan(name, [commit.name for commit in commits], _schema(base))
+        files = _files(commits) if parts is None else _in_parts(_files(commits), parts)
+        rows = self._scan(name, files, _schema(base))
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(VERSION, REMOVED)
+
+    def _scan(self, name: str, paths: list[str], schema: StructType) -> DataFrame:
+        table = self.folder / name
+        rows = self.spark.read.schema(schema).parquet(*((table / path).path for path in paths))
+        file = F.regexp_extract("_metadata.file_path", f".*/({COMMIT_COLUMN}=.*)", 1)
+        return rows.withColumn(FILE, file)
+
+    def _newest_partitions(self, name: str, commits: list[Commit]) -> DataFrame:
+        folders, schema = [commit.folder for commit in commits], _schema(commits[-1])
+        newest = {part: f / part for f in folders for part in f.names() if "=" in part}
         return (
             self.spark.read.schema(StructType(list(schema)).add(COMMIT_COLUMN, "string"))
             .option("basePath", (self.folder / name).path)
-            .parquet(*(folder.path for folder in folders))
-            .select(*schema.names, COMMIT_COLUMN)
+            .parquet(*(folder.path for folder in list(newest.values()) or folders))
+            .select(*schema.names)
         )
 
 
+def distinct_parts(rows: DataFrame, part: Column) -> set[int]:
+    """The parts that some rows fall in. A table has no more parts than files."""
+    return {number for (number,) in rows.select(part).distinct().collect()}
+
+
+def _write_layout(folder: Folder, schema: StructType, **details) -> None:
+    folder.write_note(_LAYOUT_NOTE, json.dumps({"schema": schema.jsonValue(), **details}))
+
+
 def _layout(commit: Commit) -> dict:
     return json.loads(commit.folder.read_note(_LAYOUT_NOTE))
 
@@ -205,20 +253,27 @@ def _schema(commit: Commit) -> StructType:
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give appended rows the column order and types of their table."""
+    schema = StructType([field for field in schema if field.name not in (VERSION, REMOVED)])
     if sorted(rows.columns) != sorted(schema.names):
         raise ValueError(f"Cannot append columns {rows.columns} to a table of {schema.names}")
     return rows.to(schema)
 
 
-def _unfolded(commits: list[Commit]) -> list[Commit]:
-    """The merge commits that a reader needs: the latest fold and all after it."""
-    merges = [commit for commit in commits if commit.kind in (_MERGE, _FOLDED)]
-    folds = [position for position, commit in enumerate(merges) if commit.kind == _FOLDED]
-    return merges[max(folds, default=0) :]
+def _since_merge(commits: list[Commit]) -> list[Commit]:
+    """The commits that a reader needs. A merge names the earlier files that still count."""
+    merges = [place for place, commit in enumerate(commits) if commit.kind == _MERGE]
+    return commits[max(merges, default=0) :]
+
+
+def _files(commits: list[Commit]) -> list[str]:
+    """The data files that make up the table, by their paths within its folder."""
+    needed = _since_merge(commits)
+    kept = _layout(needed[0])["kept_files"] if needed and needed[0].kind == _MERGE else []
+    patterns = "*.parquet", f"{_PART}=*/*.parquet"
+    return kept + [f"{c.name}/{file}" for c in needed for p in patterns for file in c.folder.glob(p)]
 
 
-def _deciding(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The change with the greatest version for each key."""
-    rest = F.struct(*(name for name in changes.columns if name not in key))
-    winners = changes.groupBy(*key).agg(F.max_by(rest, _VERSION).alias("_change"))
-    return winners.select(*key, "_change.*").select(*changes.columns)
+def _in_parts(files: list[str], parts: Collection[int]) -> list[str]:
+    """The files that may hold rows of these parts. A file that was loaded whole may hold any."""
+    wanted = {f"{_PART}={part}" for part in parts}
+    return [file for file in files if file.count("/") == 1 or file.split("/")[1] in wanted]

@@ -3,6 +3,7 @@
 Time is cut into periods as long as the allowed wait. A reminder's wait then spans the rest of its
 own period and the start of the next, so two times settle it: the patient's last refill in its own
 period and their first in the next. Reminders are never paired with refills one by one.
+Both tables are divided by period, so a batch reads and rewrites only the periods of its own events.
 """
 
 from datetime import datetime, timedelta
@@ -15,7 +16,8 @@ from steadydose.functions import events as ev
 from steadydose.functions.temporal import Moment, moment, whole_seconds
 from steadydose.operators.activity import dated, of_patients
 from steadydose.operators.joins import skew_join
-from steadydose.sources.warehouse import APPEND, Warehouse
+from steadydose.sources.scratch import materialize
+from steadydose.sources.warehouse import Warehouse, distinct_parts
 from steadydose.streaming.runner import batch_label, rereads_batch, start
 
 OPEN_REMINDERS = "open_reminders"
@@ -49,29 +51,31 @@ def keep_open_reminders(
 
     @rereads_batch
     def store(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        new_refills = _refill_periods(batch.where(~F.col("is_reminder")))
-        warehouse.write(REFILL_PERIODS, new_refills, APPEND, label)
-
+        label, version, period = batch_label(batch_id), F.lit(batch_id).cast("long"), F.col("period")
         sent = batch.where("is_reminder")
         reminders = _reminders(sent, within).withColumn("is_open", F.lit(False))
+        refills = new_refills = _refill_periods(batch.where(~F.col("is_reminder")))
         if warehouse.exists(OPEN_REMINDERS):
-            touched = warehouse.read(OPEN_REMINDERS, lambda rows: _at_places(rows, new_refills))
+            periods = distinct_parts(batch, F.explode(F.array(period, period - 1)))
+            touched = _at_places(warehouse.read(OPEN_REMINDERS, periods), new_refills)
             reminders = reminders.unionByName(touched.withColumn("is_open", F.lit(True)))
+            places = sent.select(*_PLACE).union(new_refills.select(*_PLACE))
+            earlier = _at_places(warehouse.read(REFILL_PERIODS, periods), places)
+            refills = earlier.unionByName(new_refills).groupBy(*_PLACE).agg(*_deciding_refills())
+        refills = materialize(refills)
+        warehouse.merge(REFILL_PERIODS, refills, _PLACE, version, label=label, part=period)
 
-        # Open reminders have been checked against the earlier refills; new ones have not.
-        earlier = _at_places(warehouse.read(REFILL_PERIODS), sent)
-        refills = earlier.unionByName(new_refills).groupBy(*_PLACE).agg(*_deciding_refills())
         checked = skew_join(reminders, refills, _PLACE)
         opens_or_closes = F.when(F.col("is_open"), _is_cleared()).otherwise(~_is_cleared())
         warehouse.merge(
             OPEN_REMINDERS,
             checked.where(opens_or_closes),
             [*_PLACE, "reminder_id"],
-            version=F.lit(batch_id).cast("bigint"),
+            version,
             removed=F.col("is_open"),
             columns=[*_REMINDER, "period"],
             label=label,
+            part=period,
         )
 
     return start(placed, warehouse, OPEN_REMINDERS, store, every)

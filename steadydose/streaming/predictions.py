@@ -16,11 +16,12 @@ def keep_predictions(
 ) -> StreamingQuery:
     """Append each arriving record, with its scores, to ``predicted_scores``.
 
-    The saved models are loaded once, at the start. The job has no state and no shuffle.
+    The saved models are loaded once, at the start. The job has no state.
     """
+    loaded = models.load_all()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.write(PREDICTED_SCORES, batch, APPEND, batch_label(batch_id))
+        scored = predict_all_scores(batch, loaded)
+        warehouse.write(PREDICTED_SCORES, scored, APPEND, batch_label(batch_id))
 
-    scored = predict_all_scores(patients, models.load_all())
-    return start(scored, warehouse, PREDICTED_SCORES, store, every)
+    return start(patients, warehouse, PREDICTED_SCORES, store, every)

@@ -1,8 +1,8 @@
 """How streaming jobs are started and resumed.
 
 Records may arrive months late and none may be dropped, so no job sets a watermark. Their state
-lives in RocksDB, off the heap, or in stored tables. Each micro-batch writes only what it changed,
-under the batch's label, so a batch that is repeated after a failure is not stored twice.
+lives in RocksDB, off the heap, or in stored tables. Each micro-batch writes only the files that it
+changes, under its label, so a batch that is repeated after a failure is not stored twice.
 """
 
 import threading

@@ -1,19 +1,30 @@
 """Every patient's scores, kept current from the activity stream."""
 
-from pyspark.sql import DataFrame
+import logging
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from steadydose.functions import scores
 from steadydose.functions.temporal import Moment
 from steadydose.operators import scoring
+from steadydose.operators.frames import report_table
 from steadydose.operators.joins import skew_join
 from steadydose.schemas import ADHERENCE, DEMOGRAPHIC, MATRIX_SCORES
-from steadydose.sources.warehouse import Warehouse
+from steadydose.sources.scratch import materialize
+from steadydose.sources.warehouse import Warehouse, distinct_parts
 from steadydose.streaming.runner import batch_label, rereads_batch, start
 
+log = logging.getLogger(__name__)
+
 PATIENT_SCORES = "patient_scores"
 ROSTER = "patient_scores_roster"
+SETTINGS = "patient_scores_settings"
+
+# The tables are divided by a hash of the id, so that a small batch concerns few of their files.
+PATIENTS_PER_PART = 100_000
 
 # Ids may repeat or be null in the register, so its rows get a key of their own.
 ROW_KEY = "register_row"
@@ -29,39 +40,51 @@ def keep_patient_scores(
     """Keep ``patient_scores`` equal to a batch run over all events so far.
 
     The state is one row of totals per patient, and a batch rescores only the patients in it. The
-    register and ``as_of`` must stay the same for the life of the table.
+    totals depend on ``as_of``, so a resumed job keeps the time and the register that it began with.
     """
-    roster = _start_tables(warehouse, patients)
+    if not warehouse.exists(SETTINGS):
+        parts = max(1, math.ceil(patients.count() / PATIENTS_PER_PART))
+        settings = report_table(warehouse.spark, [(str(as_of), parts)], "as_of string, parts long")
+        warehouse.write(SETTINGS, settings)
+    as_of, parts = warehouse.read(SETTINGS).first()
+    log.info("Keeping %s as of %s", PATIENT_SCORES, as_of)
+    part = F.pmod(F.xxhash64("id"), F.lit(parts))
+    _start_tables(warehouse, patients, part)
 
     @rereads_batch
     def store(totals: DataFrame, batch_id: int) -> None:
         rescored = (
-            skew_join(roster, totals, "id", "inner")
+            skew_join(warehouse.read(ROSTER, distinct_parts(totals, part)), totals, "id", "inner")
             .withColumns(scoring.behaviour_score_columns(F.col("grade_number")))
             .withColumn(ADHERENCE, scores.adherence(F.col(DEMOGRAPHIC)))
             .select(ROW_KEY, "id", "events_seen", *MATRIX_SCORES)
         )
-        label = batch_label(batch_id)
-        warehouse.merge(PATIENT_SCORES, rescored, [ROW_KEY], F.col("events_seen"), label=label)
+        _merge_scores(warehouse, rescored, part, batch_label(batch_id))
 
     return start(scoring.history_totals(events, as_of), warehouse, PATIENT_SCORES, store, every)
 
 
-def _start_tables(warehouse: Warehouse, patients: DataFrame) -> DataFrame:
+def _start_tables(warehouse: Warehouse, patients: DataFrame, part: Column) -> None:
     """On a first run, store what scoring needs of each patient and a table without scores."""
-    if not warehouse.exists(PATIENT_SCORES):
+    if not warehouse.exists(ROSTER):
         roster = patients.select(
             F.monotonically_increasing_id().alias(ROW_KEY),
             "id",
             scores.grade_number().alias("grade_number"),
             scores.demographic().alias(DEMOGRAPHIC),
         )
-        warehouse.write(ROSTER, roster)
+        warehouse.merge(ROSTER, materialize(roster), [ROW_KEY], F.lit(0), part=part)
+    if not warehouse.exists(PATIENT_SCORES):
         unscored = warehouse.read(ROSTER).select(
             ROW_KEY,
             "id",
             F.lit(0).cast("bigint").alias("events_seen"),
             *(F.lit(None).cast("double").alias(name) for name in MATRIX_SCORES),
         )
-        warehouse.write(PATIENT_SCORES, unscored)
-    return warehouse.read(ROSTER)
+        _merge_scores(warehouse, unscored, part)
+
+
+def _merge_scores(
+    warehouse: Warehouse, rows: DataFrame, part: Column, label: str | None = None
+) -> None:
+    warehouse.merge(PATIENT_SCORES, rows, [ROW_KEY], F.col("events_seen"), label=label, part=part)

@@ -2,11 +2,12 @@
 
 Spark's session windows need a watermark, which drops late events, and hold a whole account in one
 task. Here sessions are intervals in a stored table, and each batch fuses with those it touches.
+The table is divided by week, so a batch reads and rewrites only the weeks of its own events.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +16,7 @@ from steadydose.functions.numeric import flag
 from steadydose.functions.temporal import moment, whole_seconds
 from steadydose.operators.activity import dated, of_patients
 from steadydose.operators.joins import skew_join
-from steadydose.sources.warehouse import Warehouse
+from steadydose.sources.warehouse import Warehouse, distinct_parts
 from steadydose.streaming.runner import batch_label, rereads_batch, start
 from steadydose.streaming.sources import first_deliveries
 
@@ -24,6 +25,11 @@ ACTIVITY_SESSIONS = "activity_sessions"
 _KEY = ("patient_id", "session_start", "session_end")
 _COUNTS = ("event_count", "failed_checks", "refills")
 
+_WEEK = timedelta(days=7)
+# The few sessions that last longer than a day, those of shared accounts, have a part of their own.
+_DAY = timedelta(days=1)
+_LONG_SESSIONS = -1
+
 
 def keep_sessions(
     events: DataFrame,
@@ -46,7 +52,7 @@ def keep_sessions(
     def store(batch: DataFrame, batch_id: int) -> None:
         pieces = _pieces(batch, gap).withColumn("is_stored", F.lit(False))
         if warehouse.exists(ACTIVITY_SESSIONS):
-            stored = warehouse.read(ACTIVITY_SESSIONS, lambda rows: _within_reach(rows, batch, gap))
+            stored = _within_reach(warehouse, batch, gap)
             pieces = pieces.unionByName(stored.withColumn("is_stored", F.lit(True)))
         warehouse.merge(
             ACTIVITY_SESSIONS,
@@ -56,6 +62,7 @@ def keep_sessions(
             removed=F.col("is_absorbed"),
             columns=[*_KEY, *_COUNTS],
             label=batch_label(batch_id),
+            part=F.when(_is_long(), _LONG_SESSIONS).otherwise(_slot(F.col("session_start"), _WEEK)),
         )
 
     return start(first_deliveries(moments), warehouse, ACTIVITY_SESSIONS, store, every)
@@ -66,9 +73,7 @@ def _pieces(moments: DataFrame, gap: timedelta) -> DataFrame:
 
     However busy an account is, this leaves it one row per slot.
     """
-    seconds = whole_seconds(moment(datetime.min), F.col("session_start"))
-    slot = F.floor(seconds / int(gap.total_seconds())).alias("slot")
-    pieces = moments.groupBy("patient_id", slot).agg(
+    pieces = moments.groupBy("patient_id", _slot(F.col("session_start"), gap).alias("slot")).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         *(F.sum(name).alias(name) for name in _COUNTS),
@@ -76,16 +81,30 @@ def _pieces(moments: DataFrame, gap: timedelta) -> DataFrame:
     return pieces.drop("slot")
 
 
-def _within_reach(sessions: DataFrame, moments: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that the new events of their patient could extend."""
-    reach = moments.groupBy("patient_id").agg(
-        (F.min("session_start") - F.lit(gap)).alias("earliest"),
-        (F.max("session_end") + F.lit(gap)).alias("latest"),
-    )
-    near = skew_join(sessions, reach, "patient_id", "inner").where(
-        (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-    )
-    return near.select(*sessions.columns)
+def _slot(time: Column, length: timedelta) -> Column:
+    return F.floor(whole_seconds(moment(datetime.min), time) / int(length.total_seconds()))
+
+
+def _is_long() -> Column:
+    return F.col("session_end") - F.col("session_start") > F.lit(_DAY)
+
+
+def _within_reach(warehouse: Warehouse, moments: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that the new events of their patient could extend.
+
+    These are the long ones and those that began about a day before an event, so even a shared
+    account brings only the days of the batch.
+    """
+
+    def slots(length: timedelta) -> Column:
+        time = F.col("session_start")
+        first, last = _slot(time - F.lit(_DAY + gap), length), _slot(time + F.lit(gap), length)
+        return F.explode(F.array_append(F.sequence(first, last), F.lit(_LONG_SESSIONS).cast("long")))
+
+    sessions = warehouse.read(ACTIVITY_SESSIONS, distinct_parts(moments, slots(_WEEK)))
+    day = F.when(_is_long(), _LONG_SESSIONS).otherwise(_slot(F.col("session_start"), _DAY))
+    reach = moments.select("patient_id", slots(_DAY).alias("day")).distinct()
+    return skew_join(sessions.withColumn("day", day), reach, reach.columns, "semi").drop("day")
 
 
 def _session_changes(pieces: DataFrame, gap: timedelta) -> DataFrame:

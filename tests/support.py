@@ -1,9 +1,10 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -81,6 +82,20 @@ def _is_same(left, right) -> bool:
     return left == right
 
 
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Spoil data files for the length of a block, so that a job fails if it opens any of them."""
+    saved = {path: path.read_bytes() for path in (Path(urlparse(file).path) for file in files)}
+    assert saved
+    for path, content in saved.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in saved.items():
+            path.write_bytes(content)
+
+
 class SimulatedStop(Exception):
     """Stands for a job that is killed."""
 

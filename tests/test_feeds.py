@@ -4,10 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from steadydose.plans import storage, storage_sql
-from steadydose.schemas import EVENT_DELIVERIES, EVENTS, MATRIX, PATIENT_UPDATES, PATIENTS
+from steadydose.schemas import (
+    EVENT_COLUMNS,
+    EVENT_DELIVERIES,
+    EVENTS,
+    MATRIX,
+    PATIENT_UPDATES,
+    PATIENTS,
+)
+from steadydose.session import session_settings
 from steadydose.sources import feeds
 from steadydose.sources.warehouse import Warehouse
-from tests.support import SimulatedStop, assert_same_rows, run_sql, stopping_at
+from tests.support import AS_IF_LARGE, SimulatedStop, assert_same_rows, run_sql, stopping_at
 
 
 @pytest.fixture
@@ -60,3 +68,40 @@ def test_weekly_refreshes_in_place_end_like_a_single_one(spark, source, warehous
             warehouse.write(name, source.read(name).where((F.day(time) < 8) == first_week))
         matrix = storage.refresh_patient_matrix(spark, location, location, as_of)
     assert_same_rows(matrix, run_sql(small_dir, storage_sql.REFRESH_PATIENT_MATRIX))
+
+
+def test_appends_and_merges_can_alternate(spark, source, warehouse, small_dir):
+    location, delivered = warehouse.folder.path, source.read(EVENT_DELIVERIES).count()
+    expected = run_sql(small_dir, storage_sql.MERGE_ACTIVITY)
+    storage.merge_activity(spark, small_dir, location)
+    report = storage.append_activity_batches(spark, small_dir, location)
+    reported = report.agg(F.max("table_rows"), F.max("table_ids")).first()
+    assert reported == (expected.num_rows + delivered, expected.num_rows)
+    assert reported[0] == warehouse.read(EVENTS).count()
+
+    assert_same_rows(storage.merge_activity(spark, small_dir, location), expected)
+    assert_same_rows(storage.append_activity_batches(spark, small_dir, location), report)
+    assert warehouse.read(EVENTS).columns == list(EVENT_COLUMNS)
+
+
+def test_a_refreshed_log_is_a_plain_scan_and_is_not_merged_twice(spark, warehouse, small_dir, capsys):
+    with session_settings(spark, AS_IF_LARGE):
+        for _ in range(2):
+            storage.refresh_patient_matrix(spark, small_dir, warehouse.folder.path)
+        warehouse.read(EVENTS).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    for name in (EVENTS, PATIENTS):
+        assert [commit.kind for commit in warehouse.commits(name)] == ["replace", "merge"]
+
+
+def test_the_feed_is_read_once_however_many_batches_it_holds(spark, source, warehouse):
+    deliveries, rows_read = source.read(EVENT_DELIVERIES), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    feeds.append_deliveries(warehouse, deliveries.mapInArrow(counting, deliveries.schema))
+    assert len(warehouse.commits(EVENTS)) == 14
+    assert rows_read.value == deliveries.count() == warehouse.read(EVENTS).count()

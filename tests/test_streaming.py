@@ -1,18 +1,28 @@
 """Streams end with the batch result, however they are cut, stopped and resumed."""
 
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from steadydose.plans import streams, streams_sql
-from steadydose.schemas import EVENT_SCHEMA
+from steadydose.schemas import EVENT_SCHEMA, PATIENT_SCHEMA
 from steadydose.streaming import alerts, daily, ingest, scores, sessions
 from steadydose.streaming.runner import STATE_DEFAULTS
 from steadydose.streaming.sources import file_stream
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_same_rows, column, records, run_sql, stopping_at, write_table
+from tests.support import (
+    assert_same_rows,
+    column,
+    frame,
+    records,
+    run_sql,
+    stopping_at,
+    unreadable,
+    write_table,
+)
 
 JOBS = {
     streams.stream_ingest_activity: ingest.DATED_EVENTS,
@@ -131,6 +141,44 @@ def test_a_late_refill_withdraws_an_alert_for_good(warehouse, feed_into):
     assert standing() == ["b"]
 
 
+def test_a_session_can_outlast_a_day_and_a_week(warehouse, feed_into):
+    feed = feed_into(partial(sessions.keep_sessions, gap=timedelta(days=1)))
+    for days in [(3, 4), range(5, 20), (20, 2)]:
+        feed.deliver(*((str(day), "leaflet", f"2025-05-{day:02d}") for day in days))
+    (session,) = warehouse.read(sessions.ACTIVITY_SESSIONS).collect()
+    assert session[1:4] == (datetime(2025, 5, 2), datetime(2025, 5, 20), 19)
+
+
+@pytest.mark.parametrize(
+    ("job", "names"),
+    [
+        (sessions.keep_sessions, [sessions.ACTIVITY_SESSIONS]),
+        (alerts.keep_open_reminders, [alerts.OPEN_REMINDERS, alerts.REFILL_PERIODS]),
+    ],
+)
+def test_a_batch_opens_no_file_of_other_weeks(warehouse, feed_into, job, names):
+    feed = feed_into(job)
+    feed.deliver(("a", "refill", "2025-01-01"), ("b", "reminder", "2025-01-01"))
+    with unreadable(file for name in names for file in warehouse.read(name).inputFiles()):
+        feed.deliver(("c", "refill", "2025-05-01"), ("d", "reminder", "2025-05-01"))
+    assert warehouse.read(names[0]).count() == 2
+
+
+def test_rescoring_opens_no_file_of_other_parts(spark, warehouse, feed_into, monkeypatch):
+    monkeypatch.setattr(scores, "PATIENTS_PER_PART", 10)
+    patients = frame(spark, [{"id": n} for n in range(40)], PATIENT_SCHEMA)
+    times = iter(["2025-05-11", "2030-01-01"])
+    feed = feed_into(lambda events, to: scores.keep_patient_scores(events, patients, to, next(times)))
+    feed.deliver(("a", "leaflet", "2025-05-01"))
+
+    parts = [warehouse.read(t, [n]) for t in (scores.ROSTER, scores.PATIENT_SCORES) for n in range(4)]
+    with unreadable(f for part in parts if 1 not in column(part, "id") for f in part.inputFiles()):
+        feed.deliver(("b", "leaflet", "2025-05-02"))
+    # The resumed job keeps its first time, at which the latest event is 9 of at most 90 days old.
+    (row,) = warehouse.read(scores.PATIENT_SCORES).where("events_seen > 0").collect()
+    assert (row.events_seen, row.awareness_score) == (2, 0.04)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse, feed_into):
     feed = feed_into(daily.keep_daily_activity)
     query = feed.start(every="1 second")

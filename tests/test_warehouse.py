@@ -1,15 +1,13 @@
 """Named tables: write modes, merges, and what a stopped write leaves behind."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from steadydose.sources import scratch
-from steadydose.sources import warehouse as warehouse_module
 from steadydose.sources.warehouse import TableExistsError, TableNotFoundError
-from tests.support import SimulatedStop, column, stopping_at
+from tests.support import SimulatedStop, column, stopping_at, unreadable
 
 
 def ids(table) -> list[int]:
@@ -94,13 +92,45 @@ def test_the_greatest_version_wins_whatever_the_order_of_merges(spark, warehouse
     assert contents(warehouse) == [(1, "new"), (3, "old"), (4, "born"), (None, "old")]
 
 
-def test_folding_merges_remembers_removals(warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MERGES_PER_FOLD", 3)
+def test_many_merges_leave_one_commit_to_read_and_remember_removals(warehouse):
     for n in range(3):
         merge(warehouse, (1, str(n), n, False), (2, "x", n, n == 2))
-    assert len({Path(file).parent for file in warehouse.read("t").inputFiles()}) == 1
+    assert len(warehouse.read("t").inputFiles()) == 1
     merge(warehouse, (2, "stale", 1, False))
     assert contents(warehouse) == [(1, "2")]
+    assert len(warehouse.commits("t")) == 3
+
+
+def test_a_merge_replaces_earlier_appends_but_not_later_ones(spark, warehouse):
+    again = spark.createDataFrame([(1, "again"), (2, "again")], "id bigint, value string")
+    warehouse.write("t", again)
+    warehouse.write("t", again, "append")
+    changes = (1, "new", 5, False), (2, None, 5, True), (None, "new", 5, False)
+    merge(warehouse, *changes)
+    assert contents(warehouse) == [(1, "new"), (None, "new")]
+    warehouse.write("t", again, "append")
+    assert contents(warehouse) == [(1, "again"), (1, "new"), (2, "again"), (None, "new")]
+    merge(warehouse, *changes)
+    assert contents(warehouse) == [(1, "new"), (None, "new")]
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
+    warehouse.write("t", spark.sql("SELECT 1L AS id, 'a' AS value"))
+    untouched = warehouse.read("t").inputFiles()
+    warehouse.write("t", spark.sql("SELECT 2L AS id, 'b' AS value"), "append")
+    merge(warehouse, (2, "c", 1, False))
+    assert set(untouched) < set(warehouse.read("t").inputFiles())
+    assert contents(warehouse) == [(1, "a"), (2, "c")]
+
+
+def test_a_merge_by_part_opens_no_other_part(spark, warehouse):
+    tens = F.floor(F.col("id") / 10)
+    warehouse.merge("t", spark.range(30), ["id"], F.lit(1), part=tens)
+    with unreadable(warehouse.read("t", [0, 2]).inputFiles()):
+        warehouse.merge("t", spark.range(11, 20), ["id"], F.lit(2), F.lit(True), part=tens)
+        assert ids(warehouse.read("t", [1, 7])) == [10]
+    assert ids(warehouse.read("t")) == [*range(11), *range(20, 30)]
+    assert ids(warehouse.read("t", [])) == []
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
