@@ -5,12 +5,12 @@ natural order. So each category stands for the mean label of its training rows,
 overall mean. Categories too rare to have a trustworthy mean share one pooled value, which also
 serves those never seen in training. Null is a category; a missing number becomes the mean.
 
-MLlib's indexers would gather every distinct value of a column in one place. Here categories are
-counted on the cluster, and only a vocabulary of bounded size becomes part of the model.
+MLlib's indexers would gather every distinct value of a column in one place. Here the categories are
+counted on the cluster and stay a table, of any size, that rows are joined to.
 """
 
-import json
-import zlib
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,102 +18,164 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from steadydose.ml.features import category, is_category
+from steadydose.ml.features import category, is_category, number, value_counts
+from steadydose.operators.joins import fits_broadcast, lookup_join
+from steadydose.session import side_by_side
+from steadydose.sources.scratch import materialize
 
 VECTOR = "_features"
+BINS = "_bins"
 
 # A category needs this many rows for a value of its own, so that it cannot hand a row its label.
 FEWEST_ROWS = 20
 # The overall mean counts as this many extra rows in every category.
 PRIOR_ROWS = 10
-# The size limit of a model's vocabulary. Beyond it, the rarest categories are pooled as well.
-MOST_CATEGORIES = 100_000
-# Means are cut to this many decimals, below which the order of summing would show.
-DECIMALS = 9
+# Every bin holds at least one part in this many of the rows. It is MLlib's default for trees.
+MOST_BINS = 32
+
+# Sums are taken in this type, in which their order cannot show.
+_EXACT = "decimal(28, 9)"
 
 
 @dataclass(frozen=True)
-class Encoder:
-    """What a model has learned about its features.
+class Feature:
+    """What a model has learned about one column.
 
-    ``pooled`` has each category feature's value for rare and unseen categories, ``fills`` each
-    numeric feature's value for null, and ``levels`` the value of each common category.
+    ``default`` is the value of rare and unseen categories, or of a missing number. ``spread`` is the
+    standard deviation of the values, and ``cuts`` are the lower ends of all bins but the first.
     """
 
-    pooled: dict[str, float]
-    fills: dict[str, float]
-    levels: dict[str, float]
+    name: str
+    is_category: bool
+    default: float
+    spread: float
+    cuts: list[float]
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """The ``inputs`` of a model, and a table of the ``value`` of each common ``level`` of them."""
+
+    inputs: list[Feature]
+    levels: DataFrame
+    row_count: int
 
     @property
     def features(self) -> list[str]:
-        """The names of the columns that are read, in the order of the vector."""
-        return [*self.fills, *self.pooled]
+        """The names of the columns that are read, in the order of the vectors."""
+        return [feature.name for feature in self.inputs]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the feature vector. No row is dropped or moved, and a stream is accepted."""
-        numbers = [F.coalesce(_number(name), F.lit(fill)) for name, fill in self.fills.items()]
-        categories = F.zip_with(
-            _levels(rows, [*self.pooled]),
-            F.lit([*self.pooled.values()]),
-            lambda level, pooled: F.coalesce(self._value_of(level), pooled),
-        )
-        return rows.withColumn(VECTOR, array_to_vector(F.concat(F.array(*numbers), categories)))
+        """Add the vector of values, and for trees the vector of their bins. No row is dropped.
+
+        MLlib finds a tree's split points in a sample that depends on how the rows are partitioned.
+        Bins come from exact counts and are so large that every sample shows them all.
+        """
+        categories = [feature.name for feature in self.inputs if feature.is_category]
+        joined, is_small = rows, fits_broadcast(self.levels)
+        for name in categories:
+            own, key = _level(F.lit(name), category(rows, name)), f"_level_{name}"
+            levels = self.levels if is_small else self.levels.where(F.col("feature") == name)
+            levels = levels.selectExpr(f"level AS `{key}`", f"value AS `_value_{name}`")
+            if is_small:
+                joined = joined.join(levels, own == F.col(key), "left")
+            else:
+                joined = lookup_join(joined.withColumn(key, own), levels, key)
+
+        def value(feature: Feature) -> Column:
+            known = F.col(f"_value_{feature.name}") if feature.is_category else number(feature.name)
+            return F.coalesce(known, F.lit(feature.default))
+
+        values = F.array(*map(value, self.inputs))
+        cuts = F.from_json(F.lit(str([f.cuts for f in self.inputs])), "array<array<double>>")
+        bins = F.zip_with(values, cuts, lambda v, own: F.size(F.filter(own, lambda cut: cut <= v)))
+        vectors = {VECTOR: values, BINS: bins.cast("array<double>")}
+        return joined.select(*rows.columns, *(array_to_vector(v).alias(n) for n, v in vectors.items()))
+
+
+def fit_encoders(
+    rows: DataFrame, features: Sequence[str], labels: Sequence[str]
+) -> dict[str, Encoder]:
+    """For each label, the encoding learned from the rows that have it, all from one pass."""
+    categories = [name for name in features if is_category(rows, name)]
+    values = materialize(_values(_counts_by_label(rows, features, labels), categories))
 
-    def _value_of(self, level: Column) -> Column:
-        """Spark searches a map entry by entry, so the levels are hashed into many small maps."""
-        buckets: list[dict[str, float]] = [{} for _ in range(len(self.levels) // 4 + 1)]
-        for known, value in self.levels.items():
-            buckets[zlib.crc32(known.encode()) % len(buckets)][known] = value
-        table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, double>>")
-        place = F.crc32(level.cast("binary")) % len(buckets)
-        return F.try_element_at(F.get(table, place.cast("int")), level)
+    # Three significant digits bound the histogram, however many distinct values there are.
+    value, weight = F.col("value"), F.col("rows")
+    cells = values.groupBy("label", "feature", "default", F.format_string("%.2e", value)).agg(
+        F.min(value).alias("least"), F.sum(weight).alias("rows")
+    )
+    histograms = defaultdict(list)
+    for cell in sorted(cells.collect(), key=lambda cell: cell.least):
+        histograms[cell.label, cell.feature].append(cell)
 
+    def encoder(label: str) -> Encoder:
+        row_count = sum(cell.rows for cell in histograms[label, features[0]])
+        if not row_count:
+            raise ValueError(f"There are no rows with {label} to learn from")
+        inputs = [_feature(name, name in categories, histograms[label, name]) for name in features]
+        common = values.where((F.col("label") == label) & F.col("is_common"))
+        level = _level(F.col("feature"), F.col("category")).alias("level")
+        return Encoder(inputs, materialize(common.select("feature", level, "value")), row_count)
 
-def fit_encoder(rows: DataFrame, features: Sequence[str], label: str) -> Encoder:
-    """Learn the encoding of ``features`` from rows that all have a ``label``."""
-    categories = [name for name in features if is_category(rows, name)]
-    numbers = [name for name in features if name not in categories]
-    row_count, label_total, *number_means = rows.agg(
-        F.count("*"), F.sum(label), *(F.zeroifnull(F.avg(_number(name))) for name in numbers)
-    ).first()
-    if not row_count:
-        raise ValueError(f"There are no rows with {label} to learn from")
-    common = _common_levels(rows, categories, label)
-
-    def smoothed(rows_seen: int, total: float) -> float:
-        prior = PRIOR_ROWS * label_total / row_count
-        return round((total + prior) / (rows_seen + PRIOR_ROWS), DECIMALS)
-
-    def pooled(feature: int) -> float:
-        own = [level for level in common if level.feature == feature]
-        rare_rows = row_count - sum(level.rows for level in own)
-        return smoothed(rare_rows, label_total - sum(level.total for level in own))
-
-    return Encoder(
-        pooled={name: pooled(feature) for feature, name in enumerate(categories)},
-        fills={name: round(mean, DECIMALS) for name, mean in zip(numbers, number_means)},
-        levels={level.level: smoothed(level.rows, level.total) for level in common},
-    )
+    return dict(zip(labels, side_by_side(rows.sparkSession, encoder, labels), strict=True))
 
 
-def _levels(rows: DataFrame, categories: Sequence[str]) -> Column:
-    """A row's level of each feature: ``city=Alder``, or just ``city`` where the city is null."""
-    levels = [F.concat_ws("=", F.lit(name), category(rows, name)) for name in categories]
-    return F.array(*levels).cast("array<string>")
+def fit_encoder(rows: DataFrame, features: Sequence[str], label: str) -> Encoder:
+    """The encoding learned from the rows that have a ``label``."""
+    return fit_encoders(rows, features, [label])[label]
 
 
-def _number(name: str) -> Column:
-    return F.nanvl(F.col(name).try_cast("double"), F.lit(None))
+def _level(feature: Column, value: Column) -> Column:
+    """``city=Alder``, or just ``city`` where the city is null."""
+    return F.concat_ws("=", feature, value)
 
 
-def _common_levels(rows: DataFrame, categories: list[str], label: str) -> list[Row]:
-    """The levels that get a value of their own, with their rows and the total of their labels."""
-    levels = F.posexplode(_levels(rows, categories)).alias("feature", "level")
-    return (
-        rows.select(levels, F.col(label).alias("label"))
-        .groupBy("feature", "level")
-        .agg(F.count("*").alias("rows"), F.sum("label").alias("total"))
-        .where(F.col("rows") >= FEWEST_ROWS)
-        .orderBy(F.desc("rows"), "level")
-        .take(MOST_CATEGORIES)
-    )
+def _counts_by_label(rows: DataFrame, features: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """Per label, feature and category: the ``rows`` that have the label, and its ``total``."""
+    sums = [
+        F.struct(
+            F.lit(label).alias("label"),
+            F.count(label).alias("rows"),
+            F.sum(F.col(label).cast(_EXACT)).alias("total"),
+        )
+        for label in labels
+    ]
+    counts = value_counts(rows, features, F.array(*sums).alias("sums"))
+    return materialize(counts.select("feature", "category", F.inline("sums")).where("rows > 0"))
+
+
+def _values(counts: DataFrame, categories: list[str]) -> DataFrame:
+    """Add each category's ``value``, its feature's ``default``, and whether it ``is_common``."""
+    rows, total, amount = F.col("rows"), F.col("total"), F.col("category").try_cast("double")
+    is_categorical = F.col("feature").isin(categories)
+    is_common = is_categorical & (rows >= FEWEST_ROWS)
+
+    def smoothed(seen: Column, summed: Column, mean: Column) -> Column:
+        return (F.zeroifnull(summed) + PRIOR_ROWS * mean) / (F.zeroifnull(seen) + PRIOR_ROWS)
+
+    mean = F.sum(total).cast("double") / F.sum(rows)
+    pooled = smoothed(F.sum(F.when(~is_common, rows)), F.sum(F.when(~is_common, total)), mean)
+    amounts = (amount * rows).try_cast(_EXACT)
+    mean_amount = F.sum(amounts).cast("double") / F.sum(F.when(amounts.isNotNull(), rows))
+    default = F.when(is_categorical, pooled).otherwise(F.zeroifnull(mean_amount))
+    # One row per label and feature.
+    totals = counts.groupBy("label", "feature").agg(mean.alias("mean"), default.alias("default"))
+
+    own = F.when(is_common, smoothed(rows, total, F.col("mean"))).when(~is_categorical, amount)
+    described = {"value": F.coalesce(own, "default"), "is_common": is_common}
+    return counts.join(F.broadcast(totals), ["label", "feature"]).withColumns(described)
+
+
+def _feature(name: str, is_categorical: bool, histogram: list[Row]) -> Feature:
+    total = sum(cell.rows for cell in histogram)
+    mean = sum(cell.rows * cell.least for cell in histogram) / total
+    spread = math.sqrt(sum(cell.rows * (cell.least - mean) ** 2 for cell in histogram) / total)
+
+    cuts, in_bin, left = [], 0, total
+    for cell in histogram:
+        if min(in_bin, left) * MOST_BINS >= total:
+            cuts.append(cell.least)
+            in_bin = 0
+        in_bin, left = in_bin + cell.rows, left - cell.rows
+    return Feature(name, is_categorical, histogram[0].default, spread, cuts)

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from steadydose.ml.model import ScoreModel
 from steadydose.ml.prediction import predict_all_scores
 from steadydose.ml.splits import fold_number, is_train, with_side
-from steadydose.ml.training import (
-    STANDARD_BOOSTING,
-    Boosting,
-    fit_behaviour_model,
-    fit_behaviour_models,
-)
+from steadydose.ml.training import STANDARD_BOOSTING, Boosting, fit_behaviour_models
 from steadydose.operators.frames import one_row_each, report_table, stack
 from steadydose.schemas import ADHERENCE, BEHAVIOUR_SCORES
 from steadydose.session import side_by_side
@@ -47,14 +42,15 @@ def boosting_error_curve(
     boosting: Boosting = STANDARD_BOOSTING,
 ) -> DataFrame:
     """Fit each target on the train side, and measure both sides after every added tree."""
+    for target in targets:
+        if matrix.where(F.isnotnull(target) & ~is_train()).isEmpty():
+            raise ValueError(f"There are too few rows with {target} to hold some out")
+    models = fit_behaviour_models(matrix.where(is_train()), targets, boosting)
 
     def curve(target: str) -> list[tuple]:
         labelled = matrix.where(F.col(target).isNotNull())
-        train, test = labelled.where(is_train()), labelled.where(~is_train())
-        if test.isEmpty():
-            raise ValueError(f"There are too few rows with {target} to hold some out")
-        model = fit_behaviour_model(train, target, boosting)
-        train_rmse, test_rmse = (_rmse_by_tree(model, side) for side in (train, test))
+        sides = labelled.where(is_train()), labelled.where(~is_train())
+        train_rmse, test_rmse = (_rmse_by_tree(models[target], side) for side in sides)
         best, rows = test_rmse.index(min(test_rmse)), labelled.count()
         return [
             (target, index + 1, rows, *errors, index == best)
@@ -88,12 +84,13 @@ def cross_validate(
     labelled = matrix.where(F.col(target).isNotNull()).withColumns(
         {"label": F.col(target), "fold": fold_number(folds)}
     )
-
-    def predict_fold(fold: int) -> DataFrame:
-        model = fit_behaviour_model(labelled.where(F.col("fold") != fold), target, boosting)
-        return model.predict(labelled.where(F.col("fold") == fold))
-
-    return stack(side_by_side(matrix.sparkSession, predict_fold, range(1, folds + 1)))
+    # Each fold's model learns from a copy of the label in which that fold is null.
+    names = {fold: f"{target}_without_fold_{fold}" for fold in range(1, folds + 1)}
+    hidden = {name: F.when(F.col("fold") != fold, F.col(target)) for fold, name in names.items()}
+    models = fit_behaviour_models(labelled.withColumns(hidden), list(hidden), boosting)
+    return stack(
+        models[name].predict(labelled.where(F.col("fold") == fold)) for fold, name in names.items()
+    )
 
 
 def error_by_segment(
@@ -113,7 +110,7 @@ def error_by_segment(
 
 
 def feature_importance(spark: SparkSession, models: Mapping[str, ScoreModel]) -> DataFrame:
-    """Each feature's share in the error that a tree model's splits remove, and its rank."""
+    """Each feature's share in what a model of any family has learned, and its rank."""
     records = []
     for target, model in models.items():
         ranked = sorted(model.importances().items(), key=lambda entry: (-entry[1], entry[0]))

@@ -67,11 +67,31 @@ def category_values(table: DataFrame, features: Sequence[str], *also: Column | s
     return table.select(one_row_each(values, "feature", "category"), *also)
 
 
+def number(name: str) -> Column:
+    """A numeric feature as a double; null if it is not a number."""
+    return F.nanvl(F.col(name).try_cast("double"), F.lit(None))
+
+
+def value_counts(table: DataFrame, features: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per ``feature`` and ``category``: its ``row_count`` and other aggregates of its rows.
+
+    The categories of a numeric feature are its values, as text.
+    """
+    values = {
+        name: category(table, name) if is_category(table, name) else number(name).cast("string")
+        for name in features
+    }
+    rows = table.select("*", one_row_each(values, "_feature", "_category"))
+    groups = rows.groupBy(F.col("_feature").alias("feature"), F.col("_category").alias("category"))
+    return groups.agg(F.count("*").alias("row_count"), *aggregates)
+
+
 def category_dictionary(table: DataFrame, features: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Every category of every feature with its row count. Codes count from 0, commonest first."""
-    counts = category_values(table, features).groupBy("feature", "category").agg(
-        F.count("*").alias("row_count"), (-F.count("*")).alias("rarity")
-    )
+    """Every category of every feature with its row count. Codes count from 0, commonest first.
+
+    Models learn from these same counts, and pool the categories with too few labelled rows.
+    """
+    counts = value_counts(table, features).withColumn("rarity", -F.col("row_count"))
     numbered = number_rows(counts, ["feature"], ["rarity", "category"])
     code = (F.col("group_row_no") - 1).cast("int").alias("code")
     return numbered.select("feature", "category", "row_count", code)

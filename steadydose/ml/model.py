@@ -3,20 +3,21 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steadydose.ml.encoding import VECTOR, Encoder, fit_encoder
-from steadydose.sources.scratch import shared_folder
+from steadydose.ml.encoding import BINS, VECTOR, Encoder, fit_encoders
+from steadydose.sources.scratch import materialize, shared_folder
 
 PREDICTION = "_prediction"
 
-# Learners pass over their input hundreds of times. Below the lower bound a task costs more
-# to start than to run; above the upper one its cached rows may no longer fit in memory.
-FEWEST_ROWS_PER_TASK = 25_000
-MOST_ROWS_PER_TASK = 1_000_000
+# Learners pass over their cached input hundreds of times, with this many rows in a task. The
+# setting overrides the default.
+TASK_ROWS_SETTING = "spark.steadydose.learnerTaskRows"
+TASK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -33,33 +34,67 @@ class ScoreModel:
         return predicted.select(*kept, F.col(PREDICTION).alias(name))
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share in the error that the splits of a tree model remove."""
-        if "featureImportances" not in dir(self.learner._java_obj):
-            raise TypeError(f"Model {self.learner.uid} has no splits that could be weighed")
-        shares = self.learner._call_java("featureImportances").toArray().tolist()
+        """Each feature's share in what the model has learned; all 0 if that is nothing.
+
+        For trees it is the error that the feature's splits remove. For a linear model it is how far
+        one standard deviation of the feature moves the prediction.
+        """
+        if "featureImportances" in dir(self.learner._java_obj):
+            weights = self.learner._call_java("featureImportances").toArray()
+        else:
+            spreads = [feature.spread for feature in self.encoder.inputs]
+            weights = abs(self.learner._call_java("coefficients").toArray()) * spreads
+        shares = (weights / (weights.sum() or 1)).tolist()
         return dict(zip(self.encoder.features, shares, strict=True))
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """How many tasks an iterative learner should spread this many rows over."""
-    busy_tasks = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
-    return max(busy_tasks, math.ceil(rows / MOST_ROWS_PER_TASK), 1)
+def dealt_to_tasks(rows: DataFrame, row_count: int) -> DataFrame:
+    """The rows in even tasks for a learner, whatever order and partitions they come in."""
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    content = F.xxhash64(*rows.columns)
+    # Numbering the copies of a row deals them out too, however many there are.
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    blocks = copies.withColumn("_first", F.explode(F.expr("sequence(1, _copies, 1000)")))
+    dealt = blocks.repartition(math.ceil(row_count / task_rows), content, "_first")
+    numbers = F.explode(F.expr("sequence(_first, least(_first + 999, _copies))"))
+    return dealt.sortWithinPartitions(content, "_first").select("*", numbers).select(*rows.columns)
 
 
+@dataclass(frozen=True)
 class TrainingSet:
-    """The encoded rows that have a ``target``, ready for any number of learners."""
+    """The ``rows`` that have a ``target``, ready for any number of learners."""
 
-    def __init__(self, rows: DataFrame, features: Sequence[str], target: str):
-        # Boosting cuts its long lineage with checkpoints, provided that it has a folder for them.
-        shared_folder(rows.sparkSession)
-        labelled = rows.where(F.col(target).isNotNull())
-        self.target = target
-        self.row_count = labelled.count()
-        self.encoder = fit_encoder(labelled, features, target)
-        tasks = task_count(rows.sparkSession, self.row_count)
-        self.vectors = self.encoder.encode(labelled).select(target, VECTOR).repartition(tasks)
+    rows: DataFrame
+    target: str
+    encoder: Encoder
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """The target with the encoded features."""
+        encoded = self.encoder.encode(self.rows).select(self.target, VECTOR, BINS)
+        return dealt_to_tasks(encoded, self.encoder.row_count)
 
     def fit(self, learner: Estimator) -> ScoreModel:
-        """Fit an MLlib regressor."""
-        columns = {"labelCol": self.target, "featuresCol": VECTOR, "predictionCol": PREDICTION}
+        """Fit an MLlib regressor: trees on the bins of the features, any other on their values."""
+        # Boosting cuts its long lineage with checkpoints, provided that it has a folder for them.
+        shared_folder(self.rows.sparkSession)
+        features = BINS if learner.hasParam("maxBins") else VECTOR
+        columns = {"labelCol": self.target, "featuresCol": features, "predictionCol": PREDICTION}
         return ScoreModel(self.encoder, learner.copy().setParams(**columns).fit(self.vectors))
+
+
+def training_sets(
+    rows: DataFrame, features: Sequence[str], targets: Sequence[str]
+) -> dict[str, TrainingSet]:
+    """One training set per target, from a single read of ``rows`` and a single aggregation."""
+    needed = [name for name in rows.columns if name in {*features, *targets}]
+    narrow = materialize(rows.select(*needed).dropna("all", subset=list(targets)))
+    return {
+        target: TrainingSet(narrow.where(F.isnotnull(target)), target, encoder)
+        for target, encoder in fit_encoders(narrow, features, targets).items()
+    }
+
+
+def training_set(rows: DataFrame, features: Sequence[str], target: str) -> TrainingSet:
+    """The training set of one target."""
+    return training_sets(rows, features, [target])[target]

@@ -1,4 +1,4 @@
-"""Scoring patients who have no history. Predictions stay on their row; nothing is shuffled."""
+"""Scoring patients who have no history. Predictions stay on their row."""
 
 from collections.abc import Mapping
 

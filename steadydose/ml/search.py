@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.ml.features import DEMOGRAPHIC_FEATURES
-from steadydose.ml.model import PREDICTION, ScoreModel, TrainingSet
+from steadydose.ml.model import PREDICTION, ScoreModel, TrainingSet, training_set, training_sets
 from steadydose.ml.splits import is_train
 from steadydose.ml.store import ModelStore, model_name
 from steadydose.ml.training import Boosting
@@ -38,21 +38,21 @@ class Trial:
         return type(self.learner).__name__
 
 
-def standard_candidates(seed: int, rows: int) -> dict[str, Estimator]:
+def standard_candidates(seed: int) -> dict[str, Estimator]:
     """Ten regressors by id. Families alternate, so a search that runs out of time has seen each."""
     trees = {"minInstancesPerNode": 10, "seed": seed}
     forest = {**trees, "featureSubsetStrategy": "0.6"}
     return {
         "linear": LinearRegression(regParam=1e-6),
-        "boosted_30x4": Boosting(trees=30, depth=4, learning_rate=0.2, seed=seed).regressor(rows),
+        "boosted_30x4": Boosting(trees=30, depth=4, learning_rate=0.2, seed=seed).regressor(),
         "forest_30x8": RandomForestRegressor(numTrees=30, maxDepth=8, **forest),
         "tree_4": DecisionTreeRegressor(maxDepth=4, **trees),
         "linear_ridge": LinearRegression(regParam=0.02),
-        "boosted_30x2": Boosting(trees=30, depth=2, learning_rate=0.3, seed=seed).regressor(rows),
+        "boosted_30x2": Boosting(trees=30, depth=2, learning_rate=0.3, seed=seed).regressor(),
         "forest_30x5": RandomForestRegressor(numTrees=30, maxDepth=5, **forest),
         "tree_7": DecisionTreeRegressor(maxDepth=7, **trees),
         "linear_lasso": LinearRegression(regParam=0.002, elasticNetParam=1.0),
-        "boosted_15x3": Boosting(trees=15, depth=3, learning_rate=0.3, seed=seed).regressor(rows),
+        "boosted_15x3": Boosting(trees=15, depth=3, learning_rate=0.3, seed=seed).regressor(),
     }
 
 
@@ -63,17 +63,19 @@ def search(
     seed: int,
     budget_seconds: float = math.inf,
     candidates: Mapping[str, Estimator] | None = None,
+    training: TrainingSet | None = None,
 ) -> list[Trial]:
     """Fit candidates on four fifths of the labelled ids and rank them on the rest, best first.
 
-    The first candidate always runs; no other is started once the time budget is spent.
+    The first candidate always runs; no other is started once the time budget is spent. ``training``
+    is the four fifths, if they have been prepared already.
     """
     deadline = time.monotonic() + budget_seconds
     labelled = rows.where(F.col(target).isNotNull())
     if labelled.where(~is_train(seed)).isEmpty():
         raise ValueError(f"There are too few rows with {target} to hold some out")
-    training = TrainingSet(labelled.where(is_train(seed)), features, target)
-    candidates = candidates or standard_candidates(seed, training.row_count)
+    training = training or training_set(labelled.where(is_train(seed)), features, target)
+    candidates = candidates or standard_candidates(seed)
     held_out = training.encoder.encode(labelled.where(~is_train(seed)))
     held_out = held_out.select(*training.vectors.columns)
 
@@ -121,10 +123,13 @@ def search_behaviour_models(
 
     Returns the leaderboards.
     """
+    features = DEMOGRAPHIC_FEATURES
+    whole = training_sets(matrix, features, targets)
+    most = training_sets(matrix.where(is_train(seed)), features, targets)
 
     def search_target(target: str) -> DataFrame:
-        trials = search(matrix, DEMOGRAPHIC_FEATURES, target, seed, candidates=candidates)
-        store.save(target, TrainingSet(matrix, DEMOGRAPHIC_FEATURES, target).fit(trials[0].learner))
+        trials = search(matrix, features, target, seed, candidates=candidates, training=most[target])
+        store.save(target, whole[target].fit(trials[0].learner))
         return leaderboard(trials, matrix, target).select(
             F.lit(target).alias("target"),
             "model_rank",

@@ -1,15 +1,14 @@
 """Clustering patients with similar behaviour scores, for different kinds of outreach."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steadydose.ml.model import task_count
+from steadydose.ml.model import dealt_to_tasks
 from steadydose.schemas import BEHAVIOUR_SCORES
 from steadydose.session import side_by_side
+from steadydose.sources.scratch import materialize
 
 # K-means settles in a local optimum, so the best of several starts is kept.
 START_SEEDS = (1, 2, 3)
@@ -26,9 +25,13 @@ def patient_segments(matrix: DataFrame, segments: int = 5) -> DataFrame:
     """
     assembler = VectorAssembler(inputCols=list(BEHAVIOUR_SCORES), outputCol="features")
     scored = matrix.dropna(subset=BEHAVIOUR_SCORES)
-    points = assembler.transform(scored.groupBy(*BEHAVIOUR_SCORES).count()).persist()
+    grid = materialize(scored.groupBy(*BEHAVIOUR_SCORES).count())
+    occupied = grid.count()
+    if occupied < 2:
+        return scored.withColumn("segment", F.lit(0))
+    points = assembler.transform(dealt_to_tasks(grid, occupied)).persist()
 
-    def fit(tasks: int, seed: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
         return KMeans(
             k=segments,
             # Starting from distinct points uses every segment even when points are few.
@@ -38,17 +41,13 @@ def patient_segments(matrix: DataFrame, segments: int = 5) -> DataFrame:
             weightCol="count",
             predictionCol="segment",
             seed=seed,
-        ).fit(points.coalesce(tasks))
+        ).fit(points)
 
     def shortcomings(model: KMeansModel) -> tuple[int, float]:
         return list(model.summary.clusterSizes).count(0), model.summary.trainingCost
 
     try:
-        spark, occupied = matrix.sparkSession, points.count()
-        if occupied < 2:
-            return scored.withColumn("segment", F.lit(0))
-        starts = side_by_side(spark, partial(fit, task_count(spark, occupied)), START_SEEDS)
-        best = min(starts, key=shortcomings)
+        best = min(side_by_side(matrix.sparkSession, fit, START_SEEDS), key=shortcomings)
     finally:
         points.unpersist()
     return best.transform(assembler.transform(scored)).drop("features")

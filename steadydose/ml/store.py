@@ -1,6 +1,7 @@
 """Saved models, found by the score that they predict."""
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -9,15 +10,19 @@ from pyspark.ml.util import JavaMLWritable
 from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import SparkSession
 
-from steadydose.ml.encoding import Encoder
+from steadydose.ml.encoding import Encoder, Feature
 from steadydose.ml.model import ScoreModel
 from steadydose.schemas import BEHAVIOUR_SCORES
 from steadydose.session import side_by_side
 from steadydose.sources.commits import CommitLog
 from steadydose.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 _LEARNER = "learner"
 _ENCODER = "encoder.json"
+_LEVELS = "levels"
+_LEVEL_SCHEMA = "feature string, level string, value double"
 
 
 class _LoadedLearner(JavaModel, JavaMLWritable):
@@ -47,7 +52,10 @@ class ModelStore:
         """Save ``model`` for ``target``, with its feature names and categories; return its path."""
         with self._versions(target).publish() as folder:
             PipelineModel([model.learner]).save((folder / _LEARNER).path)
-            folder.write_note(_ENCODER, json.dumps(asdict(model.encoder)))
+            model.encoder.levels.write.parquet((folder / _LEVELS).path)
+            inputs, row_count = list(map(asdict, model.encoder.inputs)), model.encoder.row_count
+            folder.write_note(_ENCODER, json.dumps({"inputs": inputs, "row_count": row_count}))
+        log.info("Saved %s in %s", model_name(target), self.folder.path)
         return folder.path
 
     def load(self, target: str) -> ScoreModel:
@@ -57,7 +65,9 @@ class ModelStore:
             raise FileNotFoundError(f"No model {model_name(target)} in {self.folder.path}")
         folder = versions[-1].folder
         stages = self.spark._jvm.org.apache.spark.ml.PipelineModel.load((folder / _LEARNER).path)
-        encoder = Encoder(**json.loads(folder.read_note(_ENCODER)))
+        note = json.loads(folder.read_note(_ENCODER))
+        levels = self.spark.read.schema(_LEVEL_SCHEMA).parquet((folder / _LEVELS).path)
+        encoder = Encoder([Feature(**item) for item in note["inputs"]], levels, note["row_count"])
         return ScoreModel(encoder, _LoadedLearner(stages.stages()[0]))
 
     def load_all(self, targets: Sequence[str] = BEHAVIOUR_SCORES) -> dict[str, ScoreModel]:

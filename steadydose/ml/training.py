@@ -1,6 +1,5 @@
 """The boosted-tree models that predict behaviour scores from demographics alone."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.ml.features import DEMOGRAPHIC_FEATURES
-from steadydose.ml.model import ScoreModel, TrainingSet
+from steadydose.ml.model import ScoreModel, training_sets
 from steadydose.ml.store import ModelStore, model_name
 from steadydose.schemas import BEHAVIOUR_SCORES
 from steadydose.session import side_by_side
@@ -17,26 +16,26 @@ from steadydose.session import side_by_side
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a behaviour model."""
+    """The settings of a behaviour model.
+
+    Demographics say little about most scores, so deep trees with small leaves learn noise and
+    predict worse than the mean. A leaf therefore holds at least ``leaf_share`` of the rows.
+    """
 
     trees: int = 100
     depth: int = 6
     learning_rate: float = 0.1
+    leaf_share: float = 0.04
     seed: int = 42
 
-    def regressor(self, rows: int) -> GBTRegressor:
-        """An unfitted regressor with these settings, for a training set of this many rows.
-
-        Demographics say little about most scores, so deep trees with small leaves learn noise and
-        predict worse than the mean. The least size of a leaf therefore grows with the data.
-        """
-        rows_per_leaf = max(1, min(3 * math.isqrt(rows), rows // 10))
+    def regressor(self) -> GBTRegressor:
+        """An unfitted regressor with these settings."""
         return GBTRegressor(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
+            minWeightFractionPerNode=self.leaf_share,
             seed=self.seed,
-            minInstancesPerNode=rows_per_leaf,
         )
 
 
@@ -47,8 +46,7 @@ def fit_behaviour_model(
     matrix: DataFrame, target: str, boosting: Boosting = STANDARD_BOOSTING
 ) -> ScoreModel:
     """Fit one score's model on all rows of a score table that have that score."""
-    training = TrainingSet(matrix, DEMOGRAPHIC_FEATURES, target)
-    return training.fit(boosting.regressor(training.row_count))
+    return fit_behaviour_models(matrix, [target], boosting)[target]
 
 
 def fit_behaviour_models(
@@ -58,9 +56,10 @@ def fit_behaviour_models(
     store: ModelStore | None = None,
 ) -> dict[str, ScoreModel]:
     """Fit one model per target, side by side, and save each to ``store`` if one is given."""
+    prepared = training_sets(matrix, DEMOGRAPHIC_FEATURES, targets)
 
     def fit(target: str) -> ScoreModel:
-        model = fit_behaviour_model(matrix, target, boosting)
+        model = prepared[target].fit(boosting.regressor())
         if store:
             store.save(target, model)
         return model

@@ -23,7 +23,7 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session suited to the jobs. No result depends on its settings, so any session will do."""
+    """A session suited to the jobs. These defaults affect only speed, so any session will do."""
     builder = SparkSession.builder.appName("steadydose")
     if master:
         builder = builder.master(master)

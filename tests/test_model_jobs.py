@@ -98,6 +98,8 @@ def test_the_behaviour_search_saves_usable_winners(spark, sample_dir, tmp_path):
     assert (ratio < 1.15).all() and ratio[PRICE_SENSITIVITY] < 0.7
     scored = pandas(prediction.predict_all_scores(spark, sample_dir, str(tmp_path)))
     assert scored[ADHERENCE].notna().all()
+    shares = pandas(prediction.feature_importance(spark, sample_dir, str(tmp_path)))
+    assert np.allclose(shares.groupby("target").importance.sum(), 1)
 
 
 def test_cross_validated_errors_are_small_and_agree_across_attributes(spark, sample_dir, trained):
@@ -108,6 +110,18 @@ def test_cross_validated_errors_are_small_and_agree_across_attributes(spark, sam
     assert np.allclose(rmse, rmse["state"])
     assert rmse["state"] < 0.7 * trained.baseline_rmse[PRICE_SENSITIVITY]
 
+    held_out = pandas(training.cross_validate_score_model(spark, sample_dir))
+    assert ((held_out.prediction - held_out.label) ** 2).mean() ** 0.5 == pytest.approx(rmse["state"])
+    shares = held_out.drop_duplicates("id").fold.value_counts(normalize=True)
+    assert sorted(shares.index) == [1, 2, 3, 4, 5] and shares.between(0.15, 0.25).all()
+
+
+def test_a_hundred_trees_fit_better_than_one(spark, small_dir):
+    curves = pandas(training.boosting_error_curve(spark, small_dir))
+    errors = curves.pivot(index="target", columns="trees", values="train_rmse")
+    assert errors.shape == (4, 100) and (errors[100] < errors[1]).all()
+    assert list(curves.groupby("target").is_best.sum()) == [1] * 4
+
 
 def test_predicted_adherence_tracks_the_observed(spark, data_root):
     rows = pandas(training.backtest_predicted_adherence(spark, str(data_root / "sf0.1")))

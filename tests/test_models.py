@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from steadydose.ml import evaluation, explanation, search, segments, splits, training
 from steadydose.ml.encoding import VECTOR, fit_encoder
 from steadydose.ml.features import DEMOGRAPHIC_FEATURES, select_features
-from steadydose.ml.model import TrainingSet
+from steadydose.ml.model import TASK_ROWS_SETTING, training_set, training_sets
 from steadydose.ml.prediction import complete_matrix, predict_all_scores, predict_score
 from steadydose.ml.store import ModelStore
 from steadydose.plans.saved_models import run_store
@@ -26,8 +26,9 @@ from steadydose.schemas import (
     PRICE_SENSITIVITY,
     REFILL_REMINDER,
 )
+from steadydose.session import session_settings
 from tests.awkward_tables import MATRIX_SCHEMA, write_awkward_tables
-from tests.support import assert_same_rows, column, frame, records
+from tests.support import AS_IF_LARGE, assert_same_rows, column, frame, records
 
 SMALL = training.Boosting(trees=3, depth=3)
 ZIP_CODES = {"00501": 0.1, "00502": 0.9, "00503": 0.2, None: 0.6}
@@ -141,12 +142,12 @@ def test_training_needs_labels(matrix):
 
 
 def test_a_category_of_one_row_cannot_leak_its_label(matrix):
-    model = TrainingSet(matrix, ["city"], AWARENESS).fit(DecisionTreeRegressor())
+    model = training_set(matrix, ["city"], AWARENESS).fit(DecisionTreeRegressor())
     assert len(set(column(model.predict(matrix), "prediction"))) == 1
 
 
 def test_a_model_can_do_without_categories(matrix):
-    model = TrainingSet(matrix, ["age"], COVERAGE_CONFUSION).fit(LinearRegression())
+    model = training_set(matrix, ["age"], COVERAGE_CONFUSION).fit(LinearRegression())
     assert column(predict_score({"age": 60}, "score", model), "score") == [0.6]
 
 
@@ -159,6 +160,51 @@ def test_categories_are_encoded_by_their_smoothed_mean_label(spark):
     assert [row[VECTOR][0] for row in encoder.encode(asked).collect()] == pytest.approx(expected)
 
 
+def test_the_rarest_of_very_many_categories_keeps_its_own_value(spark):
+    common = spark.range(21 * 100_500).selectExpr("string(id % 100500) AS city", "0.0D AS y")
+    rows = common.union(spark.range(20).selectExpr("'rarest'", "1.0D"))
+    encoder = fit_encoder(rows, ["city"], "y")
+    assert encoder.levels.count() == 100_501
+    (row,) = encoder.encode(spark.sql("SELECT 'rarest' AS city")).collect()
+    assert row[VECTOR][0] == pytest.approx(20 / 30, abs=1e-4)
+
+
+def test_a_vocabulary_too_large_to_broadcast_encodes_alike(spark, matrix):
+    encoder = fit_encoder(matrix, ["age", "zip_code", "annual_income_grade"], AWARENESS)
+    expected = dict(encoder.encode(matrix).select("name", VECTOR).collect())
+    with session_settings(spark, AS_IF_LARGE):
+        assert dict(encoder.encode(matrix).select("name", VECTOR).collect()) == expected
+
+
+def test_the_fit_depends_on_neither_tasks_nor_row_order(spark, data_root):
+    scored = spark.read.parquet(str(data_root / "sf0.1" / "prior_matrix.parquet"))
+    asked = spark.read.parquet(str(data_root / "sf0.1" / "new_patients.parquet"))
+
+    def predictions(rows, task_rows: int, tasks: int):
+        with session_settings(spark, {TASK_ROWS_SETTING: str(task_rows)}):
+            prepared = training_set(rows, DEMOGRAPHIC_FEATURES, AWARENESS)
+            assert prepared.vectors.select(F.spark_partition_id()).distinct().count() == tasks
+            model = prepared.fit(training.Boosting(trees=8).regressor())
+        return predict_score(asked, AWARENESS, model).select("row_id", AWARENESS)
+
+    reordered = scored.repartition(7).sortWithinPartitions("name")
+    assert_same_rows(predictions(reordered, 4_000, 4), predictions(scored, 100_000, 1))
+
+
+def test_one_read_prepares_all_targets(spark, matrix):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = matrix.mapInArrow(counting, matrix.schema)
+    prepared = training_sets(counted, DEMOGRAPHIC_FEATURES, BEHAVIOUR_SCORES)
+    assert [prepared[name].vectors.count() for name in (PRICE_SENSITIVITY, AWARENESS)] == [760, 800]
+    assert rows_read.value == 800
+
+
 def test_numeric_zip_codes_meet_their_text_form_and_null_is_a_category(spark, models):
     asked = frame(spark, [{"zip_code": code} for code in (501, 502, None)], NEW_PATIENT_SCHEMA)
     scored = predict_score(asked, AWARENESS, models[AWARENESS])
@@ -353,6 +399,9 @@ def test_a_winner_of_another_family_replaces_the_saved_model(spark, matrix, mode
     winner = store.load(AWARENESS)
     assert winner.learner.uid.startswith("LinearRegression")
     assert predict_score(matrix, AWARENESS, winner).dropna(subset=AWARENESS).count() == 800
+    first, *others = evaluation.feature_importance(spark, {AWARENESS: winner}).collect()
+    assert first.feature == "zip_code" and first.importance > 0.95
+    assert sum(row.importance for row in (first, *others)) == pytest.approx(1)
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 4, 5, 6])
