@@ -9,14 +9,16 @@ from datetime import datetime
 
 from steadydose.catalog import Job, jobs
 from steadydose.functions.temporal import Moment
+from steadydose.plans.common import MODELS, home
 from steadydose.session import build_session
 
 SHOWN_ROWS = 20
 
 # Help for the settings whose default does not explain them.
 SETTING_HELP = {
-    "destination": "the folder to store tables in (default: a scratch folder of this run)",
-    "model_dir": "the folder of the saved models",
+    "destination": "the folder to store tables in (default: a lasting one for data_dir, logged)",
+    "model_dir": "the folder of the saved models (default: 'models' in the destination)",
+    "strict_times": "stop before scoring if an event time cannot be read",
     "landing": "a folder in which Parquet files arrive (default: replay the stored table)",
     "every": "keep running at this interval, such as '1 minute' (default: stop when caught up)",
     "statement": "a Spark SQL query (default: adherence by income band)",
@@ -33,7 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the tables or files to read")
         for setting in _settings(job):
             option = "--" + setting.name.replace("_", "-")
-            command.add_argument(option, default=setting.default, **_reading(setting))
+            command.add_argument(option, **{"default": setting.default, **_reading(setting)})
         command.add_argument("--result", help="a new folder for the result, as Parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit names one")
     return parser
@@ -47,7 +49,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = jobs()[options.job]
     settings = {setting.name: getattr(options, setting.name) for setting in _settings(job)}
-    result = job(build_session(options.master), options.data_dir, **settings)
+    spark = build_session(options.master)
+    # One command's tables and models must be there for the next, so none go to a scratch folder.
+    destination = settings.get("destination") or home(spark, options.data_dir).path
+    lasting = {"destination": destination, "model_dir": f"{destination}/{MODELS}"}
+    settings |= {name: settings[name] or lasting[name] for name in settings.keys() & lasting.keys()}
+
+    result = job(spark, options.data_dir, **settings)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -63,7 +71,11 @@ def _reading(setting: inspect.Parameter) -> dict:
     """How to read the option for a setting."""
     default = setting.default
     if setting.annotation == Moment:
-        return {"type": _parse_moment, "help": f"a date, a time or 'now' (default: {default})"}
+        default = "now" if setting.name == "as_of" else default
+        text = f"a date, a time or 'now' (default: {default})"
+        return {"type": _parse_moment, "default": default, "help": text}
+    if default is False:
+        return {"action": "store_true", "help": SETTING_HELP.get(setting.name)}
     if isinstance(default, Mapping):
         return {"type": json.loads, "help": "a JSON object"}
     if isinstance(default, tuple):

@@ -21,6 +21,11 @@ def with_strict_event_time(events: DataFrame) -> DataFrame:
     return events.withColumn("event_time", strict_time(F.col("time_stamp")))
 
 
+def require_readable_times(events: DataFrame) -> None:
+    """Read every event time strictly now, so that an unreadable one fails before further work."""
+    with_strict_event_time(events).agg(F.max("event_time")).collect()
+
+
 def unreadable_times(events: DataFrame) -> DataFrame:
     """Each ``time_stamp`` that would stop a strict reading, with its rows and their first id."""
     offences = events.where(is_unreadable_time(F.col("time_stamp")))

@@ -1,13 +1,25 @@
 """Defaults and helpers that the jobs share."""
 
+import hashlib
+import logging
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from steadydose.schemas import MATRIX, PRIOR_MATRIX
+from steadydose.sources.folder import Folder
 from steadydose.sources.scratch import scratch_path
 from steadydose.sources.warehouse import Warehouse
 
-# The time at which scores are taken unless a job is given another one.
+log = logging.getLogger(__name__)
+
+# The time at which a job that is called from Python takes its scores unless given another one, so
+# that the call is repeatable. The command line passes the current time.
 AS_OF = "2025-06-01"
 
+# The folder for saved models within a destination.
+MODELS = "models"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table."""
@@ -19,6 +31,29 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [table(spark, data_dir, name) for name in names]
 
 
+def score_table(spark: SparkSession, data_dir: str, name: str = PRIOR_MATRIX) -> DataFrame:
+    """A score table to learn from, found in ``data_dir`` or else in its :func:`home`.
+
+    Where no previous run has left its scores, those of the current run stand in for them.
+    """
+    places = [Warehouse(spark, data_dir), Warehouse(spark, home(spark, data_dir).path)]
+    for wanted in (name, MATRIX) if name == PRIOR_MATRIX else (name,):
+        for place in places:
+            if place.exists(wanted):
+                log.info("Reading %s from %s", wanted, place.folder.path)
+                return place.read(wanted)
+    return table(spark, data_dir, name)
+
+
+def home(spark: SparkSession, data_dir: str) -> Folder:
+    """The lasting place for what is made from ``data_dir``, under ``spark.sql.warehouse.dir``."""
+    source = Folder(spark, str(data_dir)).qualified()
+    name = f"{PurePosixPath(source).name}-{hashlib.sha256(source.encode()).hexdigest()[:8]}"
+    return Folder(spark, spark.conf.get("spark.sql.warehouse.dir")) / "steadydose" / name
+
+
 def output(spark: SparkSession, destination: str | None) -> Warehouse:
-    """The warehouse that a job writes to."""
-    return Warehouse(spark, destination or scratch_path(spark, "warehouse"))
+    """The warehouse that a job writes to. Without a ``destination`` it is a new scratch folder."""
+    warehouse = Warehouse(spark, destination or scratch_path(spark, "warehouse"))
+    log.info("Storing tables in %s", warehouse.folder.path)
+    return warehouse

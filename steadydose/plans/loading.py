@@ -23,12 +23,14 @@ from steadydose.schemas import (
 from steadydose.session import side_by_side
 from steadydose.sources.csv_export import export_csv, exported_records
 from steadydose.sources.csv_files import CsvFiles, read_lines
+from steadydose.sources.csv_scan import scan
 from steadydose.sources.loader import CsvLoad
 from steadydose.sources.scratch import scratch_path
 
 PATIENT_FILES = "patient_csv.parquet"
 ACTIVITY_FILES = "activity_csv.parquet"
 INCOME_FILES = "income_csv.parquet"
+PHARMACY_FILES = "pharmacy_csv.parquet"
 
 _SCHEMAS = {PATIENTS: PATIENT_SCHEMA, EVENTS: EVENT_SCHEMA, INCOME_BANDS: INCOME_BAND_SCHEMA}
 
@@ -84,11 +86,12 @@ def csv_to_patient_matrix(
     patient_files: str = PATIENT_FILES,
     activity_files: str = ACTIVITY_FILES,
     income_files: str = INCOME_FILES,
+    strict_times: bool = False,
 ) -> DataFrame:
     """The whole batch run: load the three sources, then score from the stored tables."""
     location = output(spark, destination).folder.path
     load_all_sources(spark, data_dir, location, patient_files, activity_files, income_files)
-    return scoring.patient_matrix(spark, location, location, as_of)
+    return scoring.patient_matrix(spark, location, location, as_of, strict_times)
 
 
 def csv_problem_report(
@@ -121,10 +124,13 @@ def infer_csv_schema(
     return stack(side_by_side(spark, columns, sources))
 
 
-def csv_scan(spark: SparkSession, data_dir: str, files: str = PATIENT_FILES) -> DataFrame:
-    """Read CSV files of any layout, with the column types that their values imply."""
-    opened = _open(spark, data_dir, files)
-    return opened.rows(opened.inferred_schema())
+def csv_scan(spark: SparkSession, data_dir: str, files: str = PHARMACY_FILES) -> DataFrame:
+    """Read CSV files of any layout, with column types that keep every value as it was meant.
+
+    Every record is returned, with its file and line. One with too many fields is kept whole in
+    ``_corrupt_record``.
+    """
+    return scan(_open(spark, data_dir, files))
 
 
 def export_matrix_csv(

@@ -1,15 +1,18 @@
 """Jobs that score patients without history. ``model_dir`` holds the saved behaviour models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from steadydose.functions.temporal import Moment
 from steadydose.ml import evaluation, explanation, prediction, training
 from steadydose.ml.store import ModelStore
-from steadydose.plans import scoring
-from steadydose.plans.common import AS_OF, output, table
+from steadydose.plans import loading, scoring
+from steadydose.plans.common import AS_OF, MODELS, home, output, score_table, table
 from steadydose.plans.saved_models import saved_models
 from steadydose.schemas import (
+    ADHERENCE,
     BEHAVIOUR_SCORES,
+    DEMOGRAPHIC,
     EXPLAIN_REQUESTS,
     MATRIX_SCORES,
     NEW_PATIENTS,
@@ -18,6 +21,7 @@ from steadydose.schemas import (
 )
 
 COMPLETED_MATRIX = "completed_matrix"
+PREDICTIONS = "new_patient_scores"
 
 
 def predict_all_scores(
@@ -63,7 +67,7 @@ def prediction_factors(
 ) -> DataFrame:
     """Tell how far each attribute of a request moves its adherence from a typical patient's."""
     models = saved_models(spark, data_dir, model_dir).load_all()
-    typical = explanation.typical_patient(table(spark, data_dir, matrix))
+    typical = explanation.typical_patient(score_table(spark, data_dir, matrix))
     return explanation.prediction_factors(table(spark, data_dir, requests), models, typical)
 
 
@@ -88,8 +92,41 @@ def cold_start_matrix(
     """
     warehouse = output(spark, destination)
     observed = scoring.patient_matrix(spark, data_dir, warehouse.folder.path, as_of)
-    store = ModelStore(spark, model_dir or (warehouse.folder / "models").path)
+    store = ModelStore(spark, model_dir or (warehouse.folder / MODELS).path)
     models = training.fit_behaviour_models(observed, store=store)
     warehouse.write(COMPLETED_MATRIX, prediction.complete_matrix(observed, models))
     completed = warehouse.read(COMPLETED_MATRIX)
     return completed.select("id", "score_source", "observed_adherence", *MATRIX_SCORES)
+
+
+def csv_to_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    model_dir: str | None = None,
+    as_of: Moment = AS_OF,
+    patient_files: str = loading.PATIENT_FILES,
+    activity_files: str = loading.ACTIVITY_FILES,
+    income_files: str = loading.INCOME_FILES,
+    strict_times: bool = False,
+    patients: str = NEW_PATIENTS,
+) -> DataFrame:
+    """The whole chain: load the CSV files, score, train on those scores, and score new patients.
+
+    Tables and models go to a lasting default place, which is logged. Each step replaces its earlier
+    result at once, so a stopped run is simply started again. The predictions are stored as
+    ``new_patient_scores``. ``matrix_rows`` and ``scored_rows`` say how much they were learned from.
+    """
+    warehouse = output(spark, destination or home(spark, data_dir).path)
+    files = patient_files, activity_files, income_files
+    location = warehouse.folder.path
+    matrix = loading.csv_to_patient_matrix(spark, data_dir, location, as_of, *files, strict_times)
+
+    store = ModelStore(spark, model_dir or (warehouse.folder / MODELS).path)
+    training.fit_behaviour_models(matrix, store=store)
+    warehouse.write(PREDICTIONS, predict_all_scores(spark, data_dir, store.folder.path, patients))
+
+    sizes = matrix.agg(F.count("*").alias("matrix_rows"), F.count(ADHERENCE).alias("scored_rows"))
+    counted = [F.lit(n).cast("bigint").alias(name) for name, n in sizes.first().asDict().items()]
+    scores = *BEHAVIOUR_SCORES, DEMOGRAPHIC, ADHERENCE
+    return warehouse.read(PREDICTIONS).select("row_id", "id", *scores, *counted)

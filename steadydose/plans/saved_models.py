@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steadydose.ml.store import ModelStore
 from steadydose.ml.training import fit_behaviour_models
-from steadydose.plans.common import table
-from steadydose.schemas import BEHAVIOUR_SCORES, PRIOR_MATRIX
+from steadydose.plans.common import score_table
+from steadydose.schemas import BEHAVIOUR_SCORES
 from steadydose.sources.folder import Folder
 from steadydose.sources.scratch import run_folder
 
@@ -31,11 +31,11 @@ def saved_models(
     """The store from which a predicting job loads its models.
 
     Models in a given ``model_dir`` are only ever read. Without one, the job uses the models that
-    this application has trained on the previous run's scores, and trains any that are missing.
+    this application has trained on the folder's score table, and trains any that are missing.
     """
     if model_dir:
         return ModelStore(spark, model_dir)
-    matrix = table(spark, data_dir, PRIOR_MATRIX)
+    matrix = score_table(spark, data_dir)
     store = run_store(matrix)
     if missing := [target for target in targets if not store.has(target)]:
         fit_behaviour_models(matrix, missing, store=store)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from steadydose.functions import scores
 from steadydose.functions.temporal import Moment
-from steadydose.operators import activity, barriers, frames, income, population, scoring
+from steadydose.operators import activity, barriers, frames, income, population, quality, scoring
 from steadydose.plans.common import AS_OF, output, table, tables
 from steadydose.schemas import (
     BEHAVIOUR_SCORES,
@@ -30,14 +30,21 @@ HISTORY_DATES = tuple(f"2025-{month:02d}-01" for month in range(1, 7))
 
 
 def patient_matrix(
-    spark: SparkSession, data_dir: str, destination: str | None = None, as_of: Moment = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    as_of: Moment = AS_OF,
+    strict_times: bool = False,
 ) -> DataFrame:
     """Give every patient four behaviour scores and an adherence score, and store the table.
 
     The new ``patient_matrix`` replaces the earlier one in a single step. How many values each of
-    its columns holds is logged.
+    its columns holds is logged. An event with an unreadable time counts as undated, or with
+    ``strict_times`` stops the job before anything is scored.
     """
     patients, events = tables(spark, data_dir, PATIENTS, EVENTS)
+    if strict_times:
+        quality.require_readable_times(events)
     warehouse = output(spark, destination)
     warehouse.write(MATRIX, scoring.patient_matrix(patients.drop(UPDATE_NO), events, as_of))
     matrix = warehouse.read(MATRIX)

@@ -1,6 +1,6 @@
 """Jobs that fit and assess models on a stored score table.
 
-``matrix`` names that table; by default it is the previous run's.
+``matrix`` names that table; by default it is the previous run's, or else the current one.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from steadydose.functions.temporal import Moment
 from steadydose.ml import evaluation, features, reminders, search, segments, splits, training
 from steadydose.ml.store import ModelStore
-from steadydose.plans.common import table, tables
+from steadydose.plans.common import MODELS, home, score_table, table, tables
 from steadydose.plans.saved_models import run_store
 from steadydose.schemas import (
     ADHERENCE,
@@ -23,7 +23,6 @@ from steadydose.schemas import (
     PRICE_SENSITIVITY,
     PRIOR_MATRIX,
 )
-from steadydose.sources.scratch import scratch_path
 
 # The seed and the time budget of the search for an adherence model.
 SEARCH_SEED = 1
@@ -35,19 +34,20 @@ REMINDER_TEST_START = "2025-05-01"
 
 def train_test_split(spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX) -> DataFrame:
     """Divide the patients repeatably: four fifths to the train side, one to the test side."""
-    return splits.with_side(table(spark, data_dir, matrix)).select("id", ADHERENCE, "side")
+    return splits.with_side(score_table(spark, data_dir, matrix)).select("id", ADHERENCE, "side")
 
 
 def encode_categoricals(
     spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX
 ) -> DataFrame:
     """List and number all categories of the model features, with how often each occurs."""
-    return features.category_dictionary(table(spark, data_dir, matrix))
+    return features.category_dictionary(score_table(spark, data_dir, matrix))
 
 
 def feature_drift(spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX) -> DataFrame:
     """Measure how the patients sent for prediction differ from those that the models learn from."""
-    return features.feature_drift(*tables(spark, data_dir, matrix, NEW_PATIENTS))
+    requests = table(spark, data_dir, NEW_PATIENTS)
+    return features.feature_drift(score_table(spark, data_dir, matrix), requests)
 
 
 def train_behaviour_models(
@@ -58,7 +58,7 @@ def train_behaviour_models(
     targets: Sequence[str] = BEHAVIOUR_SCORES,
 ) -> DataFrame:
     """Fit and save, for each behaviour score, boosted trees that predict it from demographics."""
-    scored = table(spark, data_dir, matrix)
+    scored = score_table(spark, data_dir, matrix)
     store = ModelStore(spark, model_dir) if model_dir else run_store(scored)
     models = training.fit_behaviour_models(scored, targets, store=store)
     return training.training_report(scored, models)
@@ -72,8 +72,8 @@ def search_behaviour_models(
     targets: Sequence[str] = BEHAVIOUR_SCORES,
 ) -> DataFrame:
     """Compare ten candidate models for each behaviour score, and save the winners."""
-    store = ModelStore(spark, model_dir or scratch_path(spark, "models"))
-    return search.search_behaviour_models(table(spark, data_dir, matrix), store, targets)
+    store = ModelStore(spark, model_dir or (home(spark, data_dir) / MODELS).path)
+    return search.search_behaviour_models(score_table(spark, data_dir, matrix), store, targets)
 
 
 def search_adherence_model(
@@ -89,7 +89,7 @@ def search_adherence_model(
     The behaviour scores are features unless ``excluded`` names them. Adherence is computed from
     them, so a model then only relearns that formula and its error is very small.
     """
-    scored = table(spark, data_dir, matrix)
+    scored = score_table(spark, data_dir, matrix)
     return search.leaderboard(_search(scored, target, excluded, budget_seconds), scored, target)
 
 
@@ -102,7 +102,7 @@ def evaluate_adherence_model(
     budget_seconds: float = SEARCH_SECONDS,
 ) -> DataFrame:
     """Run the adherence search and measure its leader on the test side, which it never saw."""
-    scored = table(spark, data_dir, matrix)
+    scored = score_table(spark, data_dir, matrix)
     leader = _search(scored, target, excluded, budget_seconds)[0]
     metrics = evaluation.held_out_metrics(scored, target, leader.model)
     return metrics.select(F.lit(leader.model_id).alias("model_id"), "*")
@@ -112,21 +112,21 @@ def boosting_error_curve(
     spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX
 ) -> DataFrame:
     """Trace each behaviour model's train and test error tree by tree, to see when to stop."""
-    return evaluation.boosting_error_curve(table(spark, data_dir, matrix))
+    return evaluation.boosting_error_curve(score_table(spark, data_dir, matrix))
 
 
 def backtest_predicted_adherence(
     spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX
 ) -> DataFrame:
     """Score held-out patients as if they had no history, beside their observed adherence."""
-    return evaluation.backtest_adherence(table(spark, data_dir, matrix))
+    return evaluation.backtest_adherence(score_table(spark, data_dir, matrix))
 
 
 def cross_validate_score_model(
     spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX, target: str = PRICE_SENSITIVITY
 ) -> DataFrame:
     """Predict a score for every labelled patient with a model that was fitted without them."""
-    predictions = evaluation.cross_validate(table(spark, data_dir, matrix), target)
+    predictions = evaluation.cross_validate(score_table(spark, data_dir, matrix), target)
     return predictions.select("id", "label", "fold", "prediction")
 
 
@@ -134,13 +134,13 @@ def prediction_error_by_segment(
     spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX, target: str = PRICE_SENSITIVITY
 ) -> DataFrame:
     """Break cross-validated errors down by gender, condition, occupation and state."""
-    predictions = evaluation.cross_validate(table(spark, data_dir, matrix), target)
+    predictions = evaluation.cross_validate(score_table(spark, data_dir, matrix), target)
     return evaluation.error_by_segment(predictions)
 
 
 def patient_segments(spark: SparkSession, data_dir: str, matrix: str = PRIOR_MATRIX) -> DataFrame:
     """Cluster patients by their behaviour scores into five segments for outreach."""
-    segmented = segments.patient_segments(table(spark, data_dir, matrix))
+    segmented = segments.patient_segments(score_table(spark, data_dir, matrix))
     return segmented.select("id", *BEHAVIOUR_SCORES, "segment")
 
 

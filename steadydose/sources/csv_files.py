@@ -2,34 +2,30 @@
 
 Spark's CSV reader binds fields by position and applies one header to all files. Deliveries reorder,
 add and omit columns, and every line must be accounted for, so files are read as numbered lines and
-each line is bound by the header of its own file.
+each record is bound by the header of its own file.
 
-Commas separate fields. A field in double quotes may hold commas and doubled quotes, but no line
-end. A backslash is an ordinary character. An empty field, quoted or not, is null.
+Commas separate fields. A field in double quotes may hold commas, doubled quotes and line ends, which
+are read as line feeds. A backslash is an ordinary character. An empty field, quoted or not, is null.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructType
 
 from steadydose.functions.parsing import DECIMAL_FORM, truth_value, whole_number
 from steadydose.operators.joins import lookup_join, skew_join
+from steadydose.operators.ordering import number_rows, with_nearest
 from steadydose.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-MOST_COLUMNS = 10_000
 
 # One field and its comma. Possessive quantifiers keep long fields from exhausting the stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# Whole fields, and then a quoted one that the line does not close.
+_ENDS_IN_QUOTES = r'\A(?:(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -78,6 +74,34 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def join_records(lines: DataFrame) -> DataFrame:
+    """Join each line to those that its quoted fields run on to, under the first line's number.
+
+    Only a line with an odd number of quotes begins or ends such a record. A stray quote inside an
+    unquoted field, or one that no later line closes, begins none. No file goes through one task.
+    """
+    text, order = F.col("line_text"), ["line_no"]
+    odd = lines.where(_has_odd_quotes()).select(
+        "file_name", "line_no", text.rlike(_ENDS_IN_QUOTES).alias("can_open")
+    )
+    odd = number_rows(odd, ["file_name"], order)
+    odd = with_nearest(odd, "file_name", order, F.col("line_no"), "next_odd", after=True)
+    # After a line that cannot open a record, those that can open and close one in turn.
+    place = F.col("group_row_no")
+    odd = with_nearest(odd, "file_name", order, F.when(~F.col("can_open"), place), "closed_at")
+    has_turn = (place - F.zeroifnull("closed_at")) % 2 == 1
+    opens = (F.col("can_open") & has_turn & F.isnotnull("next_odd")).alias("opens")
+    marked = lines.join(odd.select("file_name", "line_no", opens), ["file_name", "line_no"], "left")
+
+    mark = F.when(F.isnotnull("opens"), F.struct("opens", "line_no"))
+    marked = with_nearest(marked, "file_name", order, mark, "before")
+    start = F.when(F.col("before.opens"), F.col("before.line_no"))
+    marked = marked.withColumn("start", start.when(F.col("opens"), F.col("line_no")))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = marked.dropna(subset="start").groupBy("file_name", "start").agg(F.array_join(parts, "\n"))
+    return marked.where(F.isnull("start")).select("file_name", "line_no", "line_text").union(joined)
+
+
 class CsvFiles:
     """A set of CSV files, given as numbered lines. Each file's first line is its header."""
 
@@ -91,32 +115,48 @@ class CsvFiles:
         The rows are written out once, so their measured size decides whether they are broadcast.
         """
         # Headers are nearly always line 1, so this bound lets the scan skip almost all the text.
-        starts = self.lines.groupBy("file_name").agg(F.min("line_no").alias("start"))
-        early = self.lines.where(F.col("line_no") <= starts.agg(F.max("start")).scalar())
+        early = self.lines.where(F.col("line_no") <= self._survey.last_header)
         text = F.regexp_replace(F.min_by("line_text", "line_no"), rf"\A{BYTE_ORDER_MARK}", "")
         headers = early.groupBy("file_name").agg(
             F.min("line_no").alias("header_no"), split_fields(text).alias("names")
         )
         return materialize(headers)
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """The lines, with those that belong to one record joined."""
+        return materialize(join_records(self.lines)) if self._survey.runs_on else self.lines
+
+    @cached_property
+    def _survey(self) -> Row:
+        files = self.lines.groupBy("file_name").agg(
+            F.min("line_no").alias("start"), F.bool_or(_has_odd_quotes()).alias("odd")
+        )
+        return files.agg(F.max("start").alias("last_header"), F.max("odd").alias("runs_on")).first()
+
     def data_lines(self, *from_header: Column) -> DataFrame:
-        """The non-empty lines below the headers, with ``fields`` and their header's ``width``."""
+        """The non-empty records below the headers, with ``fields`` and their header's ``width``."""
         # Splitting before the join keeps Spark from repeating it in every later filter.
-        split = self.lines.withColumn("fields", split_fields(F.col("line_text")))
+        split = self.records.withColumn("fields", split_fields(F.col("line_text")))
         return self._below_headers(split, *from_header)
 
+    def bound(self, names: Sequence[str], header_names: Column | str = "names") -> DataFrame:
+        """The data lines with array ``raw``: the text of each of the named columns."""
+        places = [F.array_position(header_names, name).cast("int") - 1 for name in names]
+        texts = [_field_at(F.col("places")[n]) for n in range(len(names))]
+        return self.data_lines(F.array(*places).alias("places")).withColumn("raw", F.array(*texts))
+
     def rows(self, schema: StructType) -> DataFrame:
         """The typed rows. Unknown columns are dropped; absent and unreadable values are null."""
-        accepted = self._bound(schema).where(~_is_too_long())
-        return accepted.select(*(_typed(field).alias(field.name) for field in schema))
+        accepted = self.bound(schema.names).where(~is_too_long())
+        return accepted.select(*(typed(n, f.dataType).alias(f.name) for n, f in enumerate(schema)))
 
     def rejected_lines(self) -> DataFrame:
-        """The lines with more fields than their header, which cannot be bound to columns."""
+        """The records with more fields than their header, which cannot be bound to columns."""
         line = F.col("line_text")
         # Counting commas is much cheaper than splitting, and already clears most lines.
-        commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-        suspects = self._below_headers(self.lines).where(commas >= F.col("width"))
-        rejected = suspects.withColumn("fields", split_fields(line)).where(_is_too_long())
+        suspects = self._below_headers(self.records).where(_occurrences(",") >= F.col("width"))
+        rejected = suspects.withColumn("fields", split_fields(line)).where(is_too_long())
         return rejected.select("file_name", "line_no", "line_text")
 
     def problems(self, schema: StructType) -> DataFrame:
@@ -130,89 +170,58 @@ class CsvFiles:
             )
             return F.when(occurs, details)
 
-        def bad_value(field: StructField) -> Column:
-            is_lost = _raw(field).isNotNull() & _typed(field).isNull() & ~_is_too_long()
-            return problem(is_lost, field.name, "bad_value", _raw(field))
+        def bad_value(place: int) -> Column:
+            raw, field = F.col("raw")[place], schema[place]
+            is_lost = raw.isNotNull() & typed(place, field.dataType).isNull() & ~is_too_long()
+            return problem(is_lost, field.name, "bad_value", raw)
 
         found = F.array(
-            problem(_is_too_long(), "", "too_many_fields", F.col("line_text")),
+            problem(is_too_long(), "", "too_many_fields", F.col("line_text")),
             problem(F.size("fields") < F.col("width"), "", "too_few_fields", F.col("line_text")),
-            *(bad_value(field) for field in schema if field.dataType != StringType()),
-        )
-        return self._bound(schema).select("file_name", "line_no", F.inline(F.array_compact(found)))
-
-    def inferred_columns(self) -> DataFrame:
-        """Per column of each file: the type that its values imply, its gaps and leading zeros."""
-        return self._column_profiles().select(
-            "file_name",
-            (F.col("position") + 1).alias("column_no"),
-            "column_name",
-            F.coalesce("implied", F.lit("string")).alias("inferred_type"),
-            F.zeroifnull("null_fields").alias("null_fields"),
-            F.zeroifnull("leading_zero_fields").alias("leading_zero_fields"),
-        )
-
-    def inferred_schema(self) -> StructType:
-        """One schema that holds the named columns of all files without loss.
-
-        A column is text if the files disagree about it, or if a number would drop leading zeros.
-        """
-        kind = F.when(F.col("leading_zero_fields") > 0, "string").otherwise(F.col("implied"))
-        widest = (
-            F.when(F.min(kind) == F.max(kind), F.min(kind))
-            .when(F.bool_and(kind.isin("bigint", "double")), "double")
-            .otherwise("string")
+            *(bad_value(n) for n, field in enumerate(schema) if field.dataType != StringType()),
         )
-        columns = (
-            self._column_profiles()
-            .dropna(subset="column_name")
-            .groupBy("column_name")
-            .agg(widest.alias("kind"), F.min(F.struct("file_name", "position")).alias("first_seen"))
-            .orderBy("first_seen")
-            .take(MOST_COLUMNS + 1)
-        )
-        if len(columns) > MOST_COLUMNS:
-            raise ValueError(f"The files name over {MOST_COLUMNS} columns; do they have headers?")
-        return StructType([StructField(c.column_name, DataType.fromDDL(c.kind)) for c in columns])
-
-    def _below_headers(self, lines: DataFrame, *from_header: Column) -> DataFrame:
-        headers = self.headers.select(
-            "file_name", "header_no", F.size("names").alias("width"), *from_header
-        )
-        joined = skew_join(lines.where(F.col("line_text") != ""), headers, "file_name", "inner")
-        return joined.where(F.col("line_no") > F.col("header_no"))
+        lines = self.bound(schema.names)
+        return lines.select("file_name", "line_no", F.inline(F.array_compact(found)))
 
-    def _column_profiles(self) -> DataFrame:
-        """One row per header column. Its ``implied`` type is null if the column has no value."""
-        accepted = self.data_lines().where(~_is_too_long())
+    def values(self) -> DataFrame:
+        """Per record and header ``position``, the ``value`` without spaces around it, or null."""
+        accepted = self.data_lines().where(~is_too_long())
         position = F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("position")
-        values = accepted.select("file_name", "fields", position).select(
+        return accepted.select("file_name", "fields", position).select(
             "file_name", "position", F.trim(_field_at(F.col("position"))).alias("value")
         )
 
+    def inferred_columns(self) -> DataFrame:
+        """Per column of each file: the type that its values imply, its gaps and leading zeros."""
         value = F.col("value")
         integer = F.when(value.rlike(r"\A[+-]?\d+\z"), value.try_cast("bigint"))
         implied = (
-            F.when(F.count(value) == 0, None)
+            F.when(F.count(value) == 0, "string")
             .when(F.count(integer) == F.count(value), "bigint")
             .when(F.bool_and(value.rlike(DECIMAL_FORM)), "double")
             .when(F.bool_and(F.lower(value).isin("true", "false")), "boolean")
-            .otherwise("string")
         )
-        profiles = values.groupBy("file_name", "position").agg(
+        profiles = self.values().groupBy("file_name", "position").agg(
             implied.alias("implied"),
             F.count_if(value.isNull()).alias("null_fields"),
             F.count_if(value.rlike(r"\A0\d+\z")).alias("leading_zero_fields"),
         )
         columns = self.headers.select("file_name", F.posexplode("names").alias("position", "name"))
-        named = columns.withColumn("column_name", F.nullif(F.col("name"), F.lit("")))
-        return named.join(profiles, ["file_name", "position"], "left")
+        return columns.join(profiles, ["file_name", "position"], "left").select(
+            "file_name",
+            (F.col("position") + 1).alias("column_no"),
+            F.nullif(F.col("name"), F.lit("")).alias("column_name"),
+            F.coalesce("implied", F.lit("string")).alias("inferred_type"),
+            F.zeroifnull("null_fields").alias("null_fields"),
+            F.zeroifnull("leading_zero_fields").alias("leading_zero_fields"),
+        )
 
-    def _bound(self, schema: StructType) -> DataFrame:
-        """The data lines with struct ``raw``: the text of each of the schema's columns."""
-        places = [F.array_position("names", name).cast("int") - 1 for name in schema.names]
-        texts = [_field_at(F.col("places")[n]).alias(name) for n, name in enumerate(schema.names)]
-        return self.data_lines(F.array(*places).alias("places")).withColumn("raw", F.struct(*texts))
+    def _below_headers(self, lines: DataFrame, *from_header: Column) -> DataFrame:
+        headers = self.headers.select(
+            "file_name", "header_no", F.size("names").alias("width"), *from_header
+        )
+        joined = skew_join(lines.where(F.col("line_text") != ""), headers, "file_name", "inner")
+        return joined.where(F.col("line_no") > F.col("header_no"))
 
 
 def _field_at(position: Column) -> Column:
@@ -220,17 +229,24 @@ def _field_at(position: Column) -> Column:
     return F.nullif(F.get("fields", position), F.lit(""))
 
 
-def _is_too_long() -> Column:
+def is_too_long() -> Column:
+    """Whether a data line has more fields than its header."""
     return F.size("fields") > F.col("width")
 
 
-def _raw(field: StructField) -> Column:
-    return F.col("raw")[field.name]
+def typed(place: int, data_type: DataType) -> Column:
+    """One of the texts of a bound line as a value of this type, or null if it is none."""
+    raw = F.col("raw")[place]
+    if isinstance(data_type, IntegralType):
+        return whole_number(raw, data_type)
+    if isinstance(data_type, BooleanType):
+        return truth_value(raw)
+    return raw.try_cast(data_type)
+
+
+def _occurrences(character: str) -> Column:
+    return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(character)))
 
 
-def _typed(field: StructField) -> Column:
-    if isinstance(field.dataType, IntegralType):
-        return whole_number(_raw(field), field.dataType)
-    if isinstance(field.dataType, BooleanType):
-        return truth_value(_raw(field))
-    return _raw(field).try_cast(field.dataType)
+def _has_odd_quotes() -> Column:
+    return _occurrences('"') % 2 == 1

@@ -12,13 +12,14 @@ from steadydose.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a zone with daylight saving time, on which no result may depend."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("homes")),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -1,12 +1,16 @@
 """The command line runs every kind of job with its settings."""
 
+import shutil
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from steadydose.catalog import jobs
 from steadydose.cli import build_parser, main
 from steadydose.plans import scoring
+from steadydose.plans.common import home
+from steadydose.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
 
@@ -24,7 +28,8 @@ def test_settings_are_read_by_their_kind():
     search = parse("search_adherence_model d --excluded id name --budget-seconds 1.5".split())
     assert (search.excluded, search.budget_seconds) == (["id", "name"], 1.5)
     before = datetime.now()
-    assert before <= parse("patient_matrix d --as-of now".split()).as_of <= datetime.now()
+    for command in ("patient_matrix d --as-of now", "patient_matrix d"):
+        assert before <= parse(command.split()).as_of <= datetime.now()
 
 
 def test_a_result_can_be_written(spark, small_dir, tmp_path):
@@ -42,3 +47,28 @@ def test_loaded_and_scored_tables_can_be_queried(spark, small_dir, tmp_path, cap
     parameters = '{"word": "agreed"}'
     main(["adhoc_sql", str(tmp_path), "--statement", statement, "--parameters", parameters])
     assert capsys.readouterr().out.count("agreed") == 2
+
+
+def test_strict_times_stop_the_run_before_scoring(spark, small_dir, tmp_path):
+    with pytest.raises(PySparkException, match="Unreadable event time"):
+        main(["csv_to_predictions", small_dir, "--destination", str(tmp_path), "--strict-times"])
+    stored = Warehouse(spark, str(tmp_path)).tables()
+    assert "activity_log" in stored and "patient_matrix" not in stored
+
+
+@pytest.mark.slow
+def test_files_lead_to_predictions_without_any_option(spark, small_dir, tmp_path, caplog):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("patient_csv", "activity_csv", "income_csv", "new_patients"):
+        shutil.copy(f"{small_dir}/{name}.parquet", inbox)
+    main(["csv_to_predictions", str(inbox), "--result", str(tmp_path / "chain")])
+    main(["predict_all_scores", str(inbox), "--result", str(tmp_path / "later")])
+
+    warehouse = Warehouse(spark, home(spark, str(inbox)).path)
+    assert warehouse.folder.path in caplog.text
+    chain, later = (spark.read.parquet(str(tmp_path / name)) for name in ("chain", "later"))
+    assert_same_rows(warehouse.read("new_patient_scores"), later)
+    assert_same_rows(chain.drop("matrix_rows", "scored_rows"), later.select(*chain.columns[:-2]))
+    matrix = warehouse.read("patient_matrix")
+    assert chain.first()[-2:] == (matrix.count(), matrix.dropna(subset="adherence_score").count())

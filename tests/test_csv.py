@@ -1,6 +1,7 @@
 """Loading and exporting real CSV files. The people in them are made up."""
 
 import csv
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -38,23 +39,93 @@ def test_a_missing_delivery_is_not_loaded_as_an_empty_table(spark, tmp_path, fil
         loading.ingest_patients(spark, str(tmp_path), files=files)
 
 
+def scan(spark, folder: Path, *contents: str):
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_text(content)
+    scanned = loading.csv_scan(spark, str(folder), "*.csv")
+    return scanned.orderBy("_file_name", "_line_no").drop("_file_name", "_line_no")
+
+
 def test_a_scan_infers_types_that_lose_nothing(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("n,dose,zip,ok,note,blank\n1,2,00501,True,3,\n")
-    (tmp_path / "b.csv").write_text("dose,n,note,zip,\n2.5,,true,90210,x\n")
-    scanned = loading.csv_scan(spark, str(tmp_path), "*.csv")
+    first, second = "n,dose,zip,ok,note,blank\n1,2,00501,True,3,\n", "dose,n,note,zip,\n"
+    scanned = scan(spark, tmp_path, first, second + "2.5,,true,90210,x\n").drop("_corrupt_record")
     assert scanned.schema.simpleString() == (
-        "struct<n:bigint,dose:double,zip:string,ok:boolean,note:string,blank:string>"
+        "struct<n:bigint,dose:double,zip:string,ok:boolean,note:string,blank:string,_c4:string>"
     )
-    assert set(scanned.collect()) == {
-        (1, 2.0, "00501", True, "3", None),
-        (None, 2.5, "90210", None, "true", None),
-    }
+    assert scanned.collect() == [
+        (1, 2.0, "00501", True, "3", None, None),
+        (None, 2.5, "90210", None, "true", None, "x"),
+    ]
+
+
+def test_a_scan_keeps_every_digit(spark, tmp_path):
+    long, endless = 10**22, 10**40
+    lines = [
+        "id,long,zip,fine,endless,flag",
+        f"90071992547409931,{long + 1},00501.0,0.12345678901234567,{endless},TRUE",
+        f"90071992547409933,{long + 2},-7,1,1,0",
+        "30.0,+30,,,,",
+    ]
+    assert scan(spark, tmp_path, "\n".join(lines)).drop("_corrupt_record").collect() == [
+        (90071992547409931, long + 1, "00501.0", Decimal("0.12345678901234567"), f"{endless}", True),
+        (90071992547409933, long + 2, "-7", 1, "1", False),
+        (30, 30, None, None, None, None),
+    ]
+
+
+def test_a_scan_tells_similar_names_apart_and_reports_long_records(spark, tmp_path):
+    scanned = scan(spark, tmp_path, "Name,a.b (`x`)\nA,1\n1,2,3\n", "name,name\nB,C\n")
+    assert scanned.columns == ["Name", "a.b (`x`)", "name_2", "name_c1", "_corrupt_record"]
+    assert scanned.collect() == [
+        ("A", 1, None, None, None),
+        (None, None, None, None, "1,2,3"),
+        (None, None, "B", "C", None),
+    ]
+
+
+def test_fields_may_span_lines_but_a_stray_quote_joins_none(spark, tmp_path):
+    content = 'id,a,b\n1,5\'11" tall,x\n2,"one\n\nid,a,b\n""two""","\n"\n3,"a,\n",y\n4,"open\n5,z,z\n'
+    assert scan(spark, tmp_path, content).select("id", "a", "b").collect() == [
+        (1, "5'11\" tall", "x"),
+        (2, 'one\n\nid,a,b\n"two"', "\n"),
+        (3, "a,\n", "y"),
+        (4, '"open', None),
+        (5, "z", "z"),
+    ]
+
+
+def test_a_scan_of_the_pharmacy_files_equals_a_plain_reader(spark, sample_dir):
+    scanned = {(r["_file_name"], r["_line_no"]): r for r in records(loading.csv_scan(spark, sample_dir))}
+    lines = "list(line_text || chr(10) ORDER BY line_no) AS lines"
+    files = run_sql(sample_dir, f"SELECT file_name, {lines} FROM pharmacy_csv GROUP BY ALL")
+    for name, lines in (file.values() for file in files.to_pylist()):
+        reader = csv.reader([lines[0].lstrip("\ufeff"), *lines[1:]])
+        header, line_no = next(reader), 2
+        for fields in reader:
+            row = scanned.pop((name, line_no)) if fields else {}
+            if len(fields) > len(header):
+                assert row["_corrupt_record"] + "\n" == "".join(lines[line_no - 1 : reader.line_num])
+            else:
+                for column, text in zip(header, fields):
+                    alike = [v for n, v in row.items() if n in (column, f"{column}_2", f"{column}_3")]
+                    assert any(is_reading_of(value, text) for value in alike), (name, column, text)
+            line_no = reader.line_num + 1
+    assert not scanned
+
+
+def is_reading_of(value, text: str) -> bool:
+    if value is None or isinstance(value, str):
+        return (value or "") == text
+    if isinstance(value, bool):
+        return text.strip().lower() in (("true", "1") if value else ("false", "0"))
+    return Decimal(str(value)) == Decimal(text)
 
 
 def test_a_scan_reads_the_text_that_a_load_stores(spark, sample_dir):
     texts = ["name", "address_line2", "county", "zip_code", "phone"]
+    scanned = loading.csv_scan(spark, sample_dir, loading.PATIENT_FILES)
     assert_same_rows(
-        loading.csv_scan(spark, sample_dir).select(*texts),
+        scanned.where("_corrupt_record IS NULL").select(*texts),
         loading.ingest_patients(spark, sample_dir).select(*texts),
     )
 
@@ -110,3 +181,5 @@ def test_an_export_reads_back_and_replaces_the_earlier_one(spark, tmp_path):
     assert len(files) == 3
     assert found == texts
     assert exported_records(spark, str(tmp_path)).count() == len(texts)
+    scanned = loading.csv_scan(spark, current_export(spark, str(tmp_path)), "*.csv").orderBy("n")
+    assert [row.text or "" for row in scanned.collect()] == [t.replace("\r", "") for t in texts]
