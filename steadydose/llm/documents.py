@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has at most this many words of 64 bits, so it is always safe to broadcast.
+FILTER_WORDS = 1 << 20
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty and bytes that are not UTF-8 as replacement characters."""
@@ -32,6 +35,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), whole_text().alias("text"))
 
 
+def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` joined to ``wanted`` on ``key``, without shuffling the rows that are not wanted."""
+    return _sieve(rows, wanted, "semi").join(wanted.hint("merge"), "key")
+
+
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``key`` in ``keys``."""
     kept = _wrapped(docs).join(keys.select("key"), "key", "semi")
@@ -46,3 +54,16 @@ def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The caller's columns inside one struct, where their names cannot clash with ours."""
     return docs.select(row_key(), F.struct("*").alias("row"))
+
+
+def _sieve(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows whose key may be in ``keys`` (``semi``), or surely is not (``anti``).
+
+    A bitmap of hashed keys decides this where the rows are read. It has a fixed greatest size, and
+    merely lets more rows pass as it fills up.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), FILTER_WORDS)
+    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
