@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from steadydose.session import shuffle_partitions
 from steadydose.sources.scratch import materialize
 
-# A key with about this many rows is spread over several tasks. The setting overrides the default.
+# A key is hot, and spread over several tasks, if it has about this many rows and would also fill
+# this share of an average task. The setting overrides the first; the second bounds their number.
 HOT_KEY_SETTING = "spark.steadydose.hotKeyRows"
 HOT_KEY_ROWS = 100_000
+HOT_TASK_SHARE = 0.25
 
-# The largest keys are salted; any beyond this number are left to Spark's adaptive skew handling.
-MOST_SALTED_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
@@ -37,8 +37,16 @@ def skew_join(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = [] if fits_broadcast(other) else _hot_key_hashes(rows, keys)
-    joined = _salted_join(rows, other, keys, how, hot) if hot else rows.join(other, keys, how)
+    left, right, salts = _salted(rows, other, keys, "_salt")
+    joined = left.join(right, keys + salts, how).drop(*salts)
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+
+
+def many_to_many_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`skew_join` in which either side may have hot keys."""
+    left, right, salts = _salted(rows, other, [key], "_salt")
+    right, left, other_salts = _salted(right, left, [key], "_other_salt")
+    joined = left.join(right, [key, *salts, *other_salts]).drop(*salts, *other_salts)
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
@@ -58,17 +66,21 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sample = rows.select(*keys).sample(fraction, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    largest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row.key_hash for row in largest.take(MOST_SALTED_KEYS)]
+    per_task = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    least = F.greatest(F.lit(hot_rows * fraction), per_task * HOT_TASK_SHARE)
+    return [row.key_hash for row in counts.where(F.col("count") >= least).collect()]
 
 
-def _salted_join(
-    rows: DataFrame, other: DataFrame, keys: list[str], how: str, hot: list[int]
-) -> DataFrame:
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: list[str], name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with a salt column ``name`` if ``rows`` need one, and the names of added columns."""
+    hot = [] if fits_broadcast(other) else _hot_key_hashes(rows, keys)
+    if not hot:
+        return rows, other, []
     salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType) for k in keys)).isin(hot)
     # The input partition as salt separates even identical rows, and a retried task repeats it.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_other = other.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(salted_other, [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn(name, salt), other.withColumn(name, every_salt), [name]

@@ -15,7 +15,7 @@ from steadydose.functions import scores
 from steadydose.functions.numeric import flag
 from steadydose.functions.temporal import Moment, moment
 from steadydose.operators.activity import event_features, lateness, of_patients
-from steadydose.operators.joins import skew_join
+from steadydose.operators.joins import many_to_many_join, skew_join
 from steadydose.schemas import (
     ADHERENCE,
     AWARENESS,
@@ -26,6 +26,7 @@ from steadydose.schemas import (
     PRICE_SENSITIVITY,
     REFILL_REMINDER,
 )
+from steadydose.sources.scratch import materialize
 
 # Each additive total and the event feature that it sums.
 SUMMED_FEATURES = {
@@ -117,7 +118,7 @@ def patient_event_measures(patients: DataFrame, events: DataFrame, as_of: Moment
     register = patients.select("id", "state", scores.grade_number().alias("grade_number"))
     measured = skew_join(register, measures, "id", "inner").withColumnRenamed("id", "patient_id")
     event_ids = events.select("patient_id", F.col("id").alias("event_id"))
-    return skew_join(event_ids, measured, "patient_id", "inner")
+    return many_to_many_join(event_ids, materialize(measured), "patient_id")
 
 
 def score_history(patients: DataFrame, events: DataFrame, dates: Sequence[date]) -> DataFrame:

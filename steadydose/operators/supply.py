@@ -6,7 +6,9 @@ excess, at any fill so far, of the days elapsed over the days supplied. Fills ar
 first, so every window here holds at most one row per calendar day.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadydose.functions.numeric import flag, points
@@ -20,23 +22,28 @@ ADHERENT_PROPORTION = 0.8
 
 def days_covered(events: DataFrame, as_of: Moment) -> DataFrame:
     """Per patient with a fill: the days supplied and covered, and the longest gap."""
-    period = F.max("elapsed")
-    covered = period - F.max("uncovered")
-    by_patient = _stretches(events, as_of).groupBy("patient_id")
-    return by_patient.agg(
-        F.min("day").alias("first_fill_date"),
-        period.alias("period_days"),
-        F.sum("supply").alias("supplied_days"),
-        covered.alias("covered_days"),
-        (covered / period).alias("proportion_covered"),
-        F.max("gap").alias("longest_gap_days"),
-    )
+    return _coverage(fills(events), as_of, ["patient_id"])
+
+
+def days_covered_by_medicine(events: DataFrame, medicines: DataFrame, as_of: Moment) -> DataFrame:
+    """:func:`days_covered` for each medicine of a patient, so that one cannot cover for another.
+
+    A fill supplies every distinct code that ``medicines`` lists for its ``event_id``. Fills without
+    any code count as one medicine, whose code is null.
+    """
+    codes = medicines.select(F.col("event_id").alias("id"), "medicine_code").dropna().distinct()
+    return _coverage(fills(events).join(codes, "id", "left"), as_of, ["patient_id", "medicine_code"])
+
+
+def adherence_by_medicine(coverage: DataFrame) -> DataFrame:
+    """The result of :func:`days_covered_by_medicine`, averaged over each medicine's patients."""
+    return coverage.groupBy("medicine_code").agg(*_adherence_measures())
 
 
 def refills_due(events: DataFrame, as_of: Moment, within_days: int) -> DataFrame:
     """The patients who still have medicine at ``as_of``, but for ``within_days`` at most."""
     stock = F.sum("supply") - F.max("elapsed") + F.max("uncovered")
-    by_patient = _stretches(events, as_of).groupBy("patient_id")
+    by_patient = _stretches(fills(events), as_of).groupBy("patient_id")
     stocks = by_patient.agg(F.max("day").alias("last_fill_date"), stock.alias("stock"))
     in_hand = F.col("stock").cast("int")
     return stocks.where(F.col("stock").between(1, within_days)).select(
@@ -56,7 +63,7 @@ def persistence_curve(events: DataFrame, as_of: Moment, grace_days: int) -> Data
     """
     stop = F.min(F.when(F.col("gap") > grace_days, F.col("elapsed") - F.col("gap")))
     watched = F.coalesce(stop, F.max("elapsed") - grace_days - 1).alias("days_on_therapy")
-    by_patient = _stretches(events, as_of).groupBy("patient_id")
+    by_patient = _stretches(fills(events), as_of).groupBy("patient_id")
     courses = by_patient.agg(watched, stop.isNotNull().alias("has_stopped"))
     lengths = courses.groupBy("days_on_therapy").agg(
         F.count("*").alias("patients"), F.count_if("has_stopped").alias("stopped")
@@ -74,30 +81,48 @@ def coverage_by_score(matrix: DataFrame, coverage: DataFrame, band_points: int =
     """
     known = matrix.where(F.col("id").isNotNull())
     per_id = known.groupBy(F.col("id").alias("patient_id")).agg(F.max(ADHERENCE).alias("score"))
-    score, covered = points(F.col("score")), F.col("proportion_covered")
+    score = points(F.col("score"))
     band = (score - F.pmod(score, F.lit(band_points))).alias("from_points")
-    bands = per_id.dropna().join(coverage, "patient_id").groupBy(band)
-    return bands.agg(
+    return per_id.dropna().join(coverage, "patient_id").groupBy(band).agg(*_adherence_measures())
+
+
+def _adherence_measures() -> list[Column]:
+    covered = F.col("proportion_covered")
+    return [
         F.count("*").alias("patients"),
         F.avg(covered).alias("mean_proportion_covered"),
         F.avg(flag(covered >= ADHERENT_PROPORTION)).alias("adherent_share"),
+    ]
+
+
+def _coverage(filled: DataFrame, as_of: Moment, course: Sequence[str]) -> DataFrame:
+    period = F.max("elapsed")
+    covered = period - F.max("uncovered")
+    return _stretches(filled, as_of, course).groupBy(*course).agg(
+        F.min("day").alias("first_fill_date"),
+        period.alias("period_days"),
+        F.sum("supply").alias("supplied_days"),
+        covered.alias("covered_days"),
+        (covered / period).alias("proportion_covered"),
+        F.max("gap").alias("longest_gap_days"),
     )
 
 
-def _stretches(events: DataFrame, as_of: Moment) -> DataFrame:
-    """One row per patient and ``day`` with fills, for the stretch up to their next such day.
+def _stretches(
+    filled: DataFrame, as_of: Moment, course: Sequence[str] = ("patient_id",)
+) -> DataFrame:
+    """One row per ``course`` of therapy and ``day`` with fills, for the stretch up to the next.
 
     ``elapsed`` and ``uncovered`` count days from the first fill to the end of the stretch, and
     ``gap`` is the run of uncovered days with which the stretch ends.
     """
     end = moment(as_of).cast("date")
     daily = (
-        fills(events)
-        .groupBy("patient_id", F.col("event_time").cast("date").alias("day"))
+        filled.groupBy(*course, F.col("event_time").cast("date").alias("day"))
         .agg(F.sum("supply_days").alias("supply"))
         .where(F.col("day") < end)
     )
-    so_far = Window.partitionBy("patient_id").orderBy("day")
+    so_far = Window.partitionBy(*course).orderBy("day")
     elapsed = F.datediff(F.coalesce(F.lead("day").over(so_far), end), F.min("day").over(so_far))
     return (
         daily.withColumn("elapsed", elapsed.cast("bigint"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from steadydose.functions.temporal import Moment
 from steadydose.operators import engagement, refills, scoring, sketches, supply
 from steadydose.plans.common import AS_OF, table, tables
-from steadydose.schemas import EVENTS, INCOME_BANDS, PATIENTS
+from steadydose.schemas import EVENTS, INCOME_BANDS, PATIENTS, REFILL_MEDICINES
 
 
 def reminder_response_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,18 @@ def days_covered(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> D
     return supply.days_covered(table(spark, data_dir, EVENTS), as_of)
 
 
+def days_covered_by_medicine(
+    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF
+) -> DataFrame:
+    """Measure days covered for each of a patient's medicines, so that none hides a gap in another."""
+    return supply.days_covered_by_medicine(*tables(spark, data_dir, EVENTS, REFILL_MEDICINES), as_of)
+
+
+def adherence_by_medicine(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Show which medicines patients keep in hand, and which they let run out."""
+    return supply.adherence_by_medicine(days_covered_by_medicine(spark, data_dir, as_of))
+
+
 def refills_due(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, within_days: int = 7
 ) -> DataFrame:

@@ -100,6 +100,36 @@ SELECT patient_id, min(day) AS first_fill_date, count(*) AS period_days,
 FROM calendar
 GROUP BY patient_id"""
 
+DAYS_COVERED_BY_MEDICINE = f"""
+WITH RECURSIVE codes AS (
+    SELECT DISTINCT event_id, medicine_code FROM refill_medicines WHERE medicine_code IS NOT NULL
+), daily AS MATERIALIZED (
+    SELECT patient_id, medicine_code, event_time::DATE AS day, sum(supply_days)::BIGINT AS supply
+    FROM {_FILLS} LEFT JOIN codes ON event_id = id
+    WHERE event_time < {AS_OF} GROUP BY ALL
+), calendar AS (
+    SELECT patient_id, medicine_code, min(day) AS day, arg_min(supply, day) AS supply,
+           arg_min(supply, day) AS stock, 0::BIGINT AS gap
+    FROM daily GROUP BY 1, 2
+    UNION ALL
+    SELECT c.patient_id, c.medicine_code, c.day + 1, coalesce(d.supply, 0),
+           greatest(c.stock - 1, 0) + coalesce(d.supply, 0) AS in_hand,
+           if(in_hand > 0, 0, c.gap + 1)
+    FROM calendar c LEFT JOIN daily d ON d.patient_id = c.patient_id AND d.day = c.day + 1
+        AND d.medicine_code IS NOT DISTINCT FROM c.medicine_code
+    WHERE c.day + 1 < {AS_OF})
+SELECT patient_id, medicine_code, min(day) AS first_fill_date, count(*) AS period_days,
+       sum(supply)::BIGINT AS supplied_days, {tally("stock > 0")} AS covered_days,
+       covered_days / period_days AS proportion_covered, max(gap) AS longest_gap_days
+FROM calendar
+GROUP BY 1, 2"""
+
+ADHERENCE_BY_MEDICINE = f"""
+SELECT medicine_code, count(*) AS patients, avg(proportion_covered) AS mean_proportion_covered,
+       avg((covered_days * 5 >= period_days * 4)::INT) AS adherent_share
+FROM ({DAYS_COVERED_BY_MEDICINE})
+GROUP BY medicine_code"""
+
 REFILLS_DUE = f"""{_CALENDAR}
 SELECT patient_id, max(day) FILTER (WHERE supply > 0) AS last_fill_date,
        (arg_max(stock, day) - 1)::INT AS days_in_hand, max(day) + days_in_hand AS last_covered_date

@@ -21,6 +21,7 @@ NEW_PATIENTS = "new_patients"
 EXPLAIN_REQUESTS = "explain_requests"
 EVENT_DELIVERIES = "activity_batches"
 PATIENT_UPDATES = "patient_updates"
+REFILL_MEDICINES = "refill_medicines"
 
 PATIENT_SCHEMA = (
     StructType()

@@ -139,6 +139,14 @@ def write_awkward_tables(folder: Path, seed: int, events: int = 900) -> None:
     ):
         write_table(folder, name, _csv_lines(draw, rows, schema) if rows else [], LINE_SCHEMA)
 
+    event_ids, codes = [None, "N1", *(event["id"] for event in log)], [None, "", "MX1", "mx1", "MX2"]
+    medicines = [
+        {"record_no": n, "event_id": draw.choice(event_ids), "medicine_code": draw.choice(codes)}
+        for n in range(2 * events)
+    ]
+    schema = StructType.fromDDL("record_no bigint, event_id string, medicine_code string")
+    write_table(folder, "refill_medicines", medicines, schema)
+
 
 def _patient(draw: random.Random) -> dict:
     return {name: draw.choice(values) for name, values in PATIENT_VALUES.items()}
