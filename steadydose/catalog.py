@@ -1,7 +1,8 @@
 """The list of all jobs, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,11 +23,11 @@ Job = Callable[..., DataFrame]
 MODULES = (loading, quality, scoring, storage, population, behaviour, training, prediction, streams)
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function of the modules in :mod:`steadydose.plans`."""
+def jobs(modules: Iterable[ModuleType] = MODULES) -> dict[str, Job]:
+    """Every public function of some modules, by default those in :mod:`steadydose.plans`."""
     return {
         name: job
-        for module in MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

@@ -25,11 +25,11 @@ SETTING_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser whose help texts and defaults come from the jobs themselves."""
     parser = argparse.ArgumentParser("steadydose", description="Medication-adherence analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder that holds the tables or files to read")
@@ -41,13 +41,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then write its result or show the first rows of it."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the ``offered`` jobs, then write its result or show the first rows of it."""
+    options = build_parser(offered).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("steadydose").setLevel(logging.INFO)
 
-    job = jobs()[options.job]
+    job = (offered or jobs())[options.job]
     settings = {setting.name: getattr(options, setting.name) for setting in _settings(job)}
     spark = build_session(options.master)
     # One command's tables and models must be there for the next, so none go to a scratch folder.
