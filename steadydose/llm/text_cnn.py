@@ -8,7 +8,7 @@ response anywhere in the text. A few words therefore count as much in a book as
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import cycle, islice, pairwise
 from string import ascii_lowercase, digits
 
 import numpy as np
@@ -18,6 +18,9 @@ import pyarrow.compute as pc
 from steadydose.llm.learning import Adam, Weights, random_weights, sigmoid
 from steadydose.llm.words import Words, byte_set, hash_bytes, members_of
 
+# The numbers of the texts with label 0, and of those with label 1.
+Classes = list[np.ndarray]
+
 AFFIX_BYTES = 4
 WORDS_PER_PASS = 1 << 15
 
@@ -25,7 +28,7 @@ _WORD_BYTES = byte_set((ascii_lowercase + digits).encode() + bytes(range(0x80, 0
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]+"
 _PADDING = 0
 
-# For the starting values: the standard deviations that are still chance, the texts with label 0
+# For the counted dimension: the standard deviations that are still chance, the texts with label 0
 # that every word is assumed to be in, the chance of label 1 without a cause, and the EM steps.
 _CHANCE = 3.0
 _DOUBT = 2.0
@@ -47,6 +50,7 @@ class CnnSettings:
     embedding_rate: float = 0.05
     word_dropout: float = 0.2
     label_noise: float = 0.5
+    folds: int = 5
     seed: int = 0
 
 
@@ -87,16 +91,39 @@ class TextCnn:
         return self._read_out(pooled.astype(np.float64))[1]
 
     def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
-        """Learn from encoded texts. Without both labels there is only their share to learn."""
-        classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-        if not all(map(len, classes)):
+        """Learn from encoded texts. Without two of each label there is only their share to learn.
+
+        The first dimension of the vectors is not learned but counted. While the network learns from
+        one fold, it is counted from the others, so the network sees how far it holds for new texts.
+        """
+        settings, classes = self.settings, [np.flatnonzero(labels == label) for label in (0, 1)]
+        count = min(settings.folds, *map(len, classes))
+        if count < 2:
             self.weights["output_bias"][0] = np.log((len(classes[1]) + 0.5) / (len(classes[0]) + 1))
             return
 
+        rows = len(self.embeddings)
+        folds = [[members[fold::count] for members in classes] for fold in range(count)]
+        counts = [_holders(texts, fold, rows) for fold in folds]
+        total = sum(counts)
+        without = [
+            _evidence(texts, list(map(np.setdiff1d, classes, fold)), total - own)
+            for fold, own in zip(folds, counts)
+        ]
+        self._descend(texts, labels, folds, without)
+        self.embeddings[:, 0] = _evidence(texts, classes, total)
+
+    def _descend(
+        self,
+        texts: Sequence[np.ndarray],
+        labels: np.ndarray,
+        folds: list[Classes],
+        evidence: list[np.ndarray],
+    ) -> None:
         settings = self.settings
-        self.embeddings[:, 0] = _evidence(texts, classes, len(self.embeddings))
         optimiser = Adam(self.weights, settings.rate, settings.steps)
-        for _ in range(settings.steps):
+        for classes, counted in islice(cycle(zip(folds, evidence)), settings.steps):
+            self.embeddings[:, 0] = counted
             batch = np.concatenate([self._rng.choice(c, settings.batch_size // 2) for c in classes])
             windows = np.stack([self._peak_windows(texts[number]) for number in batch], axis=1)
             gradients, word_gradients = self.gradients(windows, labels[batch])
@@ -153,19 +180,25 @@ class TextCnn:
         return hidden, sigmoid(hidden @ self.weights["output"] + self.weights["output_bias"])
 
 
-def _evidence(texts: Sequence[np.ndarray], classes: list[np.ndarray], rows: int) -> np.ndarray:
+def _holders(texts: Sequence[np.ndarray], classes: Classes, rows: int) -> np.ndarray:
+    """How many texts of each label have each table row."""
+    counts = np.zeros((2, rows), np.float32)
+    for label, members in enumerate(classes):
+        for number in members:
+            counts[label, texts[number]] += 1
+    return counts
+
+
+def _evidence(texts: Sequence[np.ndarray], classes: Classes, counts: np.ndarray) -> np.ndarray:
     """How surely each table row brings about label 1, from 0 to 1.
 
-    Max pooling teaches only a few words per text and step. Starting one dimension from counts
+    Max pooling teaches only a few words per text and step. Taking one dimension from counts
     points the filters at the telling words, even if there are few examples. A G-test picks the rows
     that are commoner under label 1. They then compete for the texts in a noisy-or model, so a word
     earns nothing by merely standing beside a telling one.
     """
-    counts = np.zeros((2, rows), np.float32)
-    for label, members in enumerate(classes):
-        for number in members:
-            counts[label, texts[number]] += 1
-    expected = np.outer([len(members) / len(texts) for members in classes], counts.sum(axis=0))
+    sizes = np.float32(list(map(len, classes)))
+    expected = np.outer(sizes / sizes.sum(), counts.sum(axis=0))
     g = 2 * (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=0)
     is_telling = (g > _CHANCE**2) & (counts[1] > expected[1])
 
@@ -175,5 +208,5 @@ def _evidence(texts: Sequence[np.ndarray], classes: list[np.ndarray], rows: int)
     causes = is_telling * counts[1] / holders
     for _ in range(_COMPETITIONS):
         unexplained = np.exp(np.bincount(text, np.log1p(-causes[row]))) * (1 - _LEAK)
-        causes = np.bincount(row, causes[row] / (1 - unexplained[text]), rows) / holders
-    return causes
+        causes = np.bincount(row, causes[row] / (1 - unexplained[text]), len(holders)) / holders
+    return causes.astype(np.float32)
