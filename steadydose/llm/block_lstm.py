@@ -91,8 +91,8 @@ class BlockLabeller:
         """Learn from pages whose ``labels`` say which blocks are main text."""
         seen = Counter(mark for page in pages for mark in set().union(*(b.path for b in page)))
         model = cls(sorted(m for m, n in seen.items() if n >= LEAST_PAGES_PER_MARK), settings)
-        cuts = [*range(0, len(pages), settings.batch_pages), len(pages)]
-        batches = [(model.encode(pages[a:b]), np.concatenate(labels[a:b])) for a, b in pairwise(cuts)]
+        cuts = pairwise([*range(0, len(pages), settings.batch_pages), len(pages)])
+        batches = [(model.encode(pages[a:b]), np.concatenate(labels[a:b])) for a, b in cuts]
 
         rng = np.random.default_rng(settings.seed)
         optimiser = Adam(model.weights, settings.rate, settings.epochs * len(batches))
@@ -113,7 +113,7 @@ class BlockLabeller:
     def encode(self, pages: Sequence[Page]) -> Encoded:
         """Pages as arrays. Every path has row 0, and every block at least one word."""
         texts, paths, shapes = zip(*chain.from_iterable(pages))
-        rows = {path: [0, *sorted(filter(None, map(self._mark_rows.get, path)))] for path in {*paths}}
+        rows = {p: sorted({0, *(self._mark_rows.get(mark, 0) for mark in p)}) for p in set(paths)}
         marks = [rows[path] for path in paths]
         words = Words.of(pc.utf8_lower(pa.array(texts, pa.large_string())))
         return Encoded(
@@ -185,7 +185,8 @@ class BlockLabeller:
             cells[:, now] = admit * news + (forget * cells[:, before] if number else 0)
             states[:, now] = emit * np.tanh(cells[:, now])
 
-        logits = _in_page_order(states @ weights["output"] + inputs @ weights["direct"], order)[:, 0]
+        votes = states @ weights["output"] + inputs @ weights["direct"]
+        logits = _in_page_order(votes, order)[:, 0]
         return sigmoid(logits), _Trace(order, steps, inputs, gates, cells, states)
 
 

@@ -68,8 +68,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows in which :func:`find_contamination`, given ``settings``, finds nothing."""
-    found = find_contamination(docs, benchmark, **settings)
-    return drop_rows(docs, materialize(found.where("contaminated").select("key")))
+    return drop_rows(docs, find_contamination(docs, benchmark, **settings).where("contaminated"))
 
 
 def benchmark_windows(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:

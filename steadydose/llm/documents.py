@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from steadydose.sources.scratch import materialize
+
 # A key filter has at most this many words of 64 bits, so it is always safe to broadcast.
 FILTER_WORDS = 1 << 20
 
@@ -40,15 +42,22 @@ def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return _sieve(rows, wanted, "semi").join(wanted.hint("merge"), "key")
 
 
-def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key`` in ``keys``."""
-    kept = _wrapped(docs).join(keys.select("key"), "key", "semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is not in ``keys``. Most of them are not shuffled."""
+    rows, keys = _wrapped(docs), materialize(keys.select("key"))
+    cleared = _sieve(rows, keys, "semi").join(keys.hint("merge"), "key", "anti")
+    return _sieve(rows, keys, "anti").union(cleared).select("row.*")
 
 
-def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not in ``keys``."""
-    return _wrapped(docs).join(keys.select("key"), "key", "anti").select("row.*")
+def keep_chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are ``kept`` in ``decisions``, which has a row for each of them.
+
+    Rows with one ``key`` cannot be told apart, so if just one of them is kept, any one stays.
+    """
+    by_key = decisions.groupBy("key").agg(F.max("kept").alias("one"), F.min("kept").alias("each"))
+    thinned = materialize(by_key.where(~F.col("each")))
+    repeated = fetch(_wrapped(docs), thinned.where("one")).dropDuplicates(["key"])
+    return drop_rows(docs, thinned).union(repeated.select("row.*"))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

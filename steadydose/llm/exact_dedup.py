@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
-from steadydose.llm.documents import keep_once, keyed_texts
+from steadydose.llm.documents import keep_chosen, keyed_texts
 from steadydose.operators.joins import lookup_join
 from steadydose.sources.scratch import materialize
 
@@ -81,7 +81,7 @@ def find_exact_copies(docs: DataFrame, fingerprint: Fingerprint = Fingerprint())
 
 def drop_exact_copies(docs: DataFrame, fingerprint: Fingerprint = Fingerprint()) -> DataFrame:
     """The rows that :func:`find_exact_copies` keeps."""
-    return keep_once(docs, find_exact_copies(docs, fingerprint).where("kept"))
+    return keep_chosen(docs, find_exact_copies(docs, fingerprint))
 
 
 def fingerprints(docs: DataFrame, fingerprint: Fingerprint = Fingerprint()) -> DataFrame:

@@ -38,7 +38,8 @@ def train_block_labeller(
     """
     small = pages.where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)
     sample = small.orderBy(F.xxhash64("page_id", "html")).limit(sample_pages)
-    blocks = (b for (html,) in sample.select(whole_text("html")).collect() for b in page_blocks(html))
+    htmls = sample.select(whole_text("html")).collect()
+    blocks = (block for (html,) in htmls for block in page_blocks(html))
     prose = sorted({block.text for block in blocks if not block.shape.link_share})
 
     composer = PageComposer(prose, settings.seed)
@@ -64,7 +65,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None) -
 
     def extract(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            yield batch["page_id"], batch["url"], main_texts(batch["text"].to_pylist(), shared.value)
+            texts = main_texts(batch["text"].to_pylist(), shared.value)
+            yield batch["page_id"], batch["url"], texts
 
     rows = pages.select("page_id", "url", whole_text("html").alias("text"))
     return map_batches(rows, extract, rows.schema)

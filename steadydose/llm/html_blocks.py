@@ -8,7 +8,7 @@ from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# HTML elements that begin a new block, that have no content, and whose content is not shown as text.
+# HTML elements that begin a new block, that have no content, and whose content is not shown.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li main menu nav

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
-from steadydose.llm.documents import fetch, keep_once, keyed_texts
+from steadydose.llm.documents import fetch, keep_chosen, keyed_texts
 from steadydose.llm.lsh_forest import Forest, intersection_sizes
 from steadydose.llm.words import bounds_of, mix
 from steadydose.operators.joins import lookup_join
@@ -151,7 +151,7 @@ class JaccardJoin:
 
 def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row of each class of :class:`JaccardJoin`: the one with the smallest id."""
-    return keep_once(docs, JaccardJoin(docs, forest).classes().where("kept"))
+    return keep_chosen(docs, JaccardJoin(docs, forest).classes())
 
 
 def _rank() -> Column:

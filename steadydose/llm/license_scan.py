@@ -59,9 +59,9 @@ def scan_licenses(
     """Each row's ``doc_id`` with its sorted ``licenses`` and the ``matches`` behind them.
 
     A match has the ``license``, the ``containment`` of the template, and the words that it covers,
-    from ``first_word`` up to ``end_word``. Case, punctuation and white space are ignored. Of several
-    occurrences of a template the best is listed, then the first. A match gives way to a better one
-    on the same words, such as another version of the license.
+    from ``first_word`` up to ``end_word``. Case, punctuation and white space are ignored. Of
+    several occurrences of a template the best is listed, then the first. A match gives way to a
+    better one on the same words, such as another version of the license.
 
     A null or empty text has no licenses. Rows that are repeated or have no id are scanned like any
     other. There must be a template, and each must have at least the words of one shingle.
@@ -75,14 +75,15 @@ def scan_licenses(
             return rows.join(F.broadcast(table), on)
         return lookup_join(rows, table, on, "inner")
 
-    needed = F.ceil(F.size("wanted") * matching.containment - 1e-9)
-    vocabulary = known.select("stride", F.explode("wanted").alias("shingle"), needed.alias("needed"))
+    needed = F.ceil(F.size("wanted") * matching.containment - 1e-9).alias("needed")
+    vocabulary = known.select("stride", F.explode("wanted").alias("shingle"), needed)
     vocabulary = vocabulary.groupBy("stride", "shingle").agg(F.min("needed").alias("needed"))
     windows = _windows(look_up(_shingles(keyed_texts(docs), matching), vocabulary, "shingle"))
     windows = materialize(windows.withColumn("window_id", F.monotonically_increasing_id()))
 
     index = _banded(known.withColumnRenamed("wanted", "shingles"), bands, matching)
-    collisions = look_up(_banded(windows, bands, matching), index.select("band", "template"), "band")
+    probes = _banded(windows, bands, matching)
+    collisions = look_up(probes, index.select("band", "template"), "band")
     candidates = collisions.select("window_id", "template").distinct().join(windows, "window_id")
     matches = _verified(look_up(candidates, known.drop("stride"), "template"), matching)
 
@@ -149,7 +150,8 @@ def _banded(sets: DataFrame, bands: dict[int, int], matching: Matching) -> DataF
         return F.array_min(F.transform("shingles", lambda s: F.xxhash64("band_no", F.lit(row), s)))
 
     band = F.xxhash64("stride", *map(min_hash, range(matching.rows_per_band)))
-    return sets.withColumn("band_no", F.explode(F.sequence(F.lit(1), count))).withColumn("band", band)
+    numbered = sets.withColumn("band_no", F.explode(F.sequence(F.lit(1), count)))
+    return numbered.withColumn("band", band)
 
 
 def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:

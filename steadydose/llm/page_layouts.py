@@ -87,7 +87,9 @@ class PageComposer:
         return f"<title>{escape(title)}</title>{page}", "\n\n".join(self._main)
 
     def _article(self, headline: str) -> str:
-        heading = self._kept(self._pick("h1 h1 h1 h1 h2 div"), headline) if self._chance(0.9) else ""
+        heading = ""
+        if self._chance(0.9):
+            heading = self._kept(self._pick("h1 h1 h1 h1 h2 div"), headline)
         if self._chance(0.2):
             heading = self._part("heading", heading + self._some(0.4, self._tools))
         tag, variety = self._pick("p p p p p div"), self._rng.choice([0, 0.1, 0.35])
@@ -113,10 +115,11 @@ class PageComposer:
             case "ul" | "ol" as tag:
                 inner = "".join(self._kept("li", self._words(1, 20)) for _ in count)
             case "dl" as tag:
-                inner = "".join(self._kept(t, self._words(1, 9)) for _ in count for t in ("dt", "dd"))
+                entries = ["dt", "dd"] * len(count)
+                inner = "".join(self._kept(entry, self._words(1, 9)) for entry in entries)
             case "table" as tag:
                 cells = (self._kept(self._pick("td td th"), self._words(1, 4)) for _ in count)
-                inner = "".join(f"<tr>{cell}{self._kept('td', self._words(1, 6))}" for cell in cells)
+                inner = "".join(f"<tr>{c}{self._kept('td', self._words(1, 6))}" for c in cells)
             case "blockquote" | "section" as tag if self._chance(0.6):
                 inner = "".join(self._kept("p", self._paragraph()) for _ in count[1:])
             case "figure" as tag:
@@ -165,7 +168,8 @@ class PageComposer:
         return self._part("form", f"<form>{inner}</form>" if self._chance(0.6) else inner)
 
     def _tools(self) -> str:
-        return self._part("tools", self._some(0.5, lambda: self._filler(1, 4) + " ") + self._links(2))
+        prompt = self._filler(1, 4) if self._chance(0.5) else ""
+        return self._part("tools", f"{prompt} {self._links(2)}")
 
     def _comments(self) -> str:
         signed, answerable, listed = self._chance(0.7), self._chance(0.4), self._chance(0.25)
@@ -226,7 +230,8 @@ class PageComposer:
         return f"<{tag}>{inner}</{tag}>"
 
     def _filler(self, least: int, most: int, stock: float = 0.25) -> str:
-        return escape(self._rng.choice(PHRASES) if self._chance(stock) else self._words(least, most))
+        is_stock = self._chance(stock)
+        return escape(self._rng.choice(PHRASES) if is_stock else self._words(least, most))
 
     def _paragraph(self) -> str:
         if self._chance(0.02):

@@ -37,7 +37,8 @@ def token_files(
     """Write all documents as token ids, and list each one as it reads back from the files."""
     store = TokenStore(spark, destination or scratch_path(spark, "tokens"))
     docs = table(spark, data_dir, "documents")
-    store.write(docs, end_id, metadata=[name for name in docs.columns if name in ("lang", "source")])
+    metadata = [name for name in docs.columns if name in ("lang", "source")]
+    store.write(docs, end_id, metadata)
     return _with_checksum(store.read().drop("metadata"), "token_ids", "n_tokens")
 
 

@@ -1,8 +1,8 @@
 """Finding credentials in documents, with Spark's built-in functions alone.
 
 Patterns find the secrets that announce themselves. Any other long token in the alphabet of a key is
-reported if it passes the tests of :mod:`steadydose.llm.randomness`. Only the places of matches leave
-the task that reads a text, so no secret reaches a shuffle or a scratch table.
+reported if it passes the tests of :mod:`steadydose.llm.randomness`. Only the places of matches
+leave the task that reads a text, so no secret reaches a shuffle or a scratch table.
 """
 
 from typing import NamedTuple

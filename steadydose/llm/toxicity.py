@@ -1,8 +1,8 @@
 """Scoring documents for toxicity, and rejecting them at a threshold that suits their language.
 
 The network learns from a bounded sample of the labelled documents. Everything else covers all rows:
-each whole text is scored where it is read, and thresholds come from the scores of all labelled ones.
-A score depends on the text alone; the language only chooses the threshold.
+each whole text is scored where it is read, and thresholds come from the scores of all labelled
+rows. A score depends on the text alone; the language only chooses the threshold.
 """
 
 from collections.abc import Iterator
@@ -43,7 +43,8 @@ def train_toxicity_model(
     """Fit the network on distinct whole texts that ``labels`` marks with ``toxic`` 0 or 1.
 
     The texts are drawn by their hash until either bound is reached. Null labels and ids are left
-    out, and an id with both labels is toxic. Without any toxic example, nothing scores as toxic.
+    out, and an id with both labels is toxic. With fewer than two examples of either label, every
+    text gets the same score, which is below 0.5 unless most examples are toxic.
     """
     sized = docs.select(document_id(), row_key(), F.octet_length("text").alias("bytes"))
     distinct = sized.join(_one_label_each(labels), "doc_id").groupBy("key.text_hash", "bytes")
@@ -51,7 +52,8 @@ def train_toxicity_model(
     fitting = materialize(fitting.where(F.col("bytes") <= bytes_per_label))
 
     def drawn(label: int) -> DataFrame:
-        first = fitting.where(F.col("toxic") == label).orderBy("text_hash").limit(examples_per_label)
+        labelled = fitting.where(F.col("toxic") == label)
+        first = labelled.orderBy("text_hash").limit(examples_per_label)
         so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("text_hash"))
         return first.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_label)
 
@@ -82,7 +84,8 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """For each ``lang``, the ``threshold`` at which the fewest labelled rows are misjudged."""
     step = F.floor(F.col("score") * THRESHOLD_STEPS).alias("step")
-    histogram = scores.join(_one_label_each(labels), "doc_id").groupBy("lang", "toxic", step).count()
+    labelled = scores.join(_one_label_each(labels), "doc_id")
+    histogram = labelled.groupBy("lang", "toxic", step).count()
 
     cut = F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1)))
     is_wrong = (F.col("step") >= F.col("cut")) != (F.col("toxic") == 1)
@@ -107,8 +110,7 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, model: TextCnn | None = N
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
     """The rows that :func:`judge_toxicity` does not reject."""
-    rejected = judge_toxicity(docs, labels, model).where("rejected")
-    return drop_rows(docs, materialize(rejected.select("key")))
+    return drop_rows(docs, judge_toxicity(docs, labels, model).where("rejected"))
 
 
 def _one_label_each(labels: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tests.llm.corpus import prose, tuples
 from tests.llm.sample_pages import PAGES
 
 SCHEMA = "page_id long, url string, html string"
-FRAGMENTS = "<p> </p> <li> <td> </div> <a href=x> <![x <!-- --> <script> <svg> &# &amp ; é < > \0".split()
+FRAGMENTS = "<p> </p> <li> <td> </div> <a href=x> <![x <!-- --> <script> <svg> &# &amp ; é < > \0"
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,7 @@ def test_blocks(page, texts):
     assert [block.text for block in page_blocks(page)] == texts
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS.split()), max_size=30).map("".join))
 def test_no_markup_breaks_the_parser(page):
     assert all(block.text == " ".join(block.text.split()) != "" for block in page_blocks(page))
 
@@ -86,7 +86,7 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
 def test_gradients_match_finite_differences():
     rng, pages = np.random.default_rng(0), [page_blocks(page) for page, _ in PAGES.values()]
     model = BlockLabeller(["nav", "p", "leaf li"], LstmSettings(hidden=5, word_buckets=30))
-    model.weights = {name: rng.normal(0, 0.3, values.shape) for name, values in model.weights.items()}
+    model.weights = {name: rng.normal(0, 0.3, old.shape) for name, old in model.weights.items()}
     labels = rng.random(sum(map(len, pages))) < 0.5
 
     def loss() -> float:

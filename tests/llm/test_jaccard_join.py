@@ -77,7 +77,8 @@ def test_the_filter_keeps_one_whole_row_of_each_class(spark):
     docs = documents(spark, corpus())
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id") == Counter(r[:1] for r in brute_force(corpus()).elements() if r[4])
+    expected = brute_force(corpus()).elements()
+    assert tuples(kept, "doc_id") == Counter(row[:1] for row in expected if row[4])
 
 
 def test_an_empty_table(spark):

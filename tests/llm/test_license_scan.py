@@ -37,7 +37,8 @@ def test_every_standard_notice_is_found_as_its_own_license(spark):
 def test_edited_notices_match_as_by_brute_force(spark, monkeypatch, broadcast_characters):
     monkeypatch.setattr(license_scan, "BROADCAST_CHARACTERS", broadcast_characters)
     rng = random.Random(0)
-    templates = [Template(f"L{n}", " ".join(f"t{n}w{k}" for k in range(n))) for n in range(3, 150, 7)]
+    sizes = range(3, 150, 7)
+    templates = [Template(f"L{n}", " ".join(f"t{n}w{k}" for k in range(n))) for n in sizes]
     rows, expected = [], {}
     for doc_id in range(200):
         template = rng.choice(templates)

@@ -9,7 +9,8 @@ from tests.llm.test_toxicity import example
 
 def write_tables(spark, folder, rows, labels=(), items=()):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
@@ -26,7 +27,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     write_tables(spark, tmp_path, rows, [(n, int(n % 5 == 0)) for n in range(300)], [(0, question)])
 
     first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
-    survivors = [n for n in range(400) if n % 5] + [1000, 9003, 9004, 9005, 9006, 9007, 9007, None, -5]
+    survivors = [n for n in range(400) if n % 5]
+    survivors += [1000, 9003, 9004, 9005, 9006, 9007, 9007, None, -5]
     assert tuples(first_pieces, "doc_id") == Counter((doc_id,) for doc_id in survivors)
 
 

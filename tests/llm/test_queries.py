@@ -51,11 +51,13 @@ def test_secrets_are_counted_and_listed(spark, sample_dir, texts):
     rows = queries.secret_scan(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        listed = ",".join(f"{k}:{start}:{end}" for start, end, k in pattern_spans(texts[row.doc_id]))
+        spans = pattern_spans(texts[row.doc_id])
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         counts = map(listed.count, ["assign", "access", "hex"])
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
 def test_exactly_the_documents_with_a_notice_have_a_license(spark, sample_dir, texts):
-    found = {row.doc_id for row in queries.license_scan(spark, sample_dir).collect() if row.licenses}
-    assert found == {n for n, text in texts.items() if "icense" in text or "rights reserved" in text}
+    noticed = {n for n, text in texts.items() if "icense" in text or "rights reserved" in text}
+    rows = queries.license_scan(spark, sample_dir).collect()
+    assert {row.doc_id for row in rows if row.licenses} == noticed

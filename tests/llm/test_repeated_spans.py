@@ -33,8 +33,8 @@ def test_removed_sentences_equal_brute_force(spark, as_if_large):
     rng, rule = random.Random(1), SpanRule(sentences=3, words=8, long_words=16)
     pool = [" ".join(f"w{n}é{k}" for k in range(rng.randint(1, 9))) + "." for n in range(11)]
     rows = [
-        (doc_id, "".join(s + rng.choice([" ", "\n", "  "]) for s in rng.choices(pool, k=doc_id % 17)))
-        for doc_id in rng.sample(range(1000), 150)
+        (n, "".join(s + rng.choice([" ", "\n", "  "]) for s in rng.choices(pool, k=n % 17)))
+        for n in rng.sample(range(1000), 150)
     ]
     expected, texts = brute_force(rows, rule), dict(rows)
     cleaned = remove_repeated_spans(documents(spark, rows), rule).collect()

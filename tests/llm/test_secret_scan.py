@@ -45,9 +45,9 @@ def test_pattern_spans_equal_brute_force(spark, as_if_large):
     parts += [" ", "\n", "token=", "secret: "]
     rows = [(n, "".join(rng.choices(parts, k=n % 40))) for n in range(600)]
     rows += [(700, "token=abcdef " * 20_000), (701, prose(0, 100_000) + " AKIA" + "Z9" * 8)]
-    rows += [(702, "Ab-" * 50_000), (703, "password=hunter22"), (703, "password=hunter22"), *ODD_ROWS]
+    rows += [(702, "Ab-" * 50_000), *[(703, "password=hunter22")] * 2, *ODD_ROWS]
     found = scan_secrets(documents(spark, rows)).collect()
-    spans = [(row.doc_id, tuple(tuple(s) for s in row.spans if s.kind != "random")) for row in found]
+    spans = [(r.doc_id, tuple(tuple(s) for s in r.spans if s.kind != "random")) for r in found]
     assert Counter(spans) == Counter((doc_id, pattern_spans(text)) for doc_id, text in rows)
 
 

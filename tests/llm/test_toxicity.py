@@ -66,8 +66,8 @@ def test_reading_a_text_in_passes_changes_no_score(model, monkeypatch):
 
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
-    cases = [("en", 0.1, 0), ("en", 0.9, 1), ("de", 0.605, 0), ("de", 0.8, 1), ("fr", 0.305, 1)] * 30
-    rows = [(n, *case) for n, case in enumerate([*cases, ("es", 0.9, 0), (None, 0.9, 0)])]
+    cases = [("en", 0.1, 0), ("en", 0.9, 1), ("de", 0.605, 0), ("de", 0.8, 1), ("fr", 0.305, 1)]
+    rows = [(n, *case) for n, case in enumerate([*cases * 30, ("es", 0.9, 0), (None, 0.9, 0)])]
     table = spark.createDataFrame(rows, "doc_id long, lang string, score double, toxic int")
     thresholds = calibrate_thresholds(table.drop("toxic"), table)
     assert dict(thresholds.collect()) == {"en": 0.5, "de": 0.61, "fr": 0.3, "es": 0.5}
