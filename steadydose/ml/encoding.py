@@ -41,8 +41,8 @@ _EXACT = "decimal(28, 9)"
 class Feature:
     """What a model has learned about one column.
 
-    ``default`` is the value of rare and unseen categories, or of a missing number. ``spread`` is the
-    standard deviation of the values, and ``cuts`` are the lower ends of all bins but the first.
+    ``default`` is the value of rare and unseen categories, or of a missing number. ``spread`` is
+    the values' standard deviation, and ``cuts`` are the lower ends of all bins but the first.
     """
 
     name: str
@@ -89,8 +89,11 @@ class Encoder:
         values = F.array(*map(value, self.inputs))
         cuts = F.from_json(F.lit(str([f.cuts for f in self.inputs])), "array<array<double>>")
         bins = F.zip_with(values, cuts, lambda v, own: F.size(F.filter(own, lambda cut: cut <= v)))
-        vectors = {VECTOR: values, BINS: bins.cast("array<double>")}
-        return joined.select(*rows.columns, *(array_to_vector(v).alias(n) for n, v in vectors.items()))
+        return joined.select(
+            *rows.columns,
+            array_to_vector(values).alias(VECTOR),
+            array_to_vector(bins.cast("array<double>")).alias(BINS),
+        )
 
 
 def fit_encoders(

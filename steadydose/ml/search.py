@@ -128,7 +128,7 @@ def search_behaviour_models(
     most = training_sets(matrix.where(is_train(seed)), features, targets)
 
     def search_target(target: str) -> DataFrame:
-        trials = search(matrix, features, target, seed, candidates=candidates, training=most[target])
+        trials = search(matrix, features, target, seed, math.inf, candidates, most[target])
         store.save(target, whole[target].fit(trials[0].learner))
         return leaderboard(trials, matrix, target).select(
             F.lit(target).alias("target"),

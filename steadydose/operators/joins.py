@@ -74,7 +74,7 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
 def _salted(
     rows: DataFrame, other: DataFrame, keys: list[str], name: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides with a salt column ``name`` if ``rows`` need one, and the names of added columns."""
+    """Both sides with a salt column ``name`` if ``rows`` need one, and the added names."""
     hot = [] if fits_broadcast(other) else _hot_key_hashes(rows, keys)
     if not hot:
         return rows, other, []

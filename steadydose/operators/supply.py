@@ -32,7 +32,8 @@ def days_covered_by_medicine(events: DataFrame, medicines: DataFrame, as_of: Mom
     any code count as one medicine, whose code is null.
     """
     codes = medicines.select(F.col("event_id").alias("id"), "medicine_code").dropna().distinct()
-    return _coverage(fills(events).join(codes, "id", "left"), as_of, ["patient_id", "medicine_code"])
+    coded = fills(events).join(codes, "id", "left")
+    return _coverage(coded, as_of, ["patient_id", "medicine_code"])
 
 
 def adherence_by_medicine(coverage: DataFrame) -> DataFrame:

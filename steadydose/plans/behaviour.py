@@ -46,8 +46,9 @@ def days_covered(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> D
 def days_covered_by_medicine(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF
 ) -> DataFrame:
-    """Measure days covered for each of a patient's medicines, so that none hides a gap in another."""
-    return supply.days_covered_by_medicine(*tables(spark, data_dir, EVENTS, REFILL_MEDICINES), as_of)
+    """Measure days covered per patient and medicine, so that none hides a gap in another."""
+    events, medicines = tables(spark, data_dir, EVENTS, REFILL_MEDICINES)
+    return supply.days_covered_by_medicine(events, medicines, as_of)
 
 
 def adherence_by_medicine(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:

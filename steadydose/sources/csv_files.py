@@ -4,8 +4,9 @@ Spark's CSV reader binds fields by position and applies one header to all files.
 add and omit columns, and every line must be accounted for, so files are read as numbered lines and
 each record is bound by the header of its own file.
 
-Commas separate fields. A field in double quotes may hold commas, doubled quotes and line ends, which
-are read as line feeds. A backslash is an ordinary character. An empty field, quoted or not, is null.
+Commas separate fields. A field in double quotes may hold commas, doubled quotes and line ends,
+which are read as line feeds. A backslash is an ordinary character. An empty field, quoted or not,
+is null.
 """
 
 from collections.abc import Sequence
@@ -98,8 +99,9 @@ def join_records(lines: DataFrame) -> DataFrame:
     start = F.when(F.col("before.opens"), F.col("before.line_no"))
     marked = marked.withColumn("start", start.when(F.col("opens"), F.col("line_no")))
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    joined = marked.dropna(subset="start").groupBy("file_name", "start").agg(F.array_join(parts, "\n"))
-    return marked.where(F.isnull("start")).select("file_name", "line_no", "line_text").union(joined)
+    several = marked.dropna(subset="start").groupBy("file_name", "start")
+    single = marked.where(F.isnull("start")).select("file_name", "line_no", "line_text")
+    return single.union(several.agg(F.array_join(parts, "\n")))
 
 
 class CsvFiles:

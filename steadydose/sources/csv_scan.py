@@ -65,7 +65,8 @@ def _profiles(files: CsvFiles) -> DataFrame:
     by_file = files.values().dropna().groupBy("file_name", "position").agg(
         *(F.max(measure).alias(name) for name, measure in measures.items())
     )
-    named = files.headers.select("file_name", F.posexplode(_header_names()).alias("position", "name"))
+    names = F.posexplode(_header_names()).alias("position", "name")
+    named = files.headers.select("file_name", names)
     return named.join(by_file, ["file_name", "position"], "left").groupBy("name").agg(
         F.min(F.struct("file_name", "position")).alias("first_seen"),
         *(F.max(name).alias(name) for name in measures),

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Collection, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -268,9 +268,10 @@ def _since_merge(commits: list[Commit]) -> list[Commit]:
 def _files(commits: list[Commit]) -> list[str]:
     """The data files that make up the table, by their paths within its folder."""
     needed = _since_merge(commits)
-    kept = _layout(needed[0])["kept_files"] if needed and needed[0].kind == _MERGE else []
-    patterns = "*.parquet", f"{_PART}=*/*.parquet"
-    return kept + [f"{c.name}/{file}" for c in needed for p in patterns for file in c.folder.glob(p)]
+    files = _layout(needed[0])["kept_files"] if needed and needed[0].kind == _MERGE else []
+    for commit, pattern in product(needed, ["*.parquet", f"{_PART}=*/*.parquet"]):
+        files += [f"{commit.name}/{file}" for file in commit.folder.glob(pattern)]
+    return files
 
 
 def _in_parts(files: list[str], parts: Collection[int]) -> list[str]:

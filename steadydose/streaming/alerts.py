@@ -51,8 +51,8 @@ def keep_open_reminders(
 
     @rereads_batch
     def store(batch: DataFrame, batch_id: int) -> None:
-        label, version, period = batch_label(batch_id), F.lit(batch_id).cast("long"), F.col("period")
-        sent = batch.where("is_reminder")
+        label, version = batch_label(batch_id), F.lit(batch_id).cast("bigint")
+        sent, period = batch.where("is_reminder"), F.col("period")
         reminders = _reminders(sent, within).withColumn("is_open", F.lit(False))
         refills = new_refills = _refill_periods(batch.where(~F.col("is_reminder")))
         if warehouse.exists(OPEN_REMINDERS):

@@ -99,7 +99,7 @@ def _within_reach(warehouse: Warehouse, moments: DataFrame, gap: timedelta) -> D
     def slots(length: timedelta) -> Column:
         time = F.col("session_start")
         first, last = _slot(time - F.lit(_DAY + gap), length), _slot(time + F.lit(gap), length)
-        return F.explode(F.array_append(F.sequence(first, last), F.lit(_LONG_SESSIONS).cast("long")))
+        return F.explode(F.concat(F.sequence(first, last), F.lit([_LONG_SESSIONS])))
 
     sessions = warehouse.read(ACTIVITY_SESSIONS, distinct_parts(moments, slots(_WEEK)))
     day = F.when(_is_long(), _LONG_SESSIONS).otherwise(_slot(F.col("session_start"), _DAY))

@@ -139,7 +139,8 @@ def write_awkward_tables(folder: Path, seed: int, events: int = 900) -> None:
     ):
         write_table(folder, name, _csv_lines(draw, rows, schema) if rows else [], LINE_SCHEMA)
 
-    event_ids, codes = [None, "N1", *(event["id"] for event in log)], [None, "", "MX1", "mx1", "MX2"]
+    event_ids = [None, "N1", *(event["id"] for event in log)]
+    codes = [None, "", "MX1", "mx1", "MX2"]
     medicines = [
         {"record_no": n, "event_id": draw.choice(event_ids), "medicine_code": draw.choice(codes)}
         for n in range(2 * events)

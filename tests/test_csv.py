@@ -59,15 +59,15 @@ def test_a_scan_infers_types_that_lose_nothing(spark, tmp_path):
 
 
 def test_a_scan_keeps_every_digit(spark, tmp_path):
-    long, endless = 10**22, 10**40
+    long, fine, endless = 10**22, Decimal("0.12345678901234567"), 10**40
     lines = [
         "id,long,zip,fine,endless,flag",
-        f"90071992547409931,{long + 1},00501.0,0.12345678901234567,{endless},TRUE",
+        f"90071992547409931,{long + 1},00501.0,{fine},{endless},TRUE",
         f"90071992547409933,{long + 2},-7,1,1,0",
         "30.0,+30,,,,",
     ]
     assert scan(spark, tmp_path, "\n".join(lines)).drop("_corrupt_record").collect() == [
-        (90071992547409931, long + 1, "00501.0", Decimal("0.12345678901234567"), f"{endless}", True),
+        (90071992547409931, long + 1, "00501.0", fine, f"{endless}", True),
         (90071992547409933, long + 2, "-7", 1, "1", False),
         (30, 30, None, None, None, None),
     ]
@@ -84,7 +84,8 @@ def test_a_scan_tells_similar_names_apart_and_reports_long_records(spark, tmp_pa
 
 
 def test_fields_may_span_lines_but_a_stray_quote_joins_none(spark, tmp_path):
-    content = 'id,a,b\n1,5\'11" tall,x\n2,"one\n\nid,a,b\n""two""","\n"\n3,"a,\n",y\n4,"open\n5,z,z\n'
+    content = 'id,a,b\n1,5\'11" tall,x\n2,"one\n\nid,a,b\n""two""","\n"\n'
+    content += '3,"a,\n",y\n4,"open\n5,z,z\n'
     assert scan(spark, tmp_path, content).select("id", "a", "b").collect() == [
         (1, "5'11\" tall", "x"),
         (2, 'one\n\nid,a,b\n"two"', "\n"),
@@ -95,7 +96,8 @@ def test_fields_may_span_lines_but_a_stray_quote_joins_none(spark, tmp_path):
 
 
 def test_a_scan_of_the_pharmacy_files_equals_a_plain_reader(spark, sample_dir):
-    scanned = {(r["_file_name"], r["_line_no"]): r for r in records(loading.csv_scan(spark, sample_dir))}
+    rows = records(loading.csv_scan(spark, sample_dir))
+    scanned = {(row["_file_name"], row["_line_no"]): row for row in rows}
     lines = "list(line_text || chr(10) ORDER BY line_no) AS lines"
     files = run_sql(sample_dir, f"SELECT file_name, {lines} FROM pharmacy_csv GROUP BY ALL")
     for name, lines in (file.values() for file in files.to_pylist()):
@@ -104,10 +106,11 @@ def test_a_scan_of_the_pharmacy_files_equals_a_plain_reader(spark, sample_dir):
         for fields in reader:
             row = scanned.pop((name, line_no)) if fields else {}
             if len(fields) > len(header):
-                assert row["_corrupt_record"] + "\n" == "".join(lines[line_no - 1 : reader.line_num])
+                whole = "".join(lines[line_no - 1 : reader.line_num])
+                assert row["_corrupt_record"] + "\n" == whole
             else:
                 for column, text in zip(header, fields):
-                    alike = [v for n, v in row.items() if n in (column, f"{column}_2", f"{column}_3")]
+                    alike = map(row.get, row.keys() & {column, f"{column}_2", f"{column}_3"})
                     assert any(is_reading_of(value, text) for value in alike), (name, column, text)
             line_no = reader.line_num + 1
     assert not scanned

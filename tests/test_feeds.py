@@ -84,7 +84,7 @@ def test_appends_and_merges_can_alternate(spark, source, warehouse, small_dir):
     assert warehouse.read(EVENTS).columns == list(EVENT_COLUMNS)
 
 
-def test_a_refreshed_log_is_a_plain_scan_and_is_not_merged_twice(spark, warehouse, small_dir, capsys):
+def test_a_refreshed_log_is_a_plain_scan_and_merged_once(spark, warehouse, small_dir, capsys):
     with session_settings(spark, AS_IF_LARGE):
         for _ in range(2):
             storage.refresh_patient_matrix(spark, small_dir, warehouse.folder.path)

@@ -111,7 +111,8 @@ def test_cross_validated_errors_are_small_and_agree_across_attributes(spark, sam
     assert rmse["state"] < 0.7 * trained.baseline_rmse[PRICE_SENSITIVITY]
 
     held_out = pandas(training.cross_validate_score_model(spark, sample_dir))
-    assert ((held_out.prediction - held_out.label) ** 2).mean() ** 0.5 == pytest.approx(rmse["state"])
+    errors = held_out.prediction - held_out.label
+    assert (errors**2).mean() ** 0.5 == pytest.approx(rmse["state"])
     shares = held_out.drop_duplicates("id").fold.value_counts(normalize=True)
     assert sorted(shares.index) == [1, 2, 3, 4, 5] and shares.between(0.15, 0.25).all()
 

@@ -168,10 +168,11 @@ def test_rescoring_opens_no_file_of_other_parts(spark, warehouse, feed_into, mon
     monkeypatch.setattr(scores, "PATIENTS_PER_PART", 10)
     patients = frame(spark, [{"id": n} for n in range(40)], PATIENT_SCHEMA)
     times = iter(["2025-05-11", "2030-01-01"])
-    feed = feed_into(lambda events, to: scores.keep_patient_scores(events, patients, to, next(times)))
+    feed = feed_into(lambda log, to: scores.keep_patient_scores(log, patients, to, next(times)))
     feed.deliver(("a", "leaflet", "2025-05-01"))
 
-    parts = [warehouse.read(t, [n]) for t in (scores.ROSTER, scores.PATIENT_SCORES) for n in range(4)]
+    names = scores.ROSTER, scores.PATIENT_SCORES
+    parts = [warehouse.read(name, [number]) for name in names for number in range(4)]
     with unreadable(f for part in parts if 1 not in column(part, "id") for f in part.inputFiles()):
         feed.deliver(("b", "leaflet", "2025-05-02"))
     # The resumed job keeps its first time, at which the latest event is 9 of at most 90 days old.
