@@ -89,7 +89,8 @@ class Warehouse:
             return
         if mode == APPEND and self.exists(name):
             commits = self.commits(name)
-            rows = _conform(rows, _schema(commits[0]) if commits else self.read(name).schema)
+            schemas = [_schema(commit) for commit in commits[:1] + _since_merge(commits)[:1]]
+            rows = _conform(rows, schemas or [self.read(name).schema])
         self._commit(name, rows, APPEND if mode == APPEND else REPLACE, label)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
@@ -132,7 +133,8 @@ class Warehouse:
         if concerned:
             stored = self._scan(name, concerned, schema)
             stale_files, known_changes = merging.impact(stored, changes, key)
-            if not stale_files and not label and known_changes == changes.count():
+            must_commit = stale_files or label or len(schema) > len(earlier)
+            if not must_commit and known_changes == changes.count():
                 return
             if known_changes:
                 rows = merging.new_changes(stored, changes, key)
@@ -251,12 +253,13 @@ def _schema(commit: Commit) -> StructType:
     return StructType.fromJson(_layout(commit)["schema"]).toNullable()
 
 
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give appended rows the column order and types of their table."""
-    schema = StructType([field for field in schema if field.name not in (VERSION, REMOVED)])
-    if sorted(rows.columns) != sorted(schema.names):
-        raise ValueError(f"Cannot append columns {rows.columns} to a table of {schema.names}")
-    return rows.to(schema)
+def _conform(rows: DataFrame, schemas: list[StructType]) -> DataFrame:
+    """Give appended rows their table's column order and types, with or without merged columns."""
+    for schema in schemas:
+        visible = StructType([field for field in schema if field.name not in (VERSION, REMOVED)])
+        if sorted(rows.columns) == sorted(visible.names):
+            return rows.to(visible)
+    raise ValueError(f"Cannot append columns {rows.columns} to a table of {visible.names}")
 
 
 def _since_merge(commits: list[Commit]) -> list[Commit]:
