@@ -12,7 +12,7 @@ from functools import cached_property, reduce
 from itertools import accumulate, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
@@ -123,8 +123,13 @@ def _normalised(rows: DataFrame) -> DataFrame:
 
 def _chunks(rows: DataFrame, size: int) -> DataFrame:
     """Replace ``content`` by ``chunk_no`` and ``chunk``. Empty content is one empty chunk."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length("content"), F.lit(1)), F.lit(size))
-    chunks = F.transform(starts, lambda start: F.substr("content", start, F.lit(size)))
+
+    def cut(content: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(content), F.lit(1)), F.lit(size))
+        return F.transform(starts, lambda start: F.substr(content, start, F.lit(size)))
+
+    # As a function's argument the content is fetched once. As a column it is copied for each chunk.
+    chunks = F.transform(F.array("content"), cut)[0]
     return rows.select("*", F.posexplode(chunks).alias("chunk_no", "chunk")).drop("content")
 
 

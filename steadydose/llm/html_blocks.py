@@ -32,6 +32,8 @@ IMPLIED_ENDS = {
 
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read a number this long, and it names no character anyway.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{4000,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -65,7 +67,7 @@ def page_blocks(html: str) -> list[Block]:
     end with their parent or with the page.
     """
     parser = _LeafParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     leaves, title = parser.leaves, " ".join("".join(parser.title).split())
     page_chars = parser.root.chars + 1

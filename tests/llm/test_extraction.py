@@ -37,8 +37,9 @@ def labeller(spark):
         ("<div>a<svg><text>x</text></svg><ul><li>b<li>c</div>d", ["a", "b", "c", "d"]),
         ("<p>a<![odd]>b <a href='cut off", ["ab"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        (f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["inline", "unshown", "unclosed", "broken", "deep"],
+    ids=["inline", "unshown", "unclosed", "broken", "deep", "reference"],
 )
 def test_blocks(page, texts):
     assert [block.text for block in page_blocks(page)] == texts
