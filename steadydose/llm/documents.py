@@ -7,6 +7,8 @@ from steadydose.sources.scratch import materialize
 
 # A key filter has at most this many words of 64 bits, so it is always safe to broadcast.
 FILTER_WORDS = 1 << 20
+# With more keys than this it would let most rows pass, and is not built.
+FILTER_KEYS = 32 * FILTER_WORDS
 
 
 def whole_text(column: str = "text") -> Column:
@@ -37,16 +39,27 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), whole_text().alias("text"))
 
 
-def fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` joined to ``wanted`` on ``key``, without shuffling the rows that are not wanted."""
-    return _sieve(rows, wanted, "semi").join(wanted.hint("merge"), "key")
+def join_few(rows: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``anti`` join on ``key`` that shuffles only the rows that may have a partner.
+
+    A bitmap of the hashed keys of ``few`` sorts the others out where they are read. If there are
+    too many keys for that, all rows are shuffled. The result is the same either way.
+    """
+    few = materialize(few)
+    if few.count() > FILTER_KEYS:
+        return rows.join(few, "key", how)
+
+    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), FILTER_WORDS)
+    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    bitmap = F.broadcast(few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    joined = rows.join(bitmap, is_set, "semi").join(few.hint("merge"), "key", how)
+    return joined.unionByName(rows.join(bitmap, is_set, "anti")) if how == "anti" else joined
 
 
 def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not in ``keys``. Most of them are not shuffled."""
-    rows, keys = _wrapped(docs), materialize(keys.select("key"))
-    cleared = _sieve(rows, keys, "semi").join(keys.hint("merge"), "key", "anti")
-    return _sieve(rows, keys, "anti").union(cleared).select("row.*")
+    """The rows of ``docs`` whose ``key`` is not in ``keys``."""
+    return join_few(_wrapped(docs), keys.select("key"), "anti").select("row.*")
 
 
 def keep_chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -56,23 +69,10 @@ def keep_chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     by_key = decisions.groupBy("key").agg(F.max("kept").alias("one"), F.min("kept").alias("each"))
     thinned = materialize(by_key.where(~F.col("each")))
-    repeated = fetch(_wrapped(docs), thinned.where("one")).dropDuplicates(["key"])
+    repeated = join_few(_wrapped(docs), thinned.where("one")).dropDuplicates(["key"])
     return drop_rows(docs, thinned).union(repeated.select("row.*"))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The caller's columns inside one struct, where their names cannot clash with ours."""
     return docs.select(row_key(), F.struct("*").alias("row"))
-
-
-def _sieve(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The rows whose key may be in ``keys`` (``semi``), or surely is not (``anti``).
-
-    A bitmap of hashed keys decides this where the rows are read. It has a fixed greatest size, and
-    merely lets more rows pass as it fills up.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), FILTER_WORDS)
-    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, how)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
-from steadydose.llm.documents import fetch, keep_chosen, keyed_texts
+from steadydose.llm.documents import join_few, keep_chosen, keyed_texts
 from steadydose.llm.lsh_forest import Forest, intersection_sizes
 from steadydose.llm.words import bounds_of, mix
 from steadydose.operators.joins import lookup_join
@@ -139,7 +139,7 @@ class JaccardJoin:
 
         tile = "cell", "low", "high"
         return (
-            fetch(self._texts, members)
+            join_few(self._texts, members)
             .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
