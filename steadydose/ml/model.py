@@ -18,6 +18,8 @@ PREDICTION = "_prediction"
 # setting overrides the default.
 TASK_ROWS_SETTING = "spark.steadydose.learnerTaskRows"
 TASK_ROWS = 100_000
+# Copies of one row are dealt to the tasks in blocks of this many, however many there are.
+COPIES_PER_BLOCK = 1_000
 
 
 @dataclass(frozen=True)
@@ -49,15 +51,24 @@ class ScoreModel:
 
 
 def dealt_to_tasks(rows: DataFrame, row_count: int) -> DataFrame:
-    """The rows in even tasks for a learner, whatever order and partitions they come in."""
+    """The rows in even tasks for a learner, whatever order and partitions they come in.
+
+    They are checkpointed, so that the learner's many jobs do not each carry the plan behind them.
+    Boosting cuts its own lineage with checkpoints in the same folder.
+    """
+    shared_folder(rows.sparkSession)
     task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
-    content = F.xxhash64(*rows.columns)
-    # Numbering the copies of a row deals them out too, however many there are.
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    blocks = copies.withColumn("_first", F.explode(F.expr("sequence(1, _copies, 1000)")))
-    dealt = blocks.repartition(math.ceil(row_count / task_rows), content, "_first")
-    numbers = F.explode(F.expr("sequence(_first, least(_first + 999, _copies))"))
-    return dealt.sortWithinPartitions(content, "_first").select("*", numbers).select(*rows.columns)
+    content, first, copies = F.xxhash64(*rows.columns), F.col("_first"), F.col("_copies")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_BLOCK))))
+        .repartition(math.ceil(row_count / task_rows), content, first)
+        .sortWithinPartitions(content, first)
+        .select("*", F.explode(F.sequence(first, F.least(first + COPIES_PER_BLOCK - 1, copies))))
+        .select(*rows.columns)
+        .checkpoint()
+    )
 
 
 @dataclass(frozen=True)
@@ -76,8 +87,6 @@ class TrainingSet:
 
     def fit(self, learner: Estimator) -> ScoreModel:
         """Fit an MLlib regressor: trees on the bins of the features, any other on their values."""
-        # Boosting cuts its long lineage with checkpoints, provided that it has a folder for them.
-        shared_folder(self.rows.sparkSession)
         features = BINS if learner.hasParam("maxBins") else VECTOR
         columns = {"labelCol": self.target, "featuresCol": features, "predictionCol": PREDICTION}
         return ScoreModel(self.encoder, learner.copy().setParams(**columns).fit(self.vectors))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from steadydose.operators.joins import skew_join
+from steadydose.operators.joins import many_to_many_join, skew_join
 from steadydose.operators.ordering import number_rows, with_nearest
 from steadydose.session import session_settings
 from tests.support import AS_IF_LARGE, assert_same_rows, column
@@ -51,6 +51,14 @@ def test_a_salted_join_spreads_even_identical_rows(spark, rows):
         assert largest_share(skew_join(copies, totals, "key")) < 0.3
 
 
+def test_hot_keys_on_both_sides_are_spread(spark, rows):
+    other = spark.range(600, numPartitions=8).select(F.least("id", F.lit(100)).alias("key"))
+    with session_settings(spark, UNMERGED):
+        joined = many_to_many_join(other, rows, "key")
+        assert_same_rows(joined, other.join(rows, "key"))
+        assert largest_share(joined) < 0.3
+
+
 def test_a_join_that_keeps_the_other_side_is_refused(rows):
     with pytest.raises(ValueError, match="cannot be salted"):
         skew_join(rows, rows, "key", "full")
