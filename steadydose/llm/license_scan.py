@@ -134,7 +134,7 @@ def _windows(shingles: DataFrame) -> DataFrame:
         shingles.withColumn("window", F.explode(F.sequence(F.greatest(last - 2, F.lit(0)), last)))
         .groupBy("key", "stride", "window")
         .agg(
-            F.collect_list(F.struct("place", "shingle")).alias("occur"),
+            F.collect_set(F.struct("place", "shingle")).alias("occur"),
             F.min("needed").alias("needed"),
         )
         .withColumn("shingles", F.array_distinct("occur.shingle"))

@@ -29,6 +29,9 @@ PARTS = {
     "frame": ("section", "page wrapper wrap container layout row col inner site grid box"),
 }
 
+# The ways in which one page may mark its parts: by tag, by name or not at all.
+MARKINGS = "tag tag,name tag,name name name none tag,none tag,name,none"
+
 # So many paragraphs are added to the prose, so that even a tiny crawl gives varied pages.
 INVENTED_PARAGRAPHS = 300
 
@@ -66,7 +69,7 @@ class PageComposer:
     def compose(self) -> tuple[str, str]:
         """A page's HTML and its main text."""
         self._main = []
-        self._markings = self._pick("tag tag,name tag,name name name none tag,name,none").split(",")
+        self._markings = self._pick(MARKINGS).split(",")
         headline = self._words(2, 12)
         above = self._some(0.5, self._notice, self._header, self._menu, self._advert)
         below = self._some(0.35, self._comments, self._related, self._advert, self._form)
@@ -93,21 +96,24 @@ class PageComposer:
         if self._chance(0.2):
             heading = self._part("heading", heading + self._some(0.4, self._tools))
         tag, variety = self._pick("p p p p p div"), self._rng.choice([0, 0.1, 0.35])
-        inserts = self._advert, self._related, self._form, self._notice, self._sidebar, self._tools
-        body = ""
+        clutter, body = self._rng.choice([0, 0.1, 0.3]), ""
         for _ in range(self._size(1, 150 if self._chance(0.05) else 30)):
+            body += self._insert() if self._chance(clutter) else ""
             body += self._figure() if self._chance(variety) else self._kept(tag, self._paragraph())
-            if self._chance(variety / 2) and "none" not in self._markings:
-                body += self._rng.choice(inserts)()
-            elif self._chance(variety / 4):
-                body += self._rng.choice([self._related, self._form, self._tools])()
         if self._chance(0.3):
             body = self._part("body", body)
-        body += self._some(0.12, self._tools, self._comments, self._related)
+        body += self._some(0.2, self._tools, self._comments, self._related)
         if self._chance(0.1):
             return heading + self._part("article", body)
         return self._part("article", heading + body)
 
+    def _insert(self) -> str:
+        """Furniture between paragraphs. Unmarked prose could not be told from the article."""
+        makers = [self._related, self._form, self._tools]
+        if "none" not in self._markings:
+            makers += [self._advert] * 4 + [self._notice, self._sidebar]
+        return self._rng.choice(makers)()
+
     def _figure(self) -> str:
         """Main text that is not a plain paragraph."""
         count = range(self._size(2, 6))
@@ -172,13 +178,14 @@ class PageComposer:
         return self._part("tools", f"{prompt} {self._links(2)}")
 
     def _comments(self) -> str:
-        signed, answerable, listed = self._chance(0.7), self._chance(0.4), self._chance(0.25)
-        comments = ""
+        signed, answerable, listed = self._chance(0.5), self._chance(0.3), self._chance(0.25)
+        comments, wrapped = "", self._chance(0.75)
         for _ in range(self._size(1, 9)):
             author = self._link(2) if self._chance(0.4) else self._filler(1, 4, stock=0)
             inner = self._leaf("div p h4", author) * signed
             inner += self._leaf("p p p div span", self._filler(3, 120, stock=0))
-            comment = self._part("comment", inner + self._leaf("div", self._link(1)) * answerable)
+            inner += self._leaf("div", self._link(1)) * answerable
+            comment = self._part("comment", inner) if wrapped else inner
             comments += f"<li>{comment}</li>" if listed else comment
         comments = f"<ol>{comments}</ol>" if listed else comments
         around = self._some(0.7, self._caption), self._some(0.3, self._form)
@@ -192,12 +199,10 @@ class PageComposer:
     def _part(self, kind: str, inner: str) -> str:
         tags, names = PARTS[kind]
         marking = self._rng.choice(self._markings)
-        if marking == "none":
-            return f"<div{self._own_name(0.6)}>{inner}</div>"
         by_tag = marking == "tag" and tags
         tag = self._pick(tags if by_tag else "div div div section")
-        is_named = not by_tag or self._chance(0.25)
-        name = f" class={self._pick(names)}" if is_named else self._own_name(0.15)
+        is_named = marking != "none" and (not by_tag or self._chance(0.25))
+        name = f" class={self._pick(names)}" if is_named else self._own_name(0.4)
         return f"<{tag}{name}>{inner}</{tag}>"
 
     def _own_name(self, chance: float) -> str:
