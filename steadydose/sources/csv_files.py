@@ -131,10 +131,25 @@ class CsvFiles:
 
     @cached_property
     def _survey(self) -> Row:
+        filled = F.when(F.col("line_text") != "", F.col("line_no"))
         files = self.lines.groupBy("file_name").agg(
-            F.min("line_no").alias("start"), F.bool_or(_has_odd_quotes()).alias("odd")
+            F.min("line_no").alias("start"),
+            F.min(filled).alias("first_filled"),
+            F.count(filled).alias("filled"),
+            F.bool_or(_has_odd_quotes()).alias("odd"),
         )
-        return files.agg(F.max("start").alias("last_header"), F.max("odd").alias("runs_on")).first()
+        filled_headers = F.count_if(F.col("start") == F.col("first_filled"))
+        return files.agg(
+            F.count("*").alias("files"),
+            (F.zeroifnull(F.sum("filled")) - filled_headers).alias("data_lines"),
+            F.max("start").alias("last_header"),
+            F.max("odd").alias("runs_on"),
+        ).first()
+
+    def counts(self) -> tuple[int, int]:
+        """The number of files, and of the non-empty records below their headers."""
+        survey = self._survey
+        return survey.files, self.data_lines().count() if survey.runs_on else survey.data_lines
 
     def data_lines(self, *from_header: Column) -> DataFrame:
         """The non-empty records below the headers, with ``fields`` and their header's ``width``."""

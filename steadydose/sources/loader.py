@@ -39,10 +39,11 @@ class CsvLoad:
         rows = F.count("*")
         null_cells = sum(rows - F.count(name) for name in table.columns)
         loaded = table.agg(rows.alias("loaded_rows"), null_cells.alias("null_cells"))
+        files, data_lines = (F.lit(count).cast("bigint") for count in self.files.counts())
         return loaded.select(
             F.lit(self.table).alias("table_name"),
-            self.files.headers.agg(rows).scalar().alias("files"),
-            self.files.data_lines().agg(rows).scalar().alias("data_lines"),
+            files.alias("files"),
+            data_lines.alias("data_lines"),
             rejected.agg(rows).scalar().alias("rejected_lines"),
             "loaded_rows",
             "null_cells",
