@@ -117,7 +117,7 @@ class CsvFiles:
         The rows are written out once, so their measured size decides whether they are broadcast.
         """
         # Headers are nearly always line 1, so this bound lets the scan skip almost all the text.
-        early = self.lines.where(F.col("line_no") <= self._survey.last_header)
+        early = self.lines.where(F.col("line_no") <= self._overview.last_header)
         text = F.regexp_replace(F.min_by("line_text", "line_no"), rf"\A{BYTE_ORDER_MARK}", "")
         headers = early.groupBy("file_name").agg(
             F.min("line_no").alias("header_no"), split_fields(text).alias("names")
@@ -127,10 +127,10 @@ class CsvFiles:
     @cached_property
     def records(self) -> DataFrame:
         """The lines, with those that belong to one record joined."""
-        return materialize(join_records(self.lines)) if self._survey.runs_on else self.lines
+        return materialize(join_records(self.lines)) if self._overview.runs_on else self.lines
 
     @cached_property
-    def _survey(self) -> Row:
+    def _overview(self) -> Row:
         filled = F.when(F.col("line_text") != "", F.col("line_no"))
         files = self.lines.groupBy("file_name").agg(
             F.min("line_no").alias("start"),
@@ -148,8 +148,8 @@ class CsvFiles:
 
     def counts(self) -> tuple[int, int]:
         """The number of files, and of the non-empty records below their headers."""
-        survey = self._survey
-        return survey.files, self.data_lines().count() if survey.runs_on else survey.data_lines
+        seen = self._overview
+        return seen.files, self.data_lines().count() if seen.runs_on else seen.data_lines
 
     def data_lines(self, *from_header: Column) -> DataFrame:
         """The non-empty records below the headers, with ``fields`` and their header's ``width``."""
