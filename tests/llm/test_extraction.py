@@ -39,7 +39,7 @@ def labeller(spark):
         ("<div>" * 20_000 + "deep", ["deep"]),
         (f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["inline", "unshown", "unclosed", "broken", "deep", "reference"],
+    ids=["inline", "unshown", "unclosed", "broken", "deep", "endless"],
 )
 def test_blocks(page, texts):
     assert [block.text for block in page_blocks(page)] == texts
