@@ -33,8 +33,8 @@ class Forest:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    recall: float = 0.99999
-    trees: int = 32
+    recall: float = 1 - 1e-7
+    trees: int = 48
     depth: int = 8
     seed: int = 0
 
