@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
 from steadydose.llm.documents import document_id, whole_text
-from steadydose.llm.tokens import TextEncoder, share_tokenizer
+from steadydose.llm.tokens import share_tokenizer, worker_encoder
 from steadydose.sources.folder import Folder
 
 _ENCODED = "doc_id bigint, shard_offset bigint, n_tokens bigint, token_ids array<int>"
@@ -113,7 +113,7 @@ class TokenStore:
 
 
 def _encode(tokenizer: Broadcast, end_id: int, batches: Batches) -> Iterator[Columns]:
-    encoder = TextEncoder(tokenizer.value, end_id)
+    encoder = worker_encoder(tokenizer.value, end_id)
     written = 0
     for batch in text_slices(batches):
         ids, bounds = encoder.encode(batch["text"])

@@ -3,8 +3,8 @@
 import json
 import os
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import batched, pairwise
+from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -15,12 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from steadydose.llm.words import bounds_of, byte_set, bytes_of
+from steadydose.llm.words import bounds_of, byte_set, bytes_of, hash_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# An encoder starts afresh once it remembers this much text, or about half a million words.
-REMEMBERED_BYTES = 5 << 20
+# An encoder starts afresh once its remembered words and ids take this much, at about 700,000 words.
+REMEMBERED_BYTES = 24 << 20
+HASH_SLOTS = 1 << 22
 WORDS_PER_CALL = 64
 
 _SPACE, _LINE_FEED = b" \n"
@@ -45,7 +46,6 @@ class _Vocabulary:
     is_word_by_word: bool
 
 
-@lru_cache(maxsize=1)
 def _load(definition: str) -> _Vocabulary:
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
@@ -77,19 +77,14 @@ class TextEncoder:
         self._end_id = end_id
         largest = max(end_id, len(self._vocabulary.token_bytes) - 1)
         self.id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin and the last ones end."""
         data, offsets = bytes_of(texts)
         cuts = self._cuts(texts, data, offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-
-        encoded = pa.array([self._known[piece] for piece in distinct], pa.large_binary())
-        id_bytes, piece_offsets = bytes_of(encoded.take(pieces.indices))
+        id_bytes, piece_offsets = bytes_of(self._look_up(pieces.dictionary).take(pieces.indices))
         bounds = piece_offsets[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
         ids = np.insert(id_bytes.view(self.id_type), bounds[1:], self._end_id)
         return ids, bounds + np.arange(len(bounds))
@@ -108,32 +103,52 @@ class TextEncoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        self._known_bytes += sum(map(len, new))
-
-        words = []
-        for piece in new:
-            is_word = len(piece) > 1 and piece[0] == _SPACE and not _MAYBE_SPACE[piece[1]]
-            if is_word and self._vocabulary.is_word_by_word:
-                words.append(piece)
-            else:
-                self._known[piece] = self._ids(piece).tobytes()
-        if not words:
-            return
+    def _forget(self) -> None:
+        self._pieces = self._ids = pa.array([b""], pa.large_binary())
+        self._row_by_hash = np.zeros(HASH_SLOTS, np.int32)
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. A hash only suggests where a piece may be remembered."""
+        if self._pieces.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        data, offsets = bytes_of(pieces)
+        slots = hash_bytes(data, offsets[:-1], offsets[1:]) % HASH_SLOTS
+        rows = self._row_by_hash[slots]
+        misses = np.flatnonzero(pc.not_equal(self._pieces.take(rows), pieces))
+        if len(misses):
+            new = pieces.take(misses)
+            rows[misses] = len(self._pieces) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+            self._pieces = pa.concat_arrays([self._pieces, new])
+            self._row_by_hash[slots[misses]] = rows[misses]
+        return self._ids.take(rows)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(pieces)
+        if not self._vocabulary.is_word_by_word:
+            ids = self._call_tokenizer(data, offsets)
+            return binary_array(np.concatenate(ids), bounds_of(list(map(len, ids))))
 
         # Words go to the tokenizer in a row; their lengths in bytes tell their tokens apart again.
-        ids = np.concatenate([self._ids(b"".join(row)) for row in batched(words, WORDS_PER_CALL)])
+        first, second = offsets[:-1], np.minimum(offsets[:-1] + 1, offsets[1:] - 1)
+        may_follow = (data[first] == _SPACE) & ~_MAYBE_SPACE[data[second]]
+        may_follow[::WORDS_PER_CALL] = False
+        ids = np.concatenate(self._call_tokenizer(data, np.r_[first[~may_follow], len(data)]))
         token_ends = bounds_of(self._vocabulary.token_bytes[ids])
-        edges = np.searchsorted(token_ends, bounds_of(list(map(len, words)))) * ids.itemsize
-        id_bytes = ids.tobytes()
-        self._known.update(zip(words, (id_bytes[a:b] for a, b in pairwise(edges.tolist()))))
+        return binary_array(ids, np.searchsorted(token_ends, offsets))
+
+    def _call_tokenizer(self, data: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
+        encode = partial(self._vocabulary.tokenizer.encode_batch_fast, add_special_tokens=False)
+        texts = (data[start:end].tobytes().decode() for start, end in pairwise(cuts.tolist()))
+        return [np.array(encode([text])[0].ids, self.id_type) for text in texts]
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        encoding = self._vocabulary.tokenizer.encode(text.decode(), add_special_tokens=False)
-        return np.array(encoding.ids, self.id_type)
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str, end_id: int) -> TextEncoder:
+    """This Python worker's encoder, which keeps the words that it knows from task to task."""
+    # Spark already runs one worker per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return TextEncoder(definition, end_id)
 
 
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -34,8 +34,10 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert encoded(encoder, texts) == [token_ids(text, 2) for text in texts]
 
 
-def test_forgetting_words_changes_nothing(encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 10)
+@pytest.mark.parametrize("limit", ["REMEMBERED_BYTES", "HASH_SLOTS"])
+def test_forgotten_words_and_colliding_hashes_change_nothing(monkeypatch, limit):
+    monkeypatch.setattr(tokens, limit, 10)
+    encoder = tokens.TextEncoder(Path(tokenizer_file()).read_text(), 2)
     for seed in range(3):
         assert encoded(encoder, [prose(seed, 300)]) == [token_ids(prose(seed, 300), 2)]
 
