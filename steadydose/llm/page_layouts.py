@@ -6,6 +6,7 @@ by its name or not at all. The labeller thus has to learn from structure and fro
 """
 
 import random
+import re
 from collections.abc import Sequence
 from html import escape
 from string import ascii_lowercase
@@ -34,6 +35,8 @@ MARKINGS = "tag tag,name tag,name name name none tag,none tag,name,none"
 
 # So many paragraphs are added to the prose, so that even a tiny crawl gives varied pages.
 INVENTED_PARAGRAPHS = 300
+# Longer runs without white space, as in Chinese text, are used as several words.
+LONGEST_WORD = 30
 
 # Stock phrases of page furniture.
 PHRASES = (
@@ -62,7 +65,7 @@ class PageComposer:
         self._rng = random.Random(seed)
         sizes = (self._size(5, 200) for _ in range(INVENTED_PARAGRAPHS))
         invented = [" ".join(self._letters(2, 9) for _ in range(size)) + "." for size in sizes]
-        self._prose = [paragraph.split() for paragraph in (*prose, *invented)]
+        self._prose = [re.findall(rf"\S{{1,{LONGEST_WORD}}}", text) for text in (*prose, *invented)]
         self._main: list[str] = []
         self._markings: list[str] = []
 
