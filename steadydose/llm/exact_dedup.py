@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
-from steadydose.llm.documents import keep_chosen, keyed_texts
+from steadydose.llm.documents import join_few, keep_chosen, keyed_texts
 from steadydose.operators.joins import lookup_join
 from steadydose.sources.scratch import materialize
 
@@ -145,7 +145,7 @@ def _with_keepers(rows: DataFrame) -> DataFrame:
 def _differing(docs: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFrame:
     """The keys of the suspects that have a chunk unlike their keeper's."""
     members = suspects.dropna(subset="keeper").select("key", F.col("keeper.key").alias("keep_key"))
-    texts = keyed_texts(docs).join(members.distinct(), "key")
+    texts = join_few(keyed_texts(docs), members.distinct())
     chunks = materialize(_chunks(_normalised(texts), chunk_bytes))
 
     place = ["keep_key", "chunk_no"]
