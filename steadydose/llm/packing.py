@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
 from steadydose.llm.documents import numbered_texts
-from steadydose.llm.tokens import TextEncoder, binary_array, share_tokenizer
+from steadydose.llm.tokens import binary_array, share_tokenizer, worker_encoder
 from steadydose.llm.words import bounds_of, members_of
 from steadydose.sources.scratch import materialize
 
 # The join that ranks pieces has at most this many under one key, however common their length.
 PIECES_PER_KEY = 64
+# Up to this many keys are broadcast, which spares the tokens a shuffle.
+BROADCAST_KEYS = 250_000
 
 _CUT = "doc_id bigint, piece int, start bigint, length bigint, tokens binary, task_rank bigint"
 
@@ -129,15 +131,17 @@ def _ranked(pieces: DataFrame, counts: DataFrame) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
     blocks = F.explode(F.expr(f"sequence(0, (count - 1) DIV {PIECES_PER_KEY})"))
     starts = counts.withColumn("earlier", earlier).withColumn("block", blocks).drop("count")
+    starts = materialize(starts)
+    starts = starts.hint("broadcast" if starts.count() <= BROADCAST_KEYS else "merge")
     return (
         pieces.withColumn("block", F.expr(f"task_rank DIV {PIECES_PER_KEY}"))
-        .join(materialize(starts), ["task", "length", "block"])
+        .join(starts, ["task", "length", "block"])
         .withColumn("rank", F.col("earlier") + F.col("task_rank"))
     )
 
 
 def _cut(tokenizer: Broadcast, end_id: int, capacity: int, batches: Batches) -> Iterator[Columns]:
-    encoder = TextEncoder(tokenizer.value, end_id)
+    encoder = worker_encoder(tokenizer.value, end_id)
     seen = Counter()
     for batch in text_slices(batches):
         ids, bounds = encoder.encode(batch["text"])

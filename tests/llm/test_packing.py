@@ -3,9 +3,11 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from steadydose.llm import packing
 from steadydose.llm.packing import assemble_sequences, pack_documents, plan_best_fit
 from tests.llm.corpus import ODD_ROWS, documents, prose, token_ids
 
@@ -38,7 +40,9 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
     assert len(plan_best_fit({n: 10**12 // n + n for n in range(1, 1025)}, 1024)) < 10_000
 
 
-def test_every_token_lands_in_a_gapless_sequence(spark, as_if_large):
+@pytest.mark.parametrize("broadcast_keys", [0, 10_000])
+def test_every_token_lands_in_a_gapless_sequence(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(packing, "BROADCAST_KEYS", broadcast_keys)
     rows = [(n, prose(n, n % 60)) for n in range(150)] + [(200, prose(0, 9_000)), *ODD_ROWS]
     rows += [(300, " a" * 63), (301, " a" * 64), (302, " a" * 127)]
     packed = pack_documents(documents(spark, rows), end_id=2, capacity=64)
