@@ -37,7 +37,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(fields, prefers_large_types=large)
 
     def typed(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
+        for columns in function(_releasing_memory(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(typed, fields)
@@ -54,6 +54,13 @@ def text_slices(
             yield batch.slice(start, end - start)
 
 
+def _releasing_memory(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Arrow holds on to freed memory, and a worker lives on through the later stages."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library. If it came as an archive, Spark has sent that already."""
     package = Path(steadydose.__file__).parent

@@ -39,6 +39,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), whole_text().alias("text"))
 
 
+def draw(rows: DataFrame, lot: Column, most: int) -> DataFrame:
+    """A training sample: up to ``most`` rows with the smallest ``lot``, which is a 64-bit hash.
+
+    About twice that many rows in all enter the sort, rather than that many from every task.
+    """
+    share = 2 * most / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(most)
+
+
 def join_few(rows: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
     """An ``inner`` or ``anti`` join on ``key`` that shuffles only the rows that may have a partner.
 

@@ -104,12 +104,10 @@ class TextCnn:
 
         rows = len(self.embeddings)
         folds = [[members[fold::count] for members in classes] for fold in range(count)]
-        counts = [_holders(texts, fold, rows) for fold in folds]
-        total = sum(counts)
-        without = [
-            _evidence(texts, list(map(np.setdiff1d, classes, fold)), total - own)
-            for fold, own in zip(folds, counts)
-        ]
+        total, without = _holders(texts, classes, rows), []
+        for fold in folds:
+            others = list(map(np.setdiff1d, classes, fold))
+            without.append(_evidence(texts, others, total - _holders(texts, fold, rows)))
         self._descend(texts, labels, folds, without)
         self.embeddings[:, 0] = _evidence(texts, classes, total)
 
@@ -198,9 +196,11 @@ def _evidence(texts: Sequence[np.ndarray], classes: Classes, counts: np.ndarray)
     earns nothing by merely standing beside a telling one.
     """
     sizes = np.float32(list(map(len, classes)))
-    expected = np.outer(sizes / sizes.sum(), counts.sum(axis=0))
-    g = 2 * (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=0)
-    is_telling = (g > _CHANCE**2) & (counts[1] > expected[1])
+    is_telling = counts[1] * sizes[0] > counts[0] * sizes[1]
+    seen = counts[:, is_telling]
+    expected = np.outer(sizes / sizes.sum(), seen.sum(axis=0))
+    g = 2 * (seen * np.log((seen + 1e-9) / expected)).sum(axis=0)
+    is_telling[is_telling] = g > _CHANCE**2
 
     held = [np.unique(texts[number][is_telling[texts[number]]]) for number in classes[1]]
     row, (text, _) = np.concatenate(held), members_of(list(map(len, held)))
@@ -208,5 +208,6 @@ def _evidence(texts: Sequence[np.ndarray], classes: Classes, counts: np.ndarray)
     causes = is_telling * counts[1] / holders
     for _ in range(_COMPETITIONS):
         unexplained = np.exp(np.bincount(text, np.log1p(-causes[row]))) * (1 - _LEAK)
-        causes = np.bincount(row, causes[row] / (1 - unexplained[text]), len(holders)) / holders
-    return causes.astype(np.float32)
+        credit = np.bincount(row, causes[row] / (1 - unexplained[text]))
+        causes[row] = credit[row] / holders[row]
+    return causes

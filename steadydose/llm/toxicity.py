@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
-from steadydose.llm.documents import document_id, drop_rows, keyed_texts, row_key, whole_text
+from steadydose.llm.documents import document_id, draw, drop_rows, keyed_texts, row_key, whole_text
 from steadydose.llm.text_cnn import CnnSettings, TextCnn
 from steadydose.operators.joins import lookup_join
 from steadydose.sources.scratch import materialize
 
-# The bounds of the training sample, for each of the two labels.
+# The bounds of the training sample, for each of the two labels and for one text.
 EXAMPLES_PER_LABEL = 4_000
 BYTES_PER_LABEL = 12 << 20
+BYTES_PER_EXAMPLE = 64 << 10
 
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
@@ -38,33 +39,18 @@ def train_toxicity_model(
     labels: DataFrame,
     examples_per_label: int = EXAMPLES_PER_LABEL,
     bytes_per_label: int = BYTES_PER_LABEL,
+    bytes_per_example: int = BYTES_PER_EXAMPLE,
     settings: CnnSettings = CnnSettings(),
 ) -> TextCnn:
     """Fit the network on distinct whole texts that ``labels`` marks with ``toxic`` 0 or 1.
 
-    The texts are drawn by their hash until either bound is reached. Null labels and ids are left
-    out, and an id with both labels is toxic. With fewer than two examples of either label, every
-    text gets the same score, which is below 0.5 unless most examples are toxic.
+    Texts of up to ``bytes_per_example`` are drawn by their hash until a label's bound is reached.
+    Null labels and ids are left out, and an id with both labels is toxic. With fewer than two
+    examples of either label, every text gets the same score, below 0.5 unless most are toxic.
     """
-    sized = docs.select(document_id(), row_key(), F.octet_length("text").alias("bytes"))
-    distinct = sized.join(_one_label_each(labels), "doc_id").groupBy("key.text_hash", "bytes")
-    fitting = distinct.agg(F.min("key").alias("key"), F.max("toxic").alias("toxic")).fillna(0)
-    fitting = materialize(fitting.where(F.col("bytes") <= bytes_per_label))
-
-    def drawn(label: int) -> DataFrame:
-        labelled = fitting.where(F.col("toxic") == label)
-        first = labelled.orderBy("text_hash").limit(examples_per_label)
-        so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("text_hash"))
-        return first.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_label)
-
-    chosen = drawn(0).union(drawn(1)).select("key", "toxic")
-    examples = keyed_texts(docs).join(F.broadcast(chosen), "key").distinct()
-    sample = examples.select("key.text_hash", "text", "toxic").toArrow().sort_by("text_hash")
-
+    eligible = docs.where(F.zeroifnull(F.octet_length("text")) <= bytes_per_example)
     model = TextCnn(settings)
-    batches = text_slices(sample.to_batches())
-    texts = [text for batch in batches for text in model.encode(batch["text"])]
-    model.fit(texts, np.asarray(sample["toxic"]))
+    model.fit(*_encoded(model, _examples(eligible, labels, examples_per_label, bytes_per_label)))
     return model
 
 
@@ -113,6 +99,31 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, model: TextCnn | None = None)
     return drop_rows(docs, judge_toxicity(docs, labels, model).where("rejected"))
 
 
+def _examples(
+    docs: DataFrame, labels: DataFrame, examples_per_label: int, bytes_per_label: int
+) -> DataFrame:
+    sized = docs.select(document_id(), row_key(), F.octet_length("text").alias("bytes"))
+    distinct = sized.join(_one_label_each(labels), "doc_id").groupBy("key.text_hash", "bytes")
+    texts = distinct.agg(F.min("key").alias("key"), F.max("toxic").alias("toxic"))
+    texts = materialize(texts.fillna({"bytes": 0}))
+
+    def drawn(label: int) -> DataFrame:
+        first = draw(texts.where(F.col("toxic") == label), F.col("text_hash"), examples_per_label)
+        so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("text_hash"))
+        return first.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_label)
+
+    chosen = drawn(0).union(drawn(1)).select("key", "toxic")
+    return keyed_texts(docs).join(F.broadcast(chosen), "key").distinct()
+
+
+def _encoded(model: TextCnn, examples: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    sample = examples.select("key.text_hash", "text", "toxic").toArrow()
+    batches = text_slices(sample.to_batches())
+    texts = [text for batch in batches for text in model.encode(batch["text"])]
+    order = np.argsort(sample["text_hash"])
+    return [texts[number] for number in order], np.asarray(sample["toxic"])[order]
+
+
 def _one_label_each(labels: DataFrame) -> DataFrame:
     known = labels.select(document_id(), F.col("toxic").cast("boolean").cast("int")).dropna()
     return known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
