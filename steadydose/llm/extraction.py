@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
 from steadydose.llm.block_lstm import BlockLabeller, LstmSettings, Page
-from steadydose.llm.documents import whole_text
+from steadydose.llm.documents import draw, whole_text
 from steadydose.llm.html_blocks import page_blocks
 from steadydose.llm.page_layouts import PageComposer
 
@@ -36,9 +36,9 @@ def train_block_labeller(
     ``labelled`` adds pages whose main text is known, as pairs of HTML and that text. They teach it
     the habits of particular sites.
     """
-    small = pages.where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)
-    sample = small.orderBy(F.xxhash64("page_id", "html")).limit(sample_pages)
-    htmls = sample.select(whole_text("html")).collect()
+    sample = draw(pages, F.xxhash64("page_id", "url"), sample_pages)
+    small = sample.where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)
+    htmls = small.select(whole_text("html")).collect()
     blocks = (block for (html,) in htmls for block in page_blocks(html))
     prose = sorted({block.text for block in blocks if not block.shape.link_share})
 
