@@ -13,12 +13,14 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from steadydose.ml.features import category, is_category, number, value_counts
+from steadydose.operators.frames import stack
 from steadydose.operators.joins import fits_broadcast, lookup_join
 from steadydose.session import side_by_side
 from steadydose.sources.scratch import materialize
@@ -66,34 +68,47 @@ class Encoder:
         return [feature.name for feature in self.inputs]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector of values, and for trees the vector of their bins. No row is dropped.
+        """Add the :meth:`vectors`. No row is dropped."""
+        encoded = with_level_values(rows, [self]).withColumns(self.vectors())
+        return encoded.select(*rows.columns, VECTOR, BINS)
+
+    def vectors(self, place: int = 0) -> dict[str, Column]:
+        """The vector of values, and for trees the vector of their bins.
+
+        They read the columns of :func:`with_level_values`, where this encoder had ``place``.
 
         MLlib finds a tree's split points in a sample that depends on how the rows are partitioned.
         Bins come from exact counts and are so large that every sample shows them all.
         """
-        categories = [feature.name for feature in self.inputs if feature.is_category]
-        joined, is_small = rows, fits_broadcast(self.levels)
-        for name in categories:
-            own, key = _level(F.lit(name), category(rows, name)), f"_level_{name}"
-            levels = self.levels if is_small else self.levels.where(F.col("feature") == name)
-            levels = levels.selectExpr(f"level AS `{key}`", f"value AS `_value_{name}`")
-            if is_small:
-                joined = joined.join(levels, own == F.col(key), "left")
-            else:
-                joined = lookup_join(joined.withColumn(key, own), levels, key)
 
         def value(feature: Feature) -> Column:
-            known = F.col(f"_value_{feature.name}") if feature.is_category else number(feature.name)
+            name = feature.name
+            known = F.col(f"_values_{name}")[place] if feature.is_category else number(name)
             return F.coalesce(known, F.lit(feature.default))
 
         values = F.array(*map(value, self.inputs))
         cuts = F.from_json(F.lit(str([f.cuts for f in self.inputs])), "array<array<double>>")
         bins = F.zip_with(values, cuts, lambda v, own: F.size(F.filter(own, lambda cut: cut <= v)))
-        return joined.select(
-            *rows.columns,
-            array_to_vector(values).alias(VECTOR),
-            array_to_vector(bins.cast("array<double>")).alias(BINS),
-        )
+        return {VECTOR: array_to_vector(values), BINS: array_to_vector(bins.cast("array<double>"))}
+
+
+def with_level_values(rows: DataFrame, encoders: Sequence[Encoder]) -> DataFrame:
+    """Add, per categorical feature, the values that the encoders give the row's category.
+
+    That takes one join per feature, however many encoders there are.
+    """
+    names = dict.fromkeys(f.name for encoder in encoders for f in encoder.inputs if f.is_category)
+    merged = _merged_levels(*(encoder.levels for encoder in encoders))
+    joined, is_small = rows, fits_broadcast(merged)
+    for name in names:
+        own, key = _level(F.lit(name), category(rows, name)), f"_level_{name}"
+        levels = merged if is_small else merged.where(F.col("feature") == name)
+        levels = levels.selectExpr(f"level AS `{key}`", f"by_encoder AS `_values_{name}`")
+        if is_small:
+            joined = joined.join(levels, own == F.col(key), "left")
+        else:
+            joined = lookup_join(joined.withColumn(key, own), levels, key)
+    return joined
 
 
 def fit_encoders(
@@ -129,6 +144,16 @@ def fit_encoder(rows: DataFrame, features: Sequence[str], label: str) -> Encoder
     return fit_encoders(rows, features, [label])[label]
 
 
+@lru_cache(maxsize=1)
+def _merged_levels(*tables: DataFrame) -> DataFrame:
+    """Each level with its value in every table, or null. A stream's batches share the result."""
+    if len(tables) == 1:
+        return tables[0].select("feature", "level", F.array("value").alias("by_encoder"))
+    placed = stack(table.withColumn("place", F.lit(place)) for place, table in enumerate(tables))
+    values = (F.max(F.when(F.col("place") == n, F.col("value"))) for n in range(len(tables)))
+    return materialize(placed.groupBy("feature", "level").agg(F.array(*values).alias("by_encoder")))
+
+
 def _level(feature: Column, value: Column) -> Column:
     """``city=Alder``, or just ``city`` where the city is null."""
     return F.concat_ws("=", feature, value)

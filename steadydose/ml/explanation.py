@@ -9,7 +9,7 @@ from steadydose.functions import scores
 from steadydose.functions.numeric import round_scaled
 from steadydose.ml.features import category, category_values
 from steadydose.ml.model import ScoreModel
-from steadydose.ml.prediction import Patients, as_table, predict_all_scores
+from steadydose.ml.prediction import Patients, as_table, predict_all_scores, predict_behaviour
 from steadydose.operators.scoring import with_adherence
 from steadydose.schemas import (
     ADHERENCE,
@@ -135,8 +135,7 @@ def prediction_factors(
 
 def _scored_steps(walk: DataFrame, models: Mapping[str, ScoreModel]) -> DataFrame:
     """Add the adherence score and, because rounding hides small effects, its exact ``level``."""
-    for target in BEHAVIOUR_SCORES:
-        walk = models[target].predict(walk, target)
+    walk = predict_behaviour(walk, models)
     level = scores.unrounded_adherence(scores.unrounded_demographic())
     rounded = {target: round_scaled(F.col(target)) for target in BEHAVIOUR_SCORES}
     return with_adherence(walk.withColumn("level", level).withColumns(rounded))

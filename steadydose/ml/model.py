@@ -1,7 +1,7 @@
 """A fitted model together with the encoder that feeds it."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steadydose.ml.encoding import BINS, VECTOR, Encoder, fit_encoders
+from steadydose.ml.encoding import BINS, VECTOR, Encoder, fit_encoders, with_level_values
 from steadydose.sources.scratch import materialize, shared_folder
 
 PREDICTION = "_prediction"
@@ -31,9 +31,7 @@ class ScoreModel:
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the unrounded prediction as column ``name``. It is never null."""
-        predicted = self.learner.transform(self.encoder.encode(rows))
-        kept = [column for column in rows.columns if column != name]
-        return predicted.select(*kept, F.col(PREDICTION).alias(name))
+        return predict_together(rows, {name: self})
 
     def importances(self) -> dict[str, float]:
         """Each feature's share in what the model has learned; all 0 if that is nothing.
@@ -50,6 +48,17 @@ class ScoreModel:
         return dict(zip(self.encoder.features, shares, strict=True))
 
 
+def predict_together(rows: DataFrame, models: Mapping[str, ScoreModel]) -> DataFrame:
+    """Add each model's unrounded prediction under its name. Categories are looked up only once."""
+    predicted = with_level_values(rows, [model.encoder for model in models.values()])
+    results = []
+    for place, (name, model) in enumerate(models.items()):
+        encoded, own = predicted.withColumns(model.encoder.vectors(place)), f"{PREDICTION}_{place}"
+        predicted = model.learner.transform(encoded).withColumnRenamed(PREDICTION, own)
+        results.append(F.col(own).alias(name))
+    return predicted.select(*(name for name in rows.columns if name not in models), *results)
+
+
 def dealt_to_tasks(rows: DataFrame, row_count: int) -> DataFrame:
     """The rows in even tasks for a learner, whatever order and partitions they come in.
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from steadydose.functions.numeric import round_scaled
-from steadydose.ml.model import ScoreModel
+from steadydose.ml.model import ScoreModel, predict_together
 from steadydose.operators.scoring import with_adherence
-from steadydose.schemas import ADHERENCE, BEHAVIOUR_SCORES, DEMOGRAPHIC
+from steadydose.schemas import ADHERENCE, BEHAVIOUR_SCORES
 
 Patients = DataFrame | pd.DataFrame | pd.Series | Row | Mapping
 
@@ -35,14 +35,21 @@ def predict_score(patients: Patients, target: str, model: ScoreModel) -> DataFra
     return predicted.withColumn(target, round_scaled(F.col(target)))
 
 
+def predict_behaviour(
+    patients: DataFrame, models: Mapping[str, ScoreModel], prefix: str = ""
+) -> DataFrame:
+    """Add the four behaviour scores, unrounded, each under its name after ``prefix``."""
+    return predict_together(patients, {prefix + name: models[name] for name in BEHAVIOUR_SCORES})
+
+
 def predict_all_scores(patients: Patients, models: Mapping[str, ScoreModel]) -> DataFrame:
     """Add the four predicted behaviour scores, the demographic score, and their blend.
 
     Adherence itself is not predicted; it follows from the same formula as for observed scores.
     """
-    for target in BEHAVIOUR_SCORES:
-        patients = predict_score(patients, target, models[target])
-    return with_adherence(patients)
+    predicted = predict_behaviour(as_table(patients), models)
+    rounded = {target: round_scaled(F.col(target)) for target in BEHAVIOUR_SCORES}
+    return with_adherence(predicted.withColumns(rounded))
 
 
 def complete_matrix(matrix: DataFrame, models: Mapping[str, ScoreModel]) -> DataFrame:
@@ -52,11 +59,9 @@ def complete_matrix(matrix: DataFrame, models: Mapping[str, ScoreModel]) -> Data
     """
     matrix = matrix.withColumn("observed_adherence", F.col(ADHERENCE))
     observed = matrix.where(F.col(ADHERENCE).isNotNull())
-    unscored = matrix.where(F.col(ADHERENCE).isNull())
-    for target in BEHAVIOUR_SCORES:
-        predicted = predict_score(unscored, "_predicted", models[target])
-        unscored = predicted.withColumn(target, F.coalesce(target, "_predicted")).drop("_predicted")
-    completed = with_adherence(unscored).drop(DEMOGRAPHIC)
+    unscored = predict_behaviour(matrix.where(F.col(ADHERENCE).isNull()), models, "_")
+    filled = {name: F.coalesce(name, round_scaled(F.col(f"_{name}"))) for name in BEHAVIOUR_SCORES}
+    completed = with_adherence(unscored.withColumns(filled)).select(*matrix.columns)
     return observed.withColumn("score_source", F.lit("observed")).unionByName(
         completed.withColumn("score_source", F.lit("predicted"))
     )

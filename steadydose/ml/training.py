@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.ml.features import DEMOGRAPHIC_FEATURES
-from steadydose.ml.model import ScoreModel, training_sets
+from steadydose.ml.model import ScoreModel, predict_together, training_sets
 from steadydose.ml.store import ModelStore, model_name
 from steadydose.schemas import BEHAVIOUR_SCORES
 from steadydose.session import side_by_side
@@ -69,9 +69,7 @@ def fit_behaviour_models(
 
 def training_report(matrix: DataFrame, models: Mapping[str, ScoreModel]) -> DataFrame:
     """Per model: its features, its error on its training rows, and that of guessing their mean."""
-    predicted = matrix
-    for target, model in models.items():
-        predicted = model.predict(predicted, f"predicted_{target}")
+    predicted = predict_together(matrix, {f"predicted_{name}": models[name] for name in models})
 
     def figures(target: str, model: ScoreModel) -> Column:
         error = F.col(f"predicted_{target}") - F.col(target)

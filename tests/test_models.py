@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from steadydose.ml import evaluation, explanation, search, segments, splits, training
 from steadydose.ml.encoding import VECTOR, fit_encoder
-from steadydose.ml.features import DEMOGRAPHIC_FEATURES, select_features
-from steadydose.ml.model import TASK_ROWS_SETTING, training_set, training_sets
+from steadydose.ml.features import CATEGORIES, DEMOGRAPHIC_FEATURES, select_features
+from steadydose.ml.model import TASK_ROWS_SETTING, predict_together, training_set, training_sets
 from steadydose.ml.prediction import complete_matrix, predict_all_scores, predict_score
 from steadydose.ml.store import ModelStore
 from steadydose.plans.saved_models import run_store
@@ -219,6 +219,25 @@ def test_saved_models_score_awkward_rows_like_the_fitted_ones(awkward, models, s
     assert all(row[ADHERENCE] == blend(row) for row in records(scored))
 
 
+def test_all_four_models_share_one_join_per_category(matrix, models, capsys):
+    predict_all_scores(matrix, models).explain("formatted")
+    assert capsys.readouterr().out.count(") BroadcastHashJoin") == len(CATEGORIES)
+
+
+def test_models_with_other_categories_predict_together_as_they_do_alone(spark, matrix):
+    some_zips = matrix.where("zip_code <> '00502'")
+    sets = {
+        "all": training_set(matrix, ["annual_income_grade", "zip_code"], AWARENESS),
+        "some": training_set(some_zips, ["age", "zip_code"], AWARENESS),
+    }
+    fitted = {name: prepared.fit(DecisionTreeRegressor()) for name, prepared in sets.items()}
+    alone = fitted["some"].predict(fitted["all"].predict(matrix, "all"), "some").toArrow()
+    assert alone["all"] != alone["some"]
+    for settings in {}, AS_IF_LARGE:
+        with session_settings(spark, settings):
+            assert_same_rows(predict_together(matrix, fitted), alone)
+
+
 def test_awkward_rows_can_be_learned_from(awkward):
     matrix = awkward("prior_matrix")
     model = training.fit_behaviour_model(matrix, AWARENESS, SMALL)
