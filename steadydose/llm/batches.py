@@ -23,6 +23,11 @@ Columns = Sequence[Sequence]
 # NumPy needs many times a text's size in working arrays, so batches are cut to about this size.
 SLICE_BYTES = 1 << 20
 
+# An executor holds several copies of a batch outside its heap, so Spark is asked for small ones.
+# The setting overrides the default.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
 _ARCHIVE = "steadydose-code.zip"
 _shipping = Lock()
 
@@ -30,10 +35,16 @@ _shipping = Lock()
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields lists of columns, in the order of ``schema``."""
-    _ship_library(rows.sparkSession)
+    """``mapInArrow`` for a function that yields lists of columns, in the order of ``schema``.
+
+    A session that does not bound the bytes of an Arrow batch is given the bound ``BATCH_BYTES``.
+    """
+    spark = rows.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(fields, prefers_large_types=large)
 
     def typed(batches: Batches) -> Iterator[pa.RecordBatch]:
