@@ -49,10 +49,10 @@ def draw(rows: DataFrame, lot: Column, most: int) -> DataFrame:
 
 
 def join_few(rows: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``anti`` join on ``key`` that shuffles only the rows that may have a partner.
+    """An ``inner``, ``left`` or ``anti`` join on ``key`` that shuffles only likely partners.
 
-    A bitmap of the hashed keys of ``few`` sorts the others out where they are read. If there are
-    too many keys for that, all rows are shuffled. The result is the same either way.
+    A bitmap of the hashed keys of ``few`` sorts the other rows out where they are read. If there
+    are too many keys for that, all rows are shuffled. The result is the same either way.
     """
     few = materialize(few)
     if few.count() > FILTER_KEYS:
@@ -63,7 +63,9 @@ def join_few(rows: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
     bitmap = F.broadcast(few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     joined = rows.join(bitmap, is_set, "semi").join(few.hint("merge"), "key", how)
-    return joined.unionByName(rows.join(bitmap, is_set, "anti")) if how == "anti" else joined
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.join(bitmap, is_set, "anti"), allowMissingColumns=True)
 
 
 def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Every run of a few consecutive sentences is hashed, and the hashes of the whole corpus are joined.
 The first occurrence of a run stays; the sentences of every other occurrence go. A sentence ends at
 a line break, or with a word that ends in ``.``, ``!`` or ``?``. Runs are compared word by word, by
-a 64-bit hash, so the white space between their words does not matter.
+a 64-bit hash, so the white space between their words does not matter. Texts that repeat no other
+document are cleaned where they are read.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
-from steadydose.llm.documents import numbered_texts
+from steadydose.llm.documents import join_few, keyed_texts
 from steadydose.llm.words import WHITE_SPACE, Words, byte_set, hash_runs, members_of, mix
 from steadydose.operators.joins import lookup_join
 from steadydose.sources.scratch import materialize
@@ -25,6 +26,7 @@ _FULL_STOP = byte_set(b".!?")
 _CLOSING = byte_set(b"\"')]")
 _BLANK = WHITE_SPACE.decode()
 
+_HASHED = "doc_id bigint, text_hash bigint, spans array<bigint>"
 _CLEANED = """
     doc_id bigint, text string, n_sentences bigint, n_removed bigint,
     removed array<struct<start int, end int>>
@@ -52,20 +54,21 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     rows with one id take nothing from each other. Every row is returned; a null text as empty, and
     a text too short for a run unchanged.
     """
-    last_places = F.shiftrightunsigned(F.xxhash64("text"), 8).bitwiseXOR(F.lit((1 << 63) - 1))
-    texts = numbered_texts(docs).withColumn("rank", F.coalesce("doc_id", last_places))
-    hashed = map_batches(texts, partial(_hash_spans, rule), "rank bigint, spans array<bigint>")
-    spans = materialize(hashed).select("rank", F.explode("spans").alias("span"))
+    texts = keyed_texts(docs)
+    hashed = materialize(map_batches(texts, partial(_hash_spans, rule), _HASHED))
+    spans = hashed.select("doc_id", "text_hash", F.explode("spans").alias("span"))
 
-    seen = spans.groupBy("span").agg(F.min("rank").alias("first"), F.count("*").alias("count"))
+    last_places = F.shiftrightunsigned("text_hash", 8).bitwiseXOR(F.lit((1 << 63) - 1))
+    rank = F.coalesce("doc_id", last_places)
+    seen = spans.groupBy("span").agg(F.min(rank).alias("first"), F.count("*").alias("count"))
     repeated = lookup_join(spans, seen.where(F.col("count") > 1).drop("count"), "span", "inner")
-    # A document's list is no longer than its own text has runs.
+    # A set holds runs of one text only, however many rows share its id.
     said_before = (
-        repeated.where(F.col("rank") > F.col("first"))
-        .groupBy("rank")
-        .agg(F.collect_list("span").alias("said_before"))
+        repeated.where(rank > F.col("first"))
+        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
+        .agg(F.collect_set("span").alias("said_before"))
     )
-    marked = texts.join(materialize(said_before), "rank", "left")
+    marked = join_few(texts, said_before, "left")
     return map_batches(marked, partial(_clean, rule), _CLEANED)
 
 
@@ -129,7 +132,7 @@ def _hash_spans(rule: SpanRule, batches: Batches) -> Iterator[Columns]:
         spans = _Spans(batch["text"], rule)
         bounds = np.searchsorted(spans.rows[spans.is_first_in_text], np.arange(len(batch) + 1))
         hashes = spans.hashes[spans.is_first_in_text].view(np.int64)
-        yield batch["rank"], pa.ListArray.from_arrays(bounds, hashes)
+        yield *batch["key"].flatten(), pa.ListArray.from_arrays(bounds, hashes)
 
 
 def _clean(rule: SpanRule, batches: Batches) -> Iterator[Columns]:
@@ -139,7 +142,8 @@ def _clean(rule: SpanRule, batches: Batches) -> Iterator[Columns]:
         said_before = _within_row(rows, lists.flatten().to_numpy())
         is_repeat = np.isin(_within_row(spans.rows, spans.hashes), said_before)
         is_removed = spans.covered(is_repeat | ~spans.is_first_in_text)
-        yield batch["doc_id"], *zip(*(_cut(spans, row, is_removed) for row in range(len(batch))))
+        cleaned = (_cut(spans, row, is_removed) for row in range(len(batch)))
+        yield batch["key"].field("doc_id"), *zip(*cleaned)
 
 
 def _cut(spans: _Spans, row: int, is_removed: np.ndarray) -> tuple[str, int, int, list[tuple]]:

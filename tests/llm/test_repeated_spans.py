@@ -2,8 +2,12 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
+import pytest
+
+from steadydose.llm.documents import FILTER_KEYS
 from steadydose.llm.repeated_spans import SpanRule, remove_repeated_spans
 from tests.llm.corpus import ODD_ROWS, documents, prose, tuples
 
@@ -60,6 +64,16 @@ def test_the_first_occurrence_stays_and_lines_survive(spark):
     assert tuples(cleaned, "doc_id", "text") == tuples(documents(spark, expected), "doc_id", "text")
 
 
+@pytest.mark.parametrize("filter_keys", [FILTER_KEYS, 0])
+def test_many_texts_under_one_id_lose_only_their_own_repeats(spark, monkeypatch, filter_keys):
+    monkeypatch.setattr("steadydose.llm.documents.FILTER_KEYS", filter_keys)
+    own = [prose(n, 40) for n in range(60)] + [prose(1, 40)] * 30
+    rows = [(2, f"{text}\n{PASSAGE}" if n % 2 else text) for n, text in enumerate(own)]
+    cleaned = remove_repeated_spans(documents(spark, [(1, PASSAGE), *rows]))
+    expected = Counter([(1, PASSAGE), *((2, text) for text in own)])
+    assert tuples(cleaned, "doc_id", "text") == expected
+
+
 def test_tables_without_text(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
     assert remove_repeated_spans(documents(spark, [(1, None)])).first() == (1, "", 0, 0, [])
