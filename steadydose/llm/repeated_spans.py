@@ -5,6 +5,11 @@ The first occurrence of a run stays; the sentences of every other occurrence go.
 a line break, or with a word that ends in ``.``, ``!`` or ``?``. Runs are compared word by word, by
 a 64-bit hash, so the white space between their words does not matter. Texts that repeat no other
 document are cleaned where they are read.
+
+A long passage goes word for word, wherever its sentences end. One begins at nearly every word, so
+passages are first joined by their anchor: the least hash among their parts of half the length.
+Equal passages have the same anchor, and so have most neighbours. If an anchor stands for the same
+passages wherever it occurs, it decides for all of them. Otherwise they are joined one by one.
 """
 
 from collections.abc import Iterator
@@ -13,20 +18,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.llm.batches import Batches, Columns, map_batches, text_slices
 from steadydose.llm.documents import join_few, keyed_texts
-from steadydose.llm.words import WHITE_SPACE, Words, byte_set, hash_runs, members_of, mix
-from steadydose.operators.joins import lookup_join
+from steadydose.llm.words import WHITE_SPACE, Words, bounds_of, byte_set, hash_runs, members_of, mix
 from steadydose.sources.scratch import materialize
 
 _FULL_STOP = byte_set(b".!?")
 _CLOSING = byte_set(b"\"')]")
 _BLANK = WHITE_SPACE.decode()
 
-_HASHED = "doc_id bigint, text_hash bigint, spans array<bigint>"
+_HASHED = "doc_id bigint, text_hash bigint, spans array<bigint>, contents array<bigint>"
 _CLEANED = """
     doc_id bigint, text string, n_sentences bigint, n_removed bigint,
     removed array<struct<start int, end int>>
@@ -38,16 +43,18 @@ class SpanRule:
     """A run counts if it has ``sentences`` sentences and ``words`` words, or ``long_words`` words.
 
     The least number of words keeps runs like "Yes. No. Maybe." from matching by chance, and the
-    second way catches a passage that is only one or two long sentences.
+    second way catches a passage that is only one or two long sentences. Any ``passage_words``
+    consecutive words count as well, even if they begin or end in mid-sentence.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 30
+    passage_words: int = 51
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Each row's cleaned ``text``, its ``n_sentences`` and the ``n_removed`` of them that went.
+    """Each row's cleaned ``text``, its ``n_sentences`` and the ``n_removed`` that lost any words.
 
     ``removed`` gives the cuts in characters of the original. The first occurrence of a run is the
     earliest one in the document with the smallest id. Rows without an id rank after the others, and
@@ -55,21 +62,41 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     a text too short for a run unchanged.
     """
     texts = keyed_texts(docs)
-    hashed = materialize(map_batches(texts, partial(_hash_spans, rule), _HASHED))
-    spans = hashed.select("doc_id", "text_hash", F.explode("spans").alias("span"))
+    shared = materialize(_shared(map_batches(texts, partial(_hash_spans, rule), _HASHED)))
+    doubtful = join_few(texts, _per_text(shared.where("varies"), "anchors"))
+    passages = _shared(map_batches(doubtful, partial(_hash_passages, rule), _HASHED))
+
+    repeats = shared.where(~F.col("varies")).union(passages).where("is_later")
+    marked = join_few(texts, _per_text(repeats, "said_before"), "left")
+    return map_batches(marked, partial(_clean, rule), _CLEANED)
+
 
+def _shared(hashed: DataFrame) -> DataFrame:
+    """Each ``span`` that several documents have, with the ``key`` of every text that has it.
+
+    A text ``is_later`` unless it ranks first, and a span ``varies`` if its contents do.
+    """
+    spans = materialize(hashed).select(
+        "doc_id", "text_hash", F.inline(F.arrays_zip("spans", "contents")).alias("key", "content")
+    )
     last_places = F.shiftrightunsigned("text_hash", 8).bitwiseXOR(F.lit((1 << 63) - 1))
     rank = F.coalesce("doc_id", last_places)
-    seen = spans.groupBy("span").agg(F.min(rank).alias("first"), F.count("*").alias("count"))
-    repeated = lookup_join(spans, seen.where(F.col("count") > 1).drop("count"), "span", "inner")
-    # A set holds runs of one text only, however many rows share its id.
-    said_before = (
-        repeated.where(rank > F.col("first"))
-        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
-        .agg(F.collect_set("span").alias("said_before"))
+    seen = spans.groupBy("key").agg(
+        F.min(rank).alias("first"),
+        F.max(rank).alias("last"),
+        (F.min("content") != F.max("content")).alias("varies"),
     )
-    marked = join_few(texts, said_before, "left")
-    return map_batches(marked, partial(_clean, rule), _CLEANED)
+    return join_few(spans, seen.where(F.col("first") < F.col("last")).drop("last")).select(
+        F.struct("doc_id", "text_hash").alias("key"),
+        F.col("key").alias("span"),
+        (rank > F.col("first")).alias("is_later"),
+        "varies",
+    )
+
+
+def _per_text(spans: DataFrame, name: str) -> DataFrame:
+    """A set holds spans of one text only, however many rows share its id."""
+    return spans.groupBy("key").agg(F.collect_set("span").alias(name))
 
 
 class _Spans:
@@ -78,8 +105,7 @@ class _Spans:
     Together these runs cover every sentence of any longer passage that counts under the rule.
     """
 
-    def __init__(self, texts: pa.Array, rule: SpanRule):
-        self.words = words = Words.of(texts)
+    def __init__(self, words: Words, word_hashes: np.ndarray, rule: SpanRule):
         self.first_word = edges = _sentence_edges(words)
         self.first_sentence = np.searchsorted(edges, words.bounds)
         row, _ = members_of(np.diff(self.first_sentence))
@@ -94,17 +120,59 @@ class _Spans:
         in_order = np.argsort(starts, kind="stable")
         self.starts, self.ends = starts[in_order], ends[in_order]
         self.rows = row[self.starts]
-        self.hashes = hash_runs(words.hashes(), edges[self.starts], edges[self.ends])
+        self.hashes = hash_runs(word_hashes, edges[self.starts], edges[self.ends])
+
+    def covered(self, chosen: np.ndarray) -> np.ndarray:
+        """Which words lie in one of the chosen runs."""
+        edges = self.first_word
+        return _covered(edges[self.starts[chosen]], edges[self.ends[chosen]], edges[-1])
+
+
+class _Passages:
+    """Every ``passage_words`` consecutive words in a batch of texts, and the anchor of each."""
+
+    def __init__(self, words: Words, word_hashes: np.ndarray, rule: SpanRule):
+        self.length, self.n_words = rule.passage_words, len(word_hashes)
+        self.rows, places = members_of(np.maximum(np.diff(words.bounds) - self.length + 1, 0))
+        self.starts = words.bounds[self.rows] + places
+        self.hashes = hash_runs(word_hashes, self.starts, self.starts + self.length)
 
-        self.is_first_in_text = np.zeros(len(starts), bool)
-        _, firsts = np.unique(_within_row(self.rows, self.hashes), return_index=True)
-        self.is_first_in_text[firsts] = True
+        half = (self.length + 1) // 2
+        parts = np.arange(self.n_words - half + 1)
+        least = _sliding_min(hash_runs(word_hashes, parts, parts + half), self.length - half + 1)
+        # Mixed again, an anchor is not taken for a run of sentences with the same words.
+        self.anchors = mix(least[self.starts])
+
+    def groups(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each stretch of passages with one anchor: its row, the anchor, and a hash of all."""
+        is_start = np.ones(len(self.rows), bool)
+        is_start[1:] = (np.diff(self.rows) != 0) | (np.diff(self.anchors) != 0)
+        starts = np.flatnonzero(is_start)
+        return self.rows[starts], self.anchors[starts], np.add.reduceat(self.hashes, starts)
 
     def covered(self, chosen: np.ndarray) -> np.ndarray:
-        """Which sentences lie in one of the chosen runs."""
-        size = len(self.first_word)
-        opened = np.bincount(self.starts[chosen], minlength=size)
-        return np.cumsum(opened - np.bincount(self.ends[chosen], minlength=size))[:-1] > 0
+        """Which words lie in one of the chosen passages."""
+        return _covered(self.starts[chosen], self.starts[chosen] + self.length, self.n_words)
+
+
+def _parse(texts: pa.Array, rule: SpanRule) -> tuple[Words, _Spans, _Passages]:
+    words = Words.of(texts)
+    hashes = words.hashes()
+    return words, _Spans(words, hashes, rule), _Passages(words, hashes, rule)
+
+
+def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    reached = 1
+    while step := min(reached, width - reached):
+        values, reached = np.minimum(values[:-step], values[step:]), reached + step
+    return values
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of the ranges."""
+    opened = np.bincount(starts, minlength=size + 1)
+    return np.cumsum(opened - np.bincount(ends, minlength=size + 1))[:-1] > 0
 
 
 def _sentence_edges(words: Words) -> np.ndarray:
@@ -127,38 +195,71 @@ def _within_row(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(rows.astype(np.uint64)) ^ hashes.view(np.uint64)
 
 
+def _is_first_in_text(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    is_first = np.zeros(len(rows), bool)
+    is_first[np.unique(_within_row(rows, hashes), return_index=True)[1]] = True
+    return is_first
+
+
+def _is_listed(rows: np.ndarray, hashes: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Which hashes are in the list of their row."""
+    owners, _ = members_of(lists.value_lengths().fill_null(0).to_numpy())
+    listed = _within_row(owners, lists.flatten().to_numpy())
+    return pc.is_in(_within_row(rows, hashes), pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
+def _listed(
+    batch: pa.RecordBatch, rows: np.ndarray, hashes: np.ndarray, contents: np.ndarray
+) -> Columns:
+    """Each text's distinct hashes with their contents, which are zero except for anchors."""
+    chosen = np.flatnonzero(_is_first_in_text(rows, hashes + contents))
+    chosen = chosen[np.argsort(rows[chosen], kind="stable")]
+    bounds = np.searchsorted(rows[chosen], np.arange(len(batch) + 1))
+    lists = (pa.ListArray.from_arrays(bounds, v[chosen].view(np.int64)) for v in (hashes, contents))
+    return *batch["key"].flatten(), *lists
+
+
 def _hash_spans(rule: SpanRule, batches: Batches) -> Iterator[Columns]:
     for batch in text_slices(batches):
-        spans = _Spans(batch["text"], rule)
-        bounds = np.searchsorted(spans.rows[spans.is_first_in_text], np.arange(len(batch) + 1))
-        hashes = spans.hashes[spans.is_first_in_text].view(np.int64)
-        yield *batch["key"].flatten(), pa.ListArray.from_arrays(bounds, hashes)
+        _, spans, passages = _parse(batch["text"], rule)
+        runs = spans.rows, spans.hashes, np.zeros_like(spans.hashes)
+        yield _listed(batch, *map(np.concatenate, zip(runs, passages.groups())))
+
+
+def _hash_passages(rule: SpanRule, batches: Batches) -> Iterator[Columns]:
+    for batch in text_slices(batches):
+        words = Words.of(batch["text"])
+        passages = _Passages(words, words.hashes(), rule)
+        chosen = _is_listed(passages.rows, passages.anchors, batch["anchors"])
+        hashes = passages.hashes[chosen]
+        yield _listed(batch, passages.rows[chosen], hashes, np.zeros_like(hashes))
 
 
 def _clean(rule: SpanRule, batches: Batches) -> Iterator[Columns]:
     for batch in text_slices(batches):
-        spans, lists = _Spans(batch["text"], rule), batch["said_before"]
-        rows, _ = members_of(lists.value_lengths().fill_null(0).to_numpy())
-        said_before = _within_row(rows, lists.flatten().to_numpy())
-        is_repeat = np.isin(_within_row(spans.rows, spans.hashes), said_before)
-        is_removed = spans.covered(is_repeat | ~spans.is_first_in_text)
-        cleaned = (_cut(spans, row, is_removed) for row in range(len(batch)))
-        yield batch["key"].field("doc_id"), *zip(*cleaned)
-
-
-def _cut(spans: _Spans, row: int, is_removed: np.ndarray) -> tuple[str, int, int, list[tuple]]:
-    words = spans.words
-    first, end = spans.first_sentence[row : row + 2]
-    is_removed = is_removed[first:end]
-    runs = spans.first_word[first + np.flatnonzero(np.diff(is_removed, prepend=0, append=0))]
+        words, spans, passages = _parse(batch["text"], rule)
+        said_before = batch["said_before"]
+        is_removed = passages.covered(_is_listed(passages.rows, passages.anchors, said_before))
+        for runs in spans, passages:
+            is_repeat = _is_listed(runs.rows, runs.hashes, said_before)
+            is_removed |= runs.covered(is_repeat | ~_is_first_in_text(runs.rows, runs.hashes))
+
+        is_cut = np.logical_or.reduceat(is_removed, spans.first_word[:-1])
+        n_removed = np.diff(bounds_of(is_cut)[spans.first_sentence])
+        texts, removed = zip(*(_cut(words, row, is_removed) for row in range(len(batch))))
+        yield batch["key"].field("doc_id"), texts, np.diff(spans.first_sentence), n_removed, removed
+
+
+def _cut(words: Words, row: int, is_removed: np.ndarray) -> tuple[str, list[tuple]]:
+    first, end = words.bounds[row : row + 2]
+    runs = first + np.flatnonzero(np.diff(is_removed[first:end], prepend=0, append=0))
     cuts = np.column_stack([words.starts[runs[::2]], words.ends[runs[1::2] - 1]]).ravel()
 
     # The parts are kept and removed in turn.
     text = words.data[words.offsets[row] : words.offsets[row + 1] - 1]
     parts = [part.tobytes().decode() for part in np.split(text, cuts - words.offsets[row])]
     places = np.cumsum(list(map(len, parts))).tolist()
-    removed = list(zip(places[:-1:2], places[1::2]))
-    return _rejoin(parts[::2]), len(is_removed), np.count_nonzero(is_removed), removed
+    return _rejoin(parts[::2]), list(zip(places[:-1:2], places[1::2]))
 
 
 def _rejoin(parts: list[str]) -> str:

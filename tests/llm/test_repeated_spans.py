@@ -49,6 +49,47 @@ def test_removed_sentences_equal_brute_force(spark, as_if_large):
         assert len(cut) == row.n_removed == row.n_sentences - len(expected[row.doc_id])
 
 
+@pytest.mark.parametrize("sentence_words", [28, 45, 1000])
+def test_passages_of_over_fifty_words_go_from_mid_sentence(spark, sentence_words):
+    rows, expected = [], {}
+    for length in range(51, 101):
+        words = [f"p{length}é{k}" + "." * (k % sentence_words == 0) for k in range(1, 141)]
+        source, passage = " ".join(words), " ".join(words[length % 30 :][:length])
+        rows += [(length, source), (1000 + length, f"It says {passage} and goes on.")]
+        expected |= {length: (source, []), 1000 + length: ("It says and goes on.", [passage])}
+    texts, cleaned = dict(rows), remove_repeated_spans(documents(spark, rows)).collect()
+    found = {r.doc_id: (r.text, [texts[r.doc_id][a:b] for a, b in r.removed]) for r in cleaned}
+    assert found == expected
+    assert all(bool(row.n_removed) == bool(row.removed) for row in cleaned)
+
+
+def test_removed_words_equal_brute_force(spark, as_if_large):
+    rng, size = random.Random(2), SpanRule().passage_words
+    pool = [f"w{k}" for k in range(15_000)]
+
+    def excerpt() -> str:
+        start = rng.randrange(len(pool))
+        return " ".join(pool[start : start + rng.choice([5, 30, size - 1, size, size + 1, 200])])
+
+    texts = [" ".join(rng.choices([excerpt(), excerpt(), excerpt()], k=n % 5)) for n in range(150)]
+    texts += [*texts[:20], "la " * 80, "la " * 60]
+    rows = list(zip(rng.sample(range(1000), len(texts)), texts))
+    seen, expected = set(), {}
+    for doc_id, text in sorted(rows):
+        words, removed = text.split(), set()
+        # Each text is a single sentence, which may count as a run by itself.
+        if text in seen and len(words) >= SpanRule().long_words:
+            removed.update(range(len(words)))
+        seen.add(text)
+        for start in range(len(words) - size + 1):
+            if (passage := tuple(words[start : start + size])) in seen:
+                removed.update(range(start, start + size))
+            seen.add(passage)
+        expected[doc_id] = [word for n, word in enumerate(words) if n not in removed]
+    cleaned = remove_repeated_spans(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text.split() for row in cleaned} == expected
+
+
 def test_the_first_occurrence_stays_and_lines_survive(spark):
     long = prose(5, 200_000)
     rows = [
