@@ -59,9 +59,9 @@ def scan_licenses(
     """Each row's ``doc_id`` with its sorted ``licenses`` and the ``matches`` behind them.
 
     A match has the ``license``, the ``containment`` of the template, and the words that it covers,
-    from ``first_word`` up to ``end_word``. Case, punctuation and white space are ignored. Of
-    several occurrences of a template the best is listed, then the first. A match gives way to a
-    better one on the same words, such as another version of the license.
+    from ``first_word`` up to ``end_word``. Case, punctuation and white space are ignored. A match
+    gives way to a better one on the same words, such as another version of the license. Of the
+    occurrences of a template that remain, the best is listed, then the first.
 
     A null or empty text has no licenses. Rows that are repeated or have no id are scanned like any
     other. There must be a template, and each must have at least the words of one shingle.
@@ -86,6 +86,7 @@ def scan_licenses(
     collisions = look_up(probes, index.select("band", "template"), "band")
     candidates = collisions.select("window_id", "template").distinct().join(windows, "window_id")
     matches = _verified(look_up(candidates, known.drop("stride"), "template"), matching)
+    matches = _unbeaten(materialize(matches.distinct()), 3 * max(bands) + matching.shingle_words)
 
     found = docs.select(row_key()).join(materialize(_best_per_document(matches)), "key", "left")
     found = found.withColumn("matches", F.coalesce("matches", F.array()))
@@ -96,7 +97,10 @@ def scan_licenses(
 def _template_table(
     spark: SparkSession, templates: Sequence[Template], matching: Matching
 ) -> tuple[DataFrame, dict[int, int]]:
-    """Each template's distinct shingles ``wanted`` and its ``stride``, and the bands per stride."""
+    """Each template's distinct shingles ``wanted`` and its ``stride``, and the bands per stride.
+
+    Its ``wording`` is all of its shingles in order.
+    """
     if not templates:
         raise ValueError("There is no template to look for")
     listed = F.arrays_zip(*(F.lit(list(values)) for values in zip(*templates)))
@@ -104,7 +108,9 @@ def _template_table(
     shingled = _shingles(rows.toDF("template", "license", "text"), matching)
     known = materialize(
         shingled.groupBy("template", "license").agg(
-            F.collect_set("shingle").alias("wanted"), F.count("*").alias("length")
+            F.collect_set("shingle").alias("wanted"),
+            F.sort_array(F.collect_list(F.struct("place", "shingle")))["shingle"].alias("wording"),
+            F.count("*").alias("length"),
         )
     )
 
@@ -155,34 +161,74 @@ def _banded(sets: DataFrame, bands: dict[int, int], matching: Matching) -> DataF
 
 
 def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
-    """The true matches. Their ``merit`` is the shingles found less those missing."""
-    shared = F.size(F.array_intersect("shingles", "wanted"))
-    places = F.filter("occur", lambda hit: F.array_contains("wanted", hit.shingle))["place"]
-    matches = candidates.select(
+    """The true matches. Their ``merit`` is the shingles found less those missing.
+
+    A window may hold several notices, so each part that follows the template ``in_order`` and has
+    enough of it is a match of its own. Without such a part, the window matches as a whole.
+    """
+
+    def shared(hits: Column) -> Column:
+        return F.size(F.array_intersect(hits["shingle"], "wanted"))
+
+    def is_enough(hits: Column) -> Column:
+        return shared(hits) / F.size("wanted") >= matching.containment
+
+    hits = F.sort_array(F.filter("occur", lambda hit: F.array_contains("wanted", hit.shingle)))
+    windows = candidates.where(is_enough(F.col("occur"))).withColumn("hits", hits)
+    windows = _ordered_parts(windows).withColumn("parts", F.filter("parts", is_enough))
+    in_order, part = F.size("parts") > 0, F.col("part")
+    parts = F.when(in_order, F.col("parts")).otherwise(F.array("hits"))
+    return windows.withColumn("part", F.explode(parts)).select(
         "key",
         "template",
         "license",
-        (shared / F.size("wanted")).alias("containment"),
-        (2 * shared - F.size("wanted")).alias("merit"),
-        F.array_min(places).alias("first_word"),
-        (F.array_max(places) + matching.shingle_words).alias("end_word"),
+        in_order.alias("in_order"),
+        (shared(part) / F.size("wanted")).alias("containment"),
+        (2 * shared(part) - F.size("wanted")).alias("merit"),
+        F.array_min(part["place"]).alias("first_word"),
+        (F.array_max(part["place"]) + matching.shingle_words).alias("end_word"),
     )
-    return matches.where(F.col("containment") >= matching.containment)
+
+
+def _ordered_parts(windows: DataFrame) -> DataFrame:
+    """Divide ``hits`` into ``parts`` wherever a hit cannot follow the last one in the template."""
+    hits = F.col("hits")
+
+    def goes_back(n: Column) -> Column:
+        earliest = F.array_position("wording", hits[n - 1]["shingle"])
+        from_end = F.array_position(F.reverse("wording"), hits[n]["shingle"])
+        return earliest + from_end > F.col("length")
+
+    def is_edge(n: Column) -> Column:
+        return F.when(n.between(1, F.size(hits) - 1), goes_back(n)).otherwise(True)
+
+    def part(start: Column, n: Column) -> Column:
+        return F.slice(hits, start + 1, F.col("edges")[n + 1] - start)
+
+    windows = windows.withColumn("edges", F.filter(F.sequence(F.lit(0), F.size(hits)), is_edge))
+    return windows.withColumn("parts", F.transform(F.slice("edges", 1, F.size("edges") - 1), part))
+
+
+def _unbeaten(matches: DataFrame, longest: int) -> DataFrame:
+    """The matches that give way to no other on their words. None has over ``longest`` words."""
+    other, block = F.col("other"), F.floor(F.col("first_word") / longest)
+
+    def unless(rows: DataFrame, beats: Column) -> DataFrame:
+        # Only neighbours are compared, as one text may hold any number of notices.
+        near = F.explode(F.sequence(block - 1, block + 1)).alias("near")
+        others = rows.select(F.struct("*").alias("other"), near)
+        is_near = (other.key == F.col("key")) & (F.col("near") == block)
+        overlaps = (other.first_word < F.col("end_word")) & (F.col("first_word") < other.end_word)
+        return rows.join(others, is_near & overlaps & beats, "anti")
+
+    # A window may piece a match together from the end of one notice and the start of the next.
+    explains = (other.template == F.col("template")) & other.in_order & ~F.col("in_order")
+    return unless(unless(matches, explains), other.merit > F.col("merit"))
 
 
 def _best_per_document(matches: DataFrame) -> DataFrame:
     """Gather each document's ``matches``, of which there is at most one per template."""
-    match = F.struct("first_word", "end_word", "license", "containment", "merit")
+    match = F.struct("first_word", "end_word", "license", "containment")
     preference = F.struct("merit", -F.col("first_word"), -F.col("end_word"))
     best = matches.groupBy("key", "template").agg(F.max_by(match, preference).alias("match"))
-    gathered = best.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("all"))
-
-    def is_unbeaten(own: Column) -> Column:
-        def beats(other: Column) -> Column:
-            overlaps = (other.first_word < own.end_word) & (own.first_word < other.end_word)
-            return overlaps & (other.merit > own.merit)
-
-        return ~F.exists("all", beats)
-
-    unbeaten = F.transform(F.filter("all", is_unbeaten), lambda own: own.dropFields("merit"))
-    return gathered.select("key", unbeaten.alias("matches"))
+    return best.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("matches"))

@@ -33,6 +33,24 @@ def test_every_standard_notice_is_found_as_its_own_license(spark):
     assert [(m.first_word, m.end_word) for m in matches] == [(0, 3), (100_004, 100_008)]
 
 
+def test_a_notice_is_found_beside_a_longer_one_that_contains_it(spark):
+    two, three = (t.text for t in standard_templates() if t.text.startswith("Redistributions"))
+    # The edited and the reordered notice are made up for the test.
+    edited, reordered = three.replace("binary", "object"), f"{three.removeprefix(two)} {two}"
+    pairs = [
+        f"{prose(1, lead)} {first} {prose(2, gap)} {second}"
+        for first, second in [(three, two), (two, three), (edited, two), (two, edited)]
+        for lead in range(0, 64, 9)
+        for gap in (0, 5, 40, 100, 500)
+    ]
+    alone = [f"{three} {three}", reordered, f"{three} " * 500]
+    found = sorted(scan_licenses(documents(spark, enumerate(pairs + alone))).collect())
+    expected = [["BSD-2-Clause", "BSD-3-Clause"]] * len(pairs) + [["BSD-3-Clause"]] * len(alone)
+    assert [row.licenses for row in found] == expected
+    edge, end = (len(re.findall(r"\w+", text)) for text in (three, pairs[0]))
+    assert found[0].matches == [(0, edge, "BSD-3-Clause", 1.0), (edge, end, "BSD-2-Clause", 1.0)]
+
+
 @pytest.mark.parametrize("broadcast_characters", [10**6, 0])
 def test_edited_notices_match_as_by_brute_force(spark, monkeypatch, broadcast_characters):
     monkeypatch.setattr(license_scan, "BROADCAST_CHARACTERS", broadcast_characters)
