@@ -43,7 +43,9 @@ KINDS = (
 _ORDINARY = r"^(?:[0-9_+/-]*+|(?:[A-Z]?[a-z]++(?![A-Z])|[A-Z]++(?![a-z])|[_+/-])*+)$"
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.02, whole_matches: bool = False
+) -> DataFrame:
     """Each row's ``doc_id`` with its ``spans``: ``kind``, ``start`` and ``end`` of each secret.
 
     Offsets count characters, and the end is exclusive. Spans are ordered by start and then by kind.
@@ -51,12 +53,15 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
     a pattern's match is not listed again. ``false_discovery_rate`` is the share of true keys to be
     expected among the tokens that the tests dismiss.
 
+    The span of an assignment is its value, which is the part to redact. With ``whole_matches`` it
+    is all that the pattern matched, from the keyword on.
+
     A null or empty text has no spans. Every row gets its own result, also if it is repeated or has
     no id.
     """
     rows = numbered_texts(docs).withColumn("row_no", F.monotonically_increasing_id())
     for number, kind in enumerate(KINDS):
-        rows = _with_matches(rows, number, kind)
+        rows = _with_matches(rows, number, kind, whole_matches)
     matches = F.inline_outer(F.concat(*(kind.name for kind in KINDS)))
     tested = materialize(with_randomness(rows.select("row_no", "doc_id", matches)).drop("token"))
 
@@ -78,7 +83,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
     return placed.groupBy("row_no", "doc_id").agg(spans.alias("spans")).drop("row_no")
 
 
-def _with_matches(rows: DataFrame, kind_no: int, kind: Kind) -> DataFrame:
+def _with_matches(rows: DataFrame, kind_no: int, kind: Kind, whole_matches: bool) -> DataFrame:
     """Add a column that describes each match of a kind, and how far it ends after the one before.
 
     Spark's functions give no offsets, but splitting by the same pattern gives the gaps.
@@ -97,7 +102,7 @@ def _with_matches(rows: DataFrame, kind_no: int, kind: Kind) -> DataFrame:
             F.lit(kind_no).alias("kind_no"),
             match_no.alias("match_no"),
             (F.length(part.gap) + F.length(part.match)).alias("advance"),
-            F.length(part.secret).alias("length"),
+            F.length(part.match if whole_matches else part.secret).alias("length"),
             (F.length(part.secret) >= kind.least_length).alias("is_long"),
             F.when(is_candidate, part.secret).alias("token"),
         )

@@ -51,7 +51,7 @@ def test_secrets_are_counted_and_listed(spark, sample_dir, texts):
     rows = queries.secret_scan(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = pattern_spans(texts[row.doc_id])
+        spans = pattern_spans(texts[row.doc_id], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         counts = map(listed.count, ["assign", "access", "hex"])
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)

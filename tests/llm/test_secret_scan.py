@@ -1,5 +1,6 @@
 """The secret scan and its randomness tests. Every credential here is made up for the test."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from steadydose.llm import queries
 from steadydose.llm.randomness import ENCODINGS, with_randomness, with_verdicts
 from steadydose.llm.secret_scan import scan_secrets
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -29,9 +31,9 @@ NOT_KEYS = [
 ]
 
 
-def pattern_spans(text: str | None) -> tuple:
+def pattern_spans(text: str | None, whole_matches: bool = False) -> tuple:
     found = [
-        (match.start(2), number, match.end(2), kind)
+        (match.start(0 if whole_matches else 2), number, match.end(2), kind)
         for number, (kind, pattern, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[2]) >= least
@@ -51,6 +53,14 @@ def test_pattern_spans_equal_brute_force(spark, as_if_large):
     assert Counter(spans) == Counter((doc_id, pattern_spans(text)) for doc_id, text in rows)
 
 
+def test_the_report_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    text = f"🙂 Token = '{'0a' * 12}' passwd=short secret:AKIA{'Z9' * 8}"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_scan(spark, str(tmp_path)).collect()
+    listed = "assign:2:35,hex:11:35,assign:50:77,access:57:77"
+    assert row == (1, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_bare_keys_are_added_and_other_long_tokens_are_not(spark):
     rng = random.Random(1)
     alphabets = [alphabet for name, alphabet in ENCODINGS.items() if name != "hex"]
