@@ -16,6 +16,9 @@ HOT_TASK_SHARE = 0.25
 
 SAMPLED_ROWS_PER_HOT_KEY = 50
 
+# A key filter has at most this many words of 64 bits, so it is always safe to broadcast.
+FILTER_WORDS = 1 << 20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -60,6 +63,25 @@ def lookup_join(
     return skew_join(rows, table if fits_broadcast(table) else materialize(table), on, how)
 
 
+def split_by_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``other``, and the rest. Here null equals null.
+
+    A Bloom filter divides the rows where they are read, so that only the first part needs to be
+    shuffled for a join. The more keys ``other`` has, the more rows without a partner it holds.
+    """
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 18), FILTER_WORDS)
+    places = (F.pmod(F.shiftright(hashed, start), 64).cast("int") for start in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    words = F.broadcast(materialize(words))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(words, is_set, "semi"), rows.join(words, is_set, "anti")
+
+
 def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     """Find hot keys in a sample. It only steers the plan; the join's result is always exact."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))

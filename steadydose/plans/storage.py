@@ -149,8 +149,7 @@ def merge_activity(spark: SparkSession, data_dir: str, destination: str | None =
     logged, deliveries = tables(spark, data_dir, EVENTS, EVENT_DELIVERIES)
     feeds.key_events(warehouse, logged)
     feeds.merge_deliveries(warehouse, deliveries)
-    results = feeds.classify_deliveries(deliveries, logged)
-    return warehouse.read(EVENTS).join(results, "id", "left").fillna("kept", feeds.MERGE_RESULT)
+    return feeds.with_merge_results(warehouse.read(EVENTS), deliveries, logged)
 
 
 def upsert_patients(

@@ -6,7 +6,7 @@ Each function writes only what is new, in single commits, and may be stopped and
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from steadydose.operators.joins import skew_join
+from steadydose.operators.joins import skew_join, split_by_keys
 from steadydose.schemas import EVENT_COLUMNS, EVENTS, PATIENT_COLUMNS, PATIENTS, UPDATE_NO
 from steadydose.sources.folder import Folder
 from steadydose.sources.scratch import scratch_path
@@ -83,12 +83,20 @@ def classify_deliveries(deliveries: DataFrame, logged: DataFrame) -> DataFrame:
     )
     # An id's logged rows are copies, so each is compared and the verdicts are then combined.
     is_same = F.bool_and(F.struct(*EVENT_COLUMNS) == F.col("winner")).alias("is_same")
-    known = skew_join(logged, winners, "id", "inner").groupBy("id").agg(is_same)
+    candidates, _ = split_by_keys(logged, deliveries, ["id"])
+    known = skew_join(candidates, winners, "id", "inner").groupBy("id").agg(is_same)
     same = F.col("is_same")
     result = F.when(same, "resent").when(~same, "updated").otherwise("inserted")
     return winners.join(known, "id", "left").select("id", result.alias(MERGE_RESULT))
 
 
+def with_merge_results(events: DataFrame, deliveries: DataFrame, logged: DataFrame) -> DataFrame:
+    """Add each merged event's ``merge_result``, which is ``kept`` if its id was not delivered."""
+    candidates, others = split_by_keys(events, deliveries, ["id"])
+    classified = candidates.join(classify_deliveries(deliveries, logged), "id", "left")
+    return classified.unionByName(others, allowMissingColumns=True).fillna("kept", MERGE_RESULT)
+
+
 def apply_patient_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Apply new, changed and deleted patients to the register.
 

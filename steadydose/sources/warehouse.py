@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from steadydose.operators.frames import stack
+from steadydose.operators.joins import fits_broadcast, split_by_keys
 from steadydose.sources import merging
 from steadydose.sources.commits import (
     COMMIT_COLUMN,
@@ -128,7 +129,7 @@ class Warehouse:
         commits = self.commits(name)
         earlier = [field for commit in _since_merge(commits)[:1] for field in _schema(commit)]
         schema = StructType(list({f.name: f for f in [*earlier, *changes.schema]}.values()))
-        files = _files(commits)
+        files, untouched = _files(commits), None
         concerned = files if part is None else _in_parts(files, distinct_parts(changes, part))
         if concerned:
             stored = self._scan(name, concerned, schema)
@@ -140,6 +141,10 @@ class Warehouse:
                 rows = merging.new_changes(stored, changes, key)
             if stale_files:
                 stale = self._scan(name, stale_files, schema).drop(FILE)
+                # Small files and parts are sorted in with the changes, which keeps their number
+                # low. The bulk of a large table is copied by the tasks that read it.
+                if part is None and not fits_broadcast(stale):
+                    stale, untouched = split_by_keys(stale, changes, key)
                 rows = merging.surviving_rows(stale, changes, key).unionByName(rows, True)
                 files = sorted({*files} - {*stale_files})
 
@@ -148,6 +153,8 @@ class Warehouse:
             rows, parts = rows.withColumn(_PART, part), [_PART]
         # Each file gets a range of keys, so that later changes to nearby keys meet few files.
         rows = rows.repartitionByRange(*parts, *key).sortWithinPartitions(*parts, *key)
+        if untouched is not None:
+            rows = rows.unionByName(untouched)
         with CommitLog(self.folder / name).publish(_MERGE, label) as folder:
             rows.write.parquet(folder.path, partitionBy=parts)
             _write_layout(folder, schema, kept_files=files)

@@ -1,9 +1,11 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import duckdb
@@ -82,6 +84,24 @@ def _is_same(left, right) -> bool:
     return left == right
 
 
+def work_done(spark: SparkSession, job: Callable[[], object]) -> SimpleNamespace:
+    """Run a job, and count its finished ``tasks`` and its ``shuffled_bytes``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(n) for n in {n for info in jobs for n in info.stageIds}]
+    return SimpleNamespace(
+        tasks=sum(stage.numCompleteTasks() for stage in stages),
+        shuffled_bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
 @contextmanager
 def unreadable(files: Iterable[str]) -> Iterator[None]:
     """Spoil data files for the length of a block, so that a job fails if it opens any of them."""

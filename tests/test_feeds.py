@@ -7,6 +7,7 @@ from steadydose.plans import storage, storage_sql
 from steadydose.schemas import (
     EVENT_COLUMNS,
     EVENT_DELIVERIES,
+    EVENT_SCHEMA,
     EVENTS,
     MATRIX,
     PATIENT_UPDATES,
@@ -15,7 +16,17 @@ from steadydose.schemas import (
 from steadydose.session import session_settings
 from steadydose.sources import feeds
 from steadydose.sources.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, SimulatedStop, assert_same_rows, run_sql, stopping_at
+from tests.support import (
+    AS_IF_LARGE,
+    SimulatedStop,
+    assert_same_rows,
+    run_sql,
+    stopping_at,
+    work_done,
+)
+
+WIDE_EVENTS = 4_000
+WIDE_LOG_BYTES = WIDE_EVENTS * 1_024
 
 
 @pytest.fixture
@@ -23,6 +34,21 @@ def source(spark, small_dir) -> Warehouse:
     return Warehouse(spark, small_dir)
 
 
+@pytest.fixture(scope="module")
+def wide(spark, tmp_path_factory) -> Warehouse:
+    """A made-up log that hardly compresses, with copies, and a resent, a changed and a new id."""
+    noise = F.expr("concat_ws('', transform(sequence(1, 8), n -> sha2(string(id * 8 + n), 512)))")
+    blank = {field.name: F.lit(None).cast(field.dataType) for field in EVENT_SCHEMA}
+    columns = blank | {"id": F.col("id").cast("string"), "channel": noise}
+    logged = spark.range(WIDE_EVENTS).union(spark.range(5)).withColumns(columns)
+    delivered = spark.range(-1, 2).withColumns({**columns, "delivery_no": F.col("id") + 2})
+    delivered = delivered.withColumn("supply_days", F.when(F.col("id") == "1", 30))
+    source = Warehouse(spark, str(tmp_path_factory.mktemp("wide")))
+    logged.write.parquet(source.plain(EVENTS).path)
+    delivered.write.parquet(source.plain(EVENT_DELIVERIES).path)
+    return source
+
+
 @pytest.mark.parametrize(
     ("job", "stop"),
     [
@@ -105,3 +131,13 @@ def test_the_feed_is_read_once_however_many_batches_it_holds(spark, source, ware
     feeds.append_deliveries(warehouse, deliveries.mapInArrow(counting, deliveries.schema))
     assert len(warehouse.commits(EVENTS)) == 14
     assert rows_read.value == deliveries.count() == warehouse.read(EVENTS).count()
+
+
+def test_a_merge_does_not_shuffle_the_events_that_it_keeps(spark, wide, warehouse):
+    def merge():
+        merged = storage.merge_activity(spark, wide.folder.path, warehouse.folder.path)
+        assert_same_rows(merged, run_sql(wide.folder.path, storage_sql.MERGE_ACTIVITY))
+
+    feeds.key_events(warehouse, wide.read(EVENTS))
+    with session_settings(spark, AS_IF_LARGE):
+        assert work_done(spark, merge).shuffled_bytes < WIDE_LOG_BYTES / 4

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from steadydose.operators import joins
 from steadydose.operators.joins import many_to_many_join, skew_join
 from steadydose.operators.ordering import number_rows, with_nearest
 from steadydose.session import session_settings
@@ -64,6 +65,15 @@ def test_a_join_that_keeps_the_other_side_is_refused(rows):
         skew_join(rows, rows, "key", "full")
 
 
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_a_split_by_keys_loses_no_row_and_no_partner(spark, rows, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    other = spark.range(21).selectExpr("int(nullif(id, 20)) AS key")
+    candidates, others = joins.split_by_keys(rows, other, ["key"])
+    assert_same_rows(candidates.union(others), rows)
+    assert others.where("key < 20 OR key IS NULL").isEmpty() and not others.isEmpty()
+
+
 def test_row_numbers_equal_those_of_windows(rows, many_slices):
     copies = rows.drop("id")
     overall = F.row_number().over(Window.orderBy("key", "time")).cast("bigint")
