@@ -60,12 +60,14 @@ def table_growth(warehouse: Warehouse) -> DataFrame:
 def key_events(warehouse: Warehouse, initial: DataFrame) -> None:
     """Leave the event table with one row per id, once. A missing table starts from ``initial``.
 
-    Rows of the log that share an id are copies.
+    Rows of the log that share an id are copies. They are found by their ids alone, and the other
+    rows stay in the order of the log, in which corrections to recent events meet few files.
     """
     if not warehouse.holds(EVENTS, KEYED_LABEL):
         events = warehouse.read(EVENTS) if warehouse.exists(EVENTS) else initial
-        # Ids rise with arrival, so in their order corrections to recent events meet few files.
-        warehouse.write(EVENTS, events.distinct().repartitionByRange("id"), label=KEYED_LABEL)
+        repeated = events.groupBy("id").count().where("count > 1")
+        candidates, single = split_by_keys(events, repeated, ["id"])
+        warehouse.write(EVENTS, single.union(candidates.distinct()), label=KEYED_LABEL)
 
 
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:

@@ -141,3 +141,10 @@ def test_a_merge_does_not_shuffle_the_events_that_it_keeps(spark, wide, warehous
     feeds.key_events(warehouse, wide.read(EVENTS))
     with session_settings(spark, AS_IF_LARGE):
         assert work_done(spark, merge).shuffled_bytes < WIDE_LOG_BYTES / 4
+
+
+def test_dropping_copies_does_not_shuffle_the_other_events(spark, wide, warehouse):
+    with session_settings(spark, AS_IF_LARGE):
+        work = work_done(spark, lambda: feeds.key_events(warehouse, wide.read(EVENTS)))
+    assert work.shuffled_bytes < WIDE_LOG_BYTES / 4
+    assert_same_rows(warehouse.read(EVENTS), wide.read(EVENTS).distinct())
