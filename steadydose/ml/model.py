@@ -9,6 +9,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steadydose.ml.boosting import fit_boosted_trees, is_plain_boosting
 from steadydose.ml.encoding import BINS, VECTOR, Encoder, fit_encoders, with_level_values
 from steadydose.sources.scratch import materialize, shared_folder
 
@@ -98,7 +99,10 @@ class TrainingSet:
         """Fit an MLlib regressor: trees on the bins of the features, any other on their values."""
         features = BINS if learner.hasParam("maxBins") else VECTOR
         columns = {"labelCol": self.target, "featuresCol": features, "predictionCol": PREDICTION}
-        return ScoreModel(self.encoder, learner.copy().setParams(**columns).fit(self.vectors))
+        learner = learner.copy().setParams(**columns)
+        if is_plain_boosting(learner):
+            return ScoreModel(self.encoder, fit_boosted_trees(learner, self.vectors))
+        return ScoreModel(self.encoder, learner.fit(self.vectors))
 
 
 def training_sets(
