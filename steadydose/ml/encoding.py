@@ -9,11 +9,13 @@ MLlib's indexers would gather every distinct value of a column in one place. Her
 counted on the cluster and stay a table, of any size, that rows are joined to.
 """
 
+import json
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -67,6 +69,13 @@ class Encoder:
         """The names of the columns that are read, in the order of the vectors."""
         return [feature.name for feature in self.inputs]
 
+    @cached_property
+    def binned_levels(self) -> DataFrame:
+        """The levels, each with the ``bin`` of its value, so that no row has to search for it."""
+        cuts = json.dumps({feature.name: feature.cuts for feature in self.inputs})
+        own = F.from_json(F.lit(cuts), "map<string, array<double>>")[F.col("feature")]
+        return self.levels.withColumn("bin", _bin(F.col("value"), own))
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the :meth:`vectors`. No row is dropped."""
         encoded = with_level_values(rows, [self]).withColumns(self.vectors())
@@ -86,24 +95,31 @@ class Encoder:
             known = F.col(f"_values_{name}")[place] if feature.is_category else number(name)
             return F.coalesce(known, F.lit(feature.default))
 
-        values = F.array(*map(value, self.inputs))
-        cuts = F.from_json(F.lit(str([f.cuts for f in self.inputs])), "array<array<double>>")
-        bins = F.zip_with(values, cuts, lambda v, own: F.size(F.filter(own, lambda cut: cut <= v)))
+        def bin_no(feature: Feature) -> Column:
+            if feature.is_category:
+                default = bisect_right(feature.cuts, feature.default)
+                return F.coalesce(F.col(f"_bins_{feature.name}")[place], F.lit(default))
+            cuts = F.from_json(F.lit(json.dumps(feature.cuts)), "array<double>")
+            return _bin(value(feature), cuts)
+
+        values, bins = F.array(*map(value, self.inputs)), F.array(*map(bin_no, self.inputs))
         return {VECTOR: array_to_vector(values), BINS: array_to_vector(bins.cast("array<double>"))}
 
 
 def with_level_values(rows: DataFrame, encoders: Sequence[Encoder]) -> DataFrame:
-    """Add, per categorical feature, the values that the encoders give the row's category.
+    """Add, per categorical feature, the values and bins that the encoders give a row's category.
 
     That takes one join per feature, however many encoders there are.
     """
     names = dict.fromkeys(f.name for encoder in encoders for f in encoder.inputs if f.is_category)
-    merged = _merged_levels(*(encoder.levels for encoder in encoders))
+    merged = _merged_levels(*(encoder.binned_levels for encoder in encoders))
     joined, is_small = rows, fits_broadcast(merged)
     for name in names:
         own, key = _level(F.lit(name), category(rows, name)), f"_level_{name}"
         levels = merged if is_small else merged.where(F.col("feature") == name)
-        levels = levels.selectExpr(f"level AS `{key}`", f"by_encoder AS `_values_{name}`")
+        levels = levels.selectExpr(
+            f"level AS `{key}`", f"value AS `_values_{name}`", f"bin AS `_bins_{name}`"
+        )
         if is_small:
             joined = joined.join(levels, own == F.col(key), "left")
         else:
@@ -146,12 +162,20 @@ def fit_encoder(rows: DataFrame, features: Sequence[str], label: str) -> Encoder
 
 @lru_cache(maxsize=1)
 def _merged_levels(*tables: DataFrame) -> DataFrame:
-    """Each level with its value in every table, or null. A stream's batches share the result."""
+    """Each level's value and bin in every table, or null. A stream's batches share the result."""
     if len(tables) == 1:
-        return tables[0].select("feature", "level", F.array("value").alias("by_encoder"))
+        return tables[0].withColumns({"value": F.array("value"), "bin": F.array("bin")})
+
+    def by_table(name: str) -> Column:
+        each = (F.max(F.when(F.col("place") == n, F.col(name))) for n in range(len(tables)))
+        return F.array(*each).alias(name)
+
     placed = stack(table.withColumn("place", F.lit(place)) for place, table in enumerate(tables))
-    values = (F.max(F.when(F.col("place") == n, F.col("value"))) for n in range(len(tables)))
-    return materialize(placed.groupBy("feature", "level").agg(F.array(*values).alias("by_encoder")))
+    return materialize(placed.groupBy("feature", "level").agg(by_table("value"), by_table("bin")))
+
+
+def _bin(value: Column, cuts: Column) -> Column:
+    return F.size(F.filter(cuts, lambda cut: cut <= value))
 
 
 def _level(feature: Column, value: Column) -> Column:

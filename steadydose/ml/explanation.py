@@ -34,6 +34,9 @@ REQUEST_ATTRIBUTES = {
     "marital_status": "maritial_status",
 }
 
+# A task breaks down about this many requests at most. Each costs 20 predictions by every model.
+REQUESTS_PER_TASK = 10_000
+
 # The wording of an explanation: one line per score, then the profile.
 SCORE_LABELS = {
     ADHERENCE: "Adherence",
@@ -95,6 +98,10 @@ def prediction_factors(
     names = list(REQUEST_ATTRIBUTES.values())
     count = len(names)
     asked = patients.select("request_id", *(category(patients, n).alias(n) for n in names))
+    # Spark would size the tasks by the requests' few bytes. Divided by request before they are
+    # multiplied, the rows also need no further shuffle to be gathered and ranked.
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    asked = asked.repartition(max(cores, requests.count() // REQUESTS_PER_TASK), "request_id")
 
     # The two walks form a loop: step 0 is the typical patient and step ``count`` the requested one.
     # Attribute i takes its requested value after step i and gives it up after step i + count.

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from steadydose.ml import evaluation, explanation, search, segments, splits, training
-from steadydose.ml.encoding import VECTOR, fit_encoder
+from steadydose.ml.encoding import BINS, VECTOR, fit_encoder
 from steadydose.ml.features import CATEGORIES, DEMOGRAPHIC_FEATURES, select_features
 from steadydose.ml.model import TASK_ROWS_SETTING, predict_together, training_set, training_sets
 from steadydose.ml.prediction import complete_matrix, predict_all_scores, predict_score
@@ -325,6 +325,28 @@ def test_contributions_add_up_and_follow_the_signal(spark, matrix, models):
     assert {row["contribution_rank"]: row["attribute"] for row in rows}[1] == "zip_code"
 
 
+def test_the_requests_of_one_small_file_are_predicted_by_many_tasks(spark, models, monkeypatch):
+    tasks, predict = set(), explanation.predict_behaviour
+
+    def counting(walk, models):
+        tasks.update(column(walk.select(F.spark_partition_id().alias("task")), "task"))
+        return predict(walk, models)
+
+    monkeypatch.setattr(explanation, "predict_behaviour", counting)
+    values = {name: F.lit(value) for name, value in REQUEST.items()} | {"request_id": F.col("id")}
+    requests = spark.range(40_000, numPartitions=1).withColumns(values)
+    explanation.prediction_factors(requests, models, UNKNOWN)
+    assert len(tasks) >= 4
+
+
+def test_looked_up_bins_are_those_of_the_values(awkward, matrix, models):
+    encoder = models[AWARENESS].encoder
+    for rows in matrix, awkward("new_patients"):
+        for values, bins in encoder.encode(rows).select(VECTOR, BINS).collect():
+            pairs = zip(encoder.inputs, values, strict=True)
+            assert list(bins) == [sum(cut <= value for cut in f.cuts) for f, value in pairs]
+
+
 def test_feature_importance(spark, models):
     rows = records(evaluation.feature_importance(spark, models))
     first = {row["target"]: row["feature"] for row in rows if row["importance_rank"] == 1}
