@@ -103,7 +103,9 @@ def fit_boosted_trees(learner: GBTRegressor, rows: DataFrame) -> GBTRegressionMo
 def _blocks(learner: GBTRegressor, rows: DataFrame) -> RDD[Block]:
     bins = vector_to_array(rows[learner.getFeaturesCol()]).cast("array<tinyint>")
     narrow = rows.select(bins.alias("bins"), rows[learner.getLabelCol()].cast("double").alias("y"))
-    tasks = math.ceil(rows.rdd.getNumPartitions() / BLOCKS_PER_TASK)
+    # Each task sends back one sum per level. With a task per core at most, more rows add none.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(math.ceil(rows.rdd.getNumPartitions() / BLOCKS_PER_TASK), cores)
     return narrow.mapInArrow(_pack, "bins binary, y binary").coalesce(tasks).rdd.map(_unpack)
 
 

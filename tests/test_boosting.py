@@ -3,13 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressor
 
+from steadydose.ml import boosting
 from steadydose.ml.encoding import BINS
 from steadydose.ml.model import PREDICTION, TASK_ROWS_SETTING, training_set
 from steadydose.ml.training import Boosting
 from steadydose.session import session_settings
-from tests.support import column
+from tests.support import column, work_done
 
 ROWS = 3_000
 
@@ -55,3 +57,13 @@ def test_histograms_give_the_trees_of_a_fit_row_by_row(prepared, monkeypatch, se
 def test_other_kinds_of_boosting_keep_their_settings(prepared):
     learner = Boosting(trees=2, depth=2).regressor().setSubsamplingRate(0.5)
     assert_fits_like_mllib(prepared, learner, prepared.fit(learner).learner)
+
+
+def test_a_tree_level_sends_back_no_more_results_than_there_are_cores(spark, prepared, monkeypatch):
+    def tasks(depth: int) -> int:
+        learner = Boosting(trees=1, depth=depth).regressor()
+        return work_done(spark, lambda: prepared.fit(learner)).tasks
+
+    monkeypatch.setattr(boosting, "BLOCKS_PER_TASK", 1)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    assert tasks(depth=2) - tasks(depth=1) == 2
