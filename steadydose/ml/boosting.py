@@ -1,8 +1,9 @@
 """Boosted regression trees on binned features, grown from histograms that Spark tasks sum.
 
 MLlib's own fit keeps several objects per row and visits each of them for every level of every tree.
-Here the cluster caches blocks of arrays, with one byte per feature and row, and a level is one job
-that counts only the smaller side of each split. The result is the model that MLlib would fit.
+Here the cluster caches blocks of arrays, and a level is one job that counts only the smaller side
+of each split. The bins of several features are packed into one code, so that one count of the codes
+gives the histograms of them all. The result is the model that MLlib would fit.
 
 Nodes are numbered from 1, and the children of node n are 2n and 2n + 1.
 """
@@ -10,7 +11,7 @@ Nodes are numbered from 1, and the children of node n are 2n and 2n + 1.
 import json
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -18,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Estimator
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from steadydose.ml.encoding import MOST_BINS
+from steadydose.ml.leaves import TreeRules
 from steadydose.operators.frames import report_table
 from steadydose.sources.folder import Folder
 from steadydose.sources.scratch import scratch_path
@@ -32,7 +33,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task takes at least this many blocks, so that its work outweighs the cost of starting it.
 BLOCKS_PER_TASK = 5
-# A task holds a mask of one block's rows per leaf, which bounds the depth.
+# A block is cached and counted in pieces of at most this many rows, which fit a processor's cache.
+PIECE_ROWS = 50_000
+# So does the table that counts codes of this many bits.
+CODE_BITS = 12
+# A task holds a mask of one piece's rows per leaf, which bounds the depth.
 MOST_DEPTH = 8
 # Smaller gains, and smaller relative differences between gains, are rounding errors.
 LEAST_GAIN = 1e-24
@@ -45,8 +50,10 @@ _NODE_SCHEMA = (
     " leftCategoriesOrThreshold: array<double>, numCategories: int>>"
 )
 
-# The bins by feature and row, and each row's label less what the trees so far predict for it.
-Block = tuple[np.ndarray, np.ndarray]
+# The codes of some rows, and each row's label less what the trees so far predict for it.
+Piece = tuple[np.ndarray, np.ndarray]
+# Per feature: which of a row's codes holds its bin, from which bit on, and in how many bits.
+Layout = list[tuple[int, int, int]]
 # Per inner node, parents first: its feature, and the last bin that goes to the left.
 Splits = dict[int, tuple[int, int]]
 
@@ -65,6 +72,11 @@ class _Tree:
         means = {node: total / rows for node, (rows, total) in self.totals.items()}
         return {node: self.weight * mean for node, mean in means.items() if node not in self.splits}
 
+    def rules(self) -> TreeRules:
+        """All that predictions need of the tree."""
+        splits = [(node, *split) for node, split in self.splits.items()]
+        return TreeRules(splits, list(self.steps().items()))
+
 
 def is_plain_boosting(learner: Estimator) -> bool:
     """Whether a learner boosts shallow trees on the squared error of all rows and features."""
@@ -79,83 +91,130 @@ def is_plain_boosting(learner: Estimator) -> bool:
     )
 
 
-def fit_boosted_trees(learner: GBTRegressor, rows: DataFrame) -> GBTRegressionModel:
-    """Fit plain boosting on rows whose features are bin numbers. A partition becomes one block."""
-    blocks, trees, interval = _blocks(learner, rows), [], learner.getCheckpointInterval()
+def fit_boosted_trees(
+    learner: GBTRegressor, rows: DataFrame, bin_counts: Sequence[int]
+) -> tuple[GBTRegressionModel, list[TreeRules]]:
+    """Fit plain boosting on rows whose features are an array of bin numbers.
+
+    ``bin_counts`` says how many bins each feature has. A partition becomes one block.
+    """
+    layout = _layout(bin_counts)
+    blocks, trees, interval = _blocks(learner, rows, layout), [], learner.getCheckpointInterval()
     cached = []
     try:
         for number in range(max(learner.getMaxIter(), 1)):
             if trees:
-                blocks = blocks.map(partial(_subtract, trees[-1].splits, trees[-1].steps()))
+                blocks = blocks.map(partial(_subtract, layout, trees[-1].splits, trees[-1].steps()))
             cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if interval > 0 and number % interval == 0:
                 blocks.checkpoint()
-            (root,) = _summed_histograms(blocks, {}, [1])
+            (root,) = _summed_histograms(blocks, layout, {}, [1])
             if trees:
                 cached.pop(0).unpersist()
-            trees.append(_grow(learner, blocks, root, is_first=not trees))
+            trees.append(_grow(learner, blocks, layout, root, is_first=not trees))
     finally:
         for held in cached:
             held.unpersist()
-    return _as_model(rows.sparkSession, learner, trees, feature_count=len(root))
+    model = _as_model(rows.sparkSession, learner, trees, feature_count=len(root))
+    return model, [tree.rules() for tree in trees]
+
+
+def _layout(bin_counts: Sequence[int]) -> Layout:
+    """Put each feature into the first code that has room for it."""
+    layout, used = [], [0] * len(bin_counts)
+    for count in bin_counts:
+        bits = (count - 1).bit_length()
+        code = next(code for code, taken in enumerate(used) if taken + bits <= CODE_BITS)
+        layout.append((code, used[code], bits))
+        used[code] += bits
+    return layout
+
 
+def _code_count(layout: Layout) -> int:
+    return 1 + max(code for code, _, _ in layout)
 
-def _blocks(learner: GBTRegressor, rows: DataFrame) -> RDD[Block]:
-    bins = vector_to_array(rows[learner.getFeaturesCol()]).cast("array<tinyint>")
+
+def _blocks(learner: GBTRegressor, rows: DataFrame, layout: Layout) -> RDD[Piece]:
+    bins = rows[learner.getFeaturesCol()].cast("array<tinyint>")
     narrow = rows.select(bins.alias("bins"), rows[learner.getLabelCol()].cast("double").alias("y"))
     # Each task sends back one sum per level. With a task per core at most, more rows add none.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(math.ceil(rows.rdd.getNumPartitions() / BLOCKS_PER_TASK), cores)
-    return narrow.mapInArrow(_pack, "bins binary, y binary").coalesce(tasks).rdd.map(_unpack)
+    packed = narrow.mapInArrow(partial(_pack, layout), "codes binary, y binary")
+    return packed.coalesce(tasks).rdd.map(_unpack)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if filled := list(filter(len, batches)):
         labels = np.concatenate([batch["y"].to_numpy() for batch in filled])
         bins = np.concatenate([batch["bins"].flatten().to_numpy() for batch in filled])
-        by_feature = bins.reshape(len(labels), -1).T
-        yield pa.record_batch({"bins": [by_feature.tobytes()], "y": [labels.tobytes()]})
+        codes = np.zeros((_code_count(layout), len(labels)), np.uint16)
+        for (code, shift, _), column in zip(layout, bins.reshape(len(labels), -1).T, strict=True):
+            codes[code] |= column.astype(np.uint16) << shift
+        for own in np.array_split(np.arange(len(labels)), math.ceil(len(labels) / PIECE_ROWS)):
+            piece = {"codes": [codes[:, own].tobytes()], "y": [labels[own].tobytes()]}
+            yield pa.record_batch(piece)
 
 
-def _unpack(packed: Row) -> Block:
+def _unpack(packed: Row) -> Piece:
     labels = np.frombuffer(packed.y)
-    return np.frombuffer(packed.bins, np.uint8).reshape(-1, len(labels)), labels
+    return np.frombuffer(packed.codes, np.uint16).reshape(-1, len(labels)), labels
 
 
-def _leaf_masks(splits: Splits, bins: np.ndarray) -> dict[int, np.ndarray]:
-    masks = {1: np.ones(bins.shape[1], bool)}
+def _leaf_masks(layout: Layout, splits: Splits, codes: np.ndarray) -> dict[int, np.ndarray]:
+    masks = {1: np.ones(codes.shape[1], bool)}
     for node, (feature, last_bin) in splits.items():
-        own, goes_left = masks.pop(node), bins[feature] <= last_bin
-        masks[2 * node], masks[2 * node + 1] = own & goes_left, own & ~goes_left
+        code, shift, bits = layout[feature]
+        own = masks.pop(node)
+        left = own & ((codes[code] & ((2**bits - 1) << shift)) <= (last_bin << shift))
+        masks[2 * node], masks[2 * node + 1] = left, own ^ left
     return masks
 
 
-def _subtract(splits: Splits, steps: dict[int, float], block: Block) -> Block:
-    bins, residuals = block[0], block[1].copy()
-    for leaf, mask in _leaf_masks(splits, bins).items():
-        residuals[np.flatnonzero(mask)] -= steps[leaf]
-    return bins, residuals
-
-
-def _histograms(splits: Splits, leaves: list[int], block: Block) -> np.ndarray:
-    """By leaf, feature and bin: the number of rows and the sum of their residuals."""
-    bins, residuals = block
-    masks, sums = _leaf_masks(splits, bins), np.empty((len(leaves), len(bins), MOST_BINS, 2))
-    for leaf, by_feature in zip(leaves, sums, strict=True):
-        own = np.flatnonzero(masks[leaf]) if splits else slice(None)
-        weights = residuals[own]
-        for column, by_bin in zip(bins, by_feature, strict=True):
-            places = column[own].astype(np.intp)
-            by_bin[:, 0] = np.bincount(places, minlength=MOST_BINS)
-            by_bin[:, 1] = np.bincount(places, weights, MOST_BINS)
-    return sums
+def _subtract(layout: Layout, splits: Splits, steps: dict[int, float], piece: Piece) -> Piece:
+    codes, residuals = piece
+    masks, places = _leaf_masks(layout, splits, codes), np.zeros(len(residuals), np.uint8)
+    for place, mask in enumerate(masks.values()):
+        places += mask.view(np.uint8) * place
+    return codes, residuals - np.take([steps[leaf] for leaf in masks], places)
 
 
-def _summed_histograms(blocks: RDD[Block], splits: Splits, leaves: list[int]) -> np.ndarray:
-    return blocks.map(partial(_histograms, splits, leaves)).reduce(np.add)
+def _histograms(
+    layout: Layout, splits: Splits, leaves: list[int], pieces: Iterable[Piece]
+) -> Iterator[np.ndarray]:
+    """By leaf, feature and bin: the number of a task's rows and the sum of their residuals.
 
-
-def _grow(learner: GBTRegressor, blocks: RDD[Block], root: np.ndarray, is_first: bool) -> _Tree:
+    They are summed as the two parts of one complex number, which takes a single pass for both.
+    """
+    by_code = np.zeros((len(leaves), _code_count(layout), 2**CODE_BITS), complex)
+    for codes, residuals in pieces:
+        masks = _leaf_masks(layout, splits, codes)
+        for leaf, tables in zip(leaves, by_code, strict=True):
+            own_codes, own_residuals = codes, residuals
+            if splits:
+                own = np.flatnonzero(masks[leaf])
+                own_codes, own_residuals = codes.take(own, axis=1), residuals.take(own)
+            amounts = np.ones(len(own_residuals), complex)
+            amounts.imag = own_residuals
+            for table, places in zip(tables, own_codes, strict=True):
+                np.add.at(table, places.astype(np.intp), amounts)
+
+    by_bin = np.zeros((len(leaves), len(layout), MOST_BINS), complex)
+    for feature, (code, shift, bits) in enumerate(layout):
+        cells = by_code[:, code].reshape(len(leaves), -1, 2**bits, 2**shift)
+        by_bin[:, feature, : 2**bits] = cells.sum(axis=(1, 3))
+    yield np.stack([by_bin.real, by_bin.imag], axis=-1)
+
+
+def _summed_histograms(
+    blocks: RDD[Piece], layout: Layout, splits: Splits, leaves: list[int]
+) -> np.ndarray:
+    return sum(blocks.mapPartitions(partial(_histograms, layout, splits, leaves)).collect())
+
+
+def _grow(
+    learner: GBTRegressor, blocks: RDD[Piece], layout: Layout, root: np.ndarray, is_first: bool
+) -> _Tree:
     """One tree, level by level.
 
     As in MLlib, the first fits the labels at full weight, and the others fit the negative gradient
@@ -179,7 +238,8 @@ def _grow(learner: GBTRegressor, blocks: RDD[Block], root: np.ndarray, is_first:
                     smaller.append(2 * node if left[0] <= right[0] else 2 * node + 1)
         if not smaller:
             break
-        counted = dict(zip(smaller, _summed_histograms(blocks, tree.splits, smaller), strict=True))
+        histograms = _summed_histograms(blocks, layout, tree.splits, smaller)
+        counted = dict(zip(smaller, histograms, strict=True))
         level = counted | {node ^ 1: level[node // 2] - own for node, own in counted.items()}
     return tree
 

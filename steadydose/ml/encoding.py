@@ -39,6 +39,7 @@ MOST_BINS = 32
 
 # Sums are taken in this type, in which their order cannot show.
 _EXACT = "decimal(28, 9)"
+_LOW_BITS = 30
 
 
 @dataclass(frozen=True)
@@ -89,21 +90,21 @@ class Encoder:
         MLlib finds a tree's split points in a sample that depends on how the rows are partitioned.
         Bins come from exact counts and are so large that every sample shows them all.
         """
+        values = F.array(*(_value(feature, place) for feature in self.inputs))
+        bins = self.bins(place).cast("array<double>")
+        return {VECTOR: array_to_vector(values), BINS: array_to_vector(bins)}
 
-        def value(feature: Feature) -> Column:
-            name = feature.name
-            known = F.col(f"_values_{name}")[place] if feature.is_category else number(name)
-            return F.coalesce(known, F.lit(feature.default))
+    def bins(self, place: int = 0) -> Column:
+        """The bins of :meth:`vectors` as an array with one byte per feature."""
 
         def bin_no(feature: Feature) -> Column:
             if feature.is_category:
                 default = bisect_right(feature.cuts, feature.default)
                 return F.coalesce(F.col(f"_bins_{feature.name}")[place], F.lit(default))
             cuts = F.from_json(F.lit(json.dumps(feature.cuts)), "array<double>")
-            return _bin(value(feature), cuts)
+            return _bin(_value(feature, place), cuts)
 
-        values, bins = F.array(*map(value, self.inputs)), F.array(*map(bin_no, self.inputs))
-        return {VECTOR: array_to_vector(values), BINS: array_to_vector(bins.cast("array<double>"))}
+        return F.array(*map(bin_no, self.inputs)).cast("array<tinyint>")
 
 
 def with_level_values(rows: DataFrame, encoders: Sequence[Encoder]) -> DataFrame:
@@ -174,6 +175,12 @@ def _merged_levels(*tables: DataFrame) -> DataFrame:
     return materialize(placed.groupBy("feature", "level").agg(by_table("value"), by_table("bin")))
 
 
+def _value(feature: Feature, place: int) -> Column:
+    name = feature.name
+    known = F.col(f"_values_{name}")[place] if feature.is_category else number(name)
+    return F.coalesce(known, F.lit(feature.default))
+
+
 def _bin(value: Column, cuts: Column) -> Column:
     return F.size(F.filter(cuts, lambda cut: cut <= value))
 
@@ -185,18 +192,32 @@ def _level(feature: Column, value: Column) -> Column:
 
 def _counts_by_label(rows: DataFrame, features: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """Per label, feature and category: the ``rows`` that have the label, and its ``total``."""
-    sums = [
-        F.struct(
-            F.lit(label).alias("label"),
-            F.count(label).alias("rows"),
-            F.sum(F.col(label).cast(_EXACT)).alias("total"),
-        )
-        for label in labels
-    ]
-    counts = value_counts(rows, features, F.array(*sums).alias("sums"))
+    parts, sums = {}, []
+    for place, label in enumerate(labels):
+        names = [f"_{part}_{place}" for part in ("high", "low", "billionths")]
+        parts.update(zip(names, _whole_parts(F.col(label)), strict=True))
+        count, total = F.count(label).alias("rows"), _from_parts(*map(F.sum, names)).alias("total")
+        sums.append(F.struct(F.lit(label).alias("label"), count, total))
+    counts = value_counts(rows.withColumns(parts), features, F.array(*sums).alias("sums"))
     return materialize(counts.select("feature", "category", F.inline("sums")).where("rows > 0"))
 
 
+def _whole_parts(label: Column) -> tuple[Column, Column, Column]:
+    """The high bits, the low bits and the billionths of a label.
+
+    Integers add up as exactly as wide decimals and many times faster.
+    """
+    exact = label.cast(_EXACT)
+    whole = exact.cast("bigint")
+    billionths = ((exact - whole).cast("decimal(9, 9)") * 10**9).cast("bigint")
+    return F.shiftright(whole, _LOW_BITS), whole.bitwiseAND(2**_LOW_BITS - 1), billionths
+
+
+def _from_parts(high: Column, low: Column, billionths: Column) -> Column:
+    whole = (high.cast("decimal(19, 0)") * 2**_LOW_BITS + low).cast("decimal(28, 0)")
+    return whole + billionths.cast("decimal(19, 0)") * F.expr("0.000000001")
+
+
 def _values(counts: DataFrame, categories: list[str]) -> DataFrame:
     """Add each category's ``value``, its feature's ``default``, and whether it ``is_common``."""
     rows, total, amount = F.col("rows"), F.col("total"), F.col("category").try_cast("double")

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadydose.ml.boosting import fit_boosted_trees, is_plain_boosting
 from steadydose.ml.encoding import BINS, VECTOR, Encoder, fit_encoders, with_level_values
+from steadydose.ml.leaves import TreeRules, can_look_up, summed_steps
 from steadydose.sources.scratch import materialize, shared_folder
 
 PREDICTION = "_prediction"
@@ -25,10 +27,14 @@ COPIES_PER_BLOCK = 1_000
 
 @dataclass(frozen=True)
 class ScoreModel:
-    """Predicts one column from patient rows as they are stored or requested."""
+    """Predicts one column from patient rows as they are stored or requested.
+
+    ``trees`` are the learner's, if it is plain boosting. They predict the same, much faster.
+    """
 
     encoder: Encoder
     learner: Model
+    trees: Sequence[TreeRules] = ()
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the unrounded prediction as column ``name``. It is never null."""
@@ -54,9 +60,13 @@ def predict_together(rows: DataFrame, models: Mapping[str, ScoreModel]) -> DataF
     predicted = with_level_values(rows, [model.encoder for model in models.values()])
     results = []
     for place, (name, model) in enumerate(models.items()):
-        encoded, own = predicted.withColumns(model.encoder.vectors(place)), f"{PREDICTION}_{place}"
-        predicted = model.learner.transform(encoded).withColumnRenamed(PREDICTION, own)
-        results.append(F.col(own).alias(name))
+        encoder, own = model.encoder, f"{PREDICTION}_{place}"
+        if can_look_up(model.trees):
+            result = summed_steps(model.trees, encoder.bins(place), len(encoder.inputs))
+        else:
+            encoded, result = predicted.withColumns(encoder.vectors(place)), F.col(own)
+            predicted = model.learner.transform(encoded).withColumnRenamed(PREDICTION, own)
+        results.append(result.alias(name))
     return predicted.select(*(name for name in rows.columns if name not in models), *results)
 
 
@@ -95,13 +105,25 @@ class TrainingSet:
         encoded = self.encoder.encode(self.rows).select(self.target, VECTOR, BINS)
         return dealt_to_tasks(encoded, self.encoder.row_count)
 
+    def binned(self) -> DataFrame:
+        """The target with an array of bins, which is far less to shuffle than the vectors.
+
+        Where those have been dealt to tasks already, the bins are read from them.
+        """
+        if "vectors" in vars(self):
+            return self.vectors.select(self.target, vector_to_array(F.col(BINS)).alias(BINS))
+        looked_up = with_level_values(self.rows, [self.encoder])
+        encoded = looked_up.select(self.target, self.encoder.bins().alias(BINS))
+        return dealt_to_tasks(encoded, self.encoder.row_count)
+
     def fit(self, learner: Estimator) -> ScoreModel:
         """Fit an MLlib regressor: trees on the bins of the features, any other on their values."""
         features = BINS if learner.hasParam("maxBins") else VECTOR
         columns = {"labelCol": self.target, "featuresCol": features, "predictionCol": PREDICTION}
         learner = learner.copy().setParams(**columns)
         if is_plain_boosting(learner):
-            return ScoreModel(self.encoder, fit_boosted_trees(learner, self.vectors))
+            bin_counts = [len(feature.cuts) + 1 for feature in self.encoder.inputs]
+            return ScoreModel(self.encoder, *fit_boosted_trees(learner, self.binned(), bin_counts))
         return ScoreModel(self.encoder, learner.fit(self.vectors))
 
 

@@ -11,6 +11,7 @@ from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import SparkSession
 
 from steadydose.ml.encoding import Encoder, Feature
+from steadydose.ml.leaves import TreeRules
 from steadydose.ml.model import ScoreModel
 from steadydose.schemas import BEHAVIOUR_SCORES
 from steadydose.session import side_by_side
@@ -54,7 +55,9 @@ class ModelStore:
             PipelineModel([model.learner]).save((folder / _LEARNER).path)
             model.encoder.levels.write.parquet((folder / _LEVELS).path)
             inputs, row_count = list(map(asdict, model.encoder.inputs)), model.encoder.row_count
-            folder.write_note(_ENCODER, json.dumps({"inputs": inputs, "row_count": row_count}))
+            trees = list(map(asdict, model.trees))
+            note = {"inputs": inputs, "row_count": row_count, "trees": trees}
+            folder.write_note(_ENCODER, json.dumps(note))
         log.info("Saved %s in %s", model_name(target), self.folder.path)
         return folder.path
 
@@ -68,7 +71,8 @@ class ModelStore:
         note = json.loads(folder.read_note(_ENCODER))
         levels = self.spark.read.schema(_LEVEL_SCHEMA).parquet((folder / _LEVELS).path)
         encoder = Encoder([Feature(**item) for item in note["inputs"]], levels, note["row_count"])
-        return ScoreModel(encoder, _LoadedLearner(stages.stages()[0]))
+        trees = [TreeRules(**item) for item in note.get("trees", [])]
+        return ScoreModel(encoder, _LoadedLearner(stages.stages()[0]), trees)
 
     def load_all(self, targets: Sequence[str] = BEHAVIOUR_SCORES) -> dict[str, ScoreModel]:
         """The saved models of several scores."""

@@ -1,14 +1,19 @@
 """Boosting from histograms fits what MLlib fits, on made-up rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Row
 
 from steadydose.ml import boosting
-from steadydose.ml.encoding import BINS
+from steadydose.ml.encoding import BINS, MOST_BINS, VECTOR, Encoder, fit_encoder
 from steadydose.ml.model import PREDICTION, TASK_ROWS_SETTING, training_set
+from steadydose.ml.store import ModelStore
 from steadydose.ml.training import Boosting
 from steadydose.session import session_settings
 from tests.support import column, work_done
@@ -67,3 +72,46 @@ def test_a_tree_level_sends_back_no_more_results_than_there_are_cores(spark, pre
     monkeypatch.setattr(boosting, "BLOCKS_PER_TASK", 1)
     monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     assert tasks(depth=2) - tasks(depth=1) == 2
+
+
+def test_boosting_fits_and_predicts_without_vectors(spark, prepared, monkeypatch, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(Encoder, "vectors", lambda *_: pytest.fail("Built a vector per row"))
+        fitted = replace(prepared).fit(Boosting(trees=3).regressor())
+        store.save("y", fitted)
+        predicted = store.load("y").predict(prepared.rows)
+    both = fitted.learner.transform(fitted.encoder.encode(predicted))
+    assert column(both, "prediction") == pytest.approx(column(both, PREDICTION), abs=1e-13)
+    assert_fits_like_mllib(prepared, Boosting(trees=3).regressor(), fitted.learner)
+
+
+@pytest.mark.parametrize("depth", [0, 6, 8])
+def test_trees_of_any_size_predict_what_a_walk_down_them_gives(prepared, depth):
+    fitted = prepared.fit(Boosting(trees=2, depth=depth, leaf_share=0.0).regressor())
+    both = fitted.learner.transform(fitted.encoder.encode(fitted.predict(prepared.rows)))
+    looked_up, walked = zip(*both.select("prediction", PREDICTION).collect(), strict=True)
+    assert looked_up == pytest.approx(walked, abs=1e-13)
+
+
+def test_features_that_share_a_code_keep_their_own_histograms(monkeypatch):
+    monkeypatch.setattr(boosting, "PIECE_ROWS", 700)
+    draw, counts = np.random.default_rng(1), [32, 6, 30, 1, 3, 4, 7, 17, 2, 25, 32]
+    bins, labels = draw.integers(counts, size=(ROWS, len(counts))), draw.normal(size=ROWS)
+    layout, batch = boosting._layout(counts), pa.record_batch({"bins": list(bins), "y": labels})
+    packed = (piece.to_pylist()[0] for piece in boosting._pack(layout, [batch]))
+    pieces = [boosting._unpack(Row(**piece)) for piece in packed]
+    assert [codes.shape for codes, _ in pieces] == [(4, 600)] * 5
+
+    ((found,),) = boosting._histograms(layout, {1: (1, 2)}, [3], pieces)
+    own = bins[:, 1] > 2
+    for places, histogram in zip(bins[own].T, found, strict=True):
+        assert list(histogram[:, 0]) == list(np.bincount(places, minlength=MOST_BINS))
+        assert histogram[:, 1] == pytest.approx(np.bincount(places, labels[own], MOST_BINS))
+
+
+def test_huge_negative_and_tiny_labels_are_summed_exactly(spark):
+    rows = [("a", label) for label in (4e18, -1.25, 1e-9, -4e18, -0.5)] * 4
+    table = spark.createDataFrame(rows, "city string, y double")
+    encoded = fit_encoder(table, ["city"], "y").encode(table)
+    assert encoded.first()[VECTOR][0] == pytest.approx((1e-9 - 1.75) / 5, abs=1e-14)
