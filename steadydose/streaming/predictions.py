@@ -10,6 +10,9 @@ from steadydose.streaming.runner import batch_label, start
 
 PREDICTED_SCORES = "predicted_scores"
 
+# A batch is spread over more tasks only if each of them gets this many records.
+FEWEST_RECORDS_PER_TASK = 10_000
+
 
 def keep_predictions(
     patients: DataFrame, models: ModelStore, warehouse: Warehouse, every: str | None = None
@@ -21,7 +24,16 @@ def keep_predictions(
     loaded = models.load_all()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        scored = predict_all_scores(batch, loaded)
+        scored = predict_all_scores(_spread(batch), loaded)
         warehouse.write(PREDICTED_SCORES, scored, APPEND, batch_label(batch_id))
 
     return start(patients, warehouse, PREDICTED_SCORES, store, every)
+
+
+def _spread(batch: DataFrame) -> DataFrame:
+    """Spark sizes tasks by bytes, which leaves most cores idle when a batch has few files."""
+    cores, tasks = batch.sparkSession.sparkContext.defaultParallelism, batch.rdd.getNumPartitions()
+    if tasks >= cores:
+        return batch
+    wanted = min(cores, batch.count() // FEWEST_RECORDS_PER_TASK)
+    return batch.repartition(wanted) if wanted > tasks else batch

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from steadydose.schemas import (
     REFILL_REMINDER,
 )
 from steadydose.session import session_settings
+from steadydose.streaming import predictions as streamed
+from steadydose.streaming.sources import file_stream
 from tests.awkward_tables import MATRIX_SCHEMA, write_awkward_tables
 from tests.support import AS_IF_LARGE, assert_same_rows, column, frame, records
 
@@ -339,6 +342,21 @@ def test_the_requests_of_one_small_file_are_predicted_by_many_tasks(spark, model
     assert len(tasks) >= 4
 
 
+def test_the_records_of_one_streamed_file_are_predicted_by_many_tasks(
+    spark, models, store, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    landing, blank = str(tmp_path / "landing"), frame(spark, [{}], NEW_PATIENT_SCHEMA)
+    varied = spark.range(40_000).selectExpr("id AS row_id", "int(501 + id % 3) AS zip_code")
+    patients = varied.crossJoin(blank.drop(*varied.columns)).select(*blank.columns)
+    patients.coalesce(1).write.parquet(landing)
+    stream = file_stream(spark, landing, NEW_PATIENT_SCHEMA)
+    streamed.keep_predictions(stream, store, warehouse).awaitTermination()
+    stored = warehouse.read(streamed.PREDICTED_SCORES)
+    assert len(stored.inputFiles()) == 4
+    assert_same_rows(stored, predict_all_scores(patients, models))
+
+
 def test_looked_up_bins_are_those_of_the_values(awkward, matrix, models):
     encoder = models[AWARENESS].encoder
     for rows in matrix, awkward("new_patients"):
