@@ -8,11 +8,9 @@ gives the histograms of them all. The result is the model that MLlib would fit.
 Nodes are numbered from 1, and the children of node n are 2n and 2n + 1.
 """
 
-import json
 import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -20,13 +18,11 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 from steadydose.ml.encoding import MOST_BINS
 from steadydose.ml.leaves import TreeRules
-from steadydose.operators.frames import report_table
-from steadydose.sources.folder import Folder
-from steadydose.sources.scratch import scratch_path
+from steadydose.ml.trees import Splits, Tree, as_model
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,39 +39,10 @@ MOST_DEPTH = 8
 LEAST_GAIN = 1e-24
 TIE = 1e-10
 
-_NODE_SCHEMA = (
-    "treeID int, nodeData struct<id: int, prediction: double, impurity: double,"
-    " impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int,"
-    " rightChild: int, split: struct<featureIndex: int,"
-    " leftCategoriesOrThreshold: array<double>, numCategories: int>>"
-)
-
 # The codes of some rows, and each row's label less what the trees so far predict for it.
 Piece = tuple[np.ndarray, np.ndarray]
 # Per feature: which of a row's codes holds its bin, from which bit on, and in how many bits.
 Layout = list[tuple[int, int, int]]
-# Per inner node, parents first: its feature, and the last bin that goes to the left.
-Splits = dict[int, tuple[int, int]]
-
-
-@dataclass
-class _Tree:
-    """``totals`` holds each node's number of rows and the sum of their targets."""
-
-    weight: float
-    splits: Splits = field(default_factory=dict)
-    gains: dict[int, float] = field(default_factory=dict)
-    totals: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def steps(self) -> dict[int, float]:
-        """What each leaf adds to the prediction."""
-        means = {node: total / rows for node, (rows, total) in self.totals.items()}
-        return {node: self.weight * mean for node, mean in means.items() if node not in self.splits}
-
-    def rules(self) -> TreeRules:
-        """All that predictions need of the tree."""
-        splits = [(node, *split) for node, split in self.splits.items()]
-        return TreeRules(splits, list(self.steps().items()))
 
 
 def is_plain_boosting(learner: Estimator) -> bool:
@@ -115,7 +82,7 @@ def fit_boosted_trees(
     finally:
         for held in cached:
             held.unpersist()
-    model = _as_model(rows.sparkSession, learner, trees, feature_count=len(root))
+    model = as_model(rows.sparkSession, GBTRegressionModel, learner, trees, feature_count=len(root))
     return model, [tree.rules() for tree in trees]
 
 
@@ -214,13 +181,13 @@ def _summed_histograms(
 
 def _grow(
     learner: GBTRegressor, blocks: RDD[Piece], layout: Layout, root: np.ndarray, is_first: bool
-) -> _Tree:
+) -> Tree:
     """One tree, level by level.
 
     As in MLlib, the first fits the labels at full weight, and the others fit the negative gradient
     of the squared error, which is twice the residual.
     """
-    tree = _Tree(1.0 if is_first else learner.getStepSize())
+    tree = Tree(1.0 if is_first else learner.getStepSize())
     scale = [1, 1 if is_first else 2]
     tree.totals[1] = root[0].sum(axis=0) * scale
     share_of_rows = learner.getMinWeightFractionPerNode() * tree.totals[1][0]
@@ -256,39 +223,3 @@ def _best_split(
     gains[rows.min(axis=0) < least_rows] = 0
     split = divmod(int(np.argmax(gains >= gains.max() * (1 - TIE))), MOST_BINS)
     return float(gains[split]), split, left[split], right[split]
-
-
-def _as_model(
-    spark: SparkSession, learner: GBTRegressor, trees: list[_Tree], feature_count: int
-) -> GBTRegressionModel:
-    """Hand the trees to MLlib as a saved model, the one way in which it takes given trees."""
-
-    def metadata(kind: str, settings: dict, **more) -> str:
-        name = f"org.apache.spark.ml.regression.{kind}"
-        origin = {"class": name, "uid": learner.uid, "timestamp": 0, "sparkVersion": spark.version}
-        return json.dumps({**origin, "paramMap": settings, "defaultParamMap": {}, **more})
-
-    folder = Folder(spark, scratch_path(spark, "trees"))
-    nodes = [(number, node) for number, tree in enumerate(trees) for node in _saved_nodes(tree)]
-    report_table(spark, nodes, _NODE_SCHEMA).coalesce(1).write.parquet((folder / "data").path)
-    of_a_tree = metadata("DecisionTreeRegressionModel", {})
-    about = [(number, of_a_tree, tree.weight) for number, tree in enumerate(trees)]
-    weights = report_table(spark, about, "treeID int, metadata string, weights double")
-    weights.coalesce(1).write.parquet((folder / "treesMetadata").path)
-    settings = {param.name: value for param, value in learner.extractParamMap().items()}
-    sizes = {"numFeatures": feature_count, "numTrees": len(trees)}
-    folder.write_note("metadata", metadata("GBTRegressionModel", settings, **sizes))
-    return GBTRegressionModel.load(folder.path)
-
-
-def _saved_nodes(tree: _Tree) -> Iterator[tuple]:
-    """The nodes depth first. Neither predictions nor importances need their variance: it is NaN."""
-    ids = {node: place for place, node in enumerate(sorted(tree.totals, key=bin))}
-    for node, place in ids.items():
-        rows, total = tree.totals[node].tolist()
-        branches = -1.0, -1, -1, (-1, [], -1)
-        if node in tree.splits:
-            feature, last_bin = tree.splits[node]
-            split = feature, [last_bin + 0.5], -1
-            branches = tree.gains[node], ids[2 * node], ids[2 * node + 1], split
-        yield place, total / rows, math.nan, [rows, total, math.nan], int(rows), *branches

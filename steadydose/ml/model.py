@@ -10,8 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steadydose.ml.bagging import Bootstraps
 from steadydose.ml.boosting import fit_boosted_trees, is_plain_boosting
 from steadydose.ml.encoding import BINS, VECTOR, Encoder, fit_encoders, with_level_values
+from steadydose.ml.forest import fit_forest, is_plain_forest
 from steadydose.ml.leaves import TreeRules, can_look_up, summed_steps
 from steadydose.sources.scratch import materialize, shared_folder
 
@@ -93,11 +95,15 @@ def dealt_to_tasks(rows: DataFrame, row_count: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The ``rows`` that have a ``target``, ready for any number of learners."""
+    """The ``rows`` that have a ``target``, ready for any number of learners.
+
+    Sets that are given the same ``bootstraps`` draw the samples for their forests only once.
+    """
 
     rows: DataFrame
     target: str
     encoder: Encoder
+    bootstraps: Bootstraps | None = None
 
     @cached_property
     def vectors(self) -> DataFrame:
@@ -111,7 +117,7 @@ class TrainingSet:
         Where those have been dealt to tasks already, the bins are read from them.
         """
         if "vectors" in vars(self):
-            return self.vectors.select(self.target, vector_to_array(F.col(BINS)).alias(BINS))
+            return self._bins_of_vectors()
         looked_up = with_level_values(self.rows, [self.encoder])
         encoded = looked_up.select(self.target, self.encoder.bins().alias(BINS))
         return dealt_to_tasks(encoded, self.encoder.row_count)
@@ -124,17 +130,29 @@ class TrainingSet:
         if is_plain_boosting(learner):
             bin_counts = [len(feature.cuts) + 1 for feature in self.encoder.inputs]
             return ScoreModel(self.encoder, *fit_boosted_trees(learner, self.binned(), bin_counts))
+        if is_plain_forest(learner):
+            # Rows are drawn by their place, so they must always come in the order of the vectors.
+            bins, feature_count = self._bins_of_vectors(), len(self.encoder.inputs)
+            bootstraps = self.bootstraps or Bootstraps(self.rows.sparkSession)
+            return ScoreModel(self.encoder, fit_forest(learner, bins, feature_count, bootstraps))
         return ScoreModel(self.encoder, learner.fit(self.vectors))
 
+    def _bins_of_vectors(self) -> DataFrame:
+        return self.vectors.select(self.target, vector_to_array(F.col(BINS)).alias(BINS))
+
 
 def training_sets(
-    rows: DataFrame, features: Sequence[str], targets: Sequence[str]
+    rows: DataFrame,
+    features: Sequence[str],
+    targets: Sequence[str],
+    bootstraps: Bootstraps | None = None,
 ) -> dict[str, TrainingSet]:
     """One training set per target, from a single read of ``rows`` and a single aggregation."""
     needed = [name for name in rows.columns if name in {*features, *targets}]
     narrow = materialize(rows.select(*needed).dropna("all", subset=list(targets)))
+    bootstraps = bootstraps or Bootstraps(rows.sparkSession)
     return {
-        target: TrainingSet(narrow.where(F.isnotnull(target)), target, encoder)
+        target: TrainingSet(narrow.where(F.isnotnull(target)), target, encoder, bootstraps)
         for target, encoder in fit_encoders(narrow, features, targets).items()
     }
 

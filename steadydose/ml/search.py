@@ -10,6 +10,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, Rando
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steadydose.ml.bagging import Bootstraps
 from steadydose.ml.features import DEMOGRAPHIC_FEATURES
 from steadydose.ml.model import PREDICTION, ScoreModel, TrainingSet, training_set, training_sets
 from steadydose.ml.splits import is_train
@@ -123,9 +124,9 @@ def search_behaviour_models(
 
     Returns the leaderboards.
     """
-    features = DEMOGRAPHIC_FEATURES
-    whole = training_sets(matrix, features, targets)
-    most = training_sets(matrix.where(is_train(seed)), features, targets)
+    features, bootstraps = DEMOGRAPHIC_FEATURES, Bootstraps(matrix.sparkSession)
+    whole = training_sets(matrix, features, targets, bootstraps)
+    most = training_sets(matrix.where(is_train(seed)), features, targets, bootstraps)
 
     def search_target(target: str) -> DataFrame:
         trials = search(matrix, features, target, seed, math.inf, candidates, most[target])
